@@ -1,6 +1,7 @@
 """Small helpers for array and map columns."""
 
 import json
+import sys
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -19,6 +20,14 @@ def constant_array(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to a value that is computed once for each row.
+
+    Spark would otherwise repeat the computation for every element that a lambda in the body visits.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def or_empty(values: ColumnOrName) -> Column:
     """The array, with null read as empty."""
     return F.coalesce(values, F.array())
@@ -36,9 +45,8 @@ def euclidean_length(values: ColumnOrName) -> Column:
 
 def unit_length(values: ColumnOrName) -> Column:
     """The vector scaled to length one; a zero vector stays zero."""
-    # Inside the lambda the length would be computed again for every element.
-    lengths = F.array_repeat(euclidean_length(values), F.size(values))
-    return F.zip_with(values, lengths, lambda value, length: F.coalesce(F.try_divide(value, length), value))
+    length = F.greatest(euclidean_length(values), F.lit(sys.float_info.min))
+    return let(length, lambda divisor: F.transform(values, lambda value: value / divisor))
 
 
 def map_over(keys: ColumnOrName, value: Callable[[Column], Column] | float) -> Column:
@@ -47,13 +55,17 @@ def map_over(keys: ColumnOrName, value: Callable[[Column], Column] | float) -> C
     return F.map_from_arrays(keys, values)
 
 
-def dot_product(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The dot product of two sparse vectors held as maps."""
-    return F.aggregate(
-        F.map_entries(left),
-        F.lit(0.0),
-        lambda total, entry: total + entry["value"] * F.coalesce(as_column(right)[entry["key"]], F.lit(0.0)),
+def dot_product(left: str, right: str, usual_size: int = 4) -> Column:
+    """The dot product of two sparse vectors, given by the names of their map columns.
+
+    Spark interprets a loop over an array but compiles a written-out sum, which runs about ten times
+    faster. So the sum is written out for a left side of up to ``usual_size`` entries.
+    """
+    written_out = " + ".join(
+        f"coalesce(get(map_values({left}), {at}) * {right}[get(map_keys({left}), {at})], 0D)" for at in range(usual_size)
     )
+    looped = f"aggregate(map_entries({left}), 0D, (total, entry) -> total + coalesce(entry.value * {right}[entry.key], 0D))"
+    return F.expr(f"if(size({left}) <= {usual_size}, {written_out}, {looped})")
 
 
 def count_where(values: ColumnOrName, test: Callable[[Column], Column]) -> Column:
@@ -61,6 +73,6 @@ def count_where(values: ColumnOrName, test: Callable[[Column], Column]) -> Colum
     return F.size(F.filter(values, test))
 
 
-def share_where(values: ColumnOrName, test: Callable[[Column], Column]) -> Column:
-    """The fraction of the elements that pass the test; 0 for an empty array."""
-    return count_where(values, test) / F.greatest(F.size(values), F.lit(1))
+def tally(values: ColumnOrName) -> Column:
+    """A map from each distinct element of a short array to the number of times it occurs."""
+    return map_over(F.array_distinct(values), lambda value: count_where(values, lambda other: other == value))

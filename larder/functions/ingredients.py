@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import ColumnOrName, as_column, constant_array
+from larder.functions.arrays import ColumnOrName, as_column
 from larder.functions.text import (
     clean_text,
+    contained,
     contains_any,
     or_text,
     wanted_list,
@@ -67,14 +68,12 @@ def allergen_flags(filtered_text: ColumnOrName) -> dict[str, Column]:
 
 def named_allergens(filtered_text: ColumnOrName) -> Column:
     """The allergens whose flag the letters-only ingredient text sets."""
-    # A look-ahead also finds names within names, such as the nuts in peanuts.
-    pattern = f"(?=({'|'.join(FLAGGED_ALLERGENS)}))"
-    return F.array_distinct(F.regexp_extract_all(or_text(filtered_text), F.lit(pattern), 1))
+    return contained(filtered_text, FLAGGED_ALLERGENS)
 
 
 def declared_allergens(allergens: ColumnOrName) -> Column:
     """The known allergens that the declared text names, in the order of ``DECLARED_ALLERGENS``."""
-    return F.filter(constant_array(DECLARED_ALLERGENS), lambda name: F.contains(F.lower(allergens), name))
+    return contained(F.lower(allergens), DECLARED_ALLERGENS)
 
 
 def is_positive(flag: ColumnOrName) -> Column:

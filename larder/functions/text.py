@@ -1,12 +1,12 @@
 """Trimming, tokenising and substring tests. White space always means ASCII white space."""
 
-import re
+import string
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import ColumnOrName, or_empty
+from larder.functions.arrays import ColumnOrName, constant_array, let, or_empty
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -51,12 +51,13 @@ def piece_count(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Lower-case letters a to z and digits, with one space for every stretch of anything else."""
-    return F.trim(F.regexp_replace(F.lower(or_text(text)), "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(F.lower(or_text(text)), f"[^{string.ascii_lowercase}{string.digits}]+", " "))
 
 
 def letters_only(text: ColumnOrName) -> Column:
     """Lower-cased text with all but a to z, commas and white space deleted; null stays null."""
-    return F.regexp_replace(F.lower(text), r"[^a-z,\s]+", "")
+    # Java matches a class of single characters by one lookup, many times faster than ranges and escapes.
+    return F.regexp_replace(F.lower(text), f"[^{string.ascii_lowercase},{WHITE_SPACE}]", "")
 
 
 def words(*texts: ColumnOrName) -> Column:
@@ -111,10 +112,16 @@ def wanted_set(texts: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(wanted_list(texts)))
 
 
+def contained(text: ColumnOrName, keywords: Iterable[str]) -> Column:
+    """Those of the fixed keywords that the text holds as substrings, in their own order."""
+    listed = constant_array(keywords)
+    return let(or_text(text), lambda value: F.filter(listed, lambda keyword: F.contains(value, keyword)))
+
+
 def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
-    """Whether the text holds one of the fixed keywords as a substring."""
-    pattern = "|".join(re.escape(keyword) for keyword in keywords)
-    return F.rlike(text, F.lit(pattern)) if pattern else F.lit(False)
+    """Whether the text holds one of the fixed keywords. Never null, and much faster than a regex."""
+    listed = constant_array(keywords)
+    return let(or_text(text), lambda value: F.exists(listed, lambda keyword: F.contains(value, keyword)))
 
 
 def contains_none(text: ColumnOrName, terms: ColumnOrName) -> Column:
@@ -125,8 +132,3 @@ def contains_none(text: ColumnOrName, terms: ColumnOrName) -> Column:
 def is_allowed(value: ColumnOrName, allowed: ColumnOrName) -> Column:
     """Whether the value is in the array; an empty array allows everything."""
     return (F.size(allowed) == 0) | F.array_contains(allowed, or_text(value))
-
-
-def digest(*columns: ColumnOrName) -> Column:
-    """A 128-bit key that stands in for long values in joins and groupings."""
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))

@@ -12,7 +12,7 @@ from larder.functions.grades import grade_value
 from larder.functions.text import or_text, searchable, searchable_tags, trim, wanted
 from larder.operators.features import usable_products
 from larder.scale.batch import RequestBatch
-from larder.scale.substring import Search, with_hits
+from larder.scale.substring import Search
 from larder.scale.workspace import spread
 
 # The minimum grades that the sustainability form offers. Any other text sets no minimum.
@@ -22,7 +22,7 @@ ECO_GRADE_CHOICES = ("A", "B", "C", "D")
 def listed_under(products: DataFrame, batch: RequestBatch, **texts: Column) -> DataFrame:
     """List each product under every value of the named form fields that the given texts contain."""
     searches = {field: Search(text, F.array(field)) for field, text in texts.items()}
-    listed = with_hits(products, batch.forms, **searches)
+    listed = batch.with_hits(products, **searches)
     # A plain explode would make Spark test for hits in a filter of its own, and so search twice.
     for field in texts:
         listed = listed.withColumn(field, F.explode_outer(field))

@@ -9,17 +9,20 @@ catalog is cut into grid cells by outline, and a seed reads only the cells that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array, euclidean_length, unit_length
+from larder.functions.arrays import constant_array, unit_length
 from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
-from larder.scale.best_first import search_best_first
+from larder.scale.best_first import FORM_COLUMNS, search_best_first
 from larder.scale.settings import TILE_ROWS
 from larder.scale.tiles import VECTOR, nearest_in_tiles
 from larder.scale.workspace import checkpoint
 
-# Five steps from -1 to 1 on each of six axes: never more than 15,625 cells, however large the catalog.
-_GRID_STEPS = 5
+# The grid gets finer as the catalog grows, up to five steps on each of six axes: at most 15,625 cells.
+_MOST_GRID_STEPS = 5
+_CELLS_PER_TILE = 4
+# A matrix product scores about this many pairs in the time that a join takes for one candidate.
+_PAIRS_PER_CANDIDATE = 32
 _AXES = len(ServingModel.NUMBERS)
 
 
@@ -30,31 +33,34 @@ def content_similar(seeds: DataFrame, products: DataFrame, model: ServingModel |
     """
     if model is None:
         return same_category(seeds, products).withColumn("similarity", F.lit(None).cast("double"))
-    vectors = checkpoint(_unit_vectors(products, model))
+    vectors = checkpoint(_outlined_vectors(products, model))
     batch = seed_batch(seeds, vectors, {name: F.col(name) for name in (*VECTOR, "outline")})
     blocks = batch.forms.select("form_id", "form_bytes", "outline", F.inline(_cell_boxes(vectors))).select(
-        "form_id", "form_bytes", "cell", "pieces", "rows", _ceiling().alias("ceiling"), F.lit(0).alias("place")
+        "form_id", "form_bytes", "cell", "pieces", "cost", _ceiling().alias("ceiling"), F.lit(0).alias("place")
     )
     ranked = search_best_first(batch, blocks, lambda due, _: _score_cells(due, vectors))
     return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
 
 
-def _unit_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
-    """Each product's whole vector at length one, nutrition first, with its ``outline`` and ``cell``."""
-    nutrition = F.slice("term_weights", 1, _AXES)
-    text_length = euclidean_length(F.slice("term_weights", _AXES + 1, F.size("term_weights")))
+def _outlined_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
+    """Each product's whole vector, nutrition first, with its ``outline`` and grid ``cell``."""
+    wanted_cells = _CELLS_PER_TILE * model.text.document_count / TILE_ROWS.of(products)
+    steps = min(max(round(wanted_cells ** (1 / _AXES)), 2), _MOST_GRID_STEPS)
 
     def with_step(cell: Column, value: Column) -> Column:
-        step = F.floor((value + 1) / 2 * _GRID_STEPS).cast("int")
-        return cell * _GRID_STEPS + F.greatest(F.least(step, F.lit(_GRID_STEPS - 1)), F.lit(0))
+        step = F.floor((value + 1) / 2 * steps).cast("int")
+        return cell * steps + F.greatest(F.least(step, F.lit(steps - 1)), F.lit(0))
 
+    text_length = (F.size("term_indices") > 0).cast("double")
     return (
         model.transform(products)
-        .withColumn("term_indices", F.concat(constant_array(range(-_AXES, 0), "int"), "term_indices"))
-        .withColumn("term_weights", F.concat("z_scores", "term_weights"))
-        .select("code", "term_indices", unit_length("term_weights").alias("term_weights"))
-        .withColumn("outline", F.array_append(nutrition, text_length))
-        .withColumn("cell", F.aggregate(nutrition, F.lit(0), with_step))
+        .select(
+            "code",
+            F.concat(constant_array(range(-_AXES, 0), "int"), "term_indices").alias("term_indices"),
+            F.concat("z_scores", "term_weights").alias("term_weights"),
+            unit_length(F.array_append("z_scores", text_length)).alias("outline"),
+        )
+        .withColumn("cell", F.aggregate(F.slice("outline", 1, _AXES), F.lit(0), with_step))
     )
 
 
@@ -62,7 +68,7 @@ def _cell_boxes(vectors: DataFrame) -> Column:
     """An array literal of the occupied cells: their size and the box around their outlines."""
     coordinates = [F.get("outline", axis) for axis in range(_AXES + 1)]
     boxes = vectors.groupBy("cell").agg(
-        F.count("*").alias("rows"),
+        F.ceil(F.count("*") / _PAIRS_PER_CANDIDATE).alias("cost"),
         F.ceil(F.count("*") / TILE_ROWS.of(vectors)).alias("pieces"),
         F.array(*map(F.min, coordinates)).alias("low"),
         F.array(*map(F.max, coordinates)).alias("high"),
@@ -99,4 +105,4 @@ def _score_cells(due: DataFrame, vectors: DataFrame) -> DataFrame:
     seeds = seeds.withColumn("shard", one_of("shards", "form_id")).withColumn("piece", each_of("pieces"))
     products = vectors.join(splits, "cell")
     products = products.withColumn("piece", one_of("pieces", "code")).withColumn("shard", each_of("shards"))
-    return nearest_in_tiles(seeds, products, ["cell", "piece", "shard"], ["form_id", "max_results", "place"])
+    return nearest_in_tiles(seeds, products, ["cell", "piece", "shard"], [*FORM_COLUMNS, "place"])

@@ -17,8 +17,9 @@ from larder.operators.restrictions import Restriction
 from larder.operators.tfidf import SEARCH_FIELDS, term_counts
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized, join_skewed
-from larder.scale.substring import Search, with_hits
-from larder.scale.term_search import rank_by_terms
+from larder.scale.settings import task_count
+from larder.scale.substring import Search
+from larder.scale.term_search import catch_all, rank_by_terms
 from larder.scale.workspace import checkpoint, spread
 
 # How soon repeats of a term stop counting, and how much a long text is held against a product.
@@ -78,6 +79,7 @@ class TextIndex:
         score = idf * (BM25_K1 + 1) * count / (count + BM25_K1 * (1 - BM25_B + BM25_B * relative_length))
         return (
             join_sized(postings, _frequencies(postings), ["term"], batch.total_bytes)
+            .repartition(task_count(postings), "code")
             .groupBy("code")
             .agg(F.map_from_entries(F.collect_list(F.struct("term", score))).alias("impacts"))
         )
@@ -92,13 +94,13 @@ def _as_set(tokens: Column) -> Column:
 
 
 def _rank_by_relevance(
-    batch: RequestBatch, candidates: DataFrame, rules: Restriction, scopes: Sequence[str], keep: Sequence[str] = ()
+    batch: RequestBatch, candidates: DataFrame, rules: Restriction, scopes: Sequence[str]
 ) -> DataFrame:
     def judge(pairs: DataFrame) -> DataFrame:
         return pairs.where(rules.test).withColumn("score", dot_product("weights", "impacts"))
 
     candidates = candidates.select("code", "impacts", *(f"{scope}_hits" for scope in scopes), *rules.columns)
-    return rank_by_terms(batch, candidates, judge, scopes, keep)
+    return rank_by_terms(batch, candidates, judge, scopes)
 
 
 def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction) -> RequestBatch:
@@ -115,7 +117,7 @@ def _answer_quick_search(
 ) -> DataFrame:
     brand = Search(searchable("brands"), F.array("brand"))
     candidates = (
-        with_hits(spread(products), batch.forms, brand_hits=brand, **searches)
+        batch.with_hits(spread(products), brand_hits=brand, **searches)
         .withColumn("category_hits", F.array_distinct(F.array(F.lit(""), or_text("main_category"))))
         .join(impacts, "code")
     )
@@ -173,7 +175,6 @@ def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -
     scopes = ["country", "category", "brand"]
     filled_in = trim(F.concat_ws("", "query_text", "grade", *scopes, *NUTRIENT_BOUNDS)) != ""
     rules = restrictions.one_grade() & restrictions.nutrient_bounds()
-    everything = F.create_map(F.lit(""), F.lit(0.0))
     batch = RequestBatch.of(
         requests.where(filled_in),
         {
@@ -183,18 +184,17 @@ def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -
             **rules.form,
         },
         DEFAULT_RESULTS,
-        derived={"weights": F.when(F.col("has_query"), map_over("terms", 1.0)).otherwise(everything)},
+        derived={"weights": F.when(F.col("has_query"), map_over("terms", 1.0)).otherwise(catch_all())},
     )
     candidates = (
-        with_hits(
+        batch.with_hits(
             spread(products),
-            batch.forms,
             country_hits=Search(searchable_tags("countries_tags"), F.array("country")),
             category_hits=Search(searchable("main_category"), F.array("category")),
             brand_hits=Search(searchable("brands"), F.array("brand")),
         )
         .join(index.impacts(batch), "code", "left")
-        .withColumn("impacts", F.coalesce(F.map_concat("impacts", everything), everything))
+        .withColumn("impacts", F.coalesce(F.map_concat("impacts", catch_all()), catch_all()))
     )
-    ranked = _rank_by_relevance(batch, candidates, rules, scopes, keep=["has_query"])
+    ranked = _rank_by_relevance(batch, candidates, rules, scopes)
     return batch.answer(ranked, "code", F.when(F.col("has_query"), F.col("score")).alias("score"))

@@ -1,31 +1,37 @@
 """Approximate nearest neighbours for the whole catalog, at a quality that is measured and not assumed.
 
-The products are sorted by a weighted min-hash of their terms, which puts similar vectors close
-together, and are compared only within short stretches of that order. Each further order adds work in
-proportion to the catalog. Orders are added until an exact search for a sample confirms the quality.
+Spark sorts the products by a weighted min-hash of their terms, which puts similar vectors close
+together, and they are compared only within short stretches of that order. Each further order adds
+work in proportion to the catalog, however many products are copies of one another. Orders are added
+until the exact neighbours of a sample confirm the quality.
 """
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import at_nine_decimals, hash_fraction
-from larder.functions.text import digest
-from larder.operators.seeds import as_seeds, lists_of_others, seed_batch
+from larder.functions.numbers import at_nine_decimals
+from larder.operators.seeds import as_seeds
 from larder.operators.similarity import nearest_products
-from larder.scale.ranking import top_per_group, with_running_total
-from larder.scale.settings import TILE_ROWS
-from larder.scale.tiles import VECTOR, nearest_in_tiles
+from larder.scale.ranking import top_per_group
+from larder.scale.settings import TILE_ROWS, task_count
+from larder.scale.tiles import VECTOR, nearest_pairs, sparse_entries
 from larder.scale.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+_PAIRS = "seed_code string, code string, score double"
 _STRETCH = 256
-_SIGNATURE_TERMS = 6
+# A signature packs the order's number and so many terms of so many bits into one long.
+_SIGNATURE_TERMS, _TERM_BITS = 4, 13
 # The orders added by each attempt. If the last still falls short, the search is done exactly.
 _ATTEMPTS = (range(0, 6), range(6, 12), range(12, 24), range(24, 48), range(48, 96))
-_AUDITED_SEEDS = 200
+_AUDITED_SEEDS = 400
 _STANDARD_ERRORS = 3
 
 
@@ -36,61 +42,81 @@ def approximate_neighbors(vectors: DataFrame, count: int = 5, quality: float = 0
     as far as a sample can tell with a margin of three standard errors.
     """
     vectors = vectors.where(F.array_max("term_weights") > 0).select("code", *VECTOR)
-    seeds = as_seeds(vectors, count)
-    batch = seed_batch(seeds, vectors, {name: F.col(name) for name in VECTOR})
-    # The first of a group of copies searches for them all, and a list can hold only the first few.
-    members = checkpoint(
-        top_per_group(vectors, VECTOR, ["code"], count + 1).withColumn("form_id", digest(*VECTOR))
-    ).withColumn("max_results", F.lit(count + 1))
-    audited = checkpoint(seeds.orderBy(F.xxhash64("seed_code")).limit(_AUDITED_SEEDS))
-    exact = checkpoint(nearest_products(audited, vectors).groupBy("seed_code").agg(F.sum("similarity").alias("exact")))
-
-    best = None
+    exact, best = _exact_totals(vectors, count), None
     for orders in _ATTEMPTS:
-        found = _nearby(members, orders)
-        found = found if best is None else found.unionByName(best.drop("rank"))
-        best = checkpoint(_best_distinct(found, count + 1))
-        neighbors = lists_of_others(batch, best, F.col("score").alias("similarity"))
-        if _is_good_enough(neighbors, exact, quality):
-            return neighbors
-    logger.warning("hashing did not reach a quality of %s; searching exactly", quality)
-    return nearest_products(seeds, vectors).where(F.col("similarity") > 0)
+        found = _nearby(vectors, orders, count)
+        best = checkpoint(_best_others(found if best is None else found.unionByName(best.drop("rank")), count))
+        if _is_good_enough(best, exact, quality):
+            return best.withColumnRenamed("score", "similarity")
+        logger.info("%d orders are too few for a quality of %s", orders.stop, quality)
+    return nearest_products(as_seeds(vectors, count), vectors).where("similarity > 0")
 
 
-def _signature(order: Column) -> Column:
-    """A vector's first terms in a random draw that favours heavy terms and is alike for all vectors."""
+def _signed(vectors: DataFrame, orders: range) -> DataFrame:
+    """Each vector once for every order, with a ``signature`` made of the terms that win a random draw.
 
-    def ticket(term: Column, weight: Column) -> Column:
-        priority = F.try_divide(-F.log(hash_fraction(order, term)), weight * weight)
-        return F.struct(priority.alias("priority"), term.alias("term"))
+    The draw favours heavy terms and is the same for all vectors, so similar ones get similar winners.
+    """
 
-    return F.slice(F.sort_array(F.zip_with(*VECTOR, ticket)), 1, _SIGNATURE_TERMS)["term"]
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, terms, weights = sparse_entries(pa.table(batch))
+            starts = np.searchsorted(rows, np.arange(len(batch)))
+            for order in orders:
+                tickets = np.random.default_rng(order).exponential(size=terms.max() + 1)
+                chances, signature = weights * weights / tickets[terms], np.full(len(batch), order)
+                for _ in range(_SIGNATURE_TERMS):
+                    wins = chances == np.maximum.reduceat(chances, starts)[rows]
+                    signature = signature << _TERM_BITS | np.maximum.reduceat(terms * wins, starts) % (1 << _TERM_BITS)
+                    chances[wins] = 0
+                yield batch.append_column("signature", pa.array(signature))
 
+    return vectors.mapInArrow(sign, vectors.schema.toNullable().add("signature", "long"))
 
-def _nearby(members: DataFrame, orders: range) -> DataFrame:
-    """The best products within each searching member's stretch of each order."""
-    signed = members.withColumn("order", F.explode(F.lit(list(orders))))
-    signed = signed.withColumn("signature", _signature(F.col("order")))
-    stretch = min(_STRETCH, TILE_ROWS.of(members))
-    tiled = with_running_total(signed, ["order"], ["signature", "form_id", "code"]).withColumn(
-        "tile", F.ceil(F.col("running_total") / stretch)
-    )
-    found = nearest_in_tiles(tiled.where(F.col("rank") == 1), tiled, ["order", "tile"], ["form_id"])
-    return found.where(F.col("score") > 0)
 
+def _nearby(vectors: DataFrame, orders: range, count: int) -> DataFrame:
+    """Each product's best matches within its stretch of each order."""
+    stretch = min(_STRETCH, TILE_ROWS.of(vectors))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).append_column("seed_code", batch["code"])
+            tiles = (rows.slice(start, stretch) for start in range(0, len(rows), stretch))
+            pairs = pa.concat_tables(nearest_pairs(tile, tile, count + 1, ["seed_code"]) for tile in tiles)
+            yield from pairs.filter(pc.not_equal(pairs["seed_code"], pairs["code"])).combine_chunks().to_batches()
+
+    ranges = _signed(vectors, orders).repartitionByRange(task_count(vectors), "signature", "code")
+    return ranges.sortWithinPartitions("signature").mapInArrow(compare, _PAIRS)
+
+
+def _best_others(pairs: DataFrame, count: int) -> DataFrame:
+    others = pairs.where("code <> seed_code AND score > 0")
+    ranked = top_per_group(others, ["seed_code"], [at_nine_decimals("score").desc(), "code"], count, dense=True)
+    return ranked.groupBy("seed_code", "rank", "code").agg(F.max("score").alias("score"))
+
+
+def _exact_totals(vectors: DataFrame, count: int) -> DataFrame:
+    """For a sample of fixed size, the summed similarity of each seed's ``exact`` neighbours. One scan."""
+    sample = vectors.orderBy(F.xxhash64("code")).limit(_AUDITED_SEEDS).withColumnRenamed("code", "seed_code").toArrow()
+    size = TILE_ROWS.of(vectors)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                tile = pa.table(batch.slice(start, size))
+                yield from nearest_pairs(sample, tile, count + 1, ["seed_code"]).to_batches()
 
-def _best_distinct(found: DataFrame, limit: int) -> DataFrame:
-    ranked = top_per_group(found, ["form_id"], [at_nine_decimals("score").desc(), "code"], limit, dense=True)
-    return ranked.groupBy("form_id", "rank", "code").agg(F.max("score").alias("score"))
+    nearest = _best_others(vectors.mapInArrow(compare, _PAIRS), count)
+    return checkpoint(nearest.groupBy("seed_code").agg(F.sum("score").alias("exact")))
 
 
-def _is_good_enough(neighbors: DataFrame, exact: DataFrame, quality: float) -> bool:
-    reached = neighbors.join(F.broadcast(exact), "seed_code", "left_semi").select("seed_code", "similarity")
+def _is_good_enough(best: DataFrame, exact: DataFrame, quality: float) -> bool:
+    reached = best.join(F.broadcast(exact), "seed_code", "left_semi").select("seed_code", "score")
     totals = (
         reached.unionByName(exact, allowMissingColumns=True)
         .fillna(0.0)
         .groupBy("seed_code")
-        .agg((F.sum("similarity") - F.sum("exact") * quality).alias("surplus"))
+        .agg((F.sum("score") - F.sum("exact") * quality).alias("surplus"))
     )
     margin = F.stddev_pop("surplus") / F.sqrt(F.count("*")) * _STANDARD_ERRORS
     surplus = totals.select(at_nine_decimals(F.avg("surplus") - margin)).first()[0]

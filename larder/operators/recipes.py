@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array, count_where, map_over, share_where
+from larder.functions.arrays import constant_array, dot_product, map_over, tally
 from larder.functions.grades import grade_rank, grade_value
 from larder.functions.ingredients import recipe_keywords
 from larder.functions.text import searchable, searchable_tags, wanted, wanted_list, wanted_set, words
@@ -13,10 +13,10 @@ from larder.operators import restrictions
 from larder.operators.features import numbered_elements
 from larder.operators.restrictions import Restriction
 from larder.scale.batch import RequestBatch
-from larder.scale.joins import join_skewed
+from larder.scale.joins import join_skewed, row_bytes
 from larder.scale.substring import Search, with_hits
-from larder.scale.term_search import rank_by_terms
-from larder.scale.workspace import spread
+from larder.scale.term_search import catch_all, rank_by_terms
+from larder.scale.workspace import checkpoint_and_measure, spread
 from larder.schema import RECIPE_REQUEST_SCHEMA
 from larder.sources.files import small_table
 
@@ -31,9 +31,17 @@ def _ingredient_list() -> Column:
     return F.sort_array(wanted_list("ingredients"))
 
 
-def _share_weights(terms: str, total: float = 1.0) -> Column:
+def _shared_out(counts: str, terms: str, total: float) -> Column:
     """Divide a total weight over a list's terms. A repeated term gets a share each time."""
-    return map_over(F.array_distinct(terms), lambda term: share_where(terms, lambda other: other == term) * total)
+    return F.transform_values(counts, lambda _, count: count * total / F.size(terms))
+
+
+def _ingredient_weights(total: float = 1.0) -> dict[str, Column]:
+    return {"counts": tally("ingredients"), "weights": _shared_out("counts", "ingredients", total)}
+
+
+def _share_of(found: Column, terms: str) -> Column:
+    return found / F.greatest(F.size(terms), F.lit(1))
 
 
 def _sold_in(*further_fields: str) -> Search:
@@ -52,12 +60,13 @@ def _rank_by_ingredients(
 ) -> DataFrame:
     """Rank by a weighted sum of the share of ``ingredients`` found and the grade, then by grade."""
     searches = {"hits": Search(searchable("ingredients_text"), F.map_keys("weights"))}
+    scopes = ["country"] if country else []
     if country:
         searches["country_hits"] = country
-    candidates = with_hits(spread(products), batch.forms, **searches).select(
+    candidates = batch.with_hits(spread(products), **searches).select(
         "code",
         *shown,
-        *searches,
+        *(f"{scope}_hits" for scope in scopes),
         *rules.columns,
         map_over("hits", 1.0).alias("impacts"),
         (grade_value() * grade_step_weight).alias("bonus"),
@@ -67,12 +76,11 @@ def _rank_by_ingredients(
     def judge(pairs: DataFrame) -> DataFrame:
         return (
             pairs.where(rules.test)
-            .withColumn("matched", count_where("ingredients", lambda name: F.array_contains("hits", name)))
-            .withColumn("match_score", F.col("matched") / F.greatest(F.size("ingredients"), F.lit(1)))
+            .withColumn("matched", dot_product("counts", "impacts").cast("int"))
+            .withColumn("match_score", _share_of(F.col("matched"), "ingredients"))
             .withColumn("score", F.col("match_score") * match_weight + F.col("bonus"))
         )
 
-    scopes = ["country"] if country else []
     return rank_by_terms(batch, candidates, judge, scopes, [*shown, "matched", "match_score"], tie_text)
 
 
@@ -89,7 +97,7 @@ def recommend(requests: DataFrame, products: DataFrame) -> DataFrame:
         {"country": wanted("country"), "ingredients": _ingredient_list(), **rules.form},
         default_results=15,
         required=(F.col("country") != "") & (F.size("ingredients") > 0),
-        derived={"weights": _share_weights("ingredients", MATCH_WEIGHT)},
+        derived=_ingredient_weights(MATCH_WEIGHT),
     )
     shown = ["product_name", "brands", "nutriscore_grade"]
     ranked = _rank_by_ingredients(
@@ -121,12 +129,13 @@ def recommend_by_ingredients(requests: DataFrame, products: DataFrame) -> DataFr
     A request without ingredients gets the best-graded products that suit it.
     """
     rules = restrictions.diets() & restrictions.allergens()
-    anything = F.create_map(F.lit(""), F.lit(0.0))
+    derived = _ingredient_weights()
+    derived["weights"] = F.when(F.size("ingredients") > 0, derived["weights"]).otherwise(catch_all())
     batch = RequestBatch.of(
         requests,
         {"ingredients": _ingredient_list(), **rules.form},
         default_results=10,
-        derived={"weights": F.when(F.size("ingredients") > 0, _share_weights("ingredients")).otherwise(anything)},
+        derived=derived,
     )
     ranked = _rank_by_ingredients(batch, products, rules, country=None, shown=["nutriscore_grade"])
     return batch.answer(ranked, "code", "nutriscore_grade", "match_score")
@@ -145,7 +154,7 @@ def recommend_from_description(requests: DataFrame, products: DataFrame) -> Data
         requests,
         {"country": wanted("country"), "ingredients": keywords, **rules.form},
         default_results=10,
-        derived={"weights": _share_weights("ingredients")},
+        derived=_ingredient_weights(),
     )
     ranked = _rank_by_ingredients(batch, products, rules, _sold_in())
     return batch.answer(ranked, "code", "matched", "match_score")
@@ -157,10 +166,9 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
     Every product that is sold in the country and keeps the restrictions competes, matched or not.
     """
 
-    def all_terms(of_ingredients: Column, of_description: Column) -> Column:
-        # Search terms are lower-case, so the capital keeps the two kinds apart.
-        marked = F.transform_keys(of_description, lambda word, _: F.concat(F.lit("D"), word))
-        return F.map_concat(of_ingredients, marked, F.create_map(F.lit(""), F.lit(0.0)))
+    def marked(by_word: Column) -> Column:
+        # Search terms are lower-case, so a capital keeps description words apart from ingredients.
+        return F.transform_keys(by_word, lambda word, _: F.concat(F.lit("D"), word))
 
     rules = restrictions.diets() & restrictions.min_grade() & restrictions.grades()
     rules &= restrictions.packaging() & restrictions.allergens()
@@ -169,28 +177,32 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         "ingredients": _ingredient_list(),
         "description": F.sort_array(words("recipe_description")),
     }
-    weights = all_terms(
-        _share_weights("ingredients", INGREDIENT_WEIGHT), _share_weights("description", DESCRIPTION_WEIGHT)
-    )
-    batch = RequestBatch.of(
-        requests, fields | rules.form, 15, required=F.col("country") != "", derived={"weights": weights}
-    )
+    derived = {
+        "counts": tally("ingredients"),
+        "word_counts": marked(tally("description")),
+        "weights": F.map_concat(
+            _shared_out("counts", "ingredients", INGREDIENT_WEIGHT),
+            _shared_out("word_counts", "description", DESCRIPTION_WEIGHT),
+            catch_all(),
+        ),
+    }
+    batch = RequestBatch.of(requests, fields | rules.form, 15, required=F.col("country") != "", derived=derived)
     searches = {
         "hits": Search(searchable("ingredients_text"), "ingredients"),
         "name_hits": Search(searchable("product_name", "main_category"), "description"),
         "country_hits": _sold_in(),
     }
-    candidates = with_hits(spread(products), batch.forms, **searches).select(
+    candidates = batch.with_hits(spread(products), **searches).select(
         "code",
-        *searches,
+        "country_hits",
         *rules.columns,
-        all_terms(map_over("hits", 1.0), map_over("name_hits", 1.0)).alias("impacts"),
+        F.map_concat(map_over("hits", 1.0), marked(map_over("name_hits", 1.0)), catch_all()).alias("impacts"),
         F.get(constant_array(GRADE_BONUSES, "double"), grade_rank()).alias("bonus"),
         grade_rank().alias("standing"),
     )
     shares = {
-        "match_score": share_where("ingredients", lambda name: F.array_contains("hits", name)),
-        "description_score": share_where("description", lambda word: F.array_contains("name_hits", word)),
+        "match_score": _share_of(dot_product("counts", "impacts"), "ingredients"),
+        "description_score": _share_of(dot_product("word_counts", "impacts", usual_size=16), "description"),
     }
 
     def judge(pairs: DataFrame) -> DataFrame:
@@ -214,10 +226,12 @@ def shopping_list(requests: DataFrame, products: DataFrame) -> DataFrame:
         wanted("country").alias("country"),
         wanted_set("exclude_allergens").alias("excluded"),
     )
+    wishes, size = checkpoint_and_measure(lines.select(*wish).distinct(), bytes=F.sum(row_bytes()))
     tallies = (
         with_hits(
             spread(products),
-            lines,
+            wishes,
+            size["bytes"],
             ingredient=Search(searchable("ingredients_text"), F.array("ingredient")),
             country=_sold_in(),
             declared=Search(searchable("allergens"), "excluded"),
@@ -229,7 +243,7 @@ def shopping_list(requests: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("candidates"), F.min("offer").alias("offer"))
     )
     offers = (
-        join_skewed(lines.select(*wish).distinct(), tallies, shelf)
+        join_skewed(wishes, tallies, shelf)
         .where(~F.arrays_overlap("excluded", "declared"))
         .groupBy(*wish)
         .agg(F.sum("candidates").alias("candidates"), F.min("offer").alias("offer"))

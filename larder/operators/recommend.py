@@ -85,8 +85,7 @@ def recommend_by_strategy(requests: DataFrame, products: DataFrame, model: Servi
         F.explode(parts).alias("strategy"),
     )
     lists = checkpoint(_blend(_entries(wishes, products, model, STRATEGIES), "form_id"))
-    named_lists = with_view(lists, products, shown("product_name")).join(batch.forms, "form_id")
-    return batch.answer(named_lists, "strategy_used", "code", "product_name")
+    return batch.answer(with_view(lists, products, shown("product_name")), "strategy_used", "code", "product_name")
 
 
 def product_page_lists(seeds: DataFrame, products: DataFrame, model: ServingModel | None) -> DataFrame:

@@ -15,7 +15,7 @@ from larder.operators.browse import listed_under
 from larder.operators.features import usable_products
 from larder.scale.batch import RequestBatch
 from larder.scale.ranking import top_per_group, top_rows
-from larder.scale.substring import Search, with_hits
+from larder.scale.substring import Search
 from larder.scale.term_search import rank_by_terms
 from larder.scale.workspace import spread
 
@@ -75,9 +75,8 @@ def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         required=F.size("keywords") > 0,
         derived={"weights": map_over(F.array_append("keywords", ""), 1.0)},
     )
-    candidates = with_hits(
+    candidates = batch.with_hits(
         _keyword_candidates(spread(products)),
-        batch.forms,
         hits=Search(_any_field(KEYWORD_WEIGHTS), F.map_keys("weights")),
         country_hits=Search(searchable_tags("countries_tags"), F.array("country")),
     )
@@ -140,9 +139,8 @@ def advanced_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         requests, fields | rules.form, default_results=20, derived={"weights": F.create_map("phrase", F.lit(0.0))}
     )
     shown = ["product_name", "nutriscore_grade"]
-    candidates = with_hits(
+    candidates = batch.with_hits(
         spread(products),
-        batch.forms,
         hits=Search(searchable("product_name", "categories", "ingredients_text"), F.array("phrase")),
         country_hits=Search(searchable_tags("countries_tags"), F.array("country")),
         category_hits=Search(searchable("categories"), F.array("category")),

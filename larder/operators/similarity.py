@@ -6,11 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array, dot_product, euclidean_length
+from larder.functions.arrays import constant_array, dot_product
 from larder.functions.grades import GRADES, UNKNOWN, grade_label
 from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.operators.tfidf import INGREDIENT_TERMS
-from larder.scale.best_first import search_best_first
+from larder.scale.best_first import FORM_COLUMNS, search_best_first
 from larder.scale.joins import join_sized
 from larder.scale.ranking import top_per_group
 from larder.scale.tiles import VECTOR
@@ -19,6 +19,7 @@ from larder.scale.workspace import checkpoint, spread
 MIN_ALTERNATIVE_SIMILARITY = 0.2
 _REACH_LEVELS = 16
 _PADDING_TERM = -1
+_USUAL_TERMS = 32
 
 
 def ingredient_vectors(products: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -30,10 +31,12 @@ def ingredient_vectors(products: DataFrame, stop_words: Sequence[str]) -> DataFr
 def _reaches() -> Column:
     """For each term of a vector, the length of the part made of it and all more common terms."""
 
-    def entry(term: Column, position: Column) -> Column:
-        return F.struct(term.alias("term"), euclidean_length(F.slice("term_weights", 1, position + 1)).alias("reach"))
+    def extend(lengths: Column, weight: Column) -> Column:
+        last = F.element_at(lengths, -1)
+        return F.array_append(lengths, F.sqrt(last * last + weight * weight))
 
-    return F.transform("term_indices", entry)
+    lengths = F.slice(F.aggregate("term_weights", F.array(F.lit(0.0)), extend), 2, F.size("term_weights"))
+    return F.arrays_zip(F.col("term_indices").alias("term"), lengths.alias("reach"))
 
 
 def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +59,7 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
         .withColumn("level", F.ceil(F.col("reach") * _REACH_LEVELS))
     )
     # At most one row for each vocabulary term and level, however large the catalog.
-    sizes = postings.groupBy("term", "level").agg(F.count("*").alias("rows"), F.max("reach").alias("top_reach"))
+    sizes = postings.groupBy("term", "level").agg(F.count("*").alias("cost"), F.max("reach").alias("top_reach"))
     blocks = (
         batch.forms.select("form_id", "form_bytes", F.inline(F.array_append(_reaches(), padding)))
         .join(F.broadcast(sizes), "term")
@@ -65,9 +68,8 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     )
 
     def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        return join_sized(postings, due, ["term", "level"], due_bytes).select(
-            "form_id", "max_results", "place", "code", *keep, dot_product("seed_vector", "vector").alias("score")
-        )
+        score = dot_product("seed_vector", "vector", _USUAL_TERMS).alias("score")
+        return join_sized(postings, due, ["term", "level"], due_bytes).select(*FORM_COLUMNS, "place", "code", *keep, score)
 
     ranked = search_best_first(batch, blocks, score_blocks)
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))

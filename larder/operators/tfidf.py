@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,14 +135,18 @@ class TfidfModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``tokens`` and each row's sparse vector, as rising ``term_indices`` and ``term_weights``."""
-        scale = constant_array([idf * self.settings.count_factor for idf in self.idf], "double")
-        weights = F.zip_with("_counts.indices", "_counts.values", lambda index, count: count * scale[index])
+        rows = self.settings.tokenize(rows)
+        if not self.terms:
+            return rows.withColumns({"term_indices": constant_array([], "int"), "term_weights": constant_array([], "double")})
+        scale = Vectors.dense([idf * self.settings.count_factor for idf in self.idf])
+        rows = self._counter(rows.sparkSession).setInputCol("tokens").setOutputCol("_counts").transform(rows)
+        rows = ElementwiseProduct(scalingVec=scale, inputCol="_counts", outputCol="_weights").transform(rows)
+        if self.settings.normalize:
+            rows = Normalizer(inputCol="_weights", outputCol="_unit").transform(rows)
         return (
-            self._with_counts(self.settings.tokenize(rows))
-            .withColumn("term_indices", F.col("_counts.indices"))
-            .withColumn("term_weights", weights)
-            .withColumn("term_weights", unit_length("term_weights") if self.settings.normalize else weights)
-            .drop("_counts")
+            rows.withColumn("_sparse", F.unwrap_udt("_unit" if self.settings.normalize else "_weights"))
+            .withColumns({"term_indices": F.col("_sparse.indices"), "term_weights": F.col("_sparse.values")})
+            .drop("_counts", "_weights", "_unit", "_sparse")
         )
 
     def term_names(self, prefix: str = "") -> Column:
@@ -153,16 +158,10 @@ class TfidfModel:
         """A transformed row's vector as a map from term to weight."""
         return F.map_from_arrays(self.term_names(), "term_weights")
 
-    def _with_counts(self, rows: DataFrame) -> DataFrame:
-        if not self.terms:
-            nothing = [constant_array([], "int").alias("indices"), constant_array([], "double").alias("values")]
-            return rows.withColumn("_counts", F.struct(*nothing))
+    def _counter(self, spark: SparkSession) -> CountVectorizerModel:
         # CountVectorizerModel.from_vocabulary makes a call to the JVM for each term; this sends them at once.
-        jvm = rows.sparkSession._jvm
-        terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        counted = counter.setInputCol("tokens").setOutputCol("_counts").transform(rows)
-        return counted.withColumn("_counts", F.unwrap_udt("_counts"))
+        terms = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
+        return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
 
 
 def term_weights(rows: DataFrame, model: TfidfModel, key: str = "code") -> DataFrame:

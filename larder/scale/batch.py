@@ -9,23 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName
-from larder.functions.text import digest
 from larder.scale.joins import join_sized, join_skewed, row_bytes
 from larder.scale.ranking import top_per_group
 from larder.scale.settings import HOT_KEY_ROWS
-from larder.scale.workspace import checkpoint
+from larder.scale.substring import Search, with_hits
+from larder.scale.workspace import checkpoint_and_measure
 
 
 @dataclass(frozen=True)
 class RequestBatch:
     """Requests grouped into forms. Requests share a form if they differ only in list length.
 
-    ``forms`` has the form's fields, their digest as ``form_id``, the largest ``max_results`` asked of
-    it and its size as ``form_bytes``. ``requests`` has each request's id, ``form_id`` and ``max_results``.
+    ``requests`` has each request's id, ``max_results`` and the normalised ``fields``. ``forms`` has
+    the distinct fields, a ``form_id``, the largest ``max_results`` and the row's size as ``form_bytes``.
     """
 
     requests: DataFrame
     forms: DataFrame
+    id_column: str
+    fields: Sequence[str]
     total_bytes: int
     longest_list: int
     most_repeats: int
@@ -44,30 +46,32 @@ class RequestBatch:
         """Group requests by their normalised ``fields``.
 
         ``required`` is a condition on those fields, without which a request gets no answer.
-        ``derived`` columns are computed from them, once for each form. ``spare_results`` lengthens
-        every form's list to make up for entries that single requests will skip.
+        ``derived`` columns are computed from them in turn, once for each form. ``spare_results``
+        lengthens every form's list to make up for entries that single requests will skip.
         """
         wanted = requests.select(
             id_column,
             F.coalesce("max_results", F.lit(default_results)).alias("max_results"),
             *(field.alias(name) for name, field in fields.items()),
-        ).where(F.col("max_results") > 0)
+        ).where("max_results > 0")
         if required is not None:
             wanted = wanted.where(required)
-        form_id = digest(*fields)
         list_length = F.max("max_results").cast("long") + spare_results
-        forms = checkpoint(
-            wanted.groupBy(form_id.alias("form_id"), *fields)
-            .agg(list_length.alias("max_results"), F.count("*").alias("repeats"))
-            .withColumns(dict(derived or {}))
-            .withColumn("form_bytes", row_bytes())
-        )
-        sizes = forms.select(F.sum("form_bytes"), F.max("max_results"), F.max("repeats")).first()
-        return cls(
-            wanted.select(id_column, form_id.alias("form_id"), "max_results"),
-            forms.drop("repeats"),
-            *(size or 0 for size in sizes),
+        forms = wanted.groupBy(*fields).agg(list_length.alias("max_results"), F.count("*").alias("repeats"))
+        for name, column in (derived or {}).items():
+            forms = forms.withColumn(name, column)
+        # The checkpoint also fixes the ids, which a second computation could hand out differently.
+        forms, sizes = checkpoint_and_measure(
+            forms.withColumns({"form_bytes": row_bytes(), "form_id": F.monotonically_increasing_id()}),
+            total_bytes=F.sum("form_bytes"),
+            longest_list=F.max("max_results"),
+            most_repeats=F.max("repeats"),
         )
+        return cls(wanted, forms.drop("repeats"), id_column, list(fields), **sizes)
+
+    def with_hits(self, products: DataFrame, **searches: Search) -> DataFrame:
+        """Add the forms' search terms that each product contains."""
+        return with_hits(products, self.forms, self.total_bytes, **searches)
 
     def pair_with(self, products: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join products to the forms that have the same keys."""
@@ -75,16 +79,21 @@ class RequestBatch:
 
     def rank(self, pairs: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         """The best pairs of each form, with their ``rank``."""
-        return top_per_group(pairs, ["form_id"], order, self.longest_list)
+        return top_per_group(pairs, ["form_id"], order, self.longest_list).where("rank <= max_results")
 
     def answer(self, ranked: DataFrame, *columns: ColumnOrName, skip: Column | None = None) -> DataFrame:
         """Give every request its form's ranked list, as long as it asked: id, ``rank`` and ``columns``.
 
-        Entries for which ``skip`` holds are left out, and the later ones move up.
+        The columns may also use the form's fields. Entries for which ``skip`` holds are left out,
+        and the later ones move up.
         """
+        form = F.struct(*self.fields).alias("form")
+        lists = ranked.drop(*self.fields).join(self.forms.select("form_id", *self.fields), "form_id")
         join = join_skewed if self.most_repeats > HOT_KEY_ROWS.of(ranked) else DataFrame.join
-        answers = join(self.requests, ranked.select("form_id", "rank", *columns), ["form_id"])
+        answers = join(
+            self.requests.select(form, self.id_column, "max_results"), lists.select(form, "rank", *columns), ["form"]
+        )
         if skip is not None:
-            request = Window.partitionBy(self.requests.columns[0]).orderBy("rank")
+            request = Window.partitionBy(self.id_column).orderBy("rank")
             answers = answers.where(~skip).withColumn("rank", F.row_number().over(request))
-        return answers.where(F.col("rank") <= F.col("max_results")).drop("form_id", "max_results")
+        return answers.where("rank <= max_results").drop("form", "max_results")

@@ -8,20 +8,29 @@ reads little more than it must, and nothing that could be in its list is ever sk
 The idea is that of block-max indexes (Ding and Suel, SIGIR 2011), run as joins over all forms at once.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import at_nine_decimals
 from larder.scale.batch import RequestBatch
 from larder.scale.ranking import top_per_group
 from larder.scale.settings import FIRST_PASS_DEPTH, LAST_PASS_PAIRS, core_count
-from larder.scale.workspace import checkpoint
+from larder.scale.workspace import checkpoint, checkpoint_and_measure
 
-_PASS_GROWTH = 16
+logger = logging.getLogger(__name__)
+
+_PASS_GROWTH = 32
+# A candidate that fails the bar is never sorted, so once there are bars a pass can take this many times more.
+_GAIN_FROM_BARS = 16
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
+_NO_BAR = -(2**62)
+
+# The columns of a form that every scored candidate must carry.
+FORM_COLUMNS = ("form_id", "max_results", "bar", "bar_place")
 
 
 def search_best_first(
@@ -33,52 +42,59 @@ def search_best_first(
     """Each form's ranked list: by ``score`` at nine decimals, then ``place``, then ``ties``.
 
     ``blocks`` has a row for each form and block that may hold one of its results: ``form_id``,
-    ``form_bytes``, the block's keys, its number of ``rows``, the ``ceiling`` on their scores and
-    their ``place``, a number that never falls along the order of ties.
+    ``form_bytes``, the block's keys, the ``cost`` of reading it in candidates, the ``ceiling`` on its
+    scores and its ``place``, a number that never falls along the order of ties.
 
     ``score_blocks`` is given some of those rows, joined with their forms, and their size in bytes.
-    It returns the acceptable products in them as ``form_id``, ``max_results``, ``score``, ``place``,
-    ``ties`` and anything else to keep. It may find a product through several blocks.
+    It returns the acceptable products in them with ``FORM_COLUMNS``, ``score``, ``place``, ``ties``
+    and anything else to keep. It may find a product through several blocks.
     """
     promise = Window.partitionBy("form_id").orderBy(F.desc("ceiling"), "place")
-    unread = blocks.withColumn("ceiling", at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK)).withColumn(
-        "depth", F.sum("rows").over(promise.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    depth, few_pairs = FIRST_PASS_DEPTH.of(blocks), LAST_PASS_PAIRS.of(blocks) * core_count(blocks)
+    unread = blocks.withColumns(
+        {"ceiling": at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK), "bar": F.lit(_NO_BAR), "bar_place": F.lit(0)}
+    ).withColumn("depth", F.sum("cost").over(promise.rowsBetween(Window.unboundedPreceding, 0)))
+    depth, affordable = FIRST_PASS_DEPTH.of(blocks), LAST_PASS_PAIRS.of(blocks) * core_count(blocks)
     forms, best = batch.forms.drop("form_bytes"), None
 
     def read(due: DataFrame, due_bytes: int) -> DataFrame:
-        found = score_blocks(due.drop("rows", "ceiling", "depth").join(forms, "form_id"), due_bytes)
-        return _keep_best(found if best is None else found.unionByName(best.drop("rank")), batch, ties)
+        scored = score_blocks(due.drop("cost", "ceiling", "depth").join(forms, "form_id"), due_bytes)
+        if best is None:
+            return _keep_best(scored.drop("bar", "bar_place"), batch, ties)
+        contenders = scored.where(_reaches_bar(at_nine_decimals("score"))).drop("bar", "bar_place")
+        return _keep_best(contenders.unionByName(best.drop("rank")), batch, ties)
 
     while True:
-        unread = checkpoint(unread)
         is_due = F.col("depth") <= depth
-        pairs, deepest, all_bytes, due_bytes = unread.select(
-            F.sum("rows"), F.max("depth"), F.sum("form_bytes"), F.sum(F.when(is_due, F.col("form_bytes")))
-        ).first()
-        if pairs is None:
-            return read(unread, 0) if best is None else best
-        if pairs <= few_pairs or deepest <= depth:
-            return read(unread, all_bytes)
-        if due_bytes:
-            best = checkpoint(read(unread.where(is_due), due_bytes))
-            unread = _still_promising(unread.where(~is_due), best)
+        unread, left = checkpoint_and_measure(
+            unread,
+            cost=F.sum("cost"),
+            depth=F.max("depth"),
+            bytes=F.sum("form_bytes"),
+            due_bytes=F.sum(F.when(is_due, F.col("form_bytes"))),
+        )
+        logger.debug("before the pass to depth %d, what is unread measures %s", depth, left)
+        if best is not None and not left["bytes"]:
+            return best
+        if left["depth"] <= depth or left["cost"] <= affordable * (1 if best is None else _GAIN_FROM_BARS):
+            return read(unread, left["bytes"])
+        if left["due_bytes"]:
+            best = checkpoint(read(unread.where(is_due), left["due_bytes"]))
+            unread = _with_bars(unread.where(~is_due), best).where(_reaches_bar(F.col("ceiling")))
         depth *= _PASS_GROWTH
 
 
 def _keep_best(found: DataFrame, batch: RequestBatch, ties: Sequence[str]) -> DataFrame:
     order = [at_nine_decimals("score").desc(), "place", *ties]
-    ranked = top_per_group(found, ["form_id"], order, batch.longest_list, dense=True)
-    return ranked.where(F.col("rank") <= F.col("max_results")).distinct()
+    return top_per_group(found, ["form_id"], order, batch.longest_list, dense=True).where("rank <= max_results").distinct()
 
 
-def _still_promising(blocks: DataFrame, best: DataFrame) -> DataFrame:
-    bars = best.where(F.col("rank") == F.col("max_results")).select(
+def _with_bars(blocks: DataFrame, best: DataFrame) -> DataFrame:
+    """Set each form's bar to the last entry of its list, if the list is full."""
+    bars = best.where("rank = max_results").select(
         "form_id", at_nine_decimals("score").alias("bar"), F.col("place").alias("bar_place")
     )
-    return (
-        blocks.join(bars, "form_id", "left")
-        .where("bar IS NULL OR ceiling > bar OR (ceiling = bar AND place <= bar_place)")
-        .drop("bar", "bar_place")
-    )
+    return blocks.drop("bar", "bar_place").join(bars, "form_id", "left").fillna({"bar": _NO_BAR, "bar_place": 0})
+
+
+def _reaches_bar(points: Column) -> Column:
+    return points >= F.col("bar") + (F.col("place") > F.col("bar_place")).cast("long")

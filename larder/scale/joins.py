@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from larder.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from larder.scale.workspace import checkpoint
+from larder.scale.workspace import checkpoint_and_measure
 from larder.sources.files import small_table
 
 # Any key beyond the busiest thousand holds under a thousandth of the rows.
@@ -62,8 +62,8 @@ def join_sized(
     Unless ``few_bytes`` gives the size, ``few`` is checkpointed and measured here.
     """
     if few_bytes is None:
-        few = checkpoint(few)
-        few_bytes = few.select(F.sum(row_bytes())).first()[0] or 0
+        few, measured = checkpoint_and_measure(few.withColumn("_bytes", row_bytes()), bytes=F.sum("_bytes"))
+        few, few_bytes = few.drop("_bytes"), measured["bytes"]
     if few_bytes <= BROADCAST_BYTES.of(many):
         return many.join(F.broadcast(few), list(keys), how)
     return join_skewed(many, few, keys, how)

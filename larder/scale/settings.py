@@ -24,9 +24,9 @@ AUTOMATON_BYTES = Setting("spark.larder.automatonBytes", 4 << 20)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.larder.hotKeyRows", 50_000)
 # How many candidates a search reads for each request before it first checks what can be skipped.
-FIRST_PASS_DEPTH = Setting("spark.larder.firstPassDepth", 2_048)
+FIRST_PASS_DEPTH = Setting("spark.larder.firstPassDepth", 512)
 # With at most this many candidates left per core, a search scores them all and ends.
-LAST_PASS_PAIRS = Setting("spark.larder.lastPassPairs", 250_000)
+LAST_PASS_PAIRS = Setting("spark.larder.lastPassPairs", 100_000)
 # The vectors on each side of one matrix product.
 TILE_ROWS = Setting("spark.larder.tileRows", 2_000)
 
@@ -37,3 +37,8 @@ WINDOW_LIMIT = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1_000)
 def core_count(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def task_count(rows: DataFrame) -> int:
+    """The partitions for a shuffle ahead of costly work, which Spark would merge by their size alone."""
+    return max(core_count(rows), SHUFFLE_PARTITIONS.of(rows))

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName, as_column, or_empty
-from larder.functions.text import digest
+from larder.functions.text import contained
 from larder.scale.joins import join_sized, join_skewed
 from larder.scale.settings import AUTOMATON_BYTES
 from larder.scale.workspace import checkpoint
 
 # Up to this many terms, testing each in turn is cheaper than handing the texts to an automaton.
-_FEW_TERMS = 24
-_TEXT = "_text"
+_FEW_TERMS = 32
 
 
 @dataclass(frozen=True)
@@ -34,41 +33,33 @@ class Search:
     terms: ColumnOrName
 
 
-def with_hits(rows: DataFrame, forms: DataFrame, **searches: Search) -> DataFrame:
-    """Add, under each search's name, the array of the distinct terms that a row's text contains.
+def with_hits(rows: DataFrame, forms: DataFrame, forms_bytes: int, **searches: Search) -> DataFrame:
+    """Add, under each search's name, the sorted array of the distinct terms that a row's text contains.
 
     Terms whose measured size fits in every task are matched in one pass with no shuffle. Larger
     sets are matched by a join. Both ways read whole texts and find the same hits.
     """
     listed = F.create_map(*(part for name, s in searches.items() for part in (F.lit(name), s.terms)))
-    terms = (
-        forms.select(F.explode(listed).alias("search", "terms"))
-        .select("search", F.explode("terms").alias("term"))
-        .distinct()
-    )
-    sizes = dict(terms.groupBy("search").agg(F.sum(F.octet_length("term"))).collect())
-    small = {name: [] for name in searches if sizes.get(name, 0) <= AUTOMATON_BYTES.of(rows)}
+    terms = forms.select(F.explode(listed).alias("search", "terms")).select("search", F.explode("terms").alias("term"))
+    sizes, most_bytes = {}, AUTOMATON_BYTES.of(rows)
+    if forms_bytes > most_bytes:
+        terms = checkpoint(terms.distinct())
+        sizes = dict(terms.groupBy("search").agg(F.sum(F.octet_length("term"))).collect())
+    small = {name: set() for name in searches if sizes.get(name, 0) <= most_bytes}
     for name, term in terms.where(F.col("search").isin(*small)).collect():
-        small[name].append(term)
+        small[name].add(term)
 
     for name, search in searches.items():
-        rows = rows.withColumn(_TEXT, as_column(search.text))
+        text = as_column(search.text)
         if name not in small:
-            rows = _match_by_join(rows, terms.where(F.col("search") == name).select("term"), name)
-        elif len(small[name]) > _FEW_TERMS:
-            rows = rows.withColumn(name, _match_by_automaton(sorted(small[name])))
+            rows = _match_by_join(rows, text, terms.where(F.col("search") == name).select("term"), name)
         else:
-            rows = rows.withColumn(name, _match_in_turn(sorted(small[name])))
-    return rows.drop(_TEXT)
-
-
-def _match_in_turn(terms: Sequence[str]) -> Column:
-    text = F.col(_TEXT)
-    found = F.array(*(F.when(text.contains(term), term) for term in terms))
-    return F.array_compact(found.cast("array<string>"))
+            match = _match_by_automaton if len(small[name]) > _FEW_TERMS else contained
+            rows = rows.withColumn(name, match(text, sorted(small[name])))
+    return rows
 
 
-def _match_by_automaton(terms: Sequence[str]) -> Column:
+def _match_by_automaton(text: Column, terms: Sequence[str]) -> Column:
     """Aho-Corasick matching: the time grows with the text and its hits, not with the number of terms."""
 
     @F.arrow_udf("array<string>")
@@ -81,15 +72,15 @@ def _match_by_automaton(terms: Sequence[str]) -> Column:
         for batch in batches:
             texts = batch.dictionary_encode()
             hits = [
-                sorted(in_every_text.union(term for _, term in automaton.iter(text)))
-                for text in texts.dictionary.to_pylist()
+                sorted(in_every_text.union([term for _, term in automaton.iter(distinct_text)]))
+                for distinct_text in texts.dictionary.to_pylist()
             ]
             yield pa.array(hits, pa.list_(pa.string())).take(texts.indices)
 
-    return contained_terms(_TEXT)
+    return contained_terms(text)
 
 
-def _match_by_join(rows: DataFrame, terms: DataFrame, output: str) -> DataFrame:
+def _match_by_join(rows: DataFrame, text: Column, terms: DataFrame, output: str) -> DataFrame:
     """Match on a term's anchor: its first 0, 1, 2, 4, 8, ... bytes, as many as it has.
 
     Each place in a text where an anchor stands says how long a term starting there could be. The
@@ -103,9 +94,9 @@ def _match_by_join(rows: DataFrame, terms: DataFrame, output: str) -> DataFrame:
     widths = [row.width for row in terms.select("width").distinct().collect()]
     anchors = terms.select(F.substring("stretch", 1, "width").alias("anchor"), "width", "length").distinct()
 
-    rows = checkpoint(rows.withColumn("_text_id", digest(_TEXT)))
+    rows = checkpoint(rows.withColumn("_text", text).withColumn("_text_id", F.unhex(F.sha2("_text", 256))))
     windows = (
-        rows.select("_text_id", F.col(_TEXT).cast("binary").alias("bytes"))
+        rows.select("_text_id", F.col("_text").cast("binary").alias("bytes"))
         .distinct()
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") + 1)))
@@ -121,4 +112,5 @@ def _match_by_join(rows: DataFrame, terms: DataFrame, output: str) -> DataFrame:
         .groupBy("_text_id")
         .agg(F.sort_array(F.collect_set("term")).alias(output))
     )
-    return join_skewed(rows, hits, ["_text_id"], "left").withColumn(output, or_empty(output)).drop("_text_id")
+    found = join_skewed(rows.drop("_text"), hits, ["_text_id"], "left")
+    return found.withColumn(output, or_empty(output)).drop("_text_id")

@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import hash_fraction
 from larder.functions.text import or_text
 from larder.scale.batch import RequestBatch
-from larder.scale.best_first import search_best_first
+from larder.scale.best_first import FORM_COLUMNS, search_best_first
 from larder.scale.joins import join_sized, join_skewed
 from larder.scale.ranking import top_per_group
 from larder.scale.settings import BROADCAST_BYTES, FIRST_PASS_DEPTH
 from larder.scale.workspace import checkpoint
 
 # A term's products are cut into blocks whose impacts differ by at most this factor.
-_IMPACT_STEP = 1.1
+_IMPACT_STEP = 1.15
 # They are also cut into tiers along the order of ties, each so many times larger than the one before.
 _TIER_GROWTH = 4.0
 _MOST_TIERS = 64
 _SAMPLES_PER_TIER = 16
+_BLOCK_KEYS = ("level", "bonus", "place")
+
+
+def catch_all() -> Column:
+    """A map with the empty term at 0. In both weights and impacts, it lets unmatched products compete."""
+    return F.create_map(F.lit(""), F.lit(0.0))
 
 
 def rank_by_terms(
@@ -35,9 +41,8 @@ def rank_by_terms(
     """Each form's best products among those that share a term with it, with ``rank`` and ``score``.
 
     Forms have ``weights`` and products have ``impacts``: maps from term to a number of at least 0.
-    A term of weight 0 that every product has lets unmatched products compete. For each of the
-    ``scopes`` the form's value must be in the product's array ``<scope>_hits``; scopes are part of
-    the join key, so products outside them cost the form nothing.
+    For each of the ``scopes`` the form's value must be in the product's array ``<scope>_hits``.
+    Scopes are part of the join key, so products outside them cost the form nothing.
 
     ``judge`` is given pairs of form and product. It drops those that fail a filter and adds the
     ``score``, which must not exceed the dot product of weights and impacts plus the product's
@@ -52,50 +57,47 @@ def rank_by_terms(
     postings = postings.select("*", F.explode("impacts").alias("term", "impact")).withColumn(
         "level", F.coalesce(F.floor(F.log(_IMPACT_STEP, "impact")), F.lit(0))
     )
-    term_keys = [*scopes, "term"]
-    block_keys = [*term_keys, "level", "bonus", "place"]
     ties = list(dict.fromkeys([tie_text, "code"]))
-    columns = list(dict.fromkeys(["form_id", "max_results", "score", "place", *ties, *keep]))
+    columns = list(dict.fromkeys([*FORM_COLUMNS, "score", "place", *ties, *keep]))
 
     def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        return judge(join_sized(postings, due, block_keys, due_bytes)).select(*columns)
+        return judge(join_sized(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)).select(*columns)
 
-    return search_best_first(batch, _blocks(batch, postings, term_keys, block_keys), score_blocks, ties)
+    return search_best_first(batch, _blocks(batch, postings, scopes), score_blocks, ties)
 
 
-def _blocks(
-    batch: RequestBatch, postings: DataFrame, term_keys: list[str], block_keys: list[str]
-) -> DataFrame:
+def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) -> DataFrame:
     """The blocks of each form's terms, with their ceilings.
 
     A product is sure to be found through the rarest term that it shares with the form. So a block's
     ceiling need only allow for its own term and the more common ones, which puts the long lists of
     common terms last and usually out of reach.
     """
-    probes = batch.forms.select(
-        "form_id", "form_bytes", *term_keys[:-1], F.explode("weights").alias("term", "weight")
-    )
+    term_keys = [*scopes, "term"]
+    probes = batch.forms.select("form_id", "form_bytes", *scopes, F.explode("weights").alias("term", "weight"))
     few_forms = batch.total_bytes <= BROADCAST_BYTES.of(probes)
     if few_forms:
         postings = postings.join(F.broadcast(probes.select(*term_keys)), term_keys, "left_semi")
-    sizes = postings.groupBy(*block_keys).agg(F.count("*").alias("rows"), F.max("impact").alias("impact"))
-    blocks = probes.join(sizes, term_keys) if few_forms else join_skewed(probes, sizes, term_keys)
-
-    term = Window.partitionBy("form_id", "term")
-    form = Window.partitionBy("form_id").orderBy(F.desc("term_rows"), "term")
-    gain = F.col("weight") * F.col("impact")
-    return (
-        blocks.repartition("form_id")
-        .withColumns(
-            {
-                "term_rows": F.sum("rows").over(term),
-                "term_gain": F.max(gain).over(term),
-                "leads_term": F.row_number().over(term.orderBy("level", "bonus", "place")) == 1,
-            }
+    # A term has one block for each level, bonus and place that occur, however many products it has.
+    terms = (
+        postings.groupBy(*term_keys, *_BLOCK_KEYS)
+        .agg(F.count("*").alias("cost"), F.max("impact").alias("impact"))
+        .groupBy(*term_keys)
+        .agg(
+            F.sum("cost").alias("frequency"),
+            F.max("impact").alias("top_impact"),
+            F.collect_list(F.struct(*_BLOCK_KEYS, "cost", "impact")).alias("blocks"),
         )
-        .withColumn("gain_so_far", F.sum(F.when(F.col("leads_term"), F.col("term_gain"))).over(form))
-        .withColumn("ceiling", F.col("gain_so_far") - F.col("term_gain") + gain + F.col("bonus"))
-        .select("form_id", "form_bytes", *block_keys, "rows", "ceiling")
+    )
+    more_common = (
+        Window.partitionBy("form_id").orderBy(F.desc("frequency"), "term").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        (probes.join(terms, term_keys) if few_forms else join_skewed(probes, terms, term_keys))
+        .withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
+        .select("*", F.inline("blocks"))
+        .withColumn("ceiling", F.expr("weight * impact + coalesce(from_others, 0) + bonus"))
+        .select("form_id", "form_bytes", *term_keys, *_BLOCK_KEYS, "cost", "ceiling")
     )
 
 
@@ -106,7 +108,7 @@ def _tier(products: DataFrame, tie_text: str) -> Column:
     thinner samples thus give the borders without sorting the catalog.
     """
     text = or_text(tie_text)
-    first_rate = _SAMPLES_PER_TIER / (2 * FIRST_PASS_DEPTH.of(products))
+    first_rate = _SAMPLES_PER_TIER / (8 * FIRST_PASS_DEPTH.of(products))
     thinness = F.floor(F.log(_TIER_GROWTH, first_rate / hash_fraction("code")))
     samples = products.select(thinness.alias("thinness"), text.alias("text")).where("thinness >= 0")
     borders = top_per_group(samples, ["thinness"], ["text"], _SAMPLES_PER_TIER)

@@ -1,57 +1,71 @@
-"""Nearest vectors within tiles of bounded size, by one matrix product for each tile."""
+"""Nearest vectors by cosine within tiles of bounded size, by one matrix product for each tile.
 
+Vectors are sparse and lie in the ``VECTOR`` columns. Only the winners of a tile leave it.
+"""
+
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VECTOR = ("term_indices", "term_weights")
 
+# Tasks call the functions below, so they travel with the job and executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def sparse_entries(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every entry of a tile's vectors, scaled to length one."""
+    indices, weights = (tile[name].combine_chunks() for name in VECTOR)
+    rows = np.repeat(np.arange(len(tile)), indices.value_lengths().to_numpy())
+    weights = weights.flatten().to_numpy()
+    lengths = np.sqrt(np.bincount(rows, weights * weights, len(tile)))
+    return rows, indices.flatten().to_numpy(), weights / np.where(lengths > 0, lengths, 1)[rows]
+
+
+def _cosines(seeds: pa.Table, products: pa.Table) -> np.ndarray:
+    sparse = [sparse_entries(seeds), sparse_entries(products)]
+    shared = np.intersect1d(*(terms for _, terms, _ in sparse))
+    dense = [np.zeros((len(tile), len(shared))) for tile in (seeds, products)]
+    for matrix, (rows, terms, weights) in zip(dense, sparse):
+        kept = np.isin(terms, shared)
+        matrix[rows[kept], np.searchsorted(shared, terms[kept])] = weights[kept]
+    return dense[0] @ dense[1].T
+
+
+def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int, seed_columns: Sequence[str]) -> pa.Table:
+    """Each seed's ``count`` nearest products, best first: ``seed_columns``, ``code`` and ``score``.
+
+    Scores are compared at nine decimals and ties go to the smaller code.
+    """
+    products = products.sort_by("code")
+    scores, count = _cosines(seeds, products), min(count, len(products))
+    order = np.arange(len(products)) - np.floor(scores * 1e9 + 0.5) * len(products)
+    best = np.argpartition(order, count - 1, axis=1)[:, :count]
+    columns = np.take_along_axis(best, np.take_along_axis(order, best, axis=1).argsort(axis=1), axis=1).ravel()
+    rows = np.repeat(np.arange(len(seeds)), count)
+    return (
+        seeds.select(list(seed_columns))
+        .take(rows)
+        .append_column("code", products["code"].take(columns))
+        .append_column("score", pa.array(scores[rows, columns]))
+    )
+
 
 def nearest_in_tiles(
     seeds: DataFrame, products: DataFrame, tile_keys: Sequence[str], seed_columns: Sequence[str]
 ) -> DataFrame:
-    """For each seed, the ``max_results`` products of its tile with the largest dot product.
-
-    Both sides have sparse vectors in the ``VECTOR`` columns; the caller keeps tiles small. Only the
-    winners leave a tile: ``seed_columns``, the product's ``code`` and the ``score``. Scores are
-    compared at nine decimals and ties go to the smaller code.
-    """
-    seed_columns = list(seed_columns)
-
-    def entries(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        indices, weights = (tile[name].combine_chunks() for name in VECTOR)
-        return indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy(), weights.flatten().to_numpy()
-
-    def matrices(*tiles: pa.Table) -> list[np.ndarray]:
-        """Each tile as a dense matrix over the terms that both use."""
-        sparse = [entries(tile) for tile in tiles]
-        shared = np.intersect1d(*(terms for _, terms, _ in sparse))
-        dense = [np.zeros((len(tile), len(shared))) for tile in tiles]
-        for matrix, (rows, terms, weights) in zip(dense, sparse):
-            kept = np.isin(terms, shared)
-            matrix[rows[kept], np.searchsorted(shared, terms[kept])] = weights[kept]
-        return dense
+    """:func:`nearest_pairs` for each tile, as many as its seeds' ``max_results``. The caller keeps tiles small."""
 
     def nearest(seed_tile: pa.Table, product_tile: pa.Table) -> pa.Table:
-        product_tile = product_tile.sort_by("code")
-        seed_matrix, product_matrix = matrices(seed_tile, product_tile)
-        scores = seed_matrix @ product_matrix.T
-        count = min(len(product_tile), seed_tile["max_results"].to_numpy().max(initial=0))
-        order = np.arange(len(product_tile)) - np.floor(scores * 1e9 + 0.5) * len(product_tile)
-        columns = np.argpartition(order, count - 1, axis=1)[:, :count].ravel()
-        rows = np.repeat(np.arange(len(seed_tile)), count)
-        return (
-            seed_tile.select(seed_columns)
-            .take(rows)
-            .append_column("code", product_tile["code"].take(columns))
-            .append_column("score", pa.array(scores[rows, columns]))
-        )
+        return nearest_pairs(seed_tile, product_tile, seed_tile["max_results"].to_numpy().max(initial=0), seed_columns)
 
     seeds = seeds.select(*dict.fromkeys([*tile_keys, *seed_columns, "max_results", *VECTOR]))
-    # Fresh aliases keep the two sides apart when they come from the same table.
+    # Fresh aliases keep the two sides apart when they derive from the same table.
     products = products.select(*(F.col(name).alias(name) for name in (*tile_keys, "code", *VECTOR)))
     result = seeds.select(*seed_columns).schema.toNullable().add("code", "string").add("score", "double")
     return seeds.groupBy(*tile_keys).cogroup(products.groupBy(*tile_keys)).applyInArrow(nearest, result)

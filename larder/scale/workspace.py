@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from larder.scale.settings import core_count
 
@@ -34,6 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`checkpoint`, and numeric aggregates taken in the same pass; each is 0 without rows."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return kept, {name: value or 0 for name, value in observation.get.items()}
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows if they come from few files, ahead of costly work on each row.
 
