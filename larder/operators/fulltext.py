@@ -72,7 +72,7 @@ class TextIndex:
     def impacts(self, batch: RequestBatch, terms: ColumnOrName = "terms") -> DataFrame:
         """For each product with any of the forms' terms, a map from those it has to their BM25 scores."""
         asked = batch.forms.select(F.explode(terms).alias("term")).distinct()
-        postings = checkpoint(join_sized(self.postings, asked, ["term"], batch.total_bytes))
+        postings = checkpoint(join_sized(self.postings.drop("df"), asked, ["term"], batch.total_bytes))
         df, count = F.col("df"), F.col("term_count")
         idf = F.log(1 + (self.product_count - df + 0.5) / (df + 0.5))
         relative_length = F.col("product_length") * (self.product_count / max(self.token_count, 1))

@@ -9,13 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators import loading
 from larder.operators.cleaning import TARGET_MARKETS, conform, drop_keyless, normalize_code
 from larder.operators.stats import dimension_table
 from larder.plans.extract import extract_markets
 from larder.scale.workspace import checkpoint
-from larder.schema import CATALOG_SCHEMA, PRODUCT_FIELDS
+from larder.schema import CATALOG_SCHEMA, DUMP_SCHEMA, PRODUCT_FIELDS, PRODUCT_SCHEMA
 from larder.sources import files, storage
 from larder.sources.keyed_table import KeyedTable
 
@@ -42,11 +43,11 @@ class Catalog:
     @property
     def table(self) -> KeyedTable:
         """The table of products."""
-        return KeyedTable(self.spark, f"{self.path}/products", ["code"])
+        return KeyedTable(self.spark, f"{self.path}/products", ["code"], CATALOG_SCHEMA.toDDL())
 
     def products(self) -> DataFrame:
         """The products as of now; none before the first write."""
-        return self.table.read() if self.table.exists() else files.small_table(self.spark, [], CATALOG_SCHEMA)
+        return self.table.read()
 
     def start_from(self, products: DataFrame) -> Catalog:
         """Make the products the whole catalog."""
@@ -83,6 +84,8 @@ class CatalogLoad:
 
     def insert_batches(self, batches: int) -> Iterator[int]:
         """Store the products still to be inserted, yielding after each batch has been committed."""
+        if batches < 1:
+            raise ValueError("a load needs at least one batch")
         new = self.classified.where(F.col("status") == "inserted")
         pending = loading.products_of_records(new.join(self.inserted(), "code", "left_anti"))
         entries = checkpoint(loading.as_new_entries(pending, F.lit(self.loaded_at), self.load_id))
@@ -104,15 +107,19 @@ def validate_load(records: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def build_from_dump(
-    catalog: Catalog, dump_path: str, loaded_at: datetime, markets: Sequence[str] = TARGET_MARKETS
+    catalog: Catalog,
+    dump_path: str,
+    loaded_at: datetime,
+    markets: Sequence[str] = TARGET_MARKETS,
+    schema: StructType | None = DUMP_SCHEMA,
 ) -> DataFrame:
     """Replace the catalog by the latest edition of each complete product of the dump's markets.
 
     The extract is kept as ``extract.csv``, with the time of modification after the product fields.
     Returns the cleaned code of each of its rows.
     """
-    load_id, columns = "dump", [*PRODUCT_FIELDS, loading.EDITION_FIELD]
-    extract = extract_markets(catalog.spark, dump_path, f"{catalog.path}/extract.csv", markets, columns=columns)
+    load_id, extract_path, columns = "dump", f"{catalog.path}/extract.csv", [*PRODUCT_FIELDS, loading.EDITION_FIELD]
+    extract = extract_markets(catalog.spark, dump_path, extract_path, markets, columns=columns, schema=schema)
     catalog.start_from(loading.as_new_entries(loading.latest_editions(extract), F.lit(loaded_at), load_id))
     codes = drop_keyless(normalize_code(extract)).select("code")
     catalog.finish_load(load_id, codes)
@@ -127,3 +134,9 @@ def merge_feed(catalog: Catalog, feed: DataFrame) -> DataFrame:
     changes = checkpoint(loading.feed_changes(feed, catalog.products()))
     catalog.table.upsert(conform(changes, CATALOG_SCHEMA))
     return changes.select("code", "outcome")
+
+
+def export_products(catalog: Catalog, output_path: str) -> DataFrame:
+    """Replace a plain Parquet table with the catalog's products as of now, and return it."""
+    storage.require_apart(catalog.spark, storage.first_existing(catalog.spark, catalog.table.path), output_path)
+    return files.write_parquet(conform(catalog.products(), PRODUCT_SCHEMA), output_path)

@@ -54,7 +54,7 @@ def search_best_first(
         {"ceiling": at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK), "bar": F.lit(_NO_BAR), "bar_place": F.lit(0)}
     ).withColumn("depth", F.sum("cost").over(promise.rowsBetween(Window.unboundedPreceding, 0)))
     depth, affordable = FIRST_PASS_DEPTH.of(blocks), LAST_PASS_PAIRS.of(blocks) * core_count(blocks)
-    forms, best = batch.forms.drop("form_bytes"), None
+    forms, best = batch.forms.drop(*blocks.drop("form_id").columns), None
 
     def read(due: DataFrame, due_bytes: int) -> DataFrame:
         scored = score_blocks(due.drop("cost", "ceiling", "depth").join(forms, "form_id"), due_bytes)

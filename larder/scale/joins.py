@@ -14,6 +14,8 @@ from larder.sources.files import small_table
 _MOST_HOT_KEYS = 1_000
 # Key sizes are estimated from so many rows of a key that is just hot.
 _ROWS_PER_ESTIMATE = 500
+# Pieces are hashed to tasks, so it takes several for each task to even out.
+_PIECES_PER_TASK = 4
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -50,7 +52,8 @@ def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[str,
     rate = min(1.0, _ROWS_PER_ESTIMATE / hot_rows)
     sizes = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=0).groupBy("_key").count()
     busiest = sizes.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    pieces = F.least(F.ceil(F.col("count") / (hot_rows * rate)), F.lit(SHUFFLE_PARTITIONS.of(rows)))
+    tasks = F.least(F.ceil(F.col("count") / (hot_rows * rate)), F.lit(SHUFFLE_PARTITIONS.of(rows)))
+    pieces = tasks * _PIECES_PER_TASK
     return [row.asDict() for row in busiest.select("_key", pieces.alias("_pieces")).collect()]
 
 
@@ -62,8 +65,8 @@ def join_sized(
     Unless ``few_bytes`` gives the size, ``few`` is checkpointed and measured here.
     """
     if few_bytes is None:
-        few, measured = checkpoint_and_measure(few.withColumn("_bytes", row_bytes()), bytes=F.sum("_bytes"))
-        few, few_bytes = few.drop("_bytes"), measured["bytes"]
+        few, measured = checkpoint_and_measure(few, bytes=F.sum(row_bytes()))
+        few_bytes = measured["bytes"]
     if few_bytes <= BROADCAST_BYTES.of(many):
         return many.join(F.broadcast(few), list(keys), how)
     return join_skewed(many, few, keys, how)

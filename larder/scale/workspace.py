@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from larder.scale.settings import core_count
 
@@ -35,10 +35,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
-    """:func:`checkpoint`, and numeric aggregates taken in the same pass; each is 0 without rows."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return kept, {name: value or 0 for name, value in observation.get.items()}
+    """:func:`checkpoint`, and numeric aggregates of the kept rows; each is 0 if there are none."""
+    # An Observation would save a job, but in Spark 4.1 it leaves the session unusable for MLlib's models.
+    kept = checkpoint(rows)
+    return kept, {name: value or 0 for name, value in zip(measures, kept.select(*measures.values()).first())}
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.scale.ranking import first_per_group
 from larder.sources import storage
+from larder.sources.files import small_table
 
 _SNAPSHOT, _INSERTS, _UPSERTS = "snapshot", "inserts", "upserts"
 _VERSION = "_version"
@@ -19,26 +20,27 @@ class KeyedTable:
 
     Every write goes to a new folder that counts only once Spark has marked it complete. So a
     stopped write leaves the table as it was, and a DataFrame that was read earlier never changes.
-    Nothing is deleted. One job at a time may write.
+    Nothing is deleted. One job at a time may write. ``schema`` lists the columns as in SQL.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    schema: str
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._current_folders())
 
     def read(self) -> DataFrame:
-        """The rows as of now."""
-        folders = self._current_folders()
+        """The rows as of now; none before the first write."""
+        folders, reader = self._current_folders(), self.spark.read.schema(f"{self.schema}, {_VERSION} int")
         if not folders:
-            raise FileNotFoundError(f"no table at {self.path}")
-        rows = self.spark.read.parquet(*(folder for folder in folders if not folder.endswith(_UPSERTS)))
+            return small_table(self.spark, [], self.schema)
+        rows = reader.parquet(*(folder for folder in folders if not folder.endswith(_UPSERTS)))
         upserts = [folder for folder in folders if folder.endswith(_UPSERTS)]
         if upserts:
-            changes = self.spark.read.schema(rows.schema).parquet(*upserts)
+            changes = reader.parquet(*upserts)
             latest = first_per_group(changes, self.keys, [F.desc(_VERSION)]) if upserts[1:] else changes
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest)

@@ -1,6 +1,8 @@
 """Stored counters that take each batch of a stream exactly once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.scale.workspace import checkpoint
@@ -11,28 +13,34 @@ _LAST_BATCH = "last_batch"
 _BATCHES_PER_COMPACTION = 50
 
 
-def add_counts(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
-    """Add changes, given as the table's keys and any counts, to the stored counts.
+class Counters:
+    """A table of counts by key. ``keys`` maps each key column to its SQL type.
 
-    Each stored row remembers the last batch that it took, so a batch repeated after a stop adds
-    nothing. Only the rows that change are written.
+    Each row remembers the last batch that it took, so a batch repeated after a stop adds nothing.
     """
-    counts = [name for name in changes.columns if name not in table.keys]
-    parts = changes.withColumn(_LAST_BATCH, F.lit(None).cast("long"))
-    if table.exists():
-        parts, stored = checkpoint(parts), table.read()
-        parts = parts.unionByName(stored.join(parts, [stored[k].eqNullSafe(parts[k]) for k in table.keys], "left_semi"))
-    totals = parts.groupBy(*table.keys).agg(
-        *(F.sum(name).alias(name) for name in counts), F.max(_LAST_BATCH).alias(_LAST_BATCH)
-    )
-    is_new = F.coalesce(F.col(_LAST_BATCH) < batch_id, F.lit(True))
-    table.upsert(totals.where(is_new).withColumn(_LAST_BATCH, F.lit(batch_id).cast("long")))
-    compact_now_and_then(table, batch_id)
-
-
-def read_counts(table: KeyedTable) -> DataFrame:
-    """The keys and counts as of now."""
-    return table.read().drop(_LAST_BATCH)
+
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str], counts: Sequence[str]) -> None:
+        types = {**keys, **dict.fromkeys([*counts, _LAST_BATCH], "long")}
+        self.table = KeyedTable(spark, path, list(keys), ", ".join(map(" ".join, types.items())))
+        self.counts = counts
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, which may name a key several times. Only the changed rows are written."""
+        parts = changes.withColumn(_LAST_BATCH, F.lit(None).cast("long"))
+        if self.table.exists():
+            parts, stored = checkpoint(parts), self.table.read()
+            same_key = [stored[key].eqNullSafe(parts[key]) for key in self.table.keys]
+            parts = parts.unionByName(stored.join(parts, same_key, "left_semi"))
+        totals = parts.groupBy(*self.table.keys).agg(
+            *(F.sum(name).alias(name) for name in self.counts), F.max(_LAST_BATCH).alias(_LAST_BATCH)
+        )
+        is_new = F.coalesce(F.col(_LAST_BATCH) < batch_id, F.lit(True))
+        self.table.upsert(totals.where(is_new).withColumn(_LAST_BATCH, F.lit(batch_id).cast("long")))
+        compact_now_and_then(self.table, batch_id)
+
+    def read(self) -> DataFrame:
+        """The keys and counts as of now."""
+        return self.table.read().drop(_LAST_BATCH)
 
 
 def compact_now_and_then(table: KeyedTable, batch_id: int) -> None:

@@ -17,8 +17,8 @@ from larder.plans.catalog import Catalog
 from larder.scale.ranking import first_per_group
 from larder.scale.workspace import checkpoint
 from larder.sources.keyed_table import KeyedTable
-from larder.streaming.counters import BEFORE_FIRST_BATCH, add_counts, compact_now_and_then, read_counts
-from larder.streaming.runner import catch_up, for_each_batch
+from larder.streaming.counters import BEFORE_FIRST_BATCH, Counters, compact_now_and_then
+from larder.streaming.runner import catch_up, for_each_batch, read_so_far
 
 _SECONDS_PER_DAY = 86_400
 
@@ -49,34 +49,33 @@ def insert_new_products(feed: DataFrame, catalog: Catalog, folder: str) -> DataF
 
 def count_dimensions(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Keep the ``product_count`` and ``new_products`` of every category and brand current."""
-    fields = ["code", *DIMENSIONS.values()]
-    counts = KeyedTable(feed.sparkSession, f"{folder}/counts", ["dimension", "name"])
-    arrivals = KeyedTable(feed.sparkSession, f"{folder}/arrivals", ["code"])
+    fields, keys = ["code", *DIMENSIONS.values()], {"dimension": "string", "name": "string"}
     stored = products.select(*fields, F.lit(None).cast("long").alias("feed_id"))
+    counts = Counters(feed.sparkSession, f"{folder}/counts", keys, ["product_count", "new_products"])
+    arrivals = KeyedTable(feed.sparkSession, f"{folder}/arrivals", ["code"], stored.schema.toNullable().toDDL())
 
     def tally(rows: DataFrame, sign: int) -> DataFrame:
-        return dimension_names(rows, "feed_id").groupBy(*counts.keys).agg(
+        return dimension_names(rows, "feed_id").groupBy(*keys).agg(
             (F.count("*") * sign).alias("product_count"), (F.count("feed_id") * sign).alias("new_products")
         )
 
     def count(messages: DataFrame, batch_id: int) -> None:
-        earlier = arrivals.read() if arrivals.exists() else stored.limit(0)
+        earlier = arrivals.read()
         firsts = checkpoint(_first_messages(messages, stored.unionByName(earlier)))
         displaced = earlier.join(firsts, "code", "left_semi")
         # Counts go first: once the arrivals are stored, a repeat of the batch finds nothing new.
-        add_counts(counts, tally(firsts, 1).unionByName(tally(displaced, -1)), batch_id)
+        counts.add(tally(firsts, 1).unionByName(tally(displaced, -1)), batch_id)
         arrivals.upsert(firsts)
         compact_now_and_then(arrivals, batch_id)
 
-    if not counts.exists():
-        add_counts(counts, tally(stored, 1), BEFORE_FIRST_BATCH)
+    if not counts.table.exists():
+        counts.add(tally(stored, 1), BEFORE_FIRST_BATCH)
     for_each_batch(clean_products(feed.select(*fields, "feed_id")), folder, count)
-    return read_counts(counts).where(F.col("product_count") > 0)
+    return counts.read().where(F.col("product_count") > 0)
 
 
 def monitor_load(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Count each UTC day's messages: all, without a code, with a stored or new one, with unreadable energy."""
-    counters = KeyedTable(feed.sparkSession, f"{folder}/counters", ["sent_date"])
     stored = products.select("code", F.lit(True).alias("is_stored"))
     messages = feed.where(F.col("sent_at").isNotNull()).select(
         "feed_id",
@@ -89,6 +88,8 @@ def monitor_load(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame
         "already_stored": F.col("is_stored").isNotNull(),
         "not_stored": F.col("code").isNotNull() & F.col("is_stored").isNull(),
     }
+    names = ["messages", *kinds, "bad_energy"]
+    counters = Counters(feed.sparkSession, f"{folder}/counters", {"sent_date": "date"}, names)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         changes = (
@@ -102,10 +103,10 @@ def monitor_load(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame
                 F.sum("bad_energy").alias("bad_energy"),
             )
         )
-        add_counts(counters, changes, batch_id)
+        counters.add(changes, batch_id)
 
     for_each_batch(messages.dropDuplicates(["feed_id"]), folder, count)
-    return read_counts(counters)
+    return counters.read()
 
 
 def vectorize_messages(feed: DataFrame, model: TfidfModel, folder: str) -> DataFrame:
@@ -113,4 +114,4 @@ def vectorize_messages(feed: DataFrame, model: TfidfModel, folder: str) -> DataF
     weights = term_weights(feed.select("feed_id", *model.settings.fields).dropDuplicates(["feed_id"]), model, "feed_id")
     path = f"{folder}/features.parquet"
     catch_up(feed.sparkSession, weights.writeStream.format("parquet").option("path", path), folder)
-    return feed.sparkSession.read.schema(weights.schema).parquet(path)
+    return read_so_far(feed.sparkSession, path, weights.schema)

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from larder.operators import recipes
 from larder.scale.workspace import checkpoint
 from larder.sources.keyed_table import KeyedTable
-from larder.streaming.counters import add_counts, compact_now_and_then, read_counts
-from larder.streaming.runner import for_each_batch
+from larder.streaming.counters import Counters, compact_now_and_then
+from larder.streaming.runner import for_each_batch, read_so_far
 
 _SECONDS_PER_HOUR = 3_600
+_HOURS_SCHEMA = "hour_start timestamp, lookups long, misses long, miss_rate double, top_missing_ref string"
+_ANSWERS_SCHEMA = (
+    "request_id long, rank int, code string, product_name string, brands string, nutriscore_grade string, "
+    "match_score double, relevance_score double"
+)
 
 
 def watch_lookup_misses(lookups: DataFrame, products: DataFrame, folder: str) -> DataFrame:
@@ -21,8 +26,9 @@ def watch_lookup_misses(lookups: DataFrame, products: DataFrame, folder: str) ->
     There is no watermark: a late lookup counts in its own hour, however late it is.
     """
     # All the hits of an hour share one tally, with the lookups that name nothing.
-    tallies = KeyedTable(lookups.sparkSession, f"{folder}/tallies", ["hour_start", "missing_ref"])
-    hours = KeyedTable(lookups.sparkSession, f"{folder}/hours", ["hour_start"])
+    keys = {"hour_start": "timestamp", "missing_ref": "string"}
+    tallies = Counters(lookups.sparkSession, f"{folder}/tallies", keys, ["lookups", "misses"])
+    hours = KeyedTable(lookups.sparkSession, f"{folder}/hours", ["hour_start"], _HOURS_SCHEMA)
     stored = products.select(F.col("code").alias("product_ref"), F.lit(True).alias("is_stored"))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
     is_miss = F.col("is_stored").isNull()
@@ -35,9 +41,9 @@ def watch_lookup_misses(lookups: DataFrame, products: DataFrame, folder: str) ->
             .groupBy("hour_start", F.when(is_miss, F.col("product_ref")).alias("missing_ref"))
             .agg(F.sum("count").alias("lookups"), F.sum(F.col("count") * is_miss.cast("int")).alias("misses"))
         )
-        add_counts(tallies, changes, batch_id)
+        tallies.add(changes, batch_id)
         touched = changes.select("hour_start").distinct()
-        hours.upsert(_hourly_figures(read_counts(tallies)).join(touched, "hour_start"))
+        hours.upsert(_hourly_figures(tallies.read()).join(touched, "hour_start"))
         compact_now_and_then(hours, batch_id)
 
     for_each_batch(lookups.dropDuplicates(["lookup_id"]), folder, count)
@@ -63,4 +69,4 @@ def answer_recipes(requests: DataFrame, products: DataFrame, folder: str) -> Dat
         recipes.recommend(batch, products).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     for_each_batch(requests, folder, answer)
-    return requests.sparkSession.read.parquet(path).drop("batch")
+    return read_so_far(requests.sparkSession, path, _ANSWERS_SCHEMA).drop("batch")

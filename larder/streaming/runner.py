@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from larder.operators.cleaning import conform
 from larder.scale.settings import core_count
+from larder.sources.files import small_table
+from larder.sources.storage import exists
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,11 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table that a stream appends to; empty before its first batch."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_table(spark, [], schema)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A message may come again at any time, so the ids seen are never evicted and must not fill the heap."""

@@ -1,8 +1,9 @@
 """Helpers shared by the tests: small tables, DuckDB results and comparison of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,6 +60,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*(columns or rows.columns)).collect()), key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
