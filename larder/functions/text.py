@@ -118,8 +118,10 @@ def contained(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     return let(or_text(text), lambda value: F.filter(listed, lambda keyword: F.contains(value, keyword)))
 
 
-def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
+def contains_any(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """Whether the text holds one of the fixed keywords. Never null, and much faster than a regex."""
+    if not keywords:
+        return F.lit(False)
     listed = constant_array(keywords)
     return let(or_text(text), lambda value: F.exists(listed, lambda keyword: F.contains(value, keyword)))
 

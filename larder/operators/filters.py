@@ -23,7 +23,6 @@ from larder.functions.text import (
     contains_none,
     is_allowed,
     letters_only,
-    or_text,
     searchable,
     searchable_tags,
     wanted,
@@ -85,7 +84,7 @@ def declares_none_of(allergens: Sequence[str] | None, field: str = "allergens")
 def flagged_for_none_of(allergens: Sequence[str] | None) -> Column:
     """The ingredient text sets none of these allergen flags. Names that have no flag are ignored."""
     flags = [name for name in FLAGGED_ALLERGENS if name in _names(allergens)]
-    return ~contains_any(or_text(letters_only("ingredients_text")), flags)
+    return ~contains_any(letters_only("ingredients_text"), flags)
 
 
 def suits_diets(diets: Sequence[str] | None) -> Column:

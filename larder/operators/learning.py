@@ -67,14 +67,11 @@ def is_held_out() -> Column:
     return F.substring("code", -1, 1).isin("0", "1")
 
 
-def _prefixed(prefix: Column, tokens: Column | str) -> Column:
-    return F.transform(tokens, lambda token: F.concat_ws(":", prefix, token))
-
-
 def _with_words(products: DataFrame) -> DataFrame:
-    """Add the distinct ``words`` of name and ingredients, the former marked as such."""
-    both = F.concat(_prefixed(F.lit("name"), word_runs("product_name")), word_runs("ingredients_text"))
-    return products.withColumn("words", F.array_distinct(both))
+    """Add the distinct ``words`` of name and ingredients. Those of the name are marked and count twice."""
+    name = F.transform(F.array_distinct(word_runs("product_name")), lambda word: F.concat(F.lit("name:"), word))
+    twice = F.flatten(F.array_repeat(name, 2))
+    return products.withColumn("words", F.concat(twice, F.array_distinct(word_runs("ingredients_text"))))
 
 
 def _with_nutrient_features(products: DataFrame) -> DataFrame:
@@ -100,14 +97,17 @@ def predict_grades(products: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def fit_categories(products: DataFrame, class_count: int = 20) -> Classifier:
-    """Naive Bayes from the words of name and ingredients to the most frequent main categories."""
+    """Naive Bayes from the words of name and ingredients to the most frequent main categories.
+
+    The complement variant (Rennie et al., ICML 2003) keeps large categories from swallowing small ones.
+    """
     known = products.where(~is_held_out() & (trim("main_category") != ""))
     largest = known.groupBy("main_category").count().orderBy(F.desc("count"), "main_category").take(class_count)
     classes = [row.main_category for row in largest]
     label = F.array_position(constant_array(classes), F.col("main_category")) - 1
     examples = checkpoint(_with_words(spread(known.where(label >= 0))).select("words", label.alias("label")))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
-    return Classifier.fit(examples, classes, hashing, NaiveBayes(smoothing=0.1))
+    return Classifier.fit(examples, classes, hashing, NaiveBayes(modelType="complement"))
 
 
 def predict_categories(products: DataFrame, classifier: Classifier) -> DataFrame:
@@ -123,12 +123,14 @@ def _with_allergen_evidence(pairs: DataFrame) -> DataFrame:
     The pairing lets a single regression hold separate word weights for all nine allergens.
     """
     flag = F.when(F.col("flag") == 1, "Flagged").otherwise("Unflagged")
-    evidence = F.array_append(_prefixed(F.col("allergen"), F.array_append("words", flag)), flag)
+    paired = F.transform(F.concat("words", F.array(flag)), lambda word: F.concat("allergen", word))
+    evidence = F.concat(paired, F.array(flag))
     return pairs.withColumn("flag", allergen_flag("filtered", F.col("allergen"))).withColumn("evidence", evidence)
 
 
 def _allergen_texts(products: DataFrame) -> DataFrame:
-    return _with_words(spread(products)).select("code", "words", letters_only("ingredients_text").alias("filtered"))
+    words = F.array_distinct(word_runs("product_name", "ingredients_text"))
+    return spread(products).select("code", words.alias("words"), letters_only("ingredients_text").alias("filtered"))
 
 
 def fit_allergens(checks: DataFrame, products: DataFrame) -> Classifier:

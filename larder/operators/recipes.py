@@ -209,7 +209,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         matches = F.col("match_score") * INGREDIENT_WEIGHT + F.col("description_score") * DESCRIPTION_WEIGHT
         return pairs.where(rules.test).withColumns(shares).withColumn("score", matches + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, ["country"], list(shares))
+    ranked = rank_by_terms(batch, candidates, judge, ["country"], list(shares), usual_share=1.0)
     return batch.answer(ranked, "code", *shares, F.col("score").alias("relevance_score"))
 
 

@@ -1,13 +1,14 @@
 """Searches that look for the query, or its words, as substrings of a product's fields."""
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import array_sum, dot_product, map_over
+from larder.functions.arrays import dot_product, map_over
 from larder.functions.grades import grade_rank
 from larder.functions.text import FIELD_SEPARATOR, searchable, searchable_tags, wanted, words
 from larder.operators import filters, restrictions
@@ -54,7 +55,8 @@ def _keywords(query_text: Column) -> Column:
 
 
 def _text_score(query_text: str) -> Column:
-    return array_sum(F.transform(_keywords(F.lit(query_text)), lambda word: _field_score(word, KEYWORD_WEIGHTS)))
+    keywords = sorted(set(re.findall(r"\S+", query_text.lower(), re.ASCII)))
+    return reduce(operator.add, [_field_score(F.lit(word), KEYWORD_WEIGHTS) for word in keywords], F.lit(0.0))
 
 
 def _keyword_candidates(products: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         scored = pairs.where(rules.test).withColumn("text_score", dot_product("weights", "impacts"))
         return scored.withColumn("score", F.col("text_score") + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, scopes=["country"], keep=["text_score"])
+    ranked = rank_by_terms(batch, candidates, judge, scopes=["country"], keep=["text_score"], usual_share=1.0)
     return batch.answer(ranked, "code", "text_score", "score")
 
 

@@ -28,6 +28,7 @@ class RequestBatch:
     forms: DataFrame
     id_column: str
     fields: Sequence[str]
+    form_count: int
     total_bytes: int
     longest_list: int
     most_repeats: int
@@ -63,6 +64,7 @@ class RequestBatch:
         # The checkpoint also fixes the ids, which a second computation could hand out differently.
         forms, sizes = checkpoint_and_measure(
             forms.withColumns({"form_bytes": row_bytes(), "form_id": F.monotonically_increasing_id()}),
+            form_count=F.count("*"),
             total_bytes=F.sum("form_bytes"),
             longest_list=F.max("max_results"),
             most_repeats=F.max("repeats"),

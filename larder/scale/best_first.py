@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import at_nine_decimals
 from larder.scale.batch import RequestBatch
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import FIRST_PASS_DEPTH, LAST_PASS_PAIRS, core_count
+from larder.scale.settings import FIRST_PASS_DEPTH, affordable_pairs
 from larder.scale.workspace import checkpoint, checkpoint_and_measure
 
 logger = logging.getLogger(__name__)
@@ -53,15 +53,15 @@ def search_best_first(
     unread = blocks.withColumns(
         {"ceiling": at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK), "bar": F.lit(_NO_BAR), "bar_place": F.lit(0)}
     ).withColumn("depth", F.sum("cost").over(promise.rowsBetween(Window.unboundedPreceding, 0)))
-    depth, affordable = FIRST_PASS_DEPTH.of(blocks), LAST_PASS_PAIRS.of(blocks) * core_count(blocks)
+    depth, affordable = FIRST_PASS_DEPTH.of(blocks), affordable_pairs(blocks)
     forms, best = batch.forms.drop(*blocks.drop("form_id").columns), None
 
     def read(due: DataFrame, due_bytes: int) -> DataFrame:
         scored = score_blocks(due.drop("cost", "ceiling", "depth").join(forms, "form_id"), due_bytes)
         if best is None:
-            return _keep_best(scored.drop("bar", "bar_place"), batch, ties)
+            return keep_best(scored.drop("bar", "bar_place"), batch, ties)
         contenders = scored.where(_reaches_bar(at_nine_decimals("score"))).drop("bar", "bar_place")
-        return _keep_best(contenders.unionByName(best.drop("rank")), batch, ties)
+        return keep_best(contenders.unionByName(best.drop("rank")), batch, ties)
 
     while True:
         is_due = F.col("depth") <= depth
@@ -83,7 +83,8 @@ def search_best_first(
         depth *= _PASS_GROWTH
 
 
-def _keep_best(found: DataFrame, batch: RequestBatch, ties: Sequence[str]) -> DataFrame:
+def keep_best(found: DataFrame, batch: RequestBatch, ties: Sequence[str]) -> DataFrame:
+    """Rank each form's scored products, once each, and cut the list to its length."""
     order = [at_nine_decimals("score").desc(), "place", *ties]
     return top_per_group(found, ["form_id"], order, batch.longest_list, dense=True).where("rank <= max_results").distinct()
 

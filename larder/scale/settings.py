@@ -42,3 +42,8 @@ def core_count(rows: DataFrame) -> int:
 def task_count(rows: DataFrame) -> int:
     """The partitions for a shuffle ahead of costly work, which Spark would merge by their size alone."""
     return max(core_count(rows), SHUFFLE_PARTITIONS.of(rows))
+
+
+def affordable_pairs(rows: DataFrame) -> int:
+    """How many candidates the cluster scores in less time than it takes to plan a further pass."""
+    return LAST_PASS_PAIRS.of(rows) * core_count(rows)

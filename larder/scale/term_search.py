@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import hash_fraction
 from larder.functions.text import or_text
 from larder.scale.batch import RequestBatch
-from larder.scale.best_first import FORM_COLUMNS, search_best_first
+from larder.scale.best_first import FORM_COLUMNS, keep_best, search_best_first
 from larder.scale.joins import join_sized, join_skewed
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import BROADCAST_BYTES, FIRST_PASS_DEPTH
+from larder.scale.settings import BROADCAST_BYTES, FIRST_PASS_DEPTH, affordable_pairs
 from larder.scale.workspace import checkpoint
 
+# Up to this many forms, scoring all their candidates costs less than scanning the catalog in passes.
+_FEW_FORMS = 8
 # A term's products are cut into blocks whose impacts differ by at most this factor.
 _IMPACT_STEP = 1.15
 # They are also cut into tiers along the order of ties, each so many times larger than the one before.
@@ -37,6 +39,7 @@ def rank_by_terms(
     scopes: Sequence[str] = (),
     keep: Sequence[str] = (),
     tie_text: str = "code",
+    usual_share: float = 0.05,
 ) -> DataFrame:
     """Each form's best products among those that share a term with it, with ``rank`` and ``score``.
 
@@ -48,24 +51,40 @@ def rank_by_terms(
     ``score``, which must not exceed the dot product of weights and impacts plus the product's
     ``bonus``. Equal scores are ordered by the product's ``standing``, ``tie_text`` and code. Bonus
     and standing are optional and may take only a few values. ``keep`` names columns for the result.
+
+    A handful of forms, or a batch with few pairs to expect, is answered by one plain join. Others
+    are searched best first. ``usual_share`` is a guess at the share of the catalog that a form meets;
+    it only chooses between the two.
     """
-    absent = {name: F.lit(0) for name in ("bonus", "standing") if name not in products.columns}
-    products = checkpoint(products).withColumns(absent)
-    postings = products.withColumn("place", F.col("standing") * _MOST_TIERS + _tier(products, tie_text))
-    for scope in scopes:
-        postings = postings.withColumn(scope, F.explode(f"{scope}_hits"))
-    postings = postings.select("*", F.explode("impacts").alias("term", "impact")).withColumn(
-        "level", F.coalesce(F.floor(F.log(_IMPACT_STEP, "impact")), F.lit(0))
-    )
+    products = products.withColumns({name: F.lit(0) for name in ("bonus", "standing") if name not in products.columns})
     ties = list(dict.fromkeys([tie_text, "code"]))
-    columns = list(dict.fromkeys([*FORM_COLUMNS, "score", "place", *ties, *keep]))
+    columns = list(dict.fromkeys(["score", "place", *ties, *keep]))
+
+    if batch.form_count <= _FEW_FORMS or batch.form_count * usual_share * products.count() <= affordable_pairs(products):
+        probes = batch.forms.withColumn("term", F.explode(F.map_keys("weights")))
+        probe_bytes = probes.select(F.sum("form_bytes")).first()[0] or 0
+        pairs = join_sized(_postings(products, scopes, F.lit(0)), probes, [*scopes, "term"], probe_bytes)
+        return keep_best(judge(pairs).select("form_id", "max_results", *columns), batch, ties)
+
+    products = checkpoint(products)
+    postings = _postings(products, scopes, _tier(products, tie_text))
 
     def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        return judge(join_sized(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)).select(*columns)
+        return judge(join_sized(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)).select(*FORM_COLUMNS, *columns)
 
     return search_best_first(batch, _blocks(batch, postings, scopes), score_blocks, ties)
 
 
+def _postings(products: DataFrame, scopes: Sequence[str], tier: Column) -> DataFrame:
+    """Each product once for every scope and term that it has, with the keys of its block."""
+    postings = products.withColumn("place", F.col("standing") * _MOST_TIERS + tier)
+    # A plain explode would make Spark test for emptiness in a filter of its own, and so match texts twice.
+    for scope in scopes:
+        postings = postings.withColumn(scope, F.explode_outer(f"{scope}_hits"))
+    level = F.coalesce(F.floor(F.log(_IMPACT_STEP, "impact")), F.lit(0))
+    return postings.select("*", F.explode_outer("impacts").alias("term", "impact")).withColumn("level", level)
+
+
 def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) -> DataFrame:
     """The blocks of each form's terms, with their ceilings.
 
@@ -75,8 +94,8 @@ def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) ->
     """
     term_keys = [*scopes, "term"]
     probes = batch.forms.select("form_id", "form_bytes", *scopes, F.explode("weights").alias("term", "weight"))
-    few_forms = batch.total_bytes <= BROADCAST_BYTES.of(probes)
-    if few_forms:
+    forms_fit = batch.total_bytes <= BROADCAST_BYTES.of(probes)
+    if forms_fit:
         postings = postings.join(F.broadcast(probes.select(*term_keys)), term_keys, "left_semi")
     # A term has one block for each level, bonus and place that occur, however many products it has.
     terms = (
@@ -93,7 +112,7 @@ def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) ->
         Window.partitionBy("form_id").orderBy(F.desc("frequency"), "term").rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        (probes.join(terms, term_keys) if few_forms else join_skewed(probes, terms, term_keys))
+        (probes.join(terms, term_keys) if forms_fit else join_skewed(probes, terms, term_keys))
         .withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
         .select("*", F.inline("blocks"))
         .withColumn("ceiling", F.expr("weight * impact + coalesce(from_others, 0) + bonus"))

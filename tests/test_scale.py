@@ -142,6 +142,7 @@ def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth):
 
 def test_a_term_that_every_product_has_is_read_only_in_part(spark):
     products = [(f"{number:05d}", {"a": 1.0}, 0.0, 0, [""]) for number in range(20_000)]
+    forms = [(number, 3, ["a", f"unknown {number}"], "") for number in range(10)]
     read = []
 
     def judge(pairs):
@@ -149,9 +150,9 @@ def test_a_term_that_every_product_has_is_read_only_in_part(spark):
         return with_score(pairs)
 
     with session_settings(spark, {settings.FIRST_PASS_DEPTH.key: 16, settings.LAST_PASS_PAIRS.key: 0}):
-        found = tuples(search(spark, [(1, 3, ["a"], "")], products, judge), "code")
-    assert found == [("00000",), ("00001",), ("00002",)]
-    assert sum(read) < len(products) / 20
+        found = tuples(search(spark, forms, products, judge), "request_id", "code")
+    assert found == [(number, f"0000{rank}") for number in range(10) for rank in range(3)]
+    assert sum(read) < len(forms) * len(products) / 20
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
