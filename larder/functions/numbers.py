@@ -1,6 +1,7 @@
 """Reading, guarding and rounding numbers."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ def parse_amount(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_replace(text, "[^0-9.]+", "").try_cast("double"), F.lit(0.0))
 
 
-def thresholds_exceeded(number: Column, thresholds: Column) -> Column:
-    """How many of the thresholds lie strictly below the number."""
-    return (F.array_position(F.sort_array(F.array_append(thresholds, number)), number) - 1).cast("int")
+def thresholds_exceeded(column: str, thresholds: Iterable[float]) -> Column:
+    """How many of the thresholds lie strictly below the number in the named column."""
+    return F.expr(" + ".join(f"int({column} > {threshold}D)" for threshold in thresholds))
 
 
 def at_nine_decimals(score: ColumnOrName) -> Column:

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import ColumnOrName, as_column, constant_array
+from larder.functions.arrays import constant_array
 from larder.functions.grades import GRADES
 from larder.functions.numbers import finite, thresholds_exceeded
 
 # Nutri-Score tables: an amount earns one point for every threshold that it strictly exceeds.
 # Energy is in kJ, sodium in mg, fruit and vegetables in percent, the others in grams.
+# Fruit and vegetables leap from 2 points to 5.
 POINT_THRESHOLDS = {
     "energy": range(335, 3351, 335),
     "sugars": (4.5, 9, 13.5, 18, 22.5, 27, 31, 36, 40, 45),
@@ -44,9 +45,9 @@ ENERGY_CLASS_BOUNDS = (100, 300, 500)
 KCAL_PER_GRAM = {"fat_100g": 9, "carbohydrates_100g": 4}
 
 
-def nutrient_points(name: str, amount: Column) -> Column:
-    """The Nutri-Score points that a non-null amount of one of ``POINT_THRESHOLDS`` earns."""
-    return thresholds_exceeded(amount, constant_array(POINT_THRESHOLDS[name], "double"))
+def nutrient_points(name: str, column: str) -> Column:
+    """The Nutri-Score points for one of ``POINT_THRESHOLDS``, whose amount is in the named column."""
+    return thresholds_exceeded(column, POINT_THRESHOLDS[name])
 
 
 def negative_points(points: Mapping[str, Column]) -> Column:
@@ -61,10 +62,9 @@ def raw_points(points: Mapping[str, Column]) -> Column:
     return negative - points["fiber"] - fruit - F.when(protein_counts, points["proteins"]).otherwise(0)
 
 
-def grade_for_points(points: ColumnOrName) -> Column:
-    """The letter grade that raw points earn."""
-    steps_down = thresholds_exceeded(as_column(points), constant_array(GRADE_LIMITS, "int"))
-    return F.get(constant_array(GRADES), steps_down)
+def grade_for_points(column: str) -> Column:
+    """The letter grade that the raw points in the named column earn."""
+    return F.get(constant_array(GRADES), thresholds_exceeded(column, GRADE_LIMITS))
 
 
 def healthy_score() -> Column:

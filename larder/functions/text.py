@@ -26,7 +26,7 @@ def or_text(text: ColumnOrName, default: str = "") -> Column:
 
 def missing_as_null(text: Column) -> Column:
     """Null for the empty text and for ``nan``, which exports write in place of a missing value."""
-    return F.when(~text.isin("", "nan"), text)
+    return F.nullif(F.nullif(text, F.lit("")), F.lit("nan"))
 
 
 def clean_value(text: ColumnOrName) -> Column:
@@ -79,7 +79,7 @@ def with_bigrams(tokens: ColumnOrName) -> Column:
     """The tokens followed by each adjacent pair of them, joined by a space."""
     pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
     firsts, seconds = F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs)
-    return F.concat(tokens, F.zip_with(firsts, seconds, lambda one, two: F.concat_ws(" ", one, two)))
+    return F.concat(tokens, F.zip_with(firsts, seconds, lambda one, two: F.concat(one, F.lit(" "), two)))
 
 
 def searchable(*texts: ColumnOrName) -> Column:

@@ -13,9 +13,9 @@ from larder.functions.arrays import constant_array, unit_length
 from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
-from larder.scale.best_first import FORM_COLUMNS, search_best_first
+from larder.scale.best_first import search_best_first
 from larder.scale.settings import TILE_ROWS
-from larder.scale.tiles import VECTOR, nearest_in_tiles
+from larder.scale.tiles import VECTOR, nearest_in_blocks
 from larder.scale.workspace import checkpoint
 
 # The grid gets finer as the catalog grows, up to five steps on each of six axes: at most 15,625 cells.
@@ -35,15 +35,15 @@ def content_similar(seeds: DataFrame, products: DataFrame, model: ServingModel |
         return same_category(seeds, products).withColumn("similarity", F.lit(None).cast("double"))
     vectors = checkpoint(_outlined_vectors(products, model))
     batch = seed_batch(seeds, vectors, {name: F.col(name) for name in (*VECTOR, "outline")})
-    blocks = batch.forms.select("form_id", "form_bytes", "outline", F.inline(_cell_boxes(vectors))).select(
-        "form_id", "form_bytes", "cell", "pieces", "cost", _ceiling().alias("ceiling"), F.lit(0).alias("place")
+    blocks = batch.forms.select("form_id", "outline", F.inline(_cell_boxes(vectors))).select(
+        "form_id", "cell", "rows", "cost", _ceiling().alias("ceiling"), F.lit(0).alias("place")
     )
-    ranked = search_best_first(batch, blocks, lambda due, _: _score_cells(due, vectors))
+    ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, vectors, ["cell"]))
     return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
 
 
 def _outlined_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
-    """Each product's whole vector, nutrition first, with its ``outline`` and grid ``cell``."""
+    """Each product's whole vector, with its ``outline`` and grid ``cell``."""
     wanted_cells = _CELLS_PER_TILE * model.text.document_count / TILE_ROWS.of(products)
     steps = min(max(round(wanted_cells ** (1 / _AXES)), 2), _MOST_GRID_STEPS)
 
@@ -51,13 +51,13 @@ def _outlined_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
         step = F.floor((value + 1) / 2 * steps).cast("int")
         return cell * steps + F.greatest(F.least(step, F.lit(steps - 1)), F.lit(0))
 
-    text_length = (F.size("term_indices") > 0).cast("double")
+    first_axis, text_length = len(model.text.terms), (F.size("term_indices") > 0).cast("double")
     return (
         model.transform(products)
         .select(
             "code",
-            F.concat(constant_array(range(-_AXES, 0), "int"), "term_indices").alias("term_indices"),
-            F.concat("z_scores", "term_weights").alias("term_weights"),
+            F.concat("term_indices", constant_array(range(first_axis, first_axis + _AXES), "int")).alias("term_indices"),
+            F.concat("term_weights", "z_scores").alias("term_weights"),
             unit_length(F.array_append("z_scores", text_length)).alias("outline"),
         )
         .withColumn("cell", F.aggregate(F.slice("outline", 1, _AXES), F.lit(0), with_step))
@@ -69,7 +69,7 @@ def _cell_boxes(vectors: DataFrame) -> Column:
     coordinates = [F.get("outline", axis) for axis in range(_AXES + 1)]
     boxes = vectors.groupBy("cell").agg(
         F.ceil(F.count("*") / _PAIRS_PER_CANDIDATE).alias("cost"),
-        F.ceil(F.count("*") / TILE_ROWS.of(vectors)).alias("pieces"),
+        F.count("*").alias("rows"),
         F.array(*map(F.min, coordinates)).alias("low"),
         F.array(*map(F.max, coordinates)).alias("high"),
     )
@@ -89,20 +89,3 @@ def _ceiling() -> Column:
         corner += F.greatest(value * low, value * high)
         squared_distance += gap * gap
     return F.least(corner, 1 - squared_distance / 2)
-
-
-def _score_cells(due: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Score seeds against cells. A large cell, or one with many seeds, is split into several tiles."""
-    splits = F.broadcast(due.groupBy("cell", "pieces").agg(F.ceil(F.count("*") / TILE_ROWS.of(due)).alias("shards")))
-
-    def one_of(count: str, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), count)
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    seeds = due.drop("pieces").join(splits, "cell")
-    seeds = seeds.withColumn("shard", one_of("shards", "form_id")).withColumn("piece", each_of("pieces"))
-    products = vectors.join(splits, "cell")
-    products = products.withColumn("piece", one_of("pieces", "code")).withColumn("shard", each_of("shards"))
-    return nearest_in_tiles(seeds, products, ["cell", "piece", "shard"], [*FORM_COLUMNS, "place"])

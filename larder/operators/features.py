@@ -99,15 +99,15 @@ def with_nutriscore(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame
     """
     sodium = amounts["salt"] * nutrition.SODIUM_MG_PER_SALT_GRAM
     amounts = {"fruits_vegetables": F.lit(0.0), "sodium": sodium, **amounts}
-    earned = {f"_{name}": nutrition.nutrient_points(name, amounts[name]) for name in nutrition.POINT_THRESHOLDS}
-    points = {name: F.col(f"_{name}") for name in nutrition.POINT_THRESHOLDS}
+    helpers = {name: f"_{name}" for name in nutrition.POINT_THRESHOLDS}
+    points = {name: nutrition.nutrient_points(name, helper) for name, helper in helpers.items()}
     return (
-        rows.withColumns(earned)
+        rows.withColumns({helper: amounts[name] for name, helper in helpers.items()})
         .withColumn("negative_points", nutrition.negative_points(points))
         .withColumn("raw_points", nutrition.raw_points(points))
         .withColumn("points", F.greatest("raw_points", F.lit(0)))
         .withColumn("grade", nutrition.grade_for_points("raw_points"))
-        .drop(*earned)
+        .drop(*helpers.values())
     )
 
 

@@ -19,7 +19,7 @@ from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized, join_skewed
 from larder.scale.settings import task_count
 from larder.scale.substring import Search
-from larder.scale.term_search import catch_all, rank_by_terms
+from larder.scale.term_search import USUAL_SHARE, catch_all, rank_by_terms
 from larder.scale.workspace import checkpoint, spread
 
 # How soon repeats of a term stop counting, and how much a long text is held against a product.
@@ -94,13 +94,13 @@ def _as_set(tokens: Column) -> Column:
 
 
 def _rank_by_relevance(
-    batch: RequestBatch, candidates: DataFrame, rules: Restriction, scopes: Sequence[str]
+    batch: RequestBatch, index: TextIndex, candidates: DataFrame, rules: Restriction, scopes: Sequence[str]
 ) -> DataFrame:
     def judge(pairs: DataFrame) -> DataFrame:
         return pairs.where(rules.test).withColumn("score", dot_product("weights", "impacts"))
 
     candidates = candidates.select("code", "impacts", *(f"{scope}_hits" for scope in scopes), *rules.columns)
-    return rank_by_terms(batch, candidates, judge, scopes)
+    return rank_by_terms(batch, candidates, judge, USUAL_SHARE * index.product_count, scopes)
 
 
 def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction) -> RequestBatch:
@@ -113,15 +113,15 @@ def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction)
 
 
 def _answer_quick_search(
-    batch: RequestBatch, products: DataFrame, impacts: DataFrame, rules: Restriction, **searches: Search
+    batch: RequestBatch, products: DataFrame, index: TextIndex, terms: ColumnOrName, rules: Restriction, **searches: Search
 ) -> DataFrame:
     brand = Search(searchable("brands"), F.array("brand"))
     candidates = (
         batch.with_hits(spread(products), brand_hits=brand, **searches)
         .withColumn("category_hits", F.array_distinct(F.array(F.lit(""), or_text("main_category"))))
-        .join(impacts, "code")
+        .join(index.impacts(batch, terms), "code")
     )
-    return batch.answer(_rank_by_relevance(batch, candidates, rules, ["category", "brand"]), "code", "score")
+    return batch.answer(_rank_by_relevance(batch, index, candidates, rules, ["category", "brand"]), "code", "score")
 
 
 def fulltext_search(requests: DataFrame, products: DataFrame, index: TextIndex) -> DataFrame:
@@ -132,7 +132,7 @@ def fulltext_search(requests: DataFrame, products: DataFrame, index: TextIndex)
     """
     rules = restrictions.one_grade(match_case=True)
     batch = _quick_search_batch(requests, index.terms_of("query_text"), rules)
-    return _answer_quick_search(batch, products, index.impacts(batch), rules)
+    return _answer_quick_search(batch, products, index, "terms", rules)
 
 
 def phrase_search(requests: DataFrame, products: DataFrame, index: TextIndex) -> DataFrame:
@@ -161,9 +161,8 @@ def phrase_search(requests: DataFrame, products: DataFrame, index: TextIndex) ->
     )
     requests = requests.withColumn("parts", F.regexp_extract_all(wanted("query_text"), F.lit(_QUERY_PART), 0))
     batch = _quick_search_batch(requests, index.terms_of(inside(r"(?s)\A([^-].*)")), rules)
-    impacts = index.impacts(batch, F.concat("terms", "banned_terms"))
     quoted = Search(fold_accents(searchable(*SEARCH_FIELDS)), F.concat("phrases", "banned_phrases"))
-    return _answer_quick_search(batch, products, impacts, rules, phrase_hits=quoted)
+    return _answer_quick_search(batch, products, index, F.concat("terms", "banned_terms"), rules, phrase_hits=quoted)
 
 
 def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -> DataFrame:
@@ -196,5 +195,5 @@ def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -
         .join(index.impacts(batch), "code", "left")
         .withColumn("impacts", F.coalesce(F.map_concat("impacts", catch_all()), catch_all()))
     )
-    ranked = _rank_by_relevance(batch, candidates, rules, scopes)
+    ranked = _rank_by_relevance(batch, index, candidates, rules, scopes)
     return batch.answer(ranked, "code", F.when(F.col("has_query"), F.col("score")).alias("score"))

@@ -80,13 +80,14 @@ def _nearby(vectors: DataFrame, orders: range, count: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.table(batch).append_column("seed_code", batch["code"])
-            tiles = (rows.slice(start, stretch) for start in range(0, len(rows), stretch))
-            pairs = pa.concat_tables(nearest_pairs(tile, tile, count + 1, ["seed_code"]) for tile in tiles)
+            tiles = (pa.table(batch.slice(start, stretch)) for start in range(0, len(batch), stretch))
+            pairs = pa.concat_tables(
+                nearest_pairs(tile.rename_columns({"code": "seed_code"}), tile, count + 1) for tile in tiles
+            )
             yield from pairs.filter(pc.not_equal(pairs["seed_code"], pairs["code"])).combine_chunks().to_batches()
 
     ranges = _signed(vectors, orders).repartitionByRange(task_count(vectors), "signature", "code")
-    return ranges.sortWithinPartitions("signature").mapInArrow(compare, _PAIRS)
+    return ranges.sortWithinPartitions("signature").drop("signature").mapInArrow(compare, _PAIRS)
 
 
 def _best_others(pairs: DataFrame, count: int) -> DataFrame:
@@ -104,7 +105,7 @@ def _exact_totals(vectors: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), size):
                 tile = pa.table(batch.slice(start, size))
-                yield from nearest_pairs(sample, tile, count + 1, ["seed_code"]).to_batches()
+                yield from nearest_pairs(sample, tile, count + 1).to_batches()
 
     nearest = _best_others(vectors.mapInArrow(compare, _PAIRS), count)
     return checkpoint(nearest.groupBy("seed_code").agg(F.sum("score").alias("exact")))

@@ -15,10 +15,10 @@ from larder.operators.restrictions import Restriction
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_skewed, row_bytes
 from larder.scale.substring import Search, with_hits
-from larder.scale.term_search import catch_all, rank_by_terms
+from larder.scale.term_search import USUAL_SHARE, catch_all, rank_by_terms
 from larder.scale.workspace import checkpoint_and_measure, spread
 from larder.schema import RECIPE_REQUEST_SCHEMA
-from larder.sources.files import small_table
+from larder.sources.files import one_request
 
 # Relevance in `recommend`: the weight of the ingredient match and of each step of the grade.
 MATCH_WEIGHT, GRADE_STEP_WEIGHT = 0.7, 0.06
@@ -81,7 +81,8 @@ def _rank_by_ingredients(
             .withColumn("score", F.col("match_score") * match_weight + F.col("bonus"))
         )
 
-    return rank_by_terms(batch, candidates, judge, scopes, [*shown, "matched", "match_score"], tie_text)
+    keep = [*shown, "matched", "match_score"]
+    return rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count(), scopes, keep, tie_text)
 
 
 def recommend(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -108,10 +109,7 @@ def recommend(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 def recommend_one(products: DataFrame, request: Mapping[str, object]) -> DataFrame:
     """:func:`recommend` for one request, given as a mapping with the fields of a request row."""
-    unknown = set(request) - set(RECIPE_REQUEST_SCHEMA.names)
-    if unknown:
-        raise ValueError(f"unknown request fields: {', '.join(sorted(unknown))}")
-    requests = small_table(products.sparkSession, [{**request, "request_id": 0}], RECIPE_REQUEST_SCHEMA)
+    requests = one_request(products.sparkSession, RECIPE_REQUEST_SCHEMA, **request)
     return recommend(requests, products).drop("request_id").orderBy("rank")
 
 
@@ -209,7 +207,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         matches = F.col("match_score") * INGREDIENT_WEIGHT + F.col("description_score") * DESCRIPTION_WEIGHT
         return pairs.where(rules.test).withColumns(shares).withColumn("score", matches + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, ["country"], list(shares), usual_share=1.0)
+    ranked = rank_by_terms(batch, candidates, judge, products.count(), ["country"], list(shares))
     return batch.answer(ranked, "code", *shares, F.col("score").alias("relevance_score"))
 
 
@@ -226,7 +224,8 @@ def shopping_list(requests: DataFrame, products: DataFrame) -> DataFrame:
         wanted("country").alias("country"),
         wanted_set("exclude_allergens").alias("excluded"),
     )
-    wishes, size = checkpoint_and_measure(lines.select(*wish).distinct(), bytes=F.sum(row_bytes()))
+    wishes = lines.select(*wish).distinct()
+    wishes, size = checkpoint_and_measure(wishes, bytes=F.sum(row_bytes(wishes)))
     tallies = (
         with_hits(
             spread(products),

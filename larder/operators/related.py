@@ -12,7 +12,7 @@ from larder.functions.numbers import finite
 from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.scale.joins import join_sized
 from larder.scale.ranking import top_per_group
-from larder.scale.term_search import rank_by_terms
+from larder.scale.term_search import USUAL_SHARE, rank_by_terms
 from larder.scale.workspace import spread
 
 SHARED_FIELDS = {"shares_category": "main_category", "shares_grade": "nutriscore_grade", "shares_brand": "brands"}
@@ -112,4 +112,4 @@ def similar_nutrition(seeds: DataFrame, products: DataFrame, tolerance: float =
         tests = [F.col(f"seed_{name}").isNull() | F.col(name).between(*band(name)) for name in BANDED_NUTRIENTS]
         return pairs.where(reduce(operator.and_, tests)).withColumn("score", F.lit(0.0))
 
-    return lists_of_others(batch, rank_by_terms(batch, candidates, judge))
+    return lists_of_others(batch, rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count()))

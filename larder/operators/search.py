@@ -17,7 +17,7 @@ from larder.operators.features import usable_products
 from larder.scale.batch import RequestBatch
 from larder.scale.ranking import top_per_group, top_rows
 from larder.scale.substring import Search
-from larder.scale.term_search import rank_by_terms
+from larder.scale.term_search import USUAL_SHARE, rank_by_terms
 from larder.scale.workspace import spread
 
 # What a hit in each field is worth to the phrase search and to the keyword search.
@@ -89,7 +89,7 @@ def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         scored = pairs.where(rules.test).withColumn("text_score", dot_product("weights", "impacts"))
         return scored.withColumn("score", F.col("text_score") + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, scopes=["country"], keep=["text_score"], usual_share=1.0)
+    ranked = rank_by_terms(batch, candidates, judge, products.count(), scopes=["country"], keep=["text_score"])
     return batch.answer(ranked, "code", "text_score", "score")
 
 
@@ -151,5 +151,5 @@ def advanced_search(requests: DataFrame, products: DataFrame) -> DataFrame:
     def judge(pairs: DataFrame) -> DataFrame:
         return pairs.where(rules.test).withColumn("score", F.lit(0.0))
 
-    ranked = rank_by_terms(batch, candidates, judge, scopes=["country", "category"], keep=shown)
+    ranked = rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count(), ["country", "category"], shown)
     return batch.answer(ranked, "code", *shown)

@@ -6,20 +6,20 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array, dot_product
+from larder.functions.arrays import constant_array
 from larder.functions.grades import GRADES, UNKNOWN, grade_label
 from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.operators.tfidf import INGREDIENT_TERMS
-from larder.scale.best_first import FORM_COLUMNS, search_best_first
-from larder.scale.joins import join_sized
-from larder.scale.ranking import top_per_group
-from larder.scale.tiles import VECTOR
+from larder.scale.best_first import search_best_first
+from larder.scale.ranking import top_per_group, top_rows
+from larder.scale.tiles import VECTOR, nearest_in_blocks
 from larder.scale.workspace import checkpoint, spread
 
 MIN_ALTERNATIVE_SIMILARITY = 0.2
 _REACH_LEVELS = 16
 _PADDING_TERM = -1
-_USUAL_TERMS = 32
+# Sending a product to a tile is the larger cost here, and it is shared by about this many seeds.
+_PAIRS_PER_CANDIDATE = 4
 
 
 def ingredient_vectors(products: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -46,32 +46,31 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     reaches there (Anastasiu and Karypis, ICDE 2014), so common terms are hardly ever read. Products
     that share nothing score 0 and fill a short list in order of code.
     """
-    as_map = F.map_from_arrays(*VECTOR)
-    batch = seed_batch(seeds, vectors, {name: F.col(name) for name in VECTOR}, {"seed_vector": as_map})
+    batch = seed_batch(seeds, vectors, {name: F.col(name) for name in VECTOR})
     # Copies tie and ties go by code, so no list can reach further into a group of copies than this.
-    first_copies = top_per_group(vectors, VECTOR, ["code"], batch.longest_list)
-    candidates = checkpoint(first_copies.select("code", *keep, as_map.alias("vector"), _reaches().alias("reaches")))
+    # The hash only spares the sort from comparing arrays.
+    hashed = vectors.withColumn("hash", F.xxhash64("term_indices"))
+    first_copies = top_per_group(hashed, ["hash", *VECTOR], ["code"], batch.longest_list)
+    candidates = checkpoint(first_copies.select("code", *keep, *VECTOR, _reaches().alias("reaches")))
     padding = F.struct(F.lit(_PADDING_TERM).alias("term"), F.lit(0.0).alias("reach"))
-    fillers = candidates.orderBy("code").limit(batch.longest_list).withColumn("reaches", F.array(padding))
+    fillers = top_rows(candidates, ["code"], batch.longest_list).drop("rank").withColumn("reaches", F.array(padding))
     postings = (
         candidates.unionByName(fillers)
-        .select("code", *keep, "vector", F.inline("reaches"))
+        .select("*", F.inline("reaches"))
         .withColumn("level", F.ceil(F.col("reach") * _REACH_LEVELS))
     )
-    # At most one row for each vocabulary term and level, however large the catalog.
-    sizes = postings.groupBy("term", "level").agg(F.count("*").alias("cost"), F.max("reach").alias("top_reach"))
+    # At most one block for each vocabulary term and level, however large the catalog.
+    sizes = postings.groupBy("term", "level").agg(F.count("*").alias("rows"), F.max("reach").alias("top_reach"))
     blocks = (
-        batch.forms.select("form_id", "form_bytes", F.inline(F.array_append(_reaches(), padding)))
+        batch.forms.select("form_id", F.inline(F.array_append(_reaches(), padding)))
         .join(F.broadcast(sizes), "term")
+        .withColumn("cost", F.ceil(F.col("rows") / _PAIRS_PER_CANDIDATE))
         .withColumns({"ceiling": F.col("reach") * F.col("top_reach"), "place": F.lit(0)})
         .drop("reach", "top_reach")
     )
-
-    def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        score = dot_product("seed_vector", "vector", _USUAL_TERMS).alias("score")
-        return join_sized(postings, due, ["term", "level"], due_bytes).select(*FORM_COLUMNS, "place", "code", *keep, score)
-
-    ranked = search_best_first(batch, blocks, score_blocks)
+    ranked = search_best_first(
+        batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, postings, ["term", "level"], keep)
+    )
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.functions.arrays import ColumnOrName
 from larder.scale.joins import join_sized, join_skewed, row_bytes
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import HOT_KEY_ROWS
+from larder.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from larder.scale.substring import Search, with_hits
 from larder.scale.workspace import checkpoint_and_measure
 
@@ -21,7 +21,7 @@ class RequestBatch:
     """Requests grouped into forms. Requests share a form if they differ only in list length.
 
     ``requests`` has each request's id, ``max_results`` and the normalised ``fields``. ``forms`` has
-    the distinct fields, a ``form_id``, the largest ``max_results`` and the row's size as ``form_bytes``.
+    the distinct fields, a ``form_id`` and the largest ``max_results``. The numbers measure the forms.
     """
 
     requests: DataFrame
@@ -63,14 +63,19 @@ class RequestBatch:
             forms = forms.withColumn(name, column)
         # The checkpoint also fixes the ids, which a second computation could hand out differently.
         forms, sizes = checkpoint_and_measure(
-            forms.withColumns({"form_bytes": row_bytes(), "form_id": F.monotonically_increasing_id()}),
+            forms.withColumn("form_id", F.monotonically_increasing_id()),
             form_count=F.count("*"),
-            total_bytes=F.sum("form_bytes"),
+            total_bytes=F.sum(row_bytes(forms)),
             longest_list=F.max("max_results"),
             most_repeats=F.max("repeats"),
         )
         return cls(wanted, forms.drop("repeats"), id_column, list(fields), **sizes)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the forms are small enough to send to every executor."""
+        return self.total_bytes <= BROADCAST_BYTES.of(self.forms)
+
     def with_hits(self, products: DataFrame, **searches: Search) -> DataFrame:
         """Add the forms' search terms that each product contains."""
         return with_hits(products, self.forms, self.total_bytes, **searches)
@@ -79,6 +84,22 @@ class RequestBatch:
         """Join products to the forms that have the same keys."""
         return join_sized(products, self.forms, keys, self.total_bytes)
 
+    def pair_through(self, products: DataFrame, probes: DataFrame, keys: Sequence[str], probe_bytes: int) -> DataFrame:
+        """Join products to forms through ``probes``, rows of a ``form_id`` and the keys that it asks for.
+
+        However large the forms and probes are, the pairs themselves are never shuffled.
+        """
+        forms = self.forms.drop(*keys)
+        if not self.fits_broadcast or probe_bytes > BROADCAST_BYTES.of(probes):
+            # The products are about to be shuffled, so leave behind those that no probe asks for.
+            asked = probes.select(*keys).distinct()
+            asked, size = checkpoint_and_measure(asked, bytes=F.sum(row_bytes(asked)))
+            if size["bytes"] <= BROADCAST_BYTES.of(probes):
+                products = products.join(F.broadcast(asked), list(keys), "left_semi")
+        if self.fits_broadcast:
+            return join_sized(products, probes, keys, probe_bytes).join(F.broadcast(forms), "form_id")
+        return join_skewed(products, probes.join(forms, "form_id"), keys)
+
     def rank(self, pairs: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         """The best pairs of each form, with their ``rank``."""
         return top_per_group(pairs, ["form_id"], order, self.longest_list).where("rank <= max_results")

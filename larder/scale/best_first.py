@@ -2,8 +2,8 @@
 
 The catalog is cut into blocks, and each form knows a ceiling on the score that a block can give it.
 A pass scores the form's best unread blocks. The last entry of its list then sets a bar, and blocks
-that cannot reach the bar are dropped. Passes grow geometrically until no block is left, so a form
-reads little more than it must, and nothing that could be in its list is ever skipped.
+that cannot reach the bar are dropped. Passes grow geometrically until no block is left, so their
+number is logarithmic in the catalog's size, and nothing that could be in a list is ever skipped.
 
 The idea is that of block-max indexes (Ding and Suel, SIGIR 2011), run as joins over all forms at once.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import at_nine_decimals
 from larder.scale.batch import RequestBatch
+from larder.scale.joins import row_bytes
 from larder.scale.ranking import top_per_group
 from larder.scale.settings import FIRST_PASS_DEPTH, affordable_pairs
 from larder.scale.workspace import checkpoint, checkpoint_and_measure
@@ -27,10 +28,10 @@ _PASS_GROWTH = 32
 _GAIN_FROM_BARS = 16
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
-_NO_BAR = -(2**62)
+_NO_BAR = {"bar": -(2**62), "bar_place": 0}
 
 # The columns of a form that every scored candidate must carry.
-FORM_COLUMNS = ("form_id", "max_results", "bar", "bar_place")
+FORM_COLUMNS = ("form_id", "max_results", *_NO_BAR)
 
 
 def search_best_first(
@@ -41,36 +42,34 @@ def search_best_first(
 ) -> DataFrame:
     """Each form's ranked list: by ``score`` at nine decimals, then ``place``, then ``ties``.
 
-    ``blocks`` has a row for each form and block that may hold one of its results: ``form_id``,
-    ``form_bytes``, the block's keys, the ``cost`` of reading it in candidates, the ``ceiling`` on its
-    scores and its ``place``, a number that never falls along the order of ties.
+    ``blocks`` has a row for each form and block that may hold one of its results: ``form_id``, the
+    block's keys, the ``cost`` of reading it in candidates, the ``ceiling`` on its scores and its
+    ``place``, a number that never falls along the order of ties.
 
-    ``score_blocks`` is given some of those rows, joined with their forms, and their size in bytes.
-    It returns the acceptable products in them with ``FORM_COLUMNS``, ``score``, ``place``, ``ties``
-    and anything else to keep. It may find a product through several blocks.
+    ``score_blocks`` is given some of those rows and their size in bytes. It returns the acceptable
+    products in them with ``FORM_COLUMNS``, ``score``, ``place``, ``ties`` and anything else to keep.
+    It may find a product through several blocks.
     """
     promise = Window.partitionBy("form_id").orderBy(F.desc("ceiling"), "place")
-    unread = blocks.withColumns(
-        {"ceiling": at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK), "bar": F.lit(_NO_BAR), "bar_place": F.lit(0)}
-    ).withColumn("depth", F.sum("cost").over(promise.rowsBetween(Window.unboundedPreceding, 0)))
-    depth, affordable = FIRST_PASS_DEPTH.of(blocks), affordable_pairs(blocks)
-    forms, best = batch.forms.drop(*blocks.drop("form_id").columns), None
+    unread = (
+        blocks.withColumn("ceiling", at_nine_decimals(F.col("ceiling") + _ROUNDING_SLACK))
+        .withColumn("depth", F.sum("cost").over(promise.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({name: F.lit(value) for name, value in _NO_BAR.items()})
+    )
+    depth, affordable, best = FIRST_PASS_DEPTH.of(blocks), affordable_pairs(blocks), None
 
     def read(due: DataFrame, due_bytes: int) -> DataFrame:
-        scored = score_blocks(due.drop("cost", "ceiling", "depth").join(forms, "form_id"), due_bytes)
+        scored = score_blocks(due.drop("cost", "ceiling", "depth"), due_bytes)
         if best is None:
-            return keep_best(scored.drop("bar", "bar_place"), batch, ties)
-        contenders = scored.where(_reaches_bar(at_nine_decimals("score"))).drop("bar", "bar_place")
+            return keep_best(scored.drop(*_NO_BAR), batch, ties)
+        contenders = scored.where(_reaches_bar(at_nine_decimals("score"))).drop(*_NO_BAR)
         return keep_best(contenders.unionByName(best.drop("rank")), batch, ties)
 
+    size = row_bytes(unread.drop("cost", "ceiling", "depth"))
     while True:
         is_due = F.col("depth") <= depth
         unread, left = checkpoint_and_measure(
-            unread,
-            cost=F.sum("cost"),
-            depth=F.max("depth"),
-            bytes=F.sum("form_bytes"),
-            due_bytes=F.sum(F.when(is_due, F.col("form_bytes"))),
+            unread, cost=F.sum("cost"), depth=F.max("depth"), bytes=F.sum(size), due_bytes=F.sum(F.when(is_due, size))
         )
         logger.debug("before the pass to depth %d, what is unread measures %s", depth, left)
         if best is not None and not left["bytes"]:
@@ -80,13 +79,14 @@ def search_best_first(
         if left["due_bytes"]:
             best = checkpoint(read(unread.where(is_due), left["due_bytes"]))
             unread = _with_bars(unread.where(~is_due), best).where(_reaches_bar(F.col("ceiling")))
-        depth *= _PASS_GROWTH
+        depth = max(depth, 1) * _PASS_GROWTH
 
 
 def keep_best(found: DataFrame, batch: RequestBatch, ties: Sequence[str]) -> DataFrame:
     """Rank each form's scored products, once each, and cut the list to its length."""
     order = [at_nine_decimals("score").desc(), "place", *ties]
-    return top_per_group(found, ["form_id"], order, batch.longest_list, dense=True).where("rank <= max_results").distinct()
+    ranked = top_per_group(found, ["form_id"], order, batch.longest_list, dense=True)
+    return ranked.where("rank <= max_results").distinct()
 
 
 def _with_bars(blocks: DataFrame, best: DataFrame) -> DataFrame:
@@ -94,8 +94,9 @@ def _with_bars(blocks: DataFrame, best: DataFrame) -> DataFrame:
     bars = best.where("rank = max_results").select(
         "form_id", at_nine_decimals("score").alias("bar"), F.col("place").alias("bar_place")
     )
-    return blocks.drop("bar", "bar_place").join(bars, "form_id", "left").fillna({"bar": _NO_BAR, "bar_place": 0})
+    return blocks.drop(*_NO_BAR).join(bars, "form_id", "left").fillna(_NO_BAR)
 
 
 def _reaches_bar(points: Column) -> Column:
+    """Equalling the bar is enough, except from a later place."""
     return points >= F.col("bar") + (F.col("place") > F.col("bar_place")).cast("long")

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from larder.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from larder.scale.workspace import checkpoint_and_measure
@@ -16,12 +15,17 @@ _MOST_HOT_KEYS = 1_000
 _ROWS_PER_ESTIMATE = 500
 # Pieces are hashed to tasks, so it takes several for each task to even out.
 _PIECES_PER_TASK = 4
-_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 10
 
 
-def row_bytes() -> Column:
-    """About how much room each row takes."""
-    return F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much room each of the rows takes."""
+    sizes = [str(_FIELD_BYTES * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            content = f"to_json(`{name}`)" if "<" in kind else f"`{name}`"
+            sizes.append(f"coalesce(octet_length({content}), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def join_skewed(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,7 +44,7 @@ def join_skewed(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
         return rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left").fillna({"_pieces": 1})
 
     # The salt follows from a row's values, so a task that runs again sends it to the same place.
-    values = [field.name for field in many.schema if isinstance(field.dataType, AtomicType)]
+    values = [name for name, kind in many.dtypes if "map<" not in kind]
     salted = with_pieces(many).withColumn("_salt", F.pmod(F.hash(*values), "_pieces"))
     repeated = with_pieces(few).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
     helpers = ("_key", "_pieces")
@@ -65,8 +69,9 @@ def join_sized(
     Unless ``few_bytes`` gives the size, ``few`` is checkpointed and measured here.
     """
     if few_bytes is None:
-        few, measured = checkpoint_and_measure(few, bytes=F.sum(row_bytes()))
+        few, measured = checkpoint_and_measure(few, bytes=F.sum(row_bytes(few)))
         few_bytes = measured["bytes"]
     if few_bytes <= BROADCAST_BYTES.of(many):
         return many.join(F.broadcast(few), list(keys), how)
-    return join_skewed(many, few, keys, how)
+    # The hint keeps Spark from broadcasting on an estimate what has been measured as too large.
+    return join_skewed(many, few.hint("merge"), keys, how)

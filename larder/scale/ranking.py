@@ -15,7 +15,7 @@ _LARGEST_RANK = 2**31 - 1
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows, led by their ``rank`` from 1."""
     rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(rank.alias("rank"), "*")
+    return rows.orderBy(*order).limit(min(limit, _LARGEST_RANK)).select(rank.alias("rank"), "*")
 
 
 def top_per_group(

@@ -11,11 +11,13 @@ from larder.functions.numbers import hash_fraction
 from larder.functions.text import or_text
 from larder.scale.batch import RequestBatch
 from larder.scale.best_first import FORM_COLUMNS, keep_best, search_best_first
-from larder.scale.joins import join_sized, join_skewed
+from larder.scale.joins import join_skewed, row_bytes
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import BROADCAST_BYTES, FIRST_PASS_DEPTH, affordable_pairs
+from larder.scale.settings import FIRST_PASS_DEPTH, affordable_pairs
 from larder.scale.workspace import checkpoint
 
+# The share of a catalog that the terms of a request are expected to match, unless it has the catch-all.
+USUAL_SHARE = 0.05
 # Up to this many forms, scoring all their candidates costs less than scanning the catalog in passes.
 _FEW_FORMS = 8
 # A term's products are cut into blocks whose impacts differ by at most this factor.
@@ -36,10 +38,10 @@ def rank_by_terms(
     batch: RequestBatch,
     products: DataFrame,
     judge: Callable[[DataFrame], DataFrame],
+    usual_matches: float,
     scopes: Sequence[str] = (),
     keep: Sequence[str] = (),
     tie_text: str = "code",
-    usual_share: float = 0.05,
 ) -> DataFrame:
     """Each form's best products among those that share a term with it, with ``rank`` and ``score``.
 
@@ -53,28 +55,33 @@ def rank_by_terms(
     and standing are optional and may take only a few values. ``keep`` names columns for the result.
 
     A handful of forms, or a batch with few pairs to expect, is answered by one plain join. Others
-    are searched best first. ``usual_share`` is a guess at the share of the catalog that a form meets;
+    are searched best first. ``usual_matches`` is a guess at the number of products that a form meets;
     it only chooses between the two.
     """
     products = products.withColumns({name: F.lit(0) for name in ("bonus", "standing") if name not in products.columns})
     ties = list(dict.fromkeys([tie_text, "code"]))
     columns = list(dict.fromkeys(["score", "place", *ties, *keep]))
 
-    if batch.form_count <= _FEW_FORMS or batch.form_count * usual_share * products.count() <= affordable_pairs(products):
-        probes = batch.forms.withColumn("term", F.explode(F.map_keys("weights")))
-        probe_bytes = probes.select(F.sum("form_bytes")).first()[0] or 0
-        pairs = join_sized(_postings(products, scopes, F.lit(0)), probes, [*scopes, "term"], probe_bytes)
+    if batch.form_count <= _FEW_FORMS or batch.form_count * usual_matches <= affordable_pairs(products):
+        probes = _probes(batch, scopes)
+        probe_bytes = probes.select(F.sum(row_bytes(probes))).first()[0] or 0
+        pairs = batch.pair_through(_postings(products, scopes, F.lit(0)), probes, [*scopes, "term"], probe_bytes)
         return keep_best(judge(pairs).select("form_id", "max_results", *columns), batch, ties)
 
     products = checkpoint(products)
     postings = _postings(products, scopes, _tier(products, tie_text))
 
     def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        return judge(join_sized(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)).select(*FORM_COLUMNS, *columns)
+        pairs = batch.pair_through(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)
+        return judge(pairs).select(*FORM_COLUMNS, *columns)
 
     return search_best_first(batch, _blocks(batch, postings, scopes), score_blocks, ties)
 
 
+def _probes(batch: RequestBatch, scopes: Sequence[str]) -> DataFrame:
+    return batch.forms.select("form_id", *scopes, F.explode("weights").alias("term", "weight"))
+
+
 def _postings(products: DataFrame, scopes: Sequence[str], tier: Column) -> DataFrame:
     """Each product once for every scope and term that it has, with the keys of its block."""
     postings = products.withColumn("place", F.col("standing") * _MOST_TIERS + tier)
@@ -92,10 +99,8 @@ def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) ->
     ceiling need only allow for its own term and the more common ones, which puts the long lists of
     common terms last and usually out of reach.
     """
-    term_keys = [*scopes, "term"]
-    probes = batch.forms.select("form_id", "form_bytes", *scopes, F.explode("weights").alias("term", "weight"))
-    forms_fit = batch.total_bytes <= BROADCAST_BYTES.of(probes)
-    if forms_fit:
+    term_keys, probes = [*scopes, "term"], _probes(batch, scopes)
+    if batch.fits_broadcast:
         postings = postings.join(F.broadcast(probes.select(*term_keys)), term_keys, "left_semi")
     # A term has one block for each level, bonus and place that occur, however many products it has.
     terms = (
@@ -112,11 +117,11 @@ def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) ->
         Window.partitionBy("form_id").orderBy(F.desc("frequency"), "term").rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        (probes.join(terms, term_keys) if forms_fit else join_skewed(probes, terms, term_keys))
+        (probes.join(terms, term_keys) if batch.fits_broadcast else join_skewed(probes, terms, term_keys))
         .withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
         .select("*", F.inline("blocks"))
         .withColumn("ceiling", F.expr("weight * impact + coalesce(from_others, 0) + bonus"))
-        .select("form_id", "form_bytes", *term_keys, *_BLOCK_KEYS, "cost", "ceiling")
+        .select("form_id", *term_keys, *_BLOCK_KEYS, "cost", "ceiling")
     )
 
 

@@ -1,6 +1,7 @@
 """Nearest vectors by cosine within tiles of bounded size, by one matrix product for each tile.
 
-Vectors are sparse and lie in the ``VECTOR`` columns. Only the winners of a tile leave it.
+Spark routes seeds and products to the tiles, and only the winners of a tile leave it. Vectors are
+sparse and lie in the ``VECTOR`` columns.
 """
 
 import sys
@@ -8,11 +9,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.scale.best_first import FORM_COLUMNS
+from larder.scale.settings import TILE_ROWS
+
 VECTOR = ("term_indices", "term_weights")
+_TILE = ("shards", "shard", "tile")
 
 # Tasks call the functions below, so they travel with the job and executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,45 +33,80 @@ def sparse_entries(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, indices.flatten().to_numpy(), weights / np.where(lengths > 0, lengths, 1)[rows]
 
 
-def _cosines(seeds: pa.Table, products: pa.Table) -> np.ndarray:
-    sparse = [sparse_entries(seeds), sparse_entries(products)]
-    shared = np.intersect1d(*(terms for _, terms, _ in sparse))
-    dense = [np.zeros((len(tile), len(shared))) for tile in (seeds, products)]
-    for matrix, (rows, terms, weights) in zip(dense, sparse):
-        kept = np.isin(terms, shared)
-        matrix[rows[kept], np.searchsorted(shared, terms[kept])] = weights[kept]
-    return dense[0] @ dense[1].T
+def _over_shared_terms(*tiles: pa.Table) -> list[np.ndarray]:
+    """Each tile as a dense matrix with a column for every term that both use."""
+    sparse = [sparse_entries(tile) for tile in tiles]
+    span = 1 + max(terms.max(initial=0) for _, terms, _ in sparse)
+    is_shared = np.all([np.bincount(terms, minlength=span) for _, terms, _ in sparse], axis=0)
+    column = np.cumsum(is_shared) - 1
+    matrices = [np.zeros((len(tile), is_shared.sum())) for tile in tiles]
+    for matrix, (rows, terms, weights) in zip(matrices, sparse):
+        kept = is_shared[terms]
+        matrix[rows[kept], column[terms[kept]]] = weights[kept]
+    return matrices
 
 
-def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int, seed_columns: Sequence[str]) -> pa.Table:
-    """Each seed's ``count`` nearest products, best first: ``seed_columns``, ``code`` and ``score``.
+def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int) -> pa.Table:
+    """Each seed's ``count`` nearest distinct products: both sides' columns but the vectors, and ``score``.
 
-    Scores are compared at nine decimals and ties go to the smaller code.
+    Scores are compared at nine decimals and ties go to the smaller ``code``.
     """
-    products = products.sort_by("code")
-    scores, count = _cosines(seeds, products), min(count, len(products))
-    order = np.arange(len(products)) - np.floor(scores * 1e9 + 0.5) * len(products)
-    best = np.argpartition(order, count - 1, axis=1)[:, :count]
-    columns = np.take_along_axis(best, np.take_along_axis(order, best, axis=1).argsort(axis=1), axis=1).ravel()
-    rows = np.repeat(np.arange(len(seeds)), count)
-    return (
-        seeds.select(list(seed_columns))
-        .take(rows)
-        .append_column("code", products["code"].take(columns))
-        .append_column("score", pa.array(scores[rows, columns]))
-    )
+    products = products.take(pc.index_in(products["code"].unique().sort(), products["code"].combine_chunks()))
+    left, right = _over_shared_terms(seeds, products)
+    count = min(count, len(products))
+    order = np.arange(len(products)) - np.floor(left @ right.T * 1e9 + 0.5) * len(products)
+    winners = np.argpartition(order, count - 1, axis=1)[:, :count]
+
+    # The winners are summed again term by term, so that a pair has the very same score in every tile.
+    rows, columns = np.nonzero(left)
+    scores = np.zeros(winners.shape)
+    for place in range(count):
+        scores[:, place] = np.bincount(rows, left[rows, columns] * right[winners[rows, place], columns], len(seeds))
 
+    askers = seeds.drop_columns(VECTOR).take(np.repeat(np.arange(len(seeds)), count))
+    found = products.drop_columns(VECTOR).take(winners.ravel())
+    return pa.table([*askers.columns, *found.columns, scores.ravel()], [*askers.column_names, *found.column_names, "score"])
 
-def nearest_in_tiles(
-    seeds: DataFrame, products: DataFrame, tile_keys: Sequence[str], seed_columns: Sequence[str]
+
+def nearest_in_blocks(
+    due: DataFrame, forms: DataFrame, products: DataFrame, block_keys: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`nearest_pairs` for each tile, as many as its seeds' ``max_results``. The caller keeps tiles small."""
+    """Score one pass of a best-first search: each form's vector against the products of its ``due`` blocks.
+
+    ``due`` also gives each block's number of ``rows``, and there must be a fixed bound on the number
+    of blocks. They are laid end to end and cut into tiles, so small blocks share a tile and large
+    ones span many. A block that many forms ask for is repeated, once for each shard of those forms.
+    """
+    keys, size = list(block_keys), TILE_ROWS.of(due)
+    length = F.greatest("rows", F.ceil(F.col("count") / F.col("shards")))
+    layout = F.broadcast(
+        due.groupBy(*keys, "rows")
+        .count()
+        .withColumn("shards", F.ceil(F.col("count") / size))
+        .withColumn("start", F.sum(length).over(Window.partitionBy("shards").orderBy(*keys)) - length)
+    )
+    seed_columns, product_columns = [*FORM_COLUMNS, "place"], ["code", *keep]
+    seeds = (
+        due.drop("rows")
+        .join(layout, keys)
+        .withColumn("shard", F.pmod(F.xxhash64("form_id"), "shards"))
+        .withColumn("tile", F.expr(f"explode(sequence(start div {size}, (start + rows - 1) div {size}))"))
+        .repartition("form_id")
+        .dropDuplicates(["form_id", *_TILE])
+        .join(forms, "form_id")
+        .select(*_TILE, *seed_columns, *VECTOR)
+    )
+    # Fresh aliases keep the two sides apart, as both derive from the layout.
+    products = (
+        products.join(layout, keys)
+        .withColumn("tile", F.expr(f"(start + pmod(xxhash64(code), rows)) div {size}"))
+        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+        .select(*(F.col(name).alias(name) for name in (*_TILE, *product_columns, *VECTOR)))
+    )
 
     def nearest(seed_tile: pa.Table, product_tile: pa.Table) -> pa.Table:
-        return nearest_pairs(seed_tile, product_tile, seed_tile["max_results"].to_numpy().max(initial=0), seed_columns)
+        count = seed_tile["max_results"].to_numpy().max(initial=0)
+        return nearest_pairs(seed_tile.drop_columns(_TILE), product_tile.drop_columns(_TILE), count)
 
-    seeds = seeds.select(*dict.fromkeys([*tile_keys, *seed_columns, "max_results", *VECTOR]))
-    # Fresh aliases keep the two sides apart when they derive from the same table.
-    products = products.select(*(F.col(name).alias(name) for name in (*tile_keys, "code", *VECTOR)))
-    result = seeds.select(*seed_columns).schema.toNullable().add("code", "string").add("score", "double")
-    return seeds.groupBy(*tile_keys).cogroup(products.groupBy(*tile_keys)).applyInArrow(nearest, result)
+    columns = [*seeds.select(*seed_columns).dtypes, *products.select(*product_columns).dtypes, ("score", "double")]
+    return seeds.groupBy(*_TILE).cogroup(products.groupBy(*_TILE)).applyInArrow(nearest, ", ".join(map(" ".join, columns)))

@@ -91,3 +91,11 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType
     row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<{row_type}>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def one_request(spark: SparkSession, schema: StructType, **fields: object) -> DataFrame:
+    """A single request as a table, for any operator that answers requests of that schema."""
+    unknown = set(fields) - set(schema.names)
+    if unknown:
+        raise ValueError(f"unknown request fields: {', '.join(sorted(unknown))}")
+    return small_table(spark, [{"request_id": 0, **fields}], schema)

@@ -86,8 +86,8 @@ def test_percentages_round_exact_halves_up(spark):
 
 
 def test_points_need_a_threshold_to_be_exceeded(spark):
-    energy = evaluate(spark, nutrition.nutrient_points("energy", F.col("x")), [-1.0, 335.0, 335.1, 9e9], "double")
-    fruit = evaluate(spark, nutrition.nutrient_points("fruits_vegetables", F.col("x")), [40.0, 80.0, 80.1], "double")
+    energy = evaluate(spark, nutrition.nutrient_points("energy", "x"), [-1.0, 335.0, 335.1, 9e9], "double")
+    fruit = evaluate(spark, nutrition.nutrient_points("fruits_vegetables", "x"), [40.0, 80.0, 80.1], "double")
     assert (energy, fruit) == ([0, 0, 1, 10], [0, 2, 5])
 
 

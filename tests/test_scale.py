@@ -108,15 +108,16 @@ def search(spark, forms, products, judge):
     weights = F.expr("map_from_arrays(terms, transform(terms, (term, at) -> 1D + at % 2))")
     batch = RequestBatch.of(requests, {name: F.col(name) for name in ("terms", "scope")}, derived={"weights": weights})
     schema = "code string, impacts map<string, double>, bonus double, standing int, scope_hits array<string>"
-    return batch.answer(rank_by_terms(batch, frame(spark, schema, products), judge, ["scope"]), "code", "score")
+    ranked = rank_by_terms(batch, frame(spark, schema, products), judge, len(products), ["scope"])
+    return batch.answer(ranked, "code", "score")
 
 
 def with_score(pairs):
     return pairs.withColumn("score", dot_product("weights", "impacts") + F.col("bonus"))
 
 
-@pytest.mark.parametrize("first_depth", [2, 16, 10**6])
-def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth):
+@pytest.mark.parametrize(("first_depth", "broadcast_bytes"), [(2, 10**8), (16, 12_000), (16, 4_000), (10**6, 10**8)])
+def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth, broadcast_bytes):
     def terms(count):
         return sorted(set(rng.choices("abcdefghij", [2**-rank for rank in range(10)], k=count)))
 
@@ -135,7 +136,8 @@ def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth):
         )
         expected += [(request_id, rank, code, -score) for rank, (score, _, code) in enumerate(ranking[:length], 1)]
 
-    with session_settings(spark, {settings.FIRST_PASS_DEPTH.key: first_depth, settings.LAST_PASS_PAIRS.key: 0}):
+    bounds = {settings.FIRST_PASS_DEPTH: first_depth, settings.BROADCAST_BYTES: broadcast_bytes, settings.LAST_PASS_PAIRS: 0}
+    with session_settings(spark, {setting.key: value for setting, value in bounds.items()}):
         found = search(spark, forms, products, lambda pairs: with_score(pairs.where("code NOT LIKE '%3'")))
         assert tuples(found) == expected
 
