@@ -55,17 +55,20 @@ def map_over(keys: ColumnOrName, value: Callable[[Column], Column] | float) -> C
     return F.map_from_arrays(keys, values)
 
 
-def dot_product(left: str, right: str, usual_size: int = 4) -> Column:
+def dot_product(left: str, right: str, usual_sizes: tuple[int, int] = (4, 12)) -> Column:
     """The dot product of two sparse vectors, given by the names of their map columns.
 
-    Spark interprets a loop over an array but compiles a written-out sum, which runs about ten times
-    faster. So the sum is written out for a left side of up to ``usual_size`` entries.
+    Spark interprets a loop over an array but compiles a written-out sum, which runs several times
+    faster. So the sum is written out over a side that has no more entries than its usual size.
     """
-    written_out = " + ".join(
-        f"coalesce(get(map_values({left}), {at}) * {right}[get(map_keys({left}), {at})], 0D)" for at in range(usual_size)
-    )
-    looped = f"aggregate(map_entries({left}), 0D, (total, entry) -> total + coalesce(entry.value * {right}[entry.key], 0D))"
-    return F.expr(f"if(size({left}) <= {usual_size}, {written_out}, {looped})")
+
+    def written_out(own: str, other: str, size: int) -> str:
+        term = f"coalesce(get(map_values({own}), {{0}}) * {other}[get(map_keys({own}), {{0}})], 0D)"
+        return f"WHEN size({own}) <= {size} THEN {' + '.join(map(term.format, range(size)))}"
+
+    looped = f"aggregate(map_entries({left}), 0D, (total, x) -> total + coalesce(x.value * {right}[x.key], 0D))"
+    branches = map(written_out, (left, right), (right, left), usual_sizes)
+    return F.expr(f"CASE {' '.join(branches)} ELSE {looped} END")
 
 
 def count_where(values: ColumnOrName, test: Callable[[Column], Column]) -> Column:

@@ -30,6 +30,12 @@ DECLARED_ALLERGENS = (
     "celery", "lupin",
 )
 
+# The allergens that forms offer to exclude.
+ALLERGEN_CHOICES = (
+    "gluten", "milk", "eggs", "nuts", "peanuts", "sesame", "soy", "fish", "crustaceans", "molluscs", "celery",
+    "mustard", "lupin", "sulphites",
+)
+
 # The words that each diet bans.
 DIET_BANS = {
     "vegan": (

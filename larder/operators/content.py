@@ -51,12 +51,13 @@ def _outlined_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
         step = F.floor((value + 1) / 2 * steps).cast("int")
         return cell * steps + F.greatest(F.least(step, F.lit(steps - 1)), F.lit(0))
 
-    first_axis, text_length = len(model.text.terms), (F.size("term_indices") > 0).cast("double")
+    axes = constant_array((len(model.text.terms) + axis for axis in range(_AXES)), "int")
+    text_length = (F.size("term_indices") > 0).cast("double")
     return (
         model.transform(products)
         .select(
             "code",
-            F.concat("term_indices", constant_array(range(first_axis, first_axis + _AXES), "int")).alias("term_indices"),
+            F.concat("term_indices", axes).alias("term_indices"),
             F.concat("term_weights", "z_scores").alias("term_weights"),
             unit_length(F.array_append("z_scores", text_length)).alias("outline"),
         )

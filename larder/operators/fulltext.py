@@ -113,7 +113,7 @@ def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction)
 
 
 def _answer_quick_search(
-    batch: RequestBatch, products: DataFrame, index: TextIndex, terms: ColumnOrName, rules: Restriction, **searches: Search
+    batch: RequestBatch, products: DataFrame, index: TextIndex, terms: Column, rules: Restriction, **searches: Search
 ) -> DataFrame:
     brand = Search(searchable("brands"), F.array("brand"))
     candidates = (
@@ -132,7 +132,7 @@ def fulltext_search(requests: DataFrame, products: DataFrame, index: TextIndex)
     """
     rules = restrictions.one_grade(match_case=True)
     batch = _quick_search_batch(requests, index.terms_of("query_text"), rules)
-    return _answer_quick_search(batch, products, index, "terms", rules)
+    return _answer_quick_search(batch, products, index, F.col("terms"), rules)
 
 
 def phrase_search(requests: DataFrame, products: DataFrame, index: TextIndex) -> DataFrame:

@@ -200,7 +200,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
     shares = {
         "match_score": _share_of(dot_product("counts", "impacts"), "ingredients"),
-        "description_score": _share_of(dot_product("word_counts", "impacts", usual_size=16), "description"),
+        "description_score": _share_of(dot_product("word_counts", "impacts", (16, 16)), "description"),
     }
 
     def judge(pairs: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def nutrition_segments(products: DataFrame, count: int = 8, seed: int = 42) -> D
     in_range = [F.col(name).between(0, most) for name, most in PLAUSIBLE_AMOUNTS.items()]
     plausible = in_fixed_layout(products.where(reduce(operator.and_, in_range)).select("code", *PLAUSIBLE_AMOUNTS))
     amounts = {name: F.col(name) for name in PLAUSIBLE_AMOUNTS}
-    points = plausible.select("code", F.array(*Scaler.fit(plausible, amounts).z_scores(amounts).values()).alias("point"))
+    z_scores = Scaler.fit(plausible, amounts).z_scores(amounts)
+    points = plausible.select("code", F.array(*z_scores.values()).alias("point"))
 
     centers, means = [], []
     if not points.isEmpty():

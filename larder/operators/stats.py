@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import constant_array, count_where
-from larder.functions.grades import grade_label, is_good_grade
+from larder.functions.grades import GRADES, grade_label, is_good_grade
+from larder.functions.ingredients import ALLERGEN_CHOICES, DIET_BANS
 from larder.functions.numbers import finite, rounded_percentage
 from larder.functions.text import contains_any, lower_tags, searchable, trim
+from larder.operators import filters
+from larder.operators.cleaning import TARGET_MARKETS
 from larder.scale.ranking import first_per_group, middle_values, top_rows, with_running_total
 from larder.schema import HEADLINE_NUTRIENTS, short_name
 
@@ -141,6 +144,29 @@ def filter_values(products: DataFrame) -> DataFrame:
     )
 
 
+def filter_reach(products: DataFrame) -> DataFrame:
+    """How many products each choice of the forms leaves, which shows the choices that the catalog serves badly."""
+    choices = {
+        "country": {market: filters.sold_in(market) for market in TARGET_MARKETS},
+        "grade": {grade: filters.grade_among([grade]) for grade in GRADES},
+        "min_grade": {grade: filters.grade_at_least(grade) for grade in GRADES},
+        "diet": {diet: filters.suits_diets([diet]) for diet in DIET_BANS},
+        "exclude_allergen": {name: filters.declares_none_of([name]) for name in ALLERGEN_CHOICES},
+        "packaging": {material: filters.field_contains("packaging", material) for material in ECO_MATERIALS},
+    }
+    counts = [
+        F.struct(F.lit(name).alias("filter_name"), F.lit(choice).alias("choice"), F.count_if(test).alias("passing"))
+        for name, tests in choices.items()
+        for choice, test in tests.items()
+    ]
+    return (
+        products.select(F.count("*").alias("total"), F.array(*counts).alias("counts"))
+        .select(F.inline("counts"), "total")
+        .withColumn("share", F.try_divide("passing", "total"))
+        .drop("total")
+    )
+
+
 def market_scorecard(products: DataFrame) -> DataFrame:
     """For each market: range, brands, good grades, median sugars, eco packaging and leading category."""
     market = ["country_tag"]

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array, unit_length
+from larder.functions.arrays import constant_array
 from larder.functions.text import letters_only, with_bigrams, without_words, word_runs, words
 from larder.scale.workspace import spread
 from larder.sources.files import small_table
@@ -137,7 +137,8 @@ class TfidfModel:
         """Add ``tokens`` and each row's sparse vector, as rising ``term_indices`` and ``term_weights``."""
         rows = self.settings.tokenize(rows)
         if not self.terms:
-            return rows.withColumns({"term_indices": constant_array([], "int"), "term_weights": constant_array([], "double")})
+            nothing = {"term_indices": constant_array([], "int"), "term_weights": constant_array([], "double")}
+            return rows.withColumns(nothing)
         scale = Vectors.dense([idf * self.settings.count_factor for idf in self.idf])
         rows = self._counter(rows.sparkSession).setInputCol("tokens").setOutputCol("_counts").transform(rows)
         rows = ElementwiseProduct(scalingVec=scale, inputCol="_counts", outputCol="_weights").transform(rows)

@@ -136,7 +136,8 @@ def merge_feed(catalog: Catalog, feed: DataFrame) -> DataFrame:
     return changes.select("code", "outcome")
 
 
-def export_products(catalog: Catalog, output_path: str) -> DataFrame:
-    """Replace a plain Parquet table with the catalog's products as of now, and return it."""
-    storage.require_apart(catalog.spark, storage.first_existing(catalog.spark, catalog.table.path), output_path)
-    return files.write_parquet(conform(catalog.products(), PRODUCT_SCHEMA), output_path)
+def export_products(catalog: Catalog, output_path: str) -> None:
+    """Write the catalog's products as of now to a new, plain Parquet table."""
+    if not catalog.table.exists():
+        raise FileNotFoundError(f"no catalog at {catalog.path}")
+    conform(catalog.products(), PRODUCT_SCHEMA).write.parquet(output_path)

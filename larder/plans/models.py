@@ -105,7 +105,9 @@ def evaluate_keyword_search(products: DataFrame, model_path: str) -> DataFrame:
     return diversity
 
 
-def build_text_index(products: DataFrame, stop_words: Sequence[str], index_path: str, stemmed: bool = False) -> TextIndex:
+def build_text_index(
+    products: DataFrame, stop_words: Sequence[str], index_path: str, stemmed: bool = False
+) -> TextIndex:
     """Replace the stored search index, laid out by term, and return it."""
     spark = products.sparkSession
     index = TextIndex.build(products, stop_words, stemmed)

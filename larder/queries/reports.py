@@ -56,6 +56,11 @@ def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.filter_values(tables.products(spark, data_dir))
 
 
+def filter_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products pass each country, grade, diet, allergen and packaging choice of the forms."""
+    return stats.filter_reach(tables.products(spark, data_dir))
+
+
 def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many usable products reach each completeness."""
     return quality.completeness_distribution(tables.products(spark, data_dir))

@@ -6,7 +6,8 @@ blocks AS (
     SELECT code, 'nutrient:' || name, unit FROM units
     UNION ALL
     SELECT code, name || '=' || coalesce(label, 'unknown'), 1
-    FROM catalog UNPIVOT INCLUDE NULLS (label FOR name IN (nutriscore_grade, ecoscore_grade, nova_group, primary_country))
+    FROM catalog UNPIVOT INCLUDE NULLS (label FOR name IN (nutriscore_grade, ecoscore_grade, nova_group,
+           primary_country))
     WHERE usable
     UNION ALL
     SELECT code, 'contains_' || name, 1

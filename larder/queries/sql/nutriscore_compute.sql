@@ -3,4 +3,5 @@ WITH amounts AS (
     FROM product_dump
 ),
 $points
-SELECT code, negative::INT AS negative_points, raw::INT AS raw_points, greatest(raw, 0)::INT AS points, grade FROM scored
+SELECT code, negative::INT AS negative_points, raw::INT AS raw_points, greatest(raw, 0)::INT AS points, grade
+FROM scored

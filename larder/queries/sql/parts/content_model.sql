@@ -1,7 +1,8 @@
 $catalog,
 texts AS (
     SELECT code AS id,
-           regexp_extract_all(repeat(lower(concat_ws(' ', product_name, main_category, ingredients_text, '')), 2), $word)
+           regexp_extract_all(repeat(lower(concat_ws(' ', product_name, main_category, ingredients_text, '')), 2),
+                  $word)
                AS tokens
     FROM catalog WHERE usable
 ),

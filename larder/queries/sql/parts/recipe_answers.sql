@@ -8,7 +8,8 @@ suitable AS (
 answers AS (
     SELECT request_id,
            row_number() OVER (PARTITION BY request_id
-                              ORDER BY round(relevance_score, 9) DESC, grade_no, product_name NULLS FIRST, code)::INT AS rank,
+                              ORDER BY round(relevance_score, 9) DESC, grade_no, product_name NULLS FIRST, code)::INT
+                                  AS rank,
            code, product_name, brands, nutriscore_grade, match_score, relevance_score
     FROM suitable
     QUALIFY rank <= coalesce(max_results, 15)

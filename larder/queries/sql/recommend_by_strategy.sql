@@ -2,7 +2,8 @@ WITH $strategy_lists,
 requests AS (
     SELECT request_id, product_code AS seed_code, coalesce(max_results, 5) AS n,
            CASE WHEN strategy IS NULL THEN 'similarity'
-                WHEN strategy IN ('similarity', 'category', 'nutritional') THEN strategy ELSE 'hybrid' END AS strategy_used
+                WHEN strategy IN ('similarity', 'category', 'nutritional') THEN strategy ELSE 'hybrid' END
+                    AS strategy_used
     FROM recommend_requests
 ),
 listed AS (

@@ -5,7 +5,8 @@ results AS (
     WHERE usable
     QUALIFY row_number() OVER (
         PARTITION BY query_text
-        ORDER BY if(contains(lower(product_name), query_text), 2, 0) + if(contains(lower(main_category), query_text), 1.5, 0)
+        ORDER BY if(contains(lower(product_name), query_text), 2, 0)
+            + if(contains(lower(main_category), query_text), 1.5, 0)
                  + if(contains(lower(brands), query_text), 1, 0) + 0.01 * completeness DESC, code) <= 8
 ),
 variety AS (

@@ -6,6 +6,7 @@ sparse and lie in the ``VECTOR`` columns.
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +25,40 @@ _TILE = ("shards", "shard", "tile")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sparse_entries(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of every entry of a tile's vectors, scaled to length one."""
+class Entries(NamedTuple):
+    """The row, term and weight of every entry of some sparse vectors."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+def sparse_entries(tile: pa.Table) -> Entries:
+    """The entries of a tile's vectors, scaled to length one."""
     indices, weights = (tile[name].combine_chunks() for name in VECTOR)
     rows = np.repeat(np.arange(len(tile)), indices.value_lengths().to_numpy())
     weights = weights.flatten().to_numpy()
     lengths = np.sqrt(np.bincount(rows, weights * weights, len(tile)))
-    return rows, indices.flatten().to_numpy(), weights / np.where(lengths > 0, lengths, 1)[rows]
+    return Entries(rows, indices.flatten().to_numpy(), weights / np.where(lengths > 0, lengths, 1)[rows])
+
+
+def _over_shared_terms(*sides: Entries) -> tuple[int, list[Entries]]:
+    """The number of terms that both sides use, and their entries for just those, renumbered from 0."""
+    span = 1 + max(side.terms.max(initial=0) for side in sides)
+    is_shared = np.all([np.bincount(side.terms, minlength=span) for side in sides], axis=0)
+    number = np.cumsum(is_shared) - 1
+
+    def narrowed(side: Entries) -> Entries:
+        kept = is_shared[side.terms]
+        return Entries(side.rows[kept], number[side.terms[kept]], side.weights[kept])
+
+    return is_shared.sum(), [narrowed(side) for side in sides]
 
 
-def _over_shared_terms(*tiles: pa.Table) -> list[np.ndarray]:
-    """Each tile as a dense matrix with a column for every term that both use."""
-    sparse = [sparse_entries(tile) for tile in tiles]
-    span = 1 + max(terms.max(initial=0) for _, terms, _ in sparse)
-    is_shared = np.all([np.bincount(terms, minlength=span) for _, terms, _ in sparse], axis=0)
-    column = np.cumsum(is_shared) - 1
-    matrices = [np.zeros((len(tile), is_shared.sum())) for tile in tiles]
-    for matrix, (rows, terms, weights) in zip(matrices, sparse):
-        kept = is_shared[terms]
-        matrix[rows[kept], column[terms[kept]]] = weights[kept]
-    return matrices
+def _dense(entries: Entries, height: int, width: int) -> np.ndarray:
+    matrix = np.zeros((height, width))
+    matrix[entries.rows, entries.terms] = entries.weights
+    return matrix
 
 
 def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int) -> pa.Table:
@@ -52,20 +67,22 @@ def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int) -> pa.Table:
     Scores are compared at nine decimals and ties go to the smaller ``code``.
     """
     products = products.take(pc.index_in(products["code"].unique().sort(), products["code"].combine_chunks()))
-    left, right = _over_shared_terms(seeds, products)
     count = min(count, len(products))
-    order = np.arange(len(products)) - np.floor(left @ right.T * 1e9 + 0.5) * len(products)
-    winners = np.argpartition(order, count - 1, axis=1)[:, :count]
+    width, (asked, offered) = _over_shared_terms(sparse_entries(seeds), sparse_entries(products))
+    offers = _dense(offered, len(products), width)
+    billionths = np.floor(_dense(asked, len(seeds), width) @ offers.T * 1e9 + 0.5)
+    winners = np.argpartition(np.arange(len(products)) - billionths * len(products), count - 1, axis=1)[:, :count]
 
     # The winners are summed again term by term, so that a pair has the very same score in every tile.
-    rows, columns = np.nonzero(left)
     scores = np.zeros(winners.shape)
     for place in range(count):
-        scores[:, place] = np.bincount(rows, left[rows, columns] * right[winners[rows, place], columns], len(seeds))
+        summands = asked.weights * offers[winners[asked.rows, place], asked.terms]
+        scores[:, place] = np.bincount(asked.rows, summands, len(seeds))
 
     askers = seeds.drop_columns(VECTOR).take(np.repeat(np.arange(len(seeds)), count))
     found = products.drop_columns(VECTOR).take(winners.ravel())
-    return pa.table([*askers.columns, *found.columns, scores.ravel()], [*askers.column_names, *found.column_names, "score"])
+    names = [*askers.column_names, *found.column_names, "score"]
+    return pa.table([*askers.columns, *found.columns, scores.ravel()], names)
 
 
 def nearest_in_blocks(
@@ -109,4 +126,5 @@ def nearest_in_blocks(
         return nearest_pairs(seed_tile.drop_columns(_TILE), product_tile.drop_columns(_TILE), count)
 
     columns = [*seeds.select(*seed_columns).dtypes, *products.select(*product_columns).dtypes, ("score", "double")]
-    return seeds.groupBy(*_TILE).cogroup(products.groupBy(*_TILE)).applyInArrow(nearest, ", ".join(map(" ".join, columns)))
+    tiles = seeds.groupBy(*_TILE).cogroup(products.groupBy(*_TILE))
+    return tiles.applyInArrow(nearest, ", ".join(map(" ".join, columns)))

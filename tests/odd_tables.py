@@ -19,12 +19,15 @@ CODES += [f"55{number:03d}" for number in range(150)]
 TYPED_CODES = [None, "", " nan ", "NaN", "7", "7.0", " 007\t", "8.0.0", "8.0", "10.05", ".0", "code", "new", "new"]
 TYPED_NUMBERS = [None, "", " ", "nan", "NaN", "inf", "5", "5.", ".5", "-2.5E1", "+3", " 7\t", "1e999", "1,5", "3 g"]
 TYPED_NUMBERS += ["1.2.3", "5d", "0x10", "٣", "0", "335", "336", "81", "4.5"]
+TYPED_BOUNDS = [None] * 12 + ["0", " 5.", "1,5", "1e999"]
 GRADES = [None, "", " ", "a", "a", "A", "b", "B", "c", "d", "e", " a", "unknown", "UNKNOWN", "not-applicable"]
 LONG_TEXT = "water, " * 1_500 + "saffron"
 COPIED_TEXT = "Tomato, basil, olive oil"
 
 TEXT_FIELDS: Choices = {
-    "product_name": [None, "", " ", "nan", "Tomato soup", "ORGANIC fresh Glass", 'The "best", \\ ever ', "a\tb\r\nc", "#1"],
+    "product_name": [
+        None, "", " ", "nan", "Tomato soup", "ORGANIC fresh Glass", 'The "best", \\ ever ', "a\tb\r\nc", "#1",
+    ],
     "ingredients_text": [
         None, "", " \t", COPIED_TEXT, COPIED_TEXT, COPIED_TEXT, LONG_TEXT, "graham\x0bflour\fMILK", "mi1lk, pea-nuts",
         "Sugar (12%), cocoa 30%; x. Salt", "milk (3.5%) (a (b%) c)", "Crème brûlée crème", "حليب سكر", "the of",
@@ -39,14 +42,15 @@ TEXT_FIELDS: Choices = {
 }
 STORED_FIELDS: Choices = TEXT_FIELDS | {
     "countries_tags": [
-        None, [], [None], [""], ["en:france"], ["EN:FRANCE", None, "en:france"], ["en:spain", "en:france"], ["en:italy"],
+        None, [], [None], [""], ["en:france"], ["EN:FRANCE", None, "en:france"], ["en:spain", "en:france"],
+        ["en:italy"],
     ],
     "countries": [None, "France", "United States"],
     "barcode": [None, "7", "case", "case"],
     "legacy_id": [None, "case", "P-1"],
     "nova_group": [None, "", "unknown", "4"],
     "updated_at": TIMES,
-    **{name: [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.3, 4.0, 5.0, 5.0, 6.0, 100.0] for name in NUMERIC_FIELDS},
+    **dict.fromkeys(NUMERIC_FIELDS, [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.3, 4.0, 5.0, 5.0, 6.0, 100.0]),
 }
 DELIVERED_FIELDS: Choices = TEXT_FIELDS | {
     "code": TYPED_CODES,
@@ -72,7 +76,7 @@ SEARCH_FIELDS: Choices = FORM_FIELDS | {
     "category": [None] * 5 + [" ", "soups", "en:soups", " EN:Soups", "snack"],
     "brand": [None] * 8 + ["", " ACME", "o, n"],
     "grade": [None] * 8 + [" ", "a", " A ", "unknown"],
-    **dict.fromkeys(["max_energy", "min_proteins", "max_sugars", "max_fat"], [None] * 12 + ["0", " 5.", "1,5", "1e999"]),
+    **dict.fromkeys(["max_energy", "min_proteins", "max_sugars", "max_fat"], TYPED_BOUNDS),
 }
 RECIPE_FIELDS: Choices = FORM_FIELDS | {
     "ingredients": [
@@ -86,9 +90,9 @@ RECIPE_FIELDS: Choices = FORM_FIELDS | {
     "diets": [None] * 3 + [[None, "paleo"], ["Vegan"], [" gluten-free", "dairy_free"], ["vegetarian"]],
 }
 RECORDS = [
-    "", ",", "code,product_name", '"code"', "r1,Name", "r1,Again", ' r2.0 ,"A ""b"", c\nd",,,,,"x, ,y,"', '"r3', 'r4,a"b',
-    'r5,"a"b', "r6" + "," * 21, "r7" + "," * 22, "r8,back\\slash\\", "007,Stored", "nan,Keyless", '""', 'r4,""""',
-    "r9" + "," * 11 + "1e2,A,1e999,.5,-0,3 g", 'r10,"' + '""' * 20_000 + '"', "r11,line\nbreak",
+    "", ",", "code,product_name", '"code"', "r1,Name", "r1,Again", ' r2.0 ,"A ""b"", c\nd",,,,,"x, ,y,"',
+    '"r3', 'r4,a"b', 'r5,"a"b', "r6" + "," * 21, "r7" + "," * 22, "r8,back\\slash\\", "007,Stored", "nan,Keyless",
+    '""', 'r4,""""', "r9" + "," * 11 + "1e2,A,1e999,.5,-0,3 g", 'r10,"' + '""' * 20_000 + '"', "r11,line\nbreak",
 ]
 IDENTIFIERS = [None, "", "0", "00.", "7", " 07.00 ", "7.5", "7.50", "abc", "ABC", "case", "P-1", "9" * 25 + ".0", "٧"]
 
@@ -101,7 +105,13 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
     complete = {name: [value for value in values if value] for name, values in DELIVERED_FIELDS.items()}
     picks = [[], None, [None, "7"], ["7", "7"], ["7"], ["gone", "gone"], *(rng.sample(CODES, n) for n in range(2, 20))]
     strategies = [None, "", "similarity", "category", "Category", "nutritional", "nutritional", "hybrid"]
-    checks = {"code": [None, *CODES[:20]], "allergen": [None, "milk", "Milk", "nuts"], "verdict": [None, "1", "YES", "no"]}
+    checks = {
+        "code": [None, *CODES[:20]],
+        "allergen": [None, "milk", "Milk", "nuts"],
+        "verdict": [None, "1", "YES", "no"],
+        "checked_at": TIMES,
+    }
+    recommendations = FORM_FIELDS | {"product_code": [None, "7.0", *CODES], "strategy": strategies}
     return {
         "products": [
             {**row, "code": code, "object_id": f"{number:024x}", "created_at": START}
@@ -113,10 +123,10 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
             {"file_name": f"odd_{number % 2}.csv", "arrived_at": START, "raw_record": record}
             for number, record in enumerate(RECORDS)
         ],
-        "allergen_checks": _draw(rng, checks | {"checked_at": TIMES}, 80),
+        "allergen_checks": _draw(rng, checks, 80),
         "search_requests": _draw(rng, SEARCH_FIELDS, 150),
         "recipe_requests": _draw(rng, RECIPE_FIELDS, 150),
-        "recommend_requests": _draw(rng, FORM_FIELDS | {"product_code": [None, "7.0", *CODES], "strategy": strategies}, 80),
+        "recommend_requests": _draw(rng, recommendations, 80),
         "product_lookups": _draw(rng, {"product_ref": [*IDENTIFIERS, f"{3:024x}"], "requested_at": TIMES}, 80),
         "baskets": [{"product_codes": codes, "requested_at": START} for codes in picks],
         "stop_words": [],

@@ -52,7 +52,8 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, value_type: str = "string") -> list:
     """The expression's result for each value, which it finds in the column ``x``."""
-    return [row[0] for row in frame(spark, f"x {value_type}", [(value,) for value in values]).select(expression).collect()]
+    rows = frame(spark, f"x {value_type}", [(value,) for value in values])
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

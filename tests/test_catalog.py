@@ -35,7 +35,8 @@ def test_a_load_keeps_stored_rows_and_a_second_one_adds_nothing(spark, catalog,
     loaded, inserted = catalog.products(), first["counters"]["inserted"]
     assert inserted > 0 and first["counters"]["records"] == records.count()
     assert_unchanged(before, loaded.where("load_id IS NULL"))
-    assert loaded.select("code").distinct().count() == first["validation"]["target_records"] == before.count() + inserted
+    assert loaded.select("code").distinct().count() == before.count() + inserted
+    assert first["validation"]["target_records"] == before.count() + inserted
     assert json.loads(Path(catalog.path, "reports/first.json").read_text()) == first
     counted = sum(row.product_count for row in spark.read.parquet(f"{catalog.path}/categories.parquet").collect())
     assert counted == loaded.where(r"main_category RLIKE '\\S'").count()
@@ -68,7 +69,8 @@ def test_an_update_replaces_every_sent_field_and_keeps_the_others(spark, tmp_pat
     earlier = datetime(2024, 1, 1, tzinfo=UTC)
     stored = {"code": "1", "origins": "Spain", "allergens": "en:milk", "created_at": earlier, "updated_at": earlier}
     catalog = Catalog(spark, str(tmp_path)).start_from(frame(spark, PRODUCT_SCHEMA, [stored]))
-    merge_feed(catalog, frame(spark, FEED_SCHEMA, [{"feed_id": 1, "sent_at": NOW, "code": "1.0", "labels_tags": "a, b"}]))
+    message = {"feed_id": 1, "sent_at": NOW, "code": "1.0", "labels_tags": "a, b"}
+    merge_feed(catalog, frame(spark, FEED_SCHEMA, [message]))
     assert tuples(catalog.products(), "origins", "labels_tags", "allergens") == [(None, ["a", "b"], "en:milk")]
 
 

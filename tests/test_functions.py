@@ -72,11 +72,11 @@ def test_unit_length_leaves_a_zero_vector(spark):
     assert evaluate(spark, arrays.unit_length("x"), [[3.0, -4.0], [0.0]], "array<double>") == [[0.6, -0.8], [0.0]]
 
 
-@pytest.mark.parametrize("usual_size", [1, 8])
-def test_dot_product_is_the_same_written_out_or_looped(spark, usual_size):
+@pytest.mark.parametrize("usual_sizes", [(1, 1), (8, 1), (1, 8)])
+def test_dot_product_is_the_same_written_out_or_looped(spark, usual_sizes):
     rows = [({"a": 2.0, "b": 3.0, "c": 1.0}, {"c": 10.0, "a": 0.5, "z": 7.0}), ({}, {"a": 1.0}), ({"a": 1.0}, {})]
     pairs = frame(spark, "u map<string, double>, v map<string, double>", rows)
-    assert [row[0] for row in pairs.select(arrays.dot_product("u", "v", usual_size)).collect()] == [11, 0, 0]
+    assert [row[0] for row in pairs.select(arrays.dot_product("u", "v", usual_sizes)).collect()] == [11, 0, 0]
 
 
 def test_percentages_round_exact_halves_up(spark):

@@ -25,6 +25,10 @@ def manifest(folder):
     return json.loads(Path(folder, "manifest.json").read_text())
 
 
+def numbered(forms):
+    return [{"request_id": number, **form} for number, form in enumerate(forms, 1)]
+
+
 def test_the_extract_replaces_its_folder_and_reports_counts(spark, odd_dir, tmp_path):
     dump, output = str(tmp_path / "dump"), tmp_path / "extract"
     files.write_dump(tables.table(spark, odd_dir, "product_dump").repartition(3), dump)
@@ -109,7 +113,7 @@ def test_the_stored_index_is_replaced_and_serves_searches(spark, products, stop_
 
 def test_recipe_answers_are_published_and_equal_those_for_one_request(spark, products, tmp_path):
     request = {"country": "France", "ingredients": ["tomato", "sugar"], "diets": ["vegetarian"], "max_results": 4}
-    rows = [{"request_id": 1, **request}, {"request_id": 2, "country": "spain"}, {"request_id": 3, "ingredients": [" "]}]
+    rows = numbered([request, {"country": "spain"}, {"ingredients": [" "]}])
     answers = publish_recipe_answers(frame(spark, RECIPE_REQUEST_SCHEMA, rows), products, str(tmp_path))
     assert_same_rows(recipes.recommend_one(products, request), answers.drop("request_id"))
     published = spark.read.json(str(tmp_path / "answers.json"))
@@ -123,12 +127,17 @@ def test_recipe_answers_are_published_and_equal_those_for_one_request(spark, pro
 
 
 def test_one_keyword_search_equals_the_batch(spark, products):
+    narrowed = {"country": " France", "min_grade": "C", "exclude_allergens": ["Milk"]}
     forms = [
         {"query_text": "Organic  soup organic"},
-        {"query_text": "cookies", "country": " France", "min_grade": "C", "exclude_allergens": ["Milk"], "max_results": 30},
+        {"query_text": "cookies", "max_results": 30, **narrowed},
         {"query_text": " "},
     ]
-    requests = frame(spark, SEARCH_REQUEST_SCHEMA, [{"request_id": number, **form} for number, form in enumerate(forms)])
-    singly = [(number, *row) for number, form in enumerate(forms) for row in tuples(search.keyword_search_one(products, **form))]
+    requests = frame(spark, SEARCH_REQUEST_SCHEMA, numbered(forms))
+    singly = [
+        (number, *row)
+        for number, form in enumerate(forms, 1)
+        for row in tuples(search.keyword_search_one(products, **form))
+    ]
     assert tuples(search.keyword_search(requests, products)) == singly and len(singly) == 40
     assert "Exchange" not in physical_plan(search.keyword_search_one(products, "soup"))

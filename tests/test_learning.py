@@ -68,7 +68,8 @@ def test_with_nothing_to_learn_from(spark, tmp_path):
 
 
 def test_with_a_single_example(spark):
-    products = frame(spark, PRODUCT_SCHEMA, [{"code": "2", "nutriscore_grade": "a", "main_category": "x"}, {"code": "3"}])
+    example = {"code": "2", "nutriscore_grade": "a", "main_category": "x"}
+    products = frame(spark, PRODUCT_SCHEMA, [example, {"code": "3"}])
     checks = frame(spark, "code string, allergen string, verdict string", [("2", "soy", "no")])
     assert tuples(learning.predict_grades(products, learning.fit_grades(products)), "predicted_grade") == [("a",)] * 2
     categories = learning.predict_categories(products, learning.fit_categories(products))

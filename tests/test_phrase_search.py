@@ -41,7 +41,9 @@ def found(spark):
     requests = [{"request_id": number, "query_text": query} for number, query in enumerate(EXPECTED)]
     index = TextIndex.build(products, ["the", "very"], stemmed=True)
     answers = tuples(phrase_search(frame(spark, SEARCH_REQUEST_SCHEMA, requests), products, index))
-    return {query: "".join(code for own, _, code, _ in answers if own == number) for number, query in enumerate(EXPECTED)}
+    return {
+        query: "".join(code for own, _, code, _ in answers if own == number) for number, query in enumerate(EXPECTED)
+    }
 
 
 @pytest.mark.parametrize("query", EXPECTED)

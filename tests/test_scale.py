@@ -68,7 +68,8 @@ def test_top_per_group(skewed, skewed_rows, limit):
 
 
 def test_groups_are_cut_before_they_are_shuffled(skewed):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(top_per_group(skewed, ["key"], ["id"], 5)))
+    plan = physical_plan(top_per_group(skewed, ["key"], ["id"], 5))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -77,7 +78,8 @@ def test_running_totals_continue_across_chunks(skewed, skewed_rows):
     for number, key, value in skewed_rows:
         so_far[key] += value
         expected += [(number, so_far[key])] if key else []
-    assert tuples(with_running_total(skewed.dropna(), ["key"], ["id"], F.col("value")), "id", "running_total") == expected
+    totals = with_running_total(skewed.dropna(), ["key"], ["id"], F.col("value"))
+    assert tuples(totals, "id", "running_total") == expected
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -126,7 +128,9 @@ def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth, broadc
          rng.randrange(3), ["", rng.choice("xy")])
         for number in range(1_500)
     ]
-    forms = [(number, rng.choice([1, 5, 60]), terms(rng.randrange(12)), rng.choice(["", "x", "z"])) for number in range(80)]
+    forms = [
+        (number, rng.choice([1, 5, 60]), terms(rng.randrange(12)), rng.choice(["", "x", "z"])) for number in range(80)
+    ]
     expected = []
     for request_id, length, wanted, scope in forms:
         ranking = sorted(
@@ -136,8 +140,12 @@ def test_skipping_blocks_never_changes_a_ranking(spark, rng, first_depth, broadc
         )
         expected += [(request_id, rank, code, -score) for rank, (score, _, code) in enumerate(ranking[:length], 1)]
 
-    bounds = {settings.FIRST_PASS_DEPTH: first_depth, settings.BROADCAST_BYTES: broadcast_bytes, settings.LAST_PASS_PAIRS: 0}
-    with session_settings(spark, {setting.key: value for setting, value in bounds.items()}):
+    bounds = {
+        settings.FIRST_PASS_DEPTH.key: first_depth,
+        settings.BROADCAST_BYTES.key: broadcast_bytes,
+        settings.LAST_PASS_PAIRS.key: 0,
+    }
+    with session_settings(spark, bounds):
         found = search(spark, forms, products, lambda pairs: with_score(pairs.where("code NOT LIKE '%3'")))
         assert tuples(found) == expected
 

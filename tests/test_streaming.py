@@ -59,7 +59,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, products, odd_dir, tmp_path,
     table, schema, job = JOBS[name]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    against = Catalog(spark, str(tmp_path / "catalog")).start_from(products) if job is feed.insert_new_products else products
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    against = catalog.start_from(products) if job is feed.insert_new_products else products
 
     def run():
         return job(runner.read_arrivals(spark, str(inbox), schema, 1), against, str(tmp_path / "job"))
