@@ -16,12 +16,23 @@ from larder.plans import catalog, extract, features, models
 from larder.plans.catalog import Catalog
 from larder.queries.registry import all_queries
 from larder.scale.workspace import checkpoint
+from larder.schema import FEED_SCHEMA, LOOKUP_SCHEMA, RECIPE_REQUEST_SCHEMA
 from larder.session import build_session
 from larder.sources import files
 from larder.sources.records import read_records
+from larder.streaming import feed, requests
+from larder.streaming.runner import read_arrivals
 
 Arguments = argparse.Namespace
 
+_STREAMS = {
+    "insert": (FEED_SCHEMA, feed.insert_new_products),
+    "dimensions": (FEED_SCHEMA, feed.count_dimensions),
+    "monitor": (FEED_SCHEMA, feed.monitor_load),
+    "misses": (LOOKUP_SCHEMA, requests.watch_lookup_misses),
+    "recipes": (RECIPE_REQUEST_SCHEMA, requests.answer_recipes),
+}
+
 
 def _stop_words(spark: SparkSession, args: Arguments) -> tuple[str, ...]:
     return stop_word_list(files.read_table(spark, args.stop_words)) if args.stop_words else english_stop_words()
@@ -103,6 +114,13 @@ def _recipe(spark: SparkSession, args: Arguments) -> None:
     _print_answer(recipes.recommend_one(features.read_products(spark, args.input), request))
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Work through the Parquet files that have reached a folder since the job last ran."""
+    schema, job = _STREAMS[args.job]
+    arrivals, target = read_arrivals(spark, args.input, schema, args.files_per_batch), Catalog(spark, args.catalog)
+    job(arrivals, target if job is feed.insert_new_products else target.products(), args.output).show()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables. Shows its first rows, or stores all as Parquet."""
     result = all_queries()[args.name](spark, args.input)
@@ -155,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--exclude-allergens", nargs="+")
         added.add_argument("--max-results", type=int, default=length)
 
+    stream = command(_stream, "input", "catalog", "output")
+    stream.add_argument("--job", required=True, choices=list(_STREAMS))
+    stream.add_argument("--files-per-batch", type=int, default=100)
+
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
     query = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=list(all_queries()), metavar="name")

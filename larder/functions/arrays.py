@@ -20,7 +20,7 @@ def constant_array(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to a value that is computed once for each row.
 
     Spark would otherwise repeat the computation for every element that a lambda in the body visits.

@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import ColumnOrName
+from larder.functions.arrays import ColumnOrName, let
 
 # Every lower-case Latin letter that is a plain letter with accents, and that plain letter.
 _BASE_LETTERS = {
@@ -31,10 +31,15 @@ _ENDINGS = (
 
 def fold_accents(lowered_text: ColumnOrName) -> Column:
     """Lower-cased text with plain letters in place of accented ones, composed or not."""
-    folded = F.translate(lowered_text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    for ligature, letters in _LIGATURES.items():
-        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return F.regexp_replace(folded, r"\p{Mn}+", "")
+
+    def fold(text: Column) -> Column:
+        folded = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+        for ligature, letters in _LIGATURES.items():
+            folded = F.replace(folded, F.lit(ligature), F.lit(letters))
+        is_ascii = F.octet_length(text) == F.length(text)
+        return F.when(is_ascii, text).otherwise(F.regexp_replace(folded, r"\p{Mn}+", ""))
+
+    return let(lowered_text, fold)
 
 
 def stem_words(lowered_text: ColumnOrName) -> Column:

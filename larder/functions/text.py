@@ -1,7 +1,7 @@
 """Trimming, tokenising and substring tests. White space always means ASCII white space."""
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,9 +112,11 @@ def wanted_set(texts: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(wanted_list(texts)))
 
 
-def contained(text: ColumnOrName, keywords: Iterable[str]) -> Column:
+def contained(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """Those of the fixed keywords that the text holds as substrings, in their own order."""
     listed = constant_array(keywords)
+    if not any(keywords):
+        return listed
     return let(or_text(text), lambda value: F.filter(listed, lambda keyword: F.contains(value, keyword)))
 
 

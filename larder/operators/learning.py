@@ -117,39 +117,50 @@ def predict_categories(products: DataFrame, classifier: Classifier) -> DataFrame
     )
 
 
-def _with_allergen_evidence(pairs: DataFrame) -> DataFrame:
-    """The ``evidence`` on a product and allergen: the keyword flag, and each word paired with the allergen.
+def _with_hashed_words(products: DataFrame) -> DataFrame:
+    """Add the hashed ``words`` of a label, and as ``listed`` the letters of its ingredient list alone.
 
-    The pairing lets a single regression hold separate word weights for all nine allergens.
+    Sentences after the list, such as "May contain nuts" or "Free from gluten", mean something else,
+    so their words are told apart.
     """
-    flag = F.when(F.col("flag") == 1, "Flagged").otherwise("Unflagged")
-    paired = F.transform(F.concat("words", F.array(flag)), lambda word: F.concat("allergen", word))
-    evidence = F.concat(paired, F.array(flag))
-    return pairs.withColumn("flag", allergen_flag("filtered", F.col("allergen"))).withColumn("evidence", evidence)
 
+    def hashed(part: str, *texts: Column | str) -> Column:
+        return F.transform(F.array_distinct(word_runs(*texts)), lambda word: F.hash(F.lit(part), word))
+
+    # Labels put allergens between underscores.
+    sentences = F.split(F.replace("ingredients_text", F.lit("_"), F.lit(" ")), r"\.\s", 2)
+    listed, notes = F.get("sentences", 0), F.get("sentences", 1)
+    words = F.concat(hashed("list", "product_name", listed), hashed("notes", notes))
+    return products.withColumn("sentences", sentences).withColumns({"words": words, "listed": letters_only(listed)})
+
+
+def _with_allergen_evidence(pairs: DataFrame) -> DataFrame:
+    """The hashed ``evidence`` on a product and allergen: whether it is listed, and each word paired with it.
 
-def _allergen_texts(products: DataFrame) -> DataFrame:
-    words = F.array_distinct(word_runs("product_name", "ingredients_text"))
-    return spread(products).select("code", words.alias("words"), letters_only("ingredients_text").alias("filtered"))
+    The pairing lets a single regression hold separate word weights for all nine allergens.
+    """
+    paired = F.transform(F.concat("words", F.array("flag")), lambda word: F.hash(word, "allergen"))
+    flagged = pairs.withColumn("flag", allergen_flag("listed", F.col("allergen")))
+    return flagged.withColumn("evidence", F.concat(paired, F.array("flag")))
 
 
 def fit_allergens(checks: DataFrame, products: DataFrame) -> Classifier:
     """Logistic regression from the words of name and ingredients to the verdicts of pack checks."""
     verdicts = F.create_map(F.lit(0), "negatives", F.lit(1), "positives")
-    checked = _allergen_texts(products).join(check_tallies(checks.where(~is_held_out())), "code")
-    examples = checkpoint(
-        _with_allergen_evidence(checked)
-        .select("evidence", F.explode(verdicts).alias("label", "checks"))
-        .where(F.col("checks") > 0)
-    )
+    checked = _with_hashed_words(products.join(check_tallies(checks.where(~is_held_out())), "code"))
+    labelled = checked.select("*", F.explode(verdicts).alias("label", "checks")).where("checks > 0")
+    keys = ["code", "allergen", "label"]
+    examples = in_fixed_layout(_with_allergen_evidence(labelled).select(*keys, "evidence", "checks"), *keys)
     hashing = HashingTF(inputCol="evidence", outputCol="features", numFeatures=1 << 16)
-    regression = LogisticRegression(weightCol="checks", regParam=3e-4, standardization=False, maxIter=30)
+    regression = LogisticRegression(
+        weightCol="checks", regParam=2e-4, elasticNetParam=0.5, standardization=False, maxIter=30
+    )
     return Classifier.fit(examples, ("absent", "present"), hashing, regression)
 
 
 def predict_allergens(products: DataFrame, classifier: Classifier) -> DataFrame:
     """The probability of each allergen in every product. With nothing learned, the keyword flag decides."""
-    pairs = _allergen_texts(products).withColumn("allergen", F.explode(constant_array(FLAGGED_ALLERGENS)))
+    pairs = _with_hashed_words(spread(products)).withColumn("allergen", F.explode(constant_array(FLAGGED_ALLERGENS)))
     pairs, probability = _with_allergen_evidence(pairs), F.col("flag").cast("double")
     if classifier.pipeline:
         pairs, probability = classifier.pipeline.transform(pairs), vector_to_array(F.col("probability"))[1]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import at_nine_decimals
+from larder.functions.numbers import at_nine_decimals, hash_fraction
 from larder.operators.seeds import as_seeds
 from larder.operators.similarity import nearest_products
 from larder.scale.ranking import top_per_group
@@ -97,8 +97,9 @@ def _best_others(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _exact_totals(vectors: DataFrame, count: int) -> DataFrame:
-    """For a sample of fixed size, the summed similarity of each seed's ``exact`` neighbours. One scan."""
-    sample = vectors.orderBy(F.xxhash64("code")).limit(_AUDITED_SEEDS).withColumnRenamed("code", "seed_code").toArrow()
+    """For a sample of fixed size, the summed similarity of each seed's ``exact`` neighbours."""
+    drawn = vectors.where(hash_fraction("code") * vectors.count() < 2 * _AUDITED_SEEDS).orderBy(hash_fraction("code"))
+    sample = drawn.limit(_AUDITED_SEEDS).withColumnRenamed("code", "seed_code").toArrow()
     size = TILE_ROWS.of(vectors)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

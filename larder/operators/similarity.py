@@ -11,7 +11,7 @@ from larder.functions.grades import GRADES, UNKNOWN, grade_label
 from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.operators.tfidf import INGREDIENT_TERMS
 from larder.scale.best_first import search_best_first
-from larder.scale.ranking import top_per_group, top_rows
+from larder.scale.ranking import first_rows, top_per_group
 from larder.scale.tiles import VECTOR, nearest_in_blocks
 from larder.scale.workspace import checkpoint, spread
 
@@ -53,7 +53,7 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     first_copies = top_per_group(hashed, ["hash", *VECTOR], ["code"], batch.longest_list)
     candidates = checkpoint(first_copies.select("code", *keep, *VECTOR, _reaches().alias("reaches")))
     padding = F.struct(F.lit(_PADDING_TERM).alias("term"), F.lit(0.0).alias("reach"))
-    fillers = top_rows(candidates, ["code"], batch.longest_list).drop("rank").withColumn("reaches", F.array(padding))
+    fillers = first_rows(candidates, ["code"], batch.longest_list).withColumn("reaches", F.array(padding))
     postings = (
         candidates.unionByName(fillers)
         .select("*", F.inline("reaches"))

@@ -9,11 +9,12 @@ from typing import Any
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import constant_array
 from larder.functions.text import letters_only, with_bigrams, without_words, word_runs, words
+from larder.scale.ranking import first_rows
 from larder.scale.workspace import spread
 from larder.sources.files import small_table
 
@@ -73,13 +74,12 @@ class TfidfSettings:
             .select(F.size("once").alias("kinds"), F.posexplode(F.concat("once", "tokens")).alias("at", "term"))
         )
         is_first = F.col("at") < F.col("kinds")
-        chosen = (
+        eligible = (
             listed.groupBy("term")
             .agg((F.count_if(~is_first) * self.count_factor).alias("occurrences"), F.count_if(is_first).alias("df"))
             .where(F.col("df").between(self.min_df, self.max_df_share * document_count))
-            .orderBy(F.desc("occurrences"), "term")
-            .take(self.max_terms)
         )
+        chosen = first_rows(eligible, [F.desc("occurrences"), "term"], self.max_terms).collect()
         return TfidfModel(
             settings,
             document_count,
@@ -193,13 +193,14 @@ def hashed_tfidf(products: DataFrame, stop_words: Sequence[str], buckets: int =
 
     tokens = without_words(words(letters_only("ingredients_text"), letters_only("main_category")), stop_words)
     tokenized = spread(products).select("code", tokens.alias("tokens"))
+    tokenized = tokenized.withColumn("buckets", F.transform("tokens", bucket_of))
     # At most one row for each bucket, however large the catalog.
     idf = (
-        tokenized.select(F.explode(F.array_distinct(F.transform("tokens", bucket_of))).alias("bucket"))
+        tokenized.select(F.explode(F.array_distinct("buckets")).alias("bucket"))
         .groupBy("bucket")
         .agg(F.log((products.count() + 1) / (F.count("*") + 1)).alias("idf"))
     )
-    bucket_count = F.sum("term_count").over(Window.partitionBy("code", "bucket"))
+    bucket_count = F.size("buckets") - F.size(F.array_remove("buckets", F.col("bucket")))
     return (
         term_counts(tokenized)
         .withColumn("bucket", bucket_of(F.col("term")))

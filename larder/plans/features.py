@@ -11,6 +11,7 @@ from larder.functions.grades import UNKNOWN
 from larder.functions.text import split_list
 from larder.operators import cleaning, features, numeric, quality
 from larder.operators.tfidf import INGREDIENT_TERMS, english_stop_words
+from larder.scale.ranking import with_running_total
 from larder.scale.workspace import spread
 from larder.schema import text_schema
 from larder.sources import files, storage
@@ -53,10 +54,14 @@ def export_feature_table(spark: SparkSession, input_path: str, output_path: str)
 def export_scaled_features(products: DataFrame, output_path: str, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Return the scaled features of all products, and write the first by code as ``preview.csv``."""
     table = numeric.scaled_features(products)
-    files.write_csv(table.orderBy("code").limit(preview_rows), f"{output_path}/preview.csv")
-    names = table.drop("code").columns
+    preview, total_rows, names = table, table.count(), table.drop("code").columns
+    if total_rows > preview_rows:
+        # A limit this large would send that many rows from every partition to one task.
+        first_codes = with_running_total(table.select("code"), [], ["code"]).where(f"running_total <= {preview_rows}")
+        preview = table.where(F.col("code") <= first_codes.select(F.max("code")).first()[0])
+    files.write_csv(preview.orderBy("code"), f"{output_path}/preview.csv")
     write_manifest(
-        products.sparkSession, output_path, total_rows=table.count(), total_features=len(names), new_features=names
+        products.sparkSession, output_path, total_rows=total_rows, total_features=len(names), new_features=names
     )
     return table
 

@@ -10,8 +10,9 @@ chosen AS (
     QUALIFY row_number() OVER (PARTITION BY seed_code ORDER BY place) <= 5
 ),
 others AS (
-    SELECT *, 5 - (SELECT count(*) FROM chosen c WHERE c.seed_code = j.seed_code) AS open_places
-    FROM judged j ANTI JOIN chosen USING (seed_code, code)
+    SELECT *, 5 - coalesce(taken, 0) AS open_places
+    FROM judged ANTI JOIN chosen USING (seed_code, code)
+    LEFT JOIN (SELECT seed_code, count(*) AS taken FROM chosen GROUP BY seed_code) USING (seed_code)
 ),
 listed AS (
     SELECT 1 AS turn, * FROM chosen

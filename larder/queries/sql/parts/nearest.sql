@@ -1,9 +1,10 @@
 -- Orders every other product for each seed by the cosine of its `features`.
 lengths AS (SELECT code, sqrt(sum(weight * weight)) AS length FROM features GROUP BY code HAVING length > 0),
 unit AS (SELECT code, feature, weight / length AS weight FROM features JOIN lengths USING (code)),
-cosines AS (
+seed_unit AS MATERIALIZED (SELECT * FROM unit SEMI JOIN seeds USING (code)),
+cosines AS MATERIALIZED (
     SELECT s.code AS seed_code, p.code, sum(s.weight * p.weight) AS cosine
-    FROM (FROM unit SEMI JOIN seeds USING (code)) s JOIN unit p USING (feature)
+    FROM seed_unit s JOIN unit p USING (feature)
     GROUP BY ALL
 ),
 nearest AS (

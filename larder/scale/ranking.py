@@ -1,21 +1,35 @@
 """Top rows, running totals and exact medians that never put a whole group into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName
-from larder.scale.settings import WINDOW_LIMIT
+from larder.scale.settings import SHUFFLE_PARTITIONS, WINDOW_LIMIT
 from larder.scale.workspace import checkpoint
 
 _LARGEST_RANK = 2**31 - 1
+_MOST_MERGED_ROWS = 2_000_000
+
+
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first ``limit`` rows of an aggregate or other shuffled table.
+
+    Spark merges the first rows of all partitions in one place. Where those would be too many, they
+    are merged lane by lane beforehand.
+    """
+    partitions, limit = SHUFFLE_PARTITIONS.of(rows), min(limit, _LARGEST_RANK)
+    if partitions * limit > _MOST_MERGED_ROWS:
+        lane = F.spark_partition_id() % math.isqrt(partitions)
+        rows = top_per_group(rows.withColumn("_lane", lane), ["_lane"], order, limit).drop("_lane", "rank")
+    return rows.orderBy(*order).limit(limit)
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
-    """The first ``limit`` rows, led by their ``rank`` from 1."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(min(limit, _LARGEST_RANK)).select(rank.alias("rank"), "*")
+    """:func:`first_rows`, led by their ``rank`` from 1."""
+    return first_rows(rows, order, limit).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def top_per_group(

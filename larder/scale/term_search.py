@@ -116,9 +116,12 @@ def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) ->
     more_common = (
         Window.partitionBy("form_id").orderBy(F.desc("frequency"), "term").rowsBetween(Window.unboundedPreceding, -1)
     )
+    if batch.fits_broadcast:
+        probed = terms.join(F.broadcast(probes), term_keys)
+    else:
+        probed = join_skewed(probes, terms, term_keys)
     return (
-        (probes.join(terms, term_keys) if batch.fits_broadcast else join_skewed(probes, terms, term_keys))
-        .withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
+        probed.withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
         .select("*", F.inline("blocks"))
         .withColumn("ceiling", F.expr("weight * impact + coalesce(from_others, 0) + bonus"))
         .select("form_id", *term_keys, *_BLOCK_KEYS, "cost", "ceiling")

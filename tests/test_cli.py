@@ -5,6 +5,8 @@ import json
 import pytest
 
 from larder import cli
+from larder.operators.cleaning import clean_products
+from larder.plans.catalog import Catalog
 from larder.queries import tables
 from larder.sources.files import write_dump
 
@@ -16,7 +18,7 @@ def run(spark, monkeypatch, capsys):
 
     def command(*arguments):
         cli.main([str(argument) for argument in arguments])
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
 
     return command
 
@@ -42,6 +44,14 @@ def test_from_a_dump_to_answers(spark, run, odd_dir, tmp_path):
     assert [entry["rank"] for entry in suggested] == [1, 2, 3]
 
 
+def test_a_stream_fills_an_empty_catalog(spark, run, odd_dir, tmp_path):
+    feed = tables.table(spark, odd_dir, "product_feed")
+    feed.write.parquet(str(tmp_path / "inbox"))
+    run("stream", tmp_path / "inbox", tmp_path / "catalog", tmp_path / "job", "--job", "insert")
+    stored = Catalog(spark, str(tmp_path / "catalog")).products()
+    assert stored.count() == clean_products(feed).select("code").distinct().count()
+
+
 def test_a_query_by_name(spark, run, odd_dir, tmp_path):
     run("query", "popular_brands", odd_dir, "--output", tmp_path / "brands")
     assert spark.read.parquet(str(tmp_path / "brands")).count() == 50

@@ -13,7 +13,7 @@ from larder.functions.arrays import dot_product
 from larder.scale import settings, workspace
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized, join_skewed
-from larder.scale.ranking import middle_values, top_per_group, with_running_total
+from larder.scale.ranking import first_rows, middle_values, top_per_group, with_running_total
 from larder.scale.substring import Search, with_hits
 from larder.scale.term_search import rank_by_terms
 from tests.support import frame, physical_plan, session_settings, tuples
@@ -67,6 +67,14 @@ def test_top_per_group(skewed, skewed_rows, limit):
     assert set(tuples(top_per_group(skewed, ["key"], [F.desc("value"), "id"], limit), "id", "rank")) == expected
 
 
+def test_first_rows_are_the_same_when_merged_by_lanes(spark):
+    numbers = spark.range(30_000, numPartitions=4)
+    with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: 500}):
+        first = first_rows(numbers, [F.desc("id")], 5_000)
+        assert "_lane" in physical_plan(first)
+        assert [row.id for row in first.collect()] == list(range(29_999, 24_999, -1))
+
+
 def test_groups_are_cut_before_they_are_shuffled(skewed):
     plan = physical_plan(top_per_group(skewed, ["key"], ["id"], 5))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
