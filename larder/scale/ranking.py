@@ -1,6 +1,5 @@
 """Top rows, running totals and exact medians that never put a whole group into one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,14 +16,13 @@ _MOST_MERGED_ROWS = 2_000_000
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of an aggregate or other shuffled table.
 
-    Spark merges the first rows of all partitions in one place. Where those would be too many, they
-    are merged lane by lane beforehand.
+    Spark merges the first rows of all partitions in one place, in buffers of the limit's size. Where
+    that would be too much, the rows are numbered in chunks instead.
     """
-    partitions, limit = SHUFFLE_PARTITIONS.of(rows), min(limit, _LARGEST_RANK)
-    if partitions * limit > _MOST_MERGED_ROWS:
-        lane = F.spark_partition_id() % math.isqrt(partitions)
-        rows = top_per_group(rows.withColumn("_lane", lane), ["_lane"], order, limit).drop("_lane", "rank")
-    return rows.orderBy(*order).limit(limit)
+    if SHUFFLE_PARTITIONS.of(rows) * limit <= _MOST_MERGED_ROWS:
+        return rows.orderBy(*order).limit(limit)
+    numbered = with_running_total(rows, [], order)
+    return numbered.where(F.col("running_total") <= limit).select(*rows.columns).orderBy(*order)
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:

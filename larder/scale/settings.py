@@ -41,7 +41,7 @@ def core_count(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """The partitions for a shuffle ahead of costly work, which Spark would merge by their size alone."""
-    return max(core_count(rows), SHUFFLE_PARTITIONS.of(rows))
+    return max(core_count(rows), Setting(SHUFFLE_PARTITIONS.key, default=1).of(rows))
 
 
 def affordable_pairs(rows: DataFrame) -> int:

@@ -9,12 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.operators.cleaning import conform
-from larder.scale.settings import core_count
+from larder.scale.settings import SHUFFLE_PARTITIONS, core_count
 from larder.sources.files import small_table
 from larder.sources.storage import exists
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A message may come again at any time, so the ids seen are never evicted and must not fill the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -28,21 +33,22 @@ def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A message may come again at any time, so the ids seen are never evicted and must not fill the heap."""
-    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE, _ON_DISK_STATE)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that is about to start, where the session has made no choice of its own."""
+    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS.key: spark.sparkContext.defaultParallelism}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process what has arrived since the job in ``folder`` last ran, and stop."""
-    with _state_on_disk(spark):
+    with _stream_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

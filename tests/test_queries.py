@@ -1,10 +1,16 @@
 """Every query against its brute-force SQL, on tables with awkward rows."""
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from larder.operators.seeds import as_seeds
+from larder.operators.similarity import ingredient_vectors, nearest_products
 from larder.queries.registry import all_queries, has_plain_sql, plain_sql
 from tests.odd_tables import write_first_rows
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, physical_plan, sql_result
 
 QUERIES = all_queries()
 
@@ -17,8 +23,27 @@ PLANS_THAT_VARY = [
 ]
 
 
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+@pytest.fixture(autouse=True)
+def check_intermediate_plans(spark, monkeypatch):
+    """A checkpoint hides what came before it from the final plan, so each is inspected as it is taken."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def inspected(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", inspected)
+
+
 def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), sql_result(plain_sql(name), data_dir))
+    result = QUERIES[name](spark, str(data_dir))
+    assert_scalable(result)
+    assert_same_rows(result, sql_result(plain_sql(name), data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
@@ -48,3 +73,20 @@ def test_empty_tables(spark, data_root, tmp_path, name):
 def test_catalog_too_small_for_a_serving_model(spark, data_root, tmp_path, name):
     write_first_rows(data_root / "sf0.001", tmp_path, products=99)
     check(spark, name, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("recommend_by_strategy", "recommend_requests"), ("keyword_search", "search_requests")],
+)
+def test_a_request_may_ask_for_everything(spark, data_root, tmp_path, name, table):
+    write_first_rows(data_root / "sf0.001", tmp_path)
+    requests = pq.read_table(tmp_path / f"{table}.parquet").drop_columns("max_results")
+    longest = pa.array([2**31 - 1] * len(requests), pa.int32())
+    pq.write_table(requests.append_column("max_results", longest), tmp_path / f"{table}.parquet")
+    check(spark, name, tmp_path)
+
+
+def test_a_seed_may_ask_for_more_neighbors_than_there_are(products, stop_words):
+    seeds = as_seeds(products.where("code = '7'"), 10**9)
+    assert nearest_products(seeds, ingredient_vectors(products, stop_words)).count() == products.count() - 1

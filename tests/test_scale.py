@@ -67,11 +67,11 @@ def test_top_per_group(skewed, skewed_rows, limit):
     assert set(tuples(top_per_group(skewed, ["key"], [F.desc("value"), "id"], limit), "id", "rank")) == expected
 
 
-def test_first_rows_are_the_same_when_merged_by_lanes(spark):
+def test_first_rows_are_the_same_when_too_many_to_merge_in_one_place(spark):
     numbers = spark.range(30_000, numPartitions=4)
     with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: 500}):
         first = first_rows(numbers, [F.desc("id")], 5_000)
-        assert "_lane" in physical_plan(first)
+        assert "TakeOrdered" not in physical_plan(first)
         assert [row.id for row in first.collect()] == list(range(29_999, 24_999, -1))
 
 
