@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import clean_code
-from larder.operators.cleaning import clean_products, coerce_numeric, conform, drop_keyless
+from larder.operators.cleaning import clean_products, coerce_numeric, conform
 from larder.operators.stats import nutrient_means
 from larder.scale.joins import join_skewed
 from larder.scale.ranking import first_per_group
+from larder.scale.workspace import checkpoint, spread
 from larder.schema import CATALOG_SCHEMA, OPTIONAL_FIELDS, PRODUCT_FIELDS, PRODUCT_SCHEMA, RECORD_SCHEMA, STORE_FIELDS
 from larder.sources.records import first_field, is_well_formed, with_fields
 
@@ -30,15 +31,16 @@ def _with_code(records: DataFrame) -> DataFrame:
         .when(code.isNull(), "keyless")
     )
     return (
-        records.withColumn("code", clean_code(first_field("raw_record")))
+        spread(records)
+        .withColumn("code", clean_code(first_field("raw_record")))
         .withColumn("rejection", rejection)
         .withColumn("code", F.when(F.col("rejection").isNull(), code))
     )
 
 
 def record_codes(records: DataFrame) -> DataFrame:
-    """The ``code`` of every record that describes a product."""
-    return drop_keyless(_with_code(records)).select("code")
+    """The ``code`` of every record; null for one that describes no product."""
+    return _with_code(records).select("code")
 
 
 def classify_records(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def classify_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     A record with a stored code is skipped. Of those with the same new code, the first is inserted
     and the others fail.
     """
-    coded = _with_code(records)
+    coded = checkpoint(_with_code(records))
     codes = (
         coded.groupBy("code")
         .agg(F.min("record_id").alias("first_id"))
@@ -79,8 +81,8 @@ def load_counters(classified: DataFrame, by: Sequence[str] = ("file_name",)) ->
 
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row that compares the codes of the source rows with the stored products."""
-    delivered = source.groupBy("code").agg(F.count("*").alias("deliveries"))
+    """One row that compares the non-null codes of the source rows with the stored products."""
+    delivered = source.groupBy("code").agg(F.count("code").alias("deliveries")).where("deliveries > 0")
     both = delivered.join(stored.withColumn("is_stored", F.lit(True)), "code", "full")
     source_records, target_records = F.coalesce(F.sum("deliveries"), F.lit(0)), F.count("is_stored")
     return both.select(
@@ -120,7 +122,7 @@ def feed_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     A code's latest message wins, and replaces a stored product only if it is newer. Fields that
     messages do not carry, such as ids and declared allergens, keep their stored values.
     """
-    messages = clean_products(feed.where(F.col("sent_at").isNotNull()))
+    messages = clean_products(spread(feed).where(F.col("sent_at").isNotNull()))
     first_seen = messages.groupBy("code").agg(F.min("sent_at").alias("first_sent_at"))
     winners = first_per_group(messages, ["code"], [F.desc("sent_at"), F.desc("feed_id")])
     kept = stored.select("code", F.lit(True).alias("is_stored"), *OPTIONAL_FIELDS, *STORE_FIELDS)

@@ -11,6 +11,7 @@ from larder.functions.text import contains_any, lower_tags, searchable, trim
 from larder.operators import filters
 from larder.operators.cleaning import TARGET_MARKETS
 from larder.scale.ranking import first_per_group, middle_values, top_rows, with_running_total
+from larder.scale.workspace import spread
 from larder.schema import HEADLINE_NUTRIENTS, short_name
 
 # Packaging materials by their effect on the environment.
@@ -160,7 +161,8 @@ def filter_reach(products: DataFrame) -> DataFrame:
         for choice, test in tests.items()
     ]
     return (
-        products.select(F.count("*").alias("total"), F.array(*counts).alias("counts"))
+        spread(products)
+        .select(F.count("*").alias("total"), F.array(*counts).alias("counts"))
         .select(F.inline("counts"), "total")
         .withColumn("share", F.try_divide("passing", "total"))
         .drop("total")

@@ -15,6 +15,7 @@ from larder.operators import loading
 from larder.operators.cleaning import TARGET_MARKETS, conform, drop_keyless, normalize_code
 from larder.operators.stats import dimension_table
 from larder.plans.extract import extract_markets
+from larder.scale.settings import task_count
 from larder.scale.workspace import checkpoint
 from larder.schema import CATALOG_SCHEMA, DUMP_SCHEMA, PRODUCT_FIELDS, PRODUCT_SCHEMA
 from larder.sources import files, storage
@@ -87,8 +88,9 @@ class CatalogLoad:
         if batches < 1:
             raise ValueError("a load needs at least one batch")
         new = self.classified.where(F.col("status") == "inserted")
-        pending = loading.products_of_records(new.join(self.inserted(), "code", "left_anti"))
-        entries = checkpoint(loading.as_new_entries(pending, F.lit(self.loaded_at), self.load_id))
+        pending = new.join(self.inserted(), "code", "left_anti").repartition(task_count(new))
+        products = loading.products_of_records(pending)
+        entries = checkpoint(loading.as_new_entries(products, F.lit(self.loaded_at), self.load_id))
         for batch in range(batches):
             self.catalog.table.insert(entries.where(F.pmod(F.xxhash64("code"), F.lit(batches)) == batch))
             yield batch
@@ -98,7 +100,7 @@ class CatalogLoad:
         for batch in self.insert_batches(batches):
             logger.info("load %s: batch %d of %d is stored", self.load_id, batch + 1, batches)
         counters = loading.load_counters(self.classified, by=[]).first().asDict()
-        return self.catalog.finish_load(self.load_id, drop_keyless(self.classified), counters=counters)
+        return self.catalog.finish_load(self.load_id, self.classified, counters=counters)
 
 
 def validate_load(records: DataFrame, products: DataFrame) -> DataFrame:

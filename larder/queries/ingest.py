@@ -34,7 +34,7 @@ def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dump row that has a code, with trimmed text, finite numbers and tag arrays."""
-    dump = tables.table(spark, data_dir, "product_dump")
+    dump = spread(tables.table(spark, data_dir, "product_dump"))
     return cleaning.clean_products(cleaning.select_columns(dump, [*PRODUCT_FIELDS, *OPTIONAL_FIELDS]))
 
 
