@@ -6,10 +6,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from larder.scale.settings import core_count
+from larder.sources.storage import file_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FEWEST_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
+# Parquet files beyond this size hold several row groups, which Spark reads in parallel.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +45,12 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some rows if they come from few files, ahead of costly work on each row.
+    """Give every core some rows if they come from a few small files, ahead of costly work on each row.
 
-    A gzip file or a Parquet row group is read by one task. Tables of many files pass unchanged.
+    A Parquet row group is read by one task. Tables of many or large files pass unchanged.
     """
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < core_count(rows):
+    files = 0 if rows.isStreaming else len(rows.inputFiles())
+    if not 0 < files < core_count(rows) or file_bytes(rows.sparkSession, rows.inputFiles()) > files * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(core_count(rows))
 

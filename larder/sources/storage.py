@@ -1,7 +1,9 @@
 """Paths and small JSON documents on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The total size of files, named as ``DataFrame.inputFiles`` names them."""
+    files = (_resolve(spark, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output path whose replacement would take the input with it."""
 
@@ -45,9 +53,8 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"the output {output_path} would replace the input {input_path}")
 
 
-def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write a manifest, report or model of bounded size as one JSON file."""
-    content = json.dumps(document, indent=1, ensure_ascii=False).encode()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file of bounded size."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -56,6 +63,11 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write a manifest, report or model of bounded size as one JSON file."""
+    write_bytes(spark, path, json.dumps(document, indent=1, ensure_ascii=False).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what :func:`write_document` wrote."""
     file_system, location = _resolve(spark, first_existing(spark, path))
