@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Lower-cased text never holds a capital, so no search term can match across this separator.
 FIELD_SEPARATOR = "X"
+# A longer word list would weigh down the query plan, so it is sent to the tasks as a set.
+_MOST_LITERALS = 5_000
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -72,7 +75,16 @@ def word_runs(*texts: ColumnOrName) -> Column:
 
 def without_words(tokens: Column, unwanted: Sequence[str]) -> Column:
     """The tokens that equal none of the unwanted words, with order and repeats kept."""
-    return F.filter(tokens, lambda token: ~token.isin(*unwanted)) if unwanted else tokens
+    if len(unwanted) <= _MOST_LITERALS:
+        return F.filter(tokens, lambda token: ~token.isin(*unwanted)) if unwanted else tokens
+    listed = frozenset(unwanted)
+
+    @F.arrow_udf("array<string>")
+    def others(lists: pa.Array) -> pa.Array:
+        kept = [row and [token for token in row if token not in listed] for row in lists.to_pylist()]
+        return pa.array(kept, lists.type)
+
+    return others(tokens)
 
 
 def with_bigrams(tokens: ColumnOrName) -> Column:

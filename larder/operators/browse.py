@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from larder.functions import sustainability
 from larder.functions.grades import grade_value
 from larder.functions.text import or_text, searchable, searchable_tags, trim, wanted
+from larder.operators import filters
 from larder.operators.features import usable_products
 from larder.scale.batch import RequestBatch
+from larder.scale.ranking import top_rows
 from larder.scale.substring import Search
 from larder.scale.workspace import spread
 
@@ -50,6 +52,18 @@ def country_browse(requests: DataFrame, products: DataFrame) -> DataFrame:
     return batch.answer(batch.rank(batch.pair_with(listed, ["country"]), ["code"]), "code", "product_name")
 
 
+def browse_one(
+    products: DataFrame,
+    category: str | None = None,
+    country: str | None = None,
+    regex: bool = False,
+    max_results: int = 50,
+) -> DataFrame:
+    """The first products by code of a main category and a country, given as literal texts or as patterns."""
+    listed = products.where(filters.field_contains("main_category", category, regex) & filters.sold_in(country, regex))
+    return top_rows(listed.select("code", "product_name", "main_category"), ["code"], max(max_results, 0))
+
+
 def category_top_grade(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The best-graded products whose categories hold the text, down to ``min_grade``."""
     batch = _category_batch(requests, 5, min_value=grade_value(wanted("min_grade")))

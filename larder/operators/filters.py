@@ -9,7 +9,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import constant_array
@@ -28,6 +28,7 @@ from larder.functions.text import (
     wanted,
     wanted_list,
 )
+from larder.schema import ALLERGENS_UNKNOWN
 
 # The nutrient that each bound of the search form limits, and the test it sets.
 NUTRIENT_BOUNDS = {
@@ -61,8 +62,10 @@ def field_contains(field: str, text: str | None, regex: bool = False) -> Column:
     return searchable(field).contains(wanted(F.lit(text)))
 
 
-def sold_in(country: str | None) -> Column:
-    """One of the product's country tags holds the text."""
+def sold_in(country: str | None, regex: bool = False) -> Column:
+    """One of the product's country tags holds the text, or matches it."""
+    if regex and country:
+        return F.exists("countries_tags", lambda tag: tag.rlike(f"(?iu){country}"))
     return searchable_tags("countries_tags").contains(wanted(F.lit(country))) if country else F.lit(True)
 
 
@@ -76,6 +79,14 @@ def grade_at_least(min_grade: str | None, field: str = "nutriscore_grade") -> Co
     return grade_value(field) >= grade_value(wanted(F.lit(min_grade))) if min_grade else F.lit(True)
 
 
+def allergen_text(products: DataFrame) -> Column:
+    """The lower-cased declared allergens, or the ingredients of a product whose source has no such field."""
+    if "allergens" not in products.columns:
+        return searchable("ingredients_text")
+    is_unknown = F.col(ALLERGENS_UNKNOWN) if ALLERGENS_UNKNOWN in products.columns else F.lit(False)
+    return searchable(F.when(is_unknown, F.col("ingredients_text")).otherwise(F.col("allergens")))
+
+
 def declares_none_of(allergens: Sequence[str] | None, field: str = "allergens") -> Column:
     """The declared allergens hold none of the terms. Name ``ingredients_text`` for data without them."""
     return contains_none(searchable(field), wanted_list(constant_array(allergens or ())))

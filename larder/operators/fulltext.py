@@ -13,21 +13,22 @@ from larder.functions.stemming import fold_accents, stem_words
 from larder.functions.text import or_text, searchable, searchable_tags, trim, wanted, without_words, word_runs
 from larder.operators import restrictions
 from larder.operators.filters import NUTRIENT_BOUNDS
-from larder.operators.restrictions import Restriction
 from larder.operators.tfidf import SEARCH_FIELDS, term_counts
 from larder.scale.batch import RequestBatch
-from larder.scale.joins import join_sized, join_skewed
+from larder.scale.joins import join_sized, join_skewed, key_filter, row_bytes
 from larder.scale.settings import task_count
 from larder.scale.substring import Search
-from larder.scale.term_search import USUAL_SHARE, catch_all, rank_by_terms
+from larder.scale.term_search import Restriction, catch_all, rank_by_terms
 from larder.scale.workspace import checkpoint, spread
 
 # How soon repeats of a term stop counting, and how much a long text is held against a product.
 BM25_K1, BM25_B = 1.2, 0.75
 DEFAULT_RESULTS = 20
+_SMALL_BATCH_BYTES = 2_000
 
 # Query syntax: a quoted phrase or a single word, negated by a minus sign at the start of a word.
 _QUERY_PART = r'(?:(?<!\S)-)?"[^"]*"|[^\s"]+'
+_CURLY_QUOTES = "“”„"
 
 
 def plain_tokens(stop_words: Sequence[str], *texts: ColumnOrName) -> Column:
@@ -41,11 +42,18 @@ def stemmed_tokens(stop_words: Sequence[str], *texts: ColumnOrName) -> Column:
     return F.array_remove(F.split(stem_words(F.array_join(kept, " ")), " "), "")
 
 
+def indexed_tokens(products: DataFrame, stop_words: Sequence[str], stemmed: bool) -> DataFrame:
+    """Each product's ``code`` and the ``tokens`` under which it is found."""
+    tokens = (stemmed_tokens if stemmed else plain_tokens)(stop_words, *SEARCH_FIELDS)
+    return products.select("code", tokens.alias("tokens"))
+
+
 @dataclass(frozen=True)
 class TextIndex:
-    """``postings`` of term, code, ``term_count`` and ``product_length``, and the totals behind them."""
+    """``postings`` of term, code, ``term_count`` and ``product_length``, all products' ``lengths``, and totals."""
 
     postings: DataFrame
+    lengths: DataFrame
     product_count: int
     token_count: int
     stop_words: Sequence[str]
@@ -54,12 +62,31 @@ class TextIndex:
     @classmethod
     def build(cls, products: DataFrame, stop_words: Sequence[str], stemmed: bool = False) -> TextIndex:
         """Index name, ingredients, categories and brands, all alike."""
-        tokens = (stemmed_tokens if stemmed else plain_tokens)(stop_words, *SEARCH_FIELDS)
-        tokenized = checkpoint(spread(products).select("code", tokens.alias("tokens")))
-        tokenized = tokenized.withColumn("product_length", F.size("tokens"))
-        product_count, token_count = tokenized.select(F.count("*"), F.sum("product_length")).first()
-        postings = term_counts(tokenized).select("term", "code", "term_count", "product_length")
-        return cls(postings, product_count, token_count or 0, stop_words, stemmed)
+        tokenized = checkpoint(indexed_tokens(spread(products), stop_words, stemmed))
+        postings, lengths = _postings_and_lengths(tokenized)
+        product_count, token_count = lengths.select(F.count("*"), F.sum("product_length")).first()
+        return cls(postings, lengths, product_count, token_count or 0, stop_words, stemmed)
+
+    def changes_for(self, products: DataFrame) -> DataFrame:
+        """The ``tokens`` of new or replaced products, and the ``indexed_length`` of those that the index has."""
+        known = key_filter(products.select("code"))(self.lengths).withColumnRenamed("product_length", "indexed_length")
+        return indexed_tokens(products, self.stop_words, self.stemmed).join(known, "code", "left")
+
+    def with_changes(self, changes: DataFrame) -> TextIndex:
+        """The index as it would be if built anew, after :meth:`changes_for` some products."""
+        growth = F.size("tokens") - F.coalesce("indexed_length", F.lit(0))
+        products, tokens, code_bytes = changes.select(
+            F.count_if(F.col("indexed_length").isNull()), F.sum(growth), F.sum(row_bytes(changes.select("code")))
+        ).first()
+        replaced = changes.select("code", F.lit(True).alias("is_replaced"))
+
+        def updated(old: DataFrame, new: DataFrame) -> DataFrame:
+            kept = join_sized(old, replaced, ["code"], code_bytes or 0, "left").where(F.col("is_replaced").isNull())
+            return kept.select(*new.columns).union(new)
+
+        postings, lengths = map(updated, (self.postings, self.lengths), _postings_and_lengths(changes))
+        totals = self.product_count + products, self.token_count + (tokens or 0)
+        return TextIndex(postings, lengths, *totals, self.stop_words, self.stemmed)
 
     def terms_of(self, query: ColumnOrName) -> Column:
         """The distinct terms of a query, cut as the indexed texts were."""
@@ -72,7 +99,11 @@ class TextIndex:
     def impacts(self, batch: RequestBatch, terms: ColumnOrName = "terms") -> DataFrame:
         """For each product with any of the forms' terms, a map from those it has to their BM25 scores."""
         asked = batch.forms.select(F.explode(terms).alias("term")).distinct()
-        postings = checkpoint(join_sized(self.postings.drop("df"), asked, ["term"], batch.total_bytes))
+        postings = self.postings.drop("df")
+        if batch.total_bytes <= _SMALL_BATCH_BYTES:
+            # A list of terms reaches the files of a stored index, which are sorted by term.
+            postings = postings.where(F.col("term").isin([row.term for row in asked.collect()]))
+        postings = checkpoint(join_sized(postings, asked, ["term"], batch.total_bytes))
         df, count = F.col("df"), F.col("term_count")
         idf = F.log(1 + (self.product_count - df + 0.5) / (df + 0.5))
         relative_length = F.col("product_length") * (self.product_count / max(self.token_count, 1))
@@ -85,6 +116,12 @@ class TextIndex:
         )
 
 
+def _postings_and_lengths(tokenized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    measured = tokenized.withColumn("product_length", F.size("tokens"))
+    postings = term_counts(measured).select("term", "code", "term_count", "product_length")
+    return postings, measured.select("code", "product_length")
+
+
 def _frequencies(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("df"))
 
@@ -100,7 +137,7 @@ def _rank_by_relevance(
         return pairs.where(rules.test).withColumn("score", dot_product("weights", "impacts"))
 
     candidates = candidates.select("code", "impacts", *(f"{scope}_hits" for scope in scopes), *rules.columns)
-    return rank_by_terms(batch, candidates, judge, USUAL_SHARE * index.product_count, scopes)
+    return rank_by_terms(batch, candidates, judge, rules, scopes)
 
 
 def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction) -> RequestBatch:
@@ -159,7 +196,8 @@ def phrase_search(requests: DataFrame, products: DataFrame, index: TextIndex) ->
         & ~F.arrays_overlap("banned_phrases", "phrase_hits")
         & ~F.arrays_overlap("banned_terms", F.map_keys("impacts")),
     )
-    requests = requests.withColumn("parts", F.regexp_extract_all(wanted("query_text"), F.lit(_QUERY_PART), 0))
+    query = F.translate(wanted("query_text"), _CURLY_QUOTES, '"' * len(_CURLY_QUOTES))
+    requests = requests.withColumn("parts", F.regexp_extract_all(query, F.lit(_QUERY_PART), 0))
     batch = _quick_search_batch(requests, index.terms_of(inside(r"(?s)\A([^-].*)")), rules)
     quoted = Search(fold_accents(searchable(*SEARCH_FIELDS)), F.concat("phrases", "banned_phrases"))
     return _answer_quick_search(batch, products, index, F.concat("terms", "banned_terms"), rules, phrase_hits=quoted)

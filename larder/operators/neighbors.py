@@ -29,8 +29,10 @@ _PAIRS = "seed_code string, code string, score double"
 _STRETCH = 256
 # A signature packs the order's number and so many terms of so many bits into one long.
 _SIGNATURE_TERMS, _TERM_BITS = 4, 13
-# The orders added by each attempt. If the last still falls short, the search is done exactly.
+# The orders added by each attempt.
 _ATTEMPTS = (range(0, 6), range(6, 12), range(12, 24), range(24, 48), range(48, 96))
+# If the last still falls short, the weakest lists are searched exactly: up to each of these shares in turn.
+_REPAIRED_SHARES = (1 / 64, 1 / 16, 1 / 4, 1.0)
 _AUDITED_SEEDS = 400
 _STANDARD_ERRORS = 3
 
@@ -49,7 +51,24 @@ def approximate_neighbors(vectors: DataFrame, count: int = 5, quality: float = 0
         if _is_good_enough(best, exact, quality):
             return best.withColumnRenamed("score", "similarity")
         logger.info("%d orders are too few for a quality of %s", orders.stop, quality)
-    return nearest_products(as_seeds(vectors, count), vectors).where("similarity > 0")
+    for seeds in _weakest_first(vectors, best, count):
+        found = nearest_products(seeds, vectors).withColumnRenamed("similarity", "score")
+        best = checkpoint(best.join(seeds, "seed_code", "left_anti").unionByName(found.where("score > 0")))
+        if _is_good_enough(best, exact, quality):
+            break
+    return best.withColumnRenamed("score", "similarity")
+
+
+def _weakest_first(vectors: DataFrame, best: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Growing, disjoint sets of seeds, starting with those whose lists add up to least."""
+    totals = best.groupBy("seed_code").agg(F.sum("score").alias("total"))
+    seeds = as_seeds(vectors, count).join(totals, "seed_code", "left").fillna({"total": 0.0})
+    # The hash parts equal totals, such as those of all empty lists.
+    seeds = checkpoint(seeds.withColumn("total", F.col("total") + hash_fraction("seed_code") / 1e6))
+    borders = seeds.select(F.percentile_approx("total", list(_REPAIRED_SHARES))).first()[0]
+    for share, low, high in zip(_REPAIRED_SHARES, [0.0, *borders], borders):
+        logger.info("searching exactly for the weakest %.0f %% of the lists", share * 100)
+        yield seeds.where((F.col("total") > low) & (F.col("total") <= high)).drop("total")
 
 
 def _signed(vectors: DataFrame, orders: range) -> DataFrame:

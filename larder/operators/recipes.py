@@ -11,11 +11,10 @@ from larder.functions.ingredients import recipe_keywords
 from larder.functions.text import searchable, searchable_tags, wanted, wanted_list, wanted_set, words
 from larder.operators import restrictions
 from larder.operators.features import numbered_elements
-from larder.operators.restrictions import Restriction
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_skewed, row_bytes
 from larder.scale.substring import Search, with_hits
-from larder.scale.term_search import USUAL_SHARE, catch_all, rank_by_terms
+from larder.scale.term_search import Restriction, catch_all, rank_by_terms
 from larder.scale.workspace import checkpoint_and_measure, spread
 from larder.schema import RECIPE_REQUEST_SCHEMA
 from larder.sources.files import one_request
@@ -63,7 +62,7 @@ def _rank_by_ingredients(
     scopes = ["country"] if country else []
     if country:
         searches["country_hits"] = country
-    candidates = batch.with_hits(spread(products), **searches).select(
+    candidates = batch.with_hits(spread(products), **searches, **rules.searches).select(
         "code",
         *shown,
         *(f"{scope}_hits" for scope in scopes),
@@ -82,7 +81,7 @@ def _rank_by_ingredients(
         )
 
     keep = [*shown, "matched", "match_score"]
-    return rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count(), scopes, keep, tie_text)
+    return rank_by_terms(batch, candidates, judge, rules, scopes, keep, tie_text)
 
 
 def recommend(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def recommend(requests: DataFrame, products: DataFrame) -> DataFrame:
     share of ingredients found and partly the grade; ties go to the better grade, then by name.
     Requests without a country or ingredients get no answer: see :func:`rejected_requests`.
     """
-    rules = restrictions.diets() & restrictions.grades() & restrictions.packaging() & restrictions.allergens()
+    rules = restrictions.diets() & restrictions.grades() & restrictions.packaging() & restrictions.allergens(products)
     batch = RequestBatch.of(
         requests,
         {"country": wanted("country"), "ingredients": _ingredient_list(), **rules.form},
@@ -126,7 +125,7 @@ def recommend_by_ingredients(requests: DataFrame, products: DataFrame) -> DataFr
 
     A request without ingredients gets the best-graded products that suit it.
     """
-    rules = restrictions.diets() & restrictions.allergens()
+    rules = restrictions.diets() & restrictions.allergens(products)
     derived = _ingredient_weights()
     derived["weights"] = F.when(F.size("ingredients") > 0, derived["weights"]).otherwise(catch_all())
     batch = RequestBatch.of(
@@ -146,7 +145,7 @@ def description_keywords(requests: DataFrame) -> DataFrame:
 
 def recommend_from_description(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Products for recipes given as free text: its keywords take the place of the ingredients."""
-    rules = restrictions.allergens()
+    rules = restrictions.allergens(products)
     keywords = F.sort_array(recipe_keywords("recipe_description"))
     batch = RequestBatch.of(
         requests,
@@ -169,7 +168,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         return F.transform_keys(by_word, lambda word, _: F.concat(F.lit("D"), word))
 
     rules = restrictions.diets() & restrictions.min_grade() & restrictions.grades()
-    rules &= restrictions.packaging() & restrictions.allergens()
+    rules &= restrictions.packaging() & restrictions.allergens(products)
     fields = {
         "country": wanted("country"),
         "ingredients": _ingredient_list(),
@@ -190,7 +189,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         "name_hits": Search(searchable("product_name", "main_category"), "description"),
         "country_hits": _sold_in(),
     }
-    candidates = batch.with_hits(spread(products), **searches).select(
+    candidates = batch.with_hits(spread(products), **searches, **rules.searches).select(
         "code",
         "country_hits",
         *rules.columns,
@@ -207,7 +206,7 @@ def recommend_weighted(requests: DataFrame, products: DataFrame) -> DataFrame:
         matches = F.col("match_score") * INGREDIENT_WEIGHT + F.col("description_score") * DESCRIPTION_WEIGHT
         return pairs.where(rules.test).withColumns(shares).withColumn("score", matches + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, products.count(), ["country"], list(shares))
+    ranked = rank_by_terms(batch, candidates, judge, rules, ["country"], list(shares))
     return batch.answer(ranked, "code", *shares, F.col("score").alias("relevance_score"))
 
 

@@ -12,6 +12,7 @@ from larder.operators.related import same_category, similar_nutrition
 from larder.operators.vectors import ServingModel
 from larder.operators.views import shown, with_view
 from larder.scale.batch import RequestBatch
+from larder.scale.joins import join_skewed
 from larder.scale.workspace import checkpoint
 
 SIMILARITY, CATEGORY, NUTRITIONAL, HYBRID = "similarity", "category", "nutritional", "hybrid"
@@ -39,7 +40,7 @@ def _entries(
         return finders[strategy](seeds, products).select("seed_code", F.lit(strategy).alias("strategy"), "rank", "code")
 
     found = reduce(DataFrame.unionByName, map(lists, strategies))
-    return wishes.join(found, ["seed_code", "strategy"]).where(F.col("rank") <= F.col("max_results"))
+    return join_skewed(wishes, found, ["seed_code", "strategy"]).where(F.col("rank") <= F.col("max_results"))
 
 
 def _blend(entries: DataFrame, key: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from larder.functions.arrays import map_over, or_empty
 from larder.functions.numbers import finite
 from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
-from larder.scale.joins import join_sized
-from larder.scale.ranking import top_per_group
-from larder.scale.term_search import USUAL_SHARE, rank_by_terms
-from larder.scale.workspace import spread
+from larder.scale.joins import join_sized, row_bytes
+from larder.scale.ranking import longest_by_class, top_by_length, top_per_group
+from larder.scale.term_search import Restriction, rank_by_terms
+from larder.scale.workspace import checkpoint_and_measure, spread
 
 SHARED_FIELDS = {"shares_category": "main_category", "shares_grade": "nutriscore_grade", "shares_brand": "brands"}
 BANDED_NUTRIENTS = ("energy_100g", "fat_100g", "carbohydrates_100g", "proteins_100g")
@@ -26,13 +26,27 @@ def _group_heads(products: DataFrame, field: str, entry: Column, length: int) ->
 
 
 def same_category(seeds: DataFrame, products: DataFrame) -> DataFrame:
-    """Other products with exactly the seed's main category; none if that is null or empty."""
-    categorised = products.where(F.col("main_category") != "")
-    longest = seeds.select(F.max("max_results")).first()[0] or 0
-    heads = top_per_group(categorised.select("main_category", "code"), ["main_category"], ["code"], longest + 1)
+    """Other products with exactly the seed's main category; none if that is null or empty.
+
+    A category is ranked as far as its own seeds need, in stretches that double in length, and a seed joins
+    only the stretches that its list reaches.
+    """
+
+    def stretch(rank: Column) -> Column:
+        return F.length(F.bin(rank))
+
+    categorised = products.where(F.col("main_category") != "").select("main_category", "code")
+    asking = with_seed_fields(seeds.where("max_results > 0"), categorised, "main_category")
+    needed, depth = F.col("max_results").cast("long") + 1, F.col("depth")
+    depths = asking.groupBy("main_category").agg(F.max(needed).alias("depth"))
+    depths, size = checkpoint_and_measure(depths, bytes=F.sum(row_bytes(depths)), longest=longest_by_class(depth))
+    members = join_sized(categorised, depths, ["main_category"], size["bytes"])
+    heads = top_by_length(members, ["main_category"], ["code"], depth, size["longest"])
+    heads = heads.select("main_category", "code", "rank", stretch(F.col("rank")).alias("stretch"))
+    asking = asking.withColumn("stretch", F.explode(F.sequence(F.lit(1), stretch(needed))))
     code, seed = F.col("code"), F.col("seed_code")
     return (
-        join_sized(with_seed_fields(seeds, categorised, "main_category"), heads, ["main_category"])
+        join_sized(asking, heads, ["main_category", "stretch"])
         .withColumn("rank", F.col("rank") - (seed < code).cast("int"))
         .where((code != seed) & (F.col("rank") <= F.col("max_results")))
         .select("seed_code", "rank", "code")
@@ -112,4 +126,4 @@ def similar_nutrition(seeds: DataFrame, products: DataFrame, tolerance: float =
         tests = [F.col(f"seed_{name}").isNull() | F.col(name).between(*band(name)) for name in BANDED_NUTRIENTS]
         return pairs.where(reduce(operator.and_, tests)).withColumn("score", F.lit(0.0))
 
-    return lists_of_others(batch, rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count()))
+    return lists_of_others(batch, rank_by_terms(batch, candidates, judge, Restriction()))

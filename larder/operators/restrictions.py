@@ -1,43 +1,36 @@
 """The filters of request forms, for whole tables of requests.
 
-Each is prepared once for a form and once for a product, which leaves a cheap test for the pair.
+Each is prepared once for a form and once for a product, which leaves a cheap test for the pair. Most
+also sum up a block of products, so that a form never meets the blocks that it cannot pass.
 """
 
-from __future__ import annotations
+import operator
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.arrays import constant_array
+from larder.functions.arrays import ColumnOrName, constant_array
 from larder.functions.grades import grade_value
 from larder.functions.ingredients import FLAGGED_ALLERGENS, broken_diets, keeps_diets, named_allergens, requested_diets
-from larder.functions.numbers import parse_decimal
+from larder.functions.numbers import finite, parse_decimal
 from larder.functions.text import contains_none, is_allowed, letters_only, or_text, searchable, trim, wanted, wanted_set
-from larder.operators.filters import NUTRIENT_BOUNDS, within_bounds
-
+from larder.operators.filters import NUTRIENT_BOUNDS, allergen_text, within_bounds
+from larder.scale.substring import Search
+from larder.scale.term_search import Restriction
 
-@dataclass(frozen=True)
-class Restriction:
-    """Named columns of a ``form`` and of a ``product``, and a ``test`` on both. Combine with ``&``."""
 
-    form: dict[str, Column]
-    product: dict[str, Column]
-    test: Column
+def _by_key(form: dict[str, Column], product: dict[str, Column], test: Column) -> Restriction:
+    """A restriction on a column of few values, which becomes part of the join key."""
+    return Restriction(form, product, test, keys=tuple(product), may_pass=test)
 
-    def __and__(self, other: Restriction) -> Restriction:
-        return Restriction(self.form | other.form, self.product | other.product, self.test & other.test)
 
-    @property
-    def columns(self) -> list[Column]:
-        """The product's columns, ready for ``select``."""
-        return [column.alias(name) for name, column in self.product.items()]
+def _bit_of(term: ColumnOrName) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(term), F.lit(64)))
 
 
 def grades() -> Restriction:
     """The grade is one of the form's ``grades``."""
-    return Restriction(
+    return _by_key(
         {"grades": wanted_set("grades")},
         {"grade_text": searchable("nutriscore_grade")},
         is_allowed("grade_text", "grades"),
@@ -46,7 +39,7 @@ def grades() -> Restriction:
 
 def one_grade(match_case: bool = False) -> Restriction:
     """The grade equals the form's ``grade``."""
-    return Restriction(
+    return _by_key(
         {"grade": trim(or_text("grade")) if match_case else wanted("grade")},
         {"own_grade": or_text("nutriscore_grade") if match_case else searchable("nutriscore_grade")},
         (F.col("grade") == "") | (F.col("grade") == F.col("own_grade")),
@@ -55,28 +48,45 @@ def one_grade(match_case: bool = False) -> Restriction:
 
 def min_grade() -> Restriction:
     """The grade is the form's ``min_grade`` or better."""
+    test = F.col("grade_value") >= F.col("min_value")
     return Restriction(
         {"min_value": grade_value(wanted("min_grade"))},
         {"grade_value": grade_value()},
-        F.col("grade_value") >= F.col("min_value"),
+        test,
+        summary={"grade_value": F.max("grade_value")},
+        may_pass=test,
     )
 
 
 def packaging() -> Restriction:
-    """The packaging holds the form's ``packaging_preference``."""
+    """The packaging holds the form's ``packaging_preference``. Blocks note the preferences met, by hashed bits."""
+    met = F.aggregate("packaging_hits", F.lit(0).cast("long"), lambda bits, term: bits.bitwiseOR(_bit_of(term)))
     return Restriction(
         {"packaging_preference": wanted("packaging_preference")},
-        {"packaging_text": searchable("packaging")},
-        F.contains("packaging_text", "packaging_preference"),
+        {"packaging_hits": F.col("packaging_hits"), "packaging_bits": met},
+        F.array_contains("packaging_hits", F.col("packaging_preference")),
+        summary={"packaging_bits": F.bit_or("packaging_bits")},
+        may_pass=F.col("packaging_bits").bitwiseAND(_bit_of("packaging_preference")) != 0,
+        searches={"packaging_hits": Search(searchable("packaging"), F.array("packaging_preference"))},
     )
 
 
-def allergens() -> Restriction:
-    """The declared allergens hold none of the form's ``exclude_allergens``."""
+def allergens(products: DataFrame) -> Restriction:
+    """The products' :func:`allergen_text` holds none of the form's ``exclude_allergens``.
+
+    Blocks note which of the common allergens all their products hold.
+    """
+
+    def bits(test: str) -> Column:
+        terms = (f"if({test.format(name)}, {1 << bit}, 0)" for bit, name in enumerate(FLAGGED_ALLERGENS))
+        return F.expr(" + ".join(terms))
+
     return Restriction(
         {"excluded": wanted_set("exclude_allergens")},
-        {"allergen_text": searchable("allergens")},
+        {"allergen_text": allergen_text(products), "allergen_bits": bits("contains(allergen_text, '{}')")},
         contains_none("allergen_text", "excluded"),
+        summary={"allergen_bits": F.bit_and("allergen_bits")},
+        may_pass=F.col("allergen_bits").bitwiseAND(bits("array_contains(excluded, '{}')")) == 0,
     )
 
 
@@ -91,17 +101,24 @@ def allergen_flags() -> Restriction:
 
 def diets() -> Restriction:
     """The ingredients break none of the form's ``diets``."""
+    test = keeps_diets("broken_diets", "diets")
     return Restriction(
         {"diets": requested_diets("diets")},
         {"broken_diets": broken_diets(searchable("ingredients_text"))},
-        keeps_diets("broken_diets", "diets"),
+        test,
+        summary={"broken_diets": F.bit_and("broken_diets")},
+        may_pass=test,
     )
 
 
 def nutrient_bounds() -> Restriction:
-    """The nutrients keep the bounds typed into the form."""
+    """The nutrients keep the bounds typed into the form. A block stands for its most lenient amounts."""
+    test = within_bounds(**{name: F.col(name) for name in NUTRIENT_BOUNDS})
+    lenient = {operator.le: F.min, operator.ge: F.max}
     return Restriction(
         {name: parse_decimal(name) for name in NUTRIENT_BOUNDS},
-        {nutrient: F.col(nutrient) for nutrient, _ in NUTRIENT_BOUNDS.values()},
-        within_bounds(**{name: F.col(name) for name in NUTRIENT_BOUNDS}),
+        {nutrient: finite(nutrient) for nutrient, _ in NUTRIENT_BOUNDS.values()},
+        test,
+        summary={nutrient: lenient[keeps](nutrient) for nutrient, keeps in NUTRIENT_BOUNDS.values()},
+        may_pass=test,
     )

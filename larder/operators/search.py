@@ -17,7 +17,7 @@ from larder.operators.features import usable_products
 from larder.scale.batch import RequestBatch
 from larder.scale.ranking import top_per_group, top_rows
 from larder.scale.substring import Search
-from larder.scale.term_search import USUAL_SHARE, rank_by_terms
+from larder.scale.term_search import rank_by_terms
 from larder.scale.workspace import spread
 
 # What a hit in each field is worth to the phrase search and to the keyword search.
@@ -89,7 +89,7 @@ def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         scored = pairs.where(rules.test).withColumn("text_score", dot_product("weights", "impacts"))
         return scored.withColumn("score", F.col("text_score") + F.col("bonus"))
 
-    ranked = rank_by_terms(batch, candidates, judge, products.count(), scopes=["country"], keep=["text_score"])
+    ranked = rank_by_terms(batch, candidates, judge, rules, scopes=["country"], keep=["text_score"])
     return batch.answer(ranked, "code", "text_score", "score")
 
 
@@ -135,7 +135,8 @@ def keyword_diversity(
 
 def advanced_search(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The first products by code that pass all of a request's filters, its query taken as one phrase."""
-    rules = restrictions.grades() & restrictions.min_grade() & restrictions.packaging() & restrictions.allergens()
+    rules = restrictions.grades() & restrictions.min_grade()
+    rules &= restrictions.packaging() & restrictions.allergens(products)
     fields = {"phrase": wanted("query_text"), "country": wanted("country"), "category": wanted("category")}
     batch = RequestBatch.of(
         requests, fields | rules.form, default_results=20, derived={"weights": F.create_map("phrase", F.lit(0.0))}
@@ -146,10 +147,11 @@ def advanced_search(requests: DataFrame, products: DataFrame) -> DataFrame:
         hits=Search(searchable("product_name", "categories", "ingredients_text"), F.array("phrase")),
         country_hits=Search(searchable_tags("countries_tags"), F.array("country")),
         category_hits=Search(searchable("categories"), F.array("category")),
+        **rules.searches,
     ).select("code", *shown, "country_hits", "category_hits", map_over("hits", 0.0).alias("impacts"), *rules.columns)
 
     def judge(pairs: DataFrame) -> DataFrame:
         return pairs.where(rules.test).withColumn("score", F.lit(0.0))
 
-    ranked = rank_by_terms(batch, candidates, judge, USUAL_SHARE * products.count(), ["country", "category"], shown)
+    ranked = rank_by_terms(batch, candidates, judge, rules, ["country", "category"], shown)
     return batch.answer(ranked, "code", *shown)

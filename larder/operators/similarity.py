@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from larder.scale.workspace import checkpoint, spread
 MIN_ALTERNATIVE_SIMILARITY = 0.2
 _REACH_LEVELS = 16
 _PADDING_TERM = -1
+# Copies and fillers lie in tiers by their position, each so many bits longer. A form reads those that it reaches.
+_TIER_BITS = 6
 # Sending a product to a tile is the larger cost here, and it is shared by about this many seeds.
 _PAIRS_PER_CANDIDATE = 4
 
@@ -39,6 +42,10 @@ def _reaches() -> Column:
     return F.arrays_zip(F.col("term_indices").alias("term"), lengths.alias("reach"))
 
 
+def _tier(position: str) -> Column:
+    return F.floor((F.length(F.bin(position)) - 1) / _TIER_BITS)
+
+
 def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each seed's most similar other products, with their ``similarity`` and the ``keep`` columns.
 
@@ -51,25 +58,33 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     # The hash only spares the sort from comparing arrays.
     hashed = vectors.withColumn("hash", F.xxhash64("term_indices"))
     first_copies = top_per_group(hashed, ["hash", *VECTOR], ["code"], batch.longest_list)
-    candidates = checkpoint(first_copies.select("code", *keep, *VECTOR, _reaches().alias("reaches")))
+    described = first_copies.select("code", *keep, *VECTOR, _reaches().alias("reaches"), _tier("rank").alias("tier"))
+    candidates = checkpoint(described)
     padding = F.struct(F.lit(_PADDING_TERM).alias("term"), F.lit(0.0).alias("reach"))
-    fillers = first_rows(candidates, ["code"], batch.longest_list).withColumn("reaches", F.array(padding))
+
+    def fillers(tier: int) -> DataFrame:
+        first = first_rows(candidates, ["code"], min(batch.longest_list, 1 << _TIER_BITS * (tier + 1)))
+        return first.withColumns({"reaches": F.array(padding), "tier": F.lit(tier)})
+
+    reached = min(batch.longest_list, candidates.count()) if batch.longest_list >> _TIER_BITS else batch.longest_list
     postings = (
-        candidates.unionByName(fillers)
+        reduce(DataFrame.unionByName, map(fillers, range(-(-reached.bit_length() // _TIER_BITS))), candidates)
         .select("*", F.inline("reaches"))
         .withColumn("level", F.ceil(F.col("reach") * _REACH_LEVELS))
     )
-    # At most one block for each vocabulary term and level, however large the catalog.
-    sizes = postings.groupBy("term", "level").agg(F.count("*").alias("rows"), F.max("reach").alias("top_reach"))
+    # At most one block for each vocabulary term, level and tier, however large the catalog.
+    block_keys = ["term", "level", "tier"]
+    sizes = postings.groupBy(*block_keys).agg(F.count("*").alias("rows"), F.max("reach").alias("top_reach"))
     blocks = (
-        batch.forms.select("form_id", F.inline(F.array_append(_reaches(), padding)))
+        batch.forms.select("form_id", "max_results", F.inline(F.array_append(_reaches(), padding)))
         .join(F.broadcast(sizes), "term")
+        .where(F.col("tier") <= _tier("max_results"))
         .withColumn("cost", F.ceil(F.col("rows") / _PAIRS_PER_CANDIDATE))
         .withColumns({"ceiling": F.col("reach") * F.col("top_reach"), "place": F.lit(0)})
-        .drop("reach", "top_reach")
+        .drop("max_results", "reach", "top_reach")
     )
     ranked = search_best_first(
-        batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, postings, ["term", "level"], keep)
+        batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, postings, block_keys, keep)
     )
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))
 

@@ -23,7 +23,6 @@ FOOD_STOP_WORDS = (
     "water", "salt", "sugar", "contains", "may", "contain", "product", "food", "ingredients", "natural",
     "artificial", "flavor", "flavour", "color", "colour",
 )
-MOST_STOP_WORDS = 10_000
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -32,11 +31,8 @@ def english_stop_words() -> tuple[str, ...]:
 
 
 def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
-    """The words of a stop word table, which is checked to be small."""
-    rows = stop_words.select("word").dropna().take(MOST_STOP_WORDS + 1)
-    if len(rows) > MOST_STOP_WORDS:
-        raise ValueError(f"a stop word table may have at most {MOST_STOP_WORDS} rows")
-    return tuple(sorted(row.word for row in rows))
+    """The distinct words of a stop word table. They become part of the models that are fitted with them."""
+    return tuple(sorted(set(stop_words.select("word").dropna().toArrow()["word"].to_pylist())))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName
 from larder.scale.joins import join_sized, join_skewed, row_bytes
-from larder.scale.ranking import top_per_group
+from larder.scale.ranking import longest_by_class, top_by_length
 from larder.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from larder.scale.substring import Search, with_hits
 from larder.scale.workspace import checkpoint_and_measure
@@ -30,7 +30,7 @@ class RequestBatch:
     fields: Sequence[str]
     form_count: int
     total_bytes: int
-    longest_list: int
+    longest_lists: Sequence[int | None]
     most_repeats: int
 
     @classmethod
@@ -66,11 +66,16 @@ class RequestBatch:
             forms.withColumn("form_id", F.monotonically_increasing_id()),
             form_count=F.count("*"),
             total_bytes=F.sum(row_bytes(forms)),
-            longest_list=F.max("max_results"),
+            longest_lists=longest_by_class(F.col("max_results")),
             most_repeats=F.max("repeats"),
         )
         return cls(wanted, forms.drop("repeats"), id_column, list(fields), **sizes)
 
+    @property
+    def longest_list(self) -> int:
+        """The most results that any form wants."""
+        return max(length or 0 for length in self.longest_lists)
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the forms are small enough to send to every executor."""
@@ -100,9 +105,9 @@ class RequestBatch:
             return join_sized(products, probes, keys, probe_bytes).join(F.broadcast(forms), "form_id")
         return join_skewed(products, probes.join(forms, "form_id"), keys)
 
-    def rank(self, pairs: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-        """The best pairs of each form, with their ``rank``."""
-        return top_per_group(pairs, ["form_id"], order, self.longest_list).where("rank <= max_results")
+    def rank(self, pairs: DataFrame, order: Sequence[ColumnOrName], dense: bool = False) -> DataFrame:
+        """The best pairs of each form, as many as it wants, with their ``rank``."""
+        return top_by_length(pairs, ["form_id"], order, F.col("max_results"), self.longest_lists, dense)
 
     def answer(self, ranked: DataFrame, *columns: ColumnOrName, skip: Column | None = None) -> DataFrame:
         """Give every request its form's ranked list, as long as it asked: id, ``rank`` and ``columns``.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import at_nine_decimals
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import row_bytes
-from larder.scale.ranking import top_per_group
 from larder.scale.settings import FIRST_PASS_DEPTH, affordable_pairs
 from larder.scale.workspace import checkpoint, checkpoint_and_measure
 
@@ -85,8 +84,7 @@ def search_best_first(
 def keep_best(found: DataFrame, batch: RequestBatch, ties: Sequence[str]) -> DataFrame:
     """Rank each form's scored products, once each, and cut the list to its length."""
     order = [at_nine_decimals("score").desc(), "place", *ties]
-    ranked = top_per_group(found, ["form_id"], order, batch.longest_list, dense=True)
-    return ranked.where("rank <= max_results").distinct()
+    return batch.rank(found, order, dense=True).distinct()
 
 
 def _with_bars(blocks: DataFrame, best: DataFrame) -> DataFrame:

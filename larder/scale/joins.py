@@ -1,6 +1,6 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from larder.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITI
 from larder.scale.workspace import checkpoint_and_measure
 from larder.sources.files import small_table
 
-# Any key beyond the busiest thousand holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# So many hot keys are salted by name. If there are more, all other keys are salted like the last of these.
+_NAMED_HOT_KEYS = 100_000
 # Key sizes are estimated from so many rows of a key that is just hot.
 _ROWS_PER_ESTIMATE = 500
 # Pieces are hashed to tasks, so it takes several for each task to even out.
@@ -39,9 +39,10 @@ def join_skewed(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     if not pieces:
         return many.join(few, keys, how)
     hot_keys = F.broadcast(small_table(many.sparkSession, pieces, "_key long, _pieces int"))
+    usual = pieces[-1]["_pieces"] if len(pieces) == _NAMED_HOT_KEYS else 1
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left").fillna({"_pieces": 1})
+        return rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left").fillna({"_pieces": usual})
 
     # The salt follows from a row's values, so a task that runs again sends it to the same place.
     values = [name for name, kind in many.dtypes if "map<" not in kind]
@@ -55,7 +56,7 @@ def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[str,
     hot_rows = HOT_KEY_ROWS.of(rows)
     rate = min(1.0, _ROWS_PER_ESTIMATE / hot_rows)
     sizes = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=0).groupBy("_key").count()
-    busiest = sizes.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    busiest = sizes.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count")).limit(_NAMED_HOT_KEYS)
     tasks = F.least(F.ceil(F.col("count") / (hot_rows * rate)), F.lit(SHUFFLE_PARTITIONS.of(rows)))
     pieces = tasks * _PIECES_PER_TASK
     return [row.asDict() for row in busiest.select("_key", pieces.alias("_pieces")).collect()]
@@ -75,3 +76,15 @@ def join_sized(
         return many.join(F.broadcast(few), list(keys), how)
     # The hint keeps Spark from broadcasting on an estimate what has been measured as too large.
     return join_skewed(many, few.hint("merge"), keys, how)
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows which agree with some row of ``keys`` on all its columns, nulls included.
+
+    While the keys' measured size allows a broadcast, the filtered table is scanned but not shuffled.
+    """
+    wanted, size = checkpoint_and_measure(keys.distinct(), bytes=F.sum(row_bytes(keys)))
+    wanted = wanted.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    wanted = wanted.hint("broadcast" if size["bytes"] <= BROADCAST_BYTES.of(keys) else "merge")
+    same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return lambda rows: rows.join(wanted, same_key, "left_semi")

@@ -1,6 +1,8 @@
 """Top rows, running totals and exact medians that never put a whole group into one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from larder.scale.workspace import checkpoint
 
 _LARGEST_RANK = 2**31 - 1
 _MOST_MERGED_ROWS = 2_000_000
+# Lists are ranked in classes of length, up to each of these and beyond the last.
+_LENGTH_CLASSES = (128, 1_000)
 
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -31,25 +35,53 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> Data
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, dense: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int | Column, dense: bool = False
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``rank`` from 1.
+    """The first ``limit`` rows of each group, with their ``rank`` from 1. A column gives each group its own limit.
 
     With ``dense``, rows that the order cannot tell apart share a rank. Every task cuts its own rows
     to the limit before a group comes together: Spark does so for small limits, and this function
-    for larger ones.
+    for all others.
     """
     number = F.dense_rank() if dense else F.row_number()
+    is_fixed = isinstance(limit, int)
+    last = min(limit, _LARGEST_RANK) if is_fixed else limit
 
     def cut(part: DataFrame, *groups: str) -> DataFrame:
         rank = number.over(Window.partitionBy(*groups).orderBy(*order))
-        return part.withColumn("rank", rank).where(F.col("rank") <= min(limit, _LARGEST_RANK))
+        return part.withColumn("rank", rank).where(F.col("rank") <= last)
 
-    if limit > WINDOW_LIMIT.of(rows):
+    if not is_fixed or limit > WINDOW_LIMIT.of(rows):
         rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
     return cut(rows, *keys)
 
 
+def longest_by_class(length: Column) -> Column:
+    """An aggregate for :func:`top_by_length`: the greatest length in each class, null for an empty class."""
+    bounds = (0, *_LENGTH_CLASSES, 2**63 - 1)
+    return F.array(*(F.max(F.when(length.between(low + 1, high), length)) for low, high in pairwise(bounds)))
+
+
+def top_by_length(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    length: Column,
+    longest: Sequence[int | None],
+    dense: bool = False,
+) -> DataFrame:
+    """:func:`top_per_group` at each group's own ``length``, given the result of :func:`longest_by_class`.
+
+    Spark cuts groups ahead of a shuffle only at a small, fixed limit. Each class of lengths is therefore
+    ranked apart, and one very long list leaves the work for the short ones as it is.
+    """
+    limits, classes = [limit for limit in longest if limit] or [0], []
+    for shorter, limit in pairwise([0, *limits]):
+        own = rows.where(length.between(shorter + 1, limit))
+        classes.append(top_per_group(own, keys, order, limit if limit <= WINDOW_LIMIT.of(rows) else length, dense))
+    return reduce(DataFrame.unionByName, classes).where(F.col("rank") <= length)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1).drop("rank")

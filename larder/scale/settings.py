@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,11 @@ class Setting:
 
     def of(self, rows: DataFrame) -> int:
         """The value in the session that the DataFrame belongs to."""
-        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # The largest measured table that is sent to every executor.
@@ -29,6 +33,10 @@ FIRST_PASS_DEPTH = Setting("spark.larder.firstPassDepth", 512)
 LAST_PASS_PAIRS = Setting("spark.larder.lastPassPairs", 100_000)
 # The vectors on each side of one matrix product.
 TILE_ROWS = Setting("spark.larder.tileRows", 2_000)
+# The products in one cell of the content index.
+CELL_ROWS = Setting("spark.larder.cellRows", 128)
+# A table that a stream writes is compacted once it is read from more folders than this.
+LIVE_FOLDERS = Setting("spark.larder.liveFolders", 32)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 WINDOW_LIMIT = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1_000)

@@ -3,8 +3,9 @@
 This turns ``text contains term`` from a condition that needs a nested loop into an equi-join key.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName, as_column, or_empty
 from larder.functions.text import contained
-from larder.scale.joins import join_sized, join_skewed
+from larder.scale.joins import join_skewed
 from larder.scale.settings import AUTOMATON_BYTES
 from larder.scale.workspace import checkpoint
 
 # Up to this many terms, testing each in turn is cheaper than handing the texts to an automaton.
 _FEW_TERMS = 32
+_LEAST_SHARD_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def with_hits(rows: DataFrame, forms: DataFrame, forms_bytes: int, **searches: S
     """Add, under each search's name, the sorted array of the distinct terms that a row's text contains.
 
     Terms whose measured size fits in every task are matched in one pass with no shuffle. Larger
-    sets are matched by a join. Both ways read whole texts and find the same hits.
+    sets are matched one bounded shard at a time. Both ways read whole texts and find the same hits.
     """
     listed = F.create_map(*(part for name, s in searches.items() for part in (F.lit(name), s.terms)))
     terms = forms.select(F.explode(listed).alias("search", "terms")).select("search", F.explode("terms").alias("term"))
@@ -52,13 +54,17 @@ def with_hits(rows: DataFrame, forms: DataFrame, forms_bytes: int, **searches: S
     for name, search in searches.items():
         text = as_column(search.text)
         if name not in small:
-            rows = _match_by_join(rows, text, terms.where(F.col("search") == name).select("term"), name)
+            shards = sizes[name] // max(most_bytes, _LEAST_SHARD_BYTES) + 1
+            rows = _match_by_shards(rows, text, terms.where(F.col("search") == name), shards, name)
         else:
-            match = _match_by_automaton if len(small[name]) > _FEW_TERMS else contained
-            rows = rows.withColumn(name, match(text, sorted(small[name])))
+            rows = rows.withColumn(name, _match(text, small[name]))
     return rows
 
 
+def _match(text: Column, terms: Collection[str]) -> Column:
+    return (_match_by_automaton if len(terms) > _FEW_TERMS else contained)(text, sorted(terms))
+
+
 def _match_by_automaton(text: Column, terms: Sequence[str]) -> Column:
     """Aho-Corasick matching: the time grows with the text and its hits, not with the number of terms."""
 
@@ -80,37 +86,16 @@ def _match_by_automaton(text: Column, terms: Sequence[str]) -> Column:
     return contained_terms(text)
 
 
-def _match_by_join(rows: DataFrame, text: Column, terms: DataFrame, output: str) -> DataFrame:
-    """Match on a term's anchor: its first 0, 1, 2, 4, 8, ... bytes, as many as it has.
+def _match_by_shards(rows: DataFrame, text: Column, terms: DataFrame, shards: int, output: str) -> DataFrame:
+    """Scan the distinct texts once for each shard of the terms. No task holds more than one shard."""
+    rows = checkpoint(rows.withColumn("_text", text).withColumn("_text_id", F.unhex(F.sha2("_text", 256))))
+    texts = checkpoint(rows.select("_text_id", "_text").distinct())
 
-    Each place in a text where an anchor stands says how long a term starting there could be. The
-    stretch of that length is then looked up, so terms that share an anchor are never listed per text.
-    """
-    length = F.octet_length("term")
-    width = F.when(length > 0, F.pow(F.lit(2), F.length(F.bin(length)) - 1).cast("int")).otherwise(0)
-    terms = checkpoint(
-        terms.withColumns({"stretch": F.col("term").cast("binary"), "length": length, "width": width})
-    )
-    widths = [row.width for row in terms.select("width").distinct().collect()]
-    anchors = terms.select(F.substring("stretch", 1, "width").alias("anchor"), "width", "length").distinct()
+    def hits_in(shard: int) -> DataFrame:
+        own = terms.where(F.pmod(F.xxhash64("term"), F.lit(shards)) == shard).toArrow()["term"].to_pylist()
+        return texts.select("_text_id", F.explode(_match(F.col("_text"), own)).alias("term"))
 
-    rows = checkpoint(rows.withColumn("_text", text).withColumn("_text_id", F.unhex(F.sha2("_text", 256))))
-    windows = (
-        rows.select("_text_id", F.col("_text").cast("binary").alias("bytes"))
-        .distinct()
-        .withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") + 1)))
-        .where((F.col("width") > 0) | (F.col("start") == 1))
-        .select("_text_id", "width", F.substring("bytes", "start", F.col("width") * 2).alias("window"))
-        .withColumn("anchor", F.substring("window", 1, "width"))
-    )
-    stretches = join_sized(windows, anchors, ["anchor", "width"]).select(
-        "_text_id", F.substring("window", 1, "length").alias("stretch")
-    )
-    hits = (
-        join_skewed(stretches, terms.select("stretch", "term"), ["stretch"])
-        .groupBy("_text_id")
-        .agg(F.sort_array(F.collect_set("term")).alias(output))
-    )
-    found = join_skewed(rows.drop("_text"), hits, ["_text_id"], "left")
+    hits = reduce(DataFrame.union, map(hits_in, range(shards)))
+    by_text = hits.groupBy("_text_id").agg(F.sort_array(F.collect_list("term")).alias(output))
+    found = join_skewed(rows.drop("_text"), by_text, ["_text_id"], "left")
     return found.withColumn(output, or_empty(output)).drop("_text_id")

@@ -1,7 +1,10 @@
 """Rank products for many forms through the terms that they share, as a join on an inverted index."""
 
+from __future__ import annotations
+
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +16,10 @@ from larder.scale.batch import RequestBatch
 from larder.scale.best_first import FORM_COLUMNS, keep_best, search_best_first
 from larder.scale.joins import join_skewed, row_bytes
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import FIRST_PASS_DEPTH, affordable_pairs
+from larder.scale.settings import BROADCAST_BYTES, FIRST_PASS_DEPTH
+from larder.scale.substring import Search
 from larder.scale.workspace import checkpoint
 
-# The share of a catalog that the terms of a request are expected to match, unless it has the catch-all.
-USUAL_SHARE = 0.05
 # Up to this many forms, scoring all their candidates costs less than scanning the catalog in passes.
 _FEW_FORMS = 8
 # A term's products are cut into blocks whose impacts differ by at most this factor.
@@ -29,6 +31,40 @@ _SAMPLES_PER_TIER = 16
 _BLOCK_KEYS = ("level", "bonus", "place")
 
 
+@dataclass(frozen=True)
+class Restriction:
+    """A filter: named columns of a ``form`` and of a ``product``, and a ``test`` on both. Combine with ``&``.
+
+    The rest lets a form skip whole blocks of products. A block's products agree on the columns in ``keys``,
+    ``summary`` aggregates others over the block, and ``may_pass`` is a test on those that holds if any of its
+    products passes. The product's columns may use the hits of the ``searches``.
+    """
+
+    form: Mapping[str, Column] = field(default_factory=dict)
+    product: Mapping[str, Column] = field(default_factory=dict)
+    test: Column = field(default_factory=lambda: F.lit(True))
+    keys: tuple[str, ...] = ()
+    summary: Mapping[str, Column] = field(default_factory=dict)
+    may_pass: Column = field(default_factory=lambda: F.lit(True))
+    searches: Mapping[str, Search] = field(default_factory=dict)
+
+    def __and__(self, other: Restriction) -> Restriction:
+        return Restriction(
+            {**self.form, **other.form},
+            {**self.product, **other.product},
+            self.test & other.test,
+            self.keys + other.keys,
+            {**self.summary, **other.summary},
+            self.may_pass & other.may_pass,
+            {**self.searches, **other.searches},
+        )
+
+    @property
+    def columns(self) -> list[Column]:
+        """The product's columns, ready for ``select``."""
+        return [column.alias(name) for name, column in self.product.items()]
+
+
 def catch_all() -> Column:
     """A map with the empty term at 0. In both weights and impacts, it lets unmatched products compete."""
     return F.create_map(F.lit(""), F.lit(0.0))
@@ -38,7 +74,7 @@ def rank_by_terms(
     batch: RequestBatch,
     products: DataFrame,
     judge: Callable[[DataFrame], DataFrame],
-    usual_matches: float,
+    rules: Restriction,
     scopes: Sequence[str] = (),
     keep: Sequence[str] = (),
     tie_text: str = "code",
@@ -47,24 +83,22 @@ def rank_by_terms(
 
     Forms have ``weights`` and products have ``impacts``: maps from term to a number of at least 0.
     For each of the ``scopes`` the form's value must be in the product's array ``<scope>_hits``.
-    Scopes are part of the join key, so products outside them cost the form nothing.
+    Scopes are part of the join key, so products outside them cost the form nothing. Nor do the blocks
+    that its ``rules`` exclude; products must have the rules' columns.
 
     ``judge`` is given pairs of form and product. It drops those that fail a filter and adds the
     ``score``, which must not exceed the dot product of weights and impacts plus the product's
     ``bonus``. Equal scores are ordered by the product's ``standing``, ``tie_text`` and code. Bonus
     and standing are optional and may take only a few values. ``keep`` names columns for the result.
 
-    A handful of forms, or a batch with few pairs to expect, is answered by one plain join. Others
-    are searched best first. ``usual_matches`` is a guess at the number of products that a form meets;
-    it only chooses between the two.
+    A handful of forms is answered by one plain join, and any larger batch is searched best first.
     """
     products = products.withColumns({name: F.lit(0) for name in ("bonus", "standing") if name not in products.columns})
     ties = list(dict.fromkeys([tie_text, "code"]))
     columns = list(dict.fromkeys(["score", "place", *ties, *keep]))
 
-    if batch.form_count <= _FEW_FORMS or batch.form_count * usual_matches <= affordable_pairs(products):
-        probes = _probes(batch, scopes)
-        probe_bytes = probes.select(F.sum(row_bytes(probes))).first()[0] or 0
+    if batch.form_count <= _FEW_FORMS:
+        probes, probe_bytes = _probes(batch, scopes)
         pairs = batch.pair_through(_postings(products, scopes, F.lit(0)), probes, [*scopes, "term"], probe_bytes)
         return keep_best(judge(pairs).select("form_id", "max_results", *columns), batch, ties)
 
@@ -72,14 +106,16 @@ def rank_by_terms(
     postings = _postings(products, scopes, _tier(products, tie_text))
 
     def score_blocks(due: DataFrame, due_bytes: int) -> DataFrame:
-        pairs = batch.pair_through(postings, due, [*scopes, "term", *_BLOCK_KEYS], due_bytes)
+        pairs = batch.pair_through(postings, due, [*scopes, "term", *_BLOCK_KEYS, *rules.keys], due_bytes)
         return judge(pairs).select(*FORM_COLUMNS, *columns)
 
-    return search_best_first(batch, _blocks(batch, postings, scopes), score_blocks, ties)
+    return search_best_first(batch, _blocks(batch, postings, scopes, rules), score_blocks, ties)
 
 
-def _probes(batch: RequestBatch, scopes: Sequence[str]) -> DataFrame:
-    return batch.forms.select("form_id", *scopes, F.explode("weights").alias("term", "weight"))
+def _probes(batch: RequestBatch, fields: Sequence[str]) -> tuple[DataFrame, int]:
+    """Each form's terms beside some of its fields, and the measured size of those rows."""
+    probes = batch.forms.select("form_id", *fields, F.explode("weights").alias("term", "weight"))
+    return probes, probes.select(F.sum(row_bytes(probes))).first()[0] or 0
 
 
 def _postings(products: DataFrame, scopes: Sequence[str], tier: Column) -> DataFrame:
@@ -92,39 +128,43 @@ def _postings(products: DataFrame, scopes: Sequence[str], tier: Column) -> DataF
     return postings.select("*", F.explode_outer("impacts").alias("term", "impact")).withColumn("level", level)
 
 
-def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    """The blocks of each form's terms, with their ceilings.
+def _blocks(batch: RequestBatch, postings: DataFrame, scopes: Sequence[str], rules: Restriction) -> DataFrame:
+    """The blocks of each form's terms that may pass its rules, with their ceilings.
 
     A product is sure to be found through the rarest term that it shares with the form. So a block's
     ceiling need only allow for its own term and the more common ones, which puts the long lists of
     common terms last and usually out of reach.
     """
-    term_keys, probes = [*scopes, "term"], _probes(batch, scopes)
-    if batch.fits_broadcast:
+    term_keys, block_keys = [*scopes, "term"], [*_BLOCK_KEYS, *rules.keys]
+    probes, probe_bytes = _probes(batch, [*scopes, *rules.form])
+    fits_broadcast = probe_bytes <= BROADCAST_BYTES.of(probes)
+    if fits_broadcast:
         postings = postings.join(F.broadcast(probes.select(*term_keys)), term_keys, "left_semi")
-    # A term has one block for each level, bonus and place that occur, however many products it has.
+    summary = {"cost": F.count("*"), "impact": F.max("impact"), **rules.summary}
+    # A term has one block for each combination of block keys that occurs, however many products it has.
     terms = (
-        postings.groupBy(*term_keys, *_BLOCK_KEYS)
-        .agg(F.count("*").alias("cost"), F.max("impact").alias("impact"))
+        postings.groupBy(*term_keys, *block_keys)
+        .agg(*(column.alias(name) for name, column in summary.items()))
         .groupBy(*term_keys)
         .agg(
             F.sum("cost").alias("frequency"),
             F.max("impact").alias("top_impact"),
-            F.collect_list(F.struct(*_BLOCK_KEYS, "cost", "impact")).alias("blocks"),
+            F.collect_list(F.struct(*block_keys, *summary)).alias("blocks"),
         )
     )
     more_common = (
         Window.partitionBy("form_id").orderBy(F.desc("frequency"), "term").rowsBetween(Window.unboundedPreceding, -1)
     )
-    if batch.fits_broadcast:
+    if fits_broadcast:
         probed = terms.join(F.broadcast(probes), term_keys)
     else:
         probed = join_skewed(probes, terms, term_keys)
     return (
         probed.withColumn("from_others", F.sum(F.col("weight") * F.col("top_impact")).over(more_common))
         .select("*", F.inline("blocks"))
+        .where(rules.may_pass)
         .withColumn("ceiling", F.expr("weight * impact + coalesce(from_others, 0) + bonus"))
-        .select("form_id", *term_keys, *_BLOCK_KEYS, "cost", "ceiling")
+        .select("form_id", *term_keys, *block_keys, "cost", "ceiling")
     )
 
 

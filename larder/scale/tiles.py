@@ -20,6 +20,7 @@ from larder.scale.settings import TILE_ROWS
 
 VECTOR = ("term_indices", "term_weights")
 _TILE = ("shards", "shard", "tile")
+_SHORT_LIST = 16
 
 # Tasks call the functions below, so they travel with the job and executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,13 +34,17 @@ class Entries(NamedTuple):
     weights: np.ndarray
 
 
-def sparse_entries(tile: pa.Table) -> Entries:
-    """The entries of a tile's vectors, scaled to length one."""
+def _raw_entries(tile: pa.Table) -> Entries:
     indices, weights = (tile[name].combine_chunks() for name in VECTOR)
     rows = np.repeat(np.arange(len(tile)), indices.value_lengths().to_numpy())
-    weights = weights.flatten().to_numpy()
+    return Entries(rows, indices.flatten().to_numpy(), weights.flatten().to_numpy())
+
+
+def sparse_entries(tile: pa.Table) -> Entries:
+    """The entries of a tile's vectors, scaled to length one."""
+    rows, terms, weights = _raw_entries(tile)
     lengths = np.sqrt(np.bincount(rows, weights * weights, len(tile)))
-    return Entries(rows, indices.flatten().to_numpy(), weights / np.where(lengths > 0, lengths, 1)[rows])
+    return Entries(rows, terms, weights / np.where(lengths > 0, lengths, 1)[rows])
 
 
 def _over_shared_terms(*sides: Entries) -> tuple[int, list[Entries]]:
@@ -85,6 +90,24 @@ def nearest_pairs(seeds: pa.Table, products: pa.Table, count: int) -> pa.Table:
     return pa.table([*askers.columns, *found.columns, scores.ravel()], names)
 
 
+def nearest_for_each(seeds: pa.Table, products: pa.Table) -> pa.Table:
+    """:func:`nearest_pairs`, with about as many as each seed's own ``max_results``, and never fewer."""
+    lengths = seeds["max_results"].to_numpy()
+    classes = np.frexp(np.maximum(lengths, _SHORT_LIST))[1]
+    chosen = [classes == number for number in np.unique(classes)] or [classes > 0]
+    return pa.concat_tables(nearest_pairs(seeds.filter(own), products, lengths[own].max(initial=0)) for own in chosen)
+
+
+def text_ceilings(seeds: pa.Table, maxima: pa.Table) -> np.ndarray:
+    """For each seed and row of ``maxima``, a bound on its cosine with any unit vector that is nowhere above that row.
+
+    Weights must not be negative. The maxima give one bound, and the length of the seed's part in their terms another.
+    """
+    width, (asked, offered) = _over_shared_terms(sparse_entries(seeds), _raw_entries(maxima))
+    weights, limits = _dense(asked, len(seeds), width), _dense(offered, len(maxima), width).T
+    return np.minimum(weights @ limits, np.sqrt(weights**2 @ np.sign(limits)))
+
+
 def nearest_in_blocks(
     due: DataFrame, forms: DataFrame, products: DataFrame, block_keys: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -122,8 +145,7 @@ def nearest_in_blocks(
     )
 
     def nearest(seed_tile: pa.Table, product_tile: pa.Table) -> pa.Table:
-        count = seed_tile["max_results"].to_numpy().max(initial=0)
-        return nearest_pairs(seed_tile.drop_columns(_TILE), product_tile.drop_columns(_TILE), count)
+        return nearest_for_each(seed_tile.drop_columns(_TILE), product_tile.drop_columns(_TILE))
 
     columns = [*seeds.select(*seed_columns).dtypes, *products.select(*product_columns).dtypes, ("score", "double")]
     tiles = seeds.groupBy(*_TILE).cogroup(products.groupBy(*_TILE))

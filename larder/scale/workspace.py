@@ -1,12 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from typing import Any
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from larder.scale.settings import core_count
-from larder.sources.storage import file_bytes
+from larder.sources.storage import file_bytes, write_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FEWEST_PARTITIONS = 8
@@ -14,6 +20,9 @@ _ROWS_PER_PARTITION = 500_000
 # Parquet files beyond this size hold several row groups, which Spark reads in parallel.
 _ROW_GROUP_BYTES = 128 << 20
 
+_PACKAGE = Path(__file__).resolve().parents[1]
+_contexts_with_package: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session gets one of its own if none is."""
@@ -31,14 +40,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable on executors where it is not installed."""
+    context = spark.sparkContext
+    if context in _contexts_with_package or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, 'package')}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _contexts_with_package.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
-    """:func:`checkpoint`, and numeric aggregates of the kept rows; each is 0 if there are none."""
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and aggregates of the kept rows, with 0 in place of null."""
     # An Observation would save a job, but in Spark 4.1 it leaves the session unusable for MLlib's models.
     kept = checkpoint(rows)
     return kept, {name: value or 0 for name, value in zip(measures, kept.select(*measures.values()).first())}

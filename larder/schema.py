@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -23,7 +24,11 @@ PRODUCT_FIELDS = (
 )
 OPTIONAL_FIELDS = ("allergens", "countries", "ecoscore_grade", "nova_group", "fiber_100g", "sodium_100g")
 DUMP_ONLY_FIELDS = ("fruits_vegetables_100g", "categories_en", "ingredients_text_en", "quantity", "last_modified_t")
-STORE_FIELDS = ("primary_country", "object_id", "barcode", "legacy_id", "created_at", "updated_at")
+EDITION_FIELD = "last_modified_t"
+DETAIL_FIELDS = (EDITION_FIELD, *OPTIONAL_FIELDS)
+# True for a product whose source has no field for allergens, so that their absence says nothing.
+ALLERGENS_UNKNOWN = "allergens_unknown"
+STORE_FIELDS = ("primary_country", "object_id", "barcode", "legacy_id", "created_at", "updated_at", ALLERGENS_UNKNOWN)
 
 # Energy is in kJ and the others in grams, all per 100 g.
 NUTRIENTS = (
@@ -70,6 +75,8 @@ def _stored_type(name: str) -> DataType:
         return DoubleType()
     if name in TAG_FIELDS:
         return _TEXT_LIST
+    if name == ALLERGENS_UNKNOWN:
+        return BooleanType()
     return TimestampType() if name.endswith("_at") else StringType()
 
 
@@ -81,10 +88,9 @@ PRODUCT_SCHEMA = _schema(
     **{name: _stored_type(name) for name in (*PRODUCT_FIELDS, *OPTIONAL_FIELDS, *STORE_FIELDS)}
 )
 
-# A stored product also says what wrote it: a batch load, or a message of the streamed feed.
-CATALOG_SCHEMA = StructType(
-    [*PRODUCT_SCHEMA, *_schema(load_id=StringType(), feed_id=LongType(), sent_at=TimestampType())]
-)
+# A stored product also says what wrote it: a load, the message that inserted it, or the last one merged into it.
+_ORIGIN = _schema(load_id=StringType(), feed_id=LongType(), sent_at=TimestampType(), merged_id=LongType())
+CATALOG_SCHEMA = StructType([*PRODUCT_SCHEMA, *_ORIGIN])
 
 FEED_SCHEMA = StructType([*_schema(feed_id=LongType(), sent_at=TimestampType()), *RECORD_SCHEMA])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.queries import tables
 from larder.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import LARGE_TABLE_PLANS, session_settings
+from tests.support import COMPILED_CODE, LARGE_TABLE_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +56,9 @@ def stop_words(spark: SparkSession, odd_dir: str) -> tuple[str, ...]:
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, LARGE_TABLE_PLANS):
         yield
+
+
+@pytest.fixture
+def compiled_code(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, COMPILED_CODE):
+        yield

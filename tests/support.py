@@ -22,10 +22,12 @@ LARGE_TABLE_PLANS = {
     settings.FIRST_PASS_DEPTH.key: 16,
     settings.LAST_PASS_PAIRS.key: 0,
     settings.TILE_ROWS.key: 20,
+    settings.CELL_ROWS.key: 8,
     settings.WINDOW_LIMIT.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+COMPILED_CODE = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}
 
 
 @contextmanager

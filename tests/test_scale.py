@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import dot_product
-from larder.scale import settings, workspace
+from larder.scale import joins, settings, workspace
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized, join_skewed
 from larder.scale.ranking import first_rows, middle_values, top_per_group, with_running_total
 from larder.scale.substring import Search, with_hits
-from larder.scale.term_search import rank_by_terms
+from larder.scale.term_search import Restriction, rank_by_terms
 from tests.support import frame, physical_plan, session_settings, tuples
 
 
@@ -50,6 +50,15 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, skewed):
     assert max(tasks.values()) < tasks.total() / 3
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_hot_keys_beyond_the_named_ones_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_NAMED_HOT_KEYS", 2)
+    many, few = spark.range(600).withColumn("key", F.col("id") % 6), spark.range(6).toDF("key")
+    with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: 8}):
+        tasks = tuples(join_skewed(many, few, ["key"]).select("key", F.spark_partition_id().alias("task")))
+    assert len(tasks) == 600 and max(Counter(tasks).values()) < 50
+
+
 def test_only_a_side_of_measured_size_is_broadcast(spark, skewed):
     few = frame(spark, "key string, text string", [("hot", "x" * 5_000)])
     for limit, expected in ((10_000, True), (1_000, False)):
@@ -118,7 +127,7 @@ def search(spark, forms, products, judge):
     weights = F.expr("map_from_arrays(terms, transform(terms, (term, at) -> 1D + at % 2))")
     batch = RequestBatch.of(requests, {name: F.col(name) for name in ("terms", "scope")}, derived={"weights": weights})
     schema = "code string, impacts map<string, double>, bonus double, standing int, scope_hits array<string>"
-    ranked = rank_by_terms(batch, frame(spark, schema, products), judge, len(products), ["scope"])
+    ranked = rank_by_terms(batch, frame(spark, schema, products), judge, Restriction(), ["scope"])
     return batch.answer(ranked, "code", "score")
 
 
@@ -173,6 +182,16 @@ def test_a_term_that_every_product_has_is_read_only_in_part(spark):
     assert sum(read) < len(forms) * len(products) / 20
 
 
+def test_probes_are_not_broadcast_just_because_their_forms_are_small(spark, monkeypatch):
+    scope, broadcast, sent = "s" * 500, F.broadcast, []
+    forms = [(number, 1, [f"{number}-{at}" for at in range(40)], scope) for number in range(10)]
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    with session_settings(spark, {settings.BROADCAST_BYTES.key: 50_000}):
+        found = search(spark, forms, [("p", {"3-0": 1.0}, 0.0, 0, [scope])], with_score)
+        assert tuples(found) == [(3, 1, "p", 1.0)]
+    assert sent and all((rows.select(F.sum(joins.row_bytes(rows))).first()[0] or 0) <= 50_000 for rows in sent)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
