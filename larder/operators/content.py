@@ -1,29 +1,49 @@
 """Exact nearest products by text and nutrition together.
 
 All products share the nutrition features, so an inverted index would pair every seed with every
-product. Instead, each unit vector is reduced to an outline: its nutrition values and the length of
-its text part. Two outlines have a dot product at least as large as the cosine of their vectors. The
-catalog is cut into grid cells by outline, and a seed reads only the cells that can reach its list.
+product. Instead the catalog is sorted by category and nutrition and cut into cells of equal population,
+with ever coarser cells above them. A cell bounds both parts of its vectors: the text by the greatest
+weight of each term, and the rest by a box around their outlines. An outline is a unit vector's nutrition
+values and the length of its text part.
+
+A seed's own neighbourhood gives it a first list. It then descends from the coarsest cells, and opens
+only those that could improve that list.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import constant_array, unit_length
+from larder.functions.numbers import at_nine_decimals
 from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
-from larder.scale.best_first import search_best_first
-from larder.scale.settings import TILE_ROWS
-from larder.scale.tiles import VECTOR, nearest_in_blocks
-from larder.scale.workspace import checkpoint
-
-# The grid gets finer as the catalog grows, up to five steps on each of six axes: at most 15,625 cells.
-_MOST_GRID_STEPS = 5
-_CELLS_PER_TILE = 4
-# A matrix product scores about this many pairs in the time that a join takes for one candidate.
-_PAIRS_PER_CANDIDATE = 32
+from larder.scale.joins import join_sized
+from larder.scale.settings import CELL_ROWS, TILE_ROWS, task_count
+from larder.scale.tiles import VECTOR, nearest_for_each, text_ceilings
+from larder.scale.workspace import checkpoint, ship_package
+
+# The cells directly below a coarser one.
+_BRANCHES = 32
 _AXES = len(ServingModel.NUMBERS)
+_CURVE_BITS = 8
+_SHARD_COUNT_BYTES = 32
+# A ceiling and a score add the same terms in different orders.
+_ROUNDING_SLACK = 1e-12
+_PARTS = (*VECTOR, "z_scores")
+_ORDER = ("main_category", "curve", "copy_key", "code")
+_CELL = """cell long, code string, low array<double>, high array<double>,
+    term_indices array<int>, term_weights array<double>"""
 
 
 def content_similar(seeds: DataFrame, products: DataFrame, model: ServingModel | None) -> DataFrame:
@@ -33,60 +53,141 @@ def content_similar(seeds: DataFrame, products: DataFrame, model: ServingModel |
     """
     if model is None:
         return same_category(seeds, products).withColumn("similarity", F.lit(None).cast("double"))
-    vectors = checkpoint(_outlined_vectors(products, model))
-    batch = seed_batch(seeds, vectors, {name: F.col(name) for name in (*VECTOR, "outline")})
-    blocks = batch.forms.select("form_id", "outline", F.inline(_cell_boxes(vectors))).select(
-        "form_id", "cell", "rows", "cost", _ceiling().alias("ceiling"), F.lit(0).alias("place")
-    )
-    ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, vectors, ["cell"]))
-    return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
-
-
-def _outlined_vectors(products: DataFrame, model: ServingModel) -> DataFrame:
-    """Each product's whole vector, with its ``outline`` and grid ``cell``."""
-    wanted_cells = _CELLS_PER_TILE * model.text.document_count / TILE_ROWS.of(products)
-    steps = min(max(round(wanted_cells ** (1 / _AXES)), 2), _MOST_GRID_STEPS)
-
-    def with_step(cell: Column, value: Column) -> Column:
-        step = F.floor((value + 1) / 2 * steps).cast("int")
-        return cell * steps + F.greatest(F.least(step, F.lit(steps - 1)), F.lit(0))
-
-    axes = constant_array((len(model.text.terms) + axis for axis in range(_AXES)), "int")
-    text_length = (F.size("term_indices") > 0).cast("double")
-    return (
-        model.transform(products)
-        .select(
-            "code",
-            F.concat("term_indices", axes).alias("term_indices"),
-            F.concat("term_weights", "z_scores").alias("term_weights"),
-            unit_length(F.array_append("z_scores", text_length)).alias("outline"),
-        )
-        .withColumn("cell", F.aggregate(F.slice("outline", 1, _AXES), F.lit(0), with_step))
-    )
-
-
-def _cell_boxes(vectors: DataFrame) -> Column:
-    """An array literal of the occupied cells: their size and the box around their outlines."""
-    coordinates = [F.get("outline", axis) for axis in range(_AXES + 1)]
-    boxes = vectors.groupBy("cell").agg(
-        F.ceil(F.count("*") / _PAIRS_PER_CANDIDATE).alias("cost"),
-        F.count("*").alias("rows"),
-        F.array(*map(F.min, coordinates)).alias("low"),
-        F.array(*map(F.max, coordinates)).alias("high"),
-    )
-    return constant_array((row.asDict() for row in boxes.collect()), boxes.schema.simpleString())
-
-
-def _ceiling() -> Column:
-    """The largest dot product that ``outline`` can have with an outline between ``low`` and ``high``.
-
-    The box's best corner gives one bound. Outlines are at most of length one, so their distance
-    gives another.
+    return ContentIndex.build(products, model).nearest(seeds)
+
+
+@dataclass(frozen=True)
+class ContentIndex:
+    """The products' ``vectors``, each in a cell of level 0, and the ``cells`` of all ``levels``."""
+
+    vectors: DataFrame
+    cells: DataFrame
+    levels: int
+    cell_count: int
+    cell_rows: int
+    term_count: int
+
+    @classmethod
+    def build(cls, products: DataFrame, model: ServingModel) -> ContentIndex:
+        """Index the products' serving vectors."""
+        ship_package(products.sparkSession)
+        outline = unit_length(F.array_append("z_scores", (F.size("term_indices") > 0).cast("double")))
+        described = model.transform(products, "main_category").withColumn("outline", outline)
+        described = checkpoint(described.withColumns({"curve": _curve(), "copy_key": F.xxhash64(*_PARTS)}))
+        vectors, count = _numbered(described.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
+        rows = CELL_ROWS.of(products)
+        vectors = vectors.select("code", *_PARTS, "outline", "copy_key", F.expr(f"number div {rows}").alias("cell"))
+
+        cell_count = max(-(-count // rows), 1)
+        levels = [_merged(vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")}))]
+        while cell_count > _BRANCHES ** len(levels):
+            levels.append(_merged(levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))))
+        cells = reduce(DataFrame.union, (cells.withColumn("level", F.lit(at)) for at, cells in enumerate(levels)))
+        return cls(vectors, cells, len(levels), cell_count, rows, len(model.text.terms))
+
+    def nearest(self, seeds: DataFrame) -> DataFrame:
+        """Each indexed seed's nearest other indexed products, with their ``similarity``."""
+        batch = seed_batch(seeds, self.vectors, {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")})
+        order = [at_nine_decimals("score").desc(), "code"]
+        homes = self.vectors.groupBy("copy_key").agg(F.min("cell").alias("home"))
+        home, reach = F.col("home"), F.ceil(F.col("max_results") / self.cell_rows)
+        first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(self.cell_count))
+        forms = batch.forms.join(homes, "copy_key")
+        around_home = forms.withColumn("cell", F.explode(F.sequence(first, last)))
+        nearby = checkpoint(batch.rank(self._scored(around_home), order))
+
+        bars = nearby.where("rank = max_results").select("form_id", at_nine_decimals("score").alias("bar"), "code")
+        forms = checkpoint(forms.join(bars, "form_id", "left").fillna({"bar": -(2**62), "code": ""}))
+        visits = forms.withColumn("cell", F.lit(0).cast("long"))
+        for level in reversed(range(self.levels)):
+            visits = join_sized(self._opened(visits, level), forms, ["form_id"], 2 * batch.total_bytes)
+        further = self._scored(visits.where(~F.col("cell").between(first, last)))
+        ranked = batch.rank(further.unionByName(nearby.drop("rank")), order)
+        return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
+
+    def _opened(self, visits: DataFrame, level: int) -> DataFrame:
+        """For forms that visit cells of the level above, the cells below those that could improve their lists."""
+        cells = self.cells.where(F.col("level") == level)
+        below = cells.withColumns({"child": F.col("cell"), "cell": F.expr(f"cell div {_BRANCHES}")})
+        asking = visits.select("cell", "form_id", "bar", "code", "outline", *VECTOR)
+        return self._cell_by_cell(asking, below, _promising, "form_id long, cell long")
+
+    def _scored(self, visits: DataFrame) -> DataFrame:
+        """For forms that visit cells of level 0, their best products in each, with the ``score``."""
+        axes = constant_array(range(self.term_count, self.term_count + _AXES), "int")
+        whole = F.concat("term_indices", axes).alias(VECTOR[0]), F.concat("term_weights", "z_scores").alias(VECTOR[1])
+        asking = visits.select("cell", "form_id", "max_results", *whole)
+        schema = "form_id long, max_results long, code string, score double"
+        return self._cell_by_cell(asking, self.vectors.select("cell", "code", *whole), nearest_for_each, schema)
+
+    def _cell_by_cell(
+        self, visits: DataFrame, contents: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Let the visitors of each cell meet its contents. A popular cell is repeated for each shard of visitors."""
+        visits = checkpoint(visits)
+        shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS.of(visits)).alias("shards"))
+
+        def sharded(rows: DataFrame, shard: str) -> GroupedData:
+            rows = join_sized(rows, shards, ["cell"], self.cell_count * _SHARD_COUNT_BYTES)
+            rows = rows.withColumn("shard", F.expr(shard)).drop("shards")
+            # Fresh aliases keep the two sides apart, as both derive from the visits.
+            return rows.toDF(*rows.columns).repartition(task_count(rows), "cell", "shard").groupBy("cell", "shard")
+
+        def meet_in_shard(left: pa.Table, right: pa.Table) -> pa.Table:
+            return meet(*(side.drop_columns(["cell", "shard"]) for side in (left, right)))
+
+        visitors = sharded(visits, "pmod(xxhash64(form_id), shards)")
+        repeated = sharded(contents, "explode(sequence(0L, shards - 1))")
+        return visitors.cogroup(repeated).applyInArrow(meet_in_shard, schema)
+
+
+def _curve() -> Column:
+    """An outline's place on a Z-order curve, along which near places have similar nutrition."""
+    steps = [f"bigint(least((outline[{axis}] + 1) / 2, 0.999999D) * {2**_CURVE_BITS})" for axis in range(_AXES)]
+    places = ((step, bit, bit * _AXES + axis) for axis, step in enumerate(steps) for bit in range(_CURVE_BITS))
+    return F.expr(" + ".join(f"shiftleft(bigint(getbit({step}, {bit})), {place})" for step, bit, place in places))
+
+
+def _numbered(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Sorted rows with their ``number`` from 0, and their count. Only the sizes of the partitions are collected."""
+    rows = checkpoint(ordered.withColumns({"chunk": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    chunks = sorted(rows.groupBy("chunk").agg(F.min("id"), F.count("*")).collect())
+    starts = [0, *accumulate(size for _, _, size in chunks)]
+    shifts = {chunk: start - first_id for (chunk, first_id, _), start in zip(chunks, starts)}
+    shift = constant_array((shifts.get(chunk) for chunk in range(max(shifts, default=0) + 1)), "long")
+    return rows.withColumn("number", F.col("id") + F.get(shift, "chunk")), starts[-1]
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """For each ``cell``: the first code, the box and the greatest term weights of its parts."""
+
+    def merge(cell: pa.Table) -> pa.Table:
+        terms, weights = (np.asarray(pc.list_flatten(cell[name])) for name in VECTOR)
+        greatest = np.zeros(terms.max(initial=0) + 1)
+        np.maximum.at(greatest, terms, weights)
+        box = {"low": [_matrix(cell, "low").min(0)], "high": [_matrix(cell, "high").max(0)]}
+        text = dict(zip(VECTOR, ([np.flatnonzero(greatest).astype(np.int32)], [greatest[greatest > 0]])))
+        return pa.table({"cell": cell["cell"][:1], "code": [pc.min(cell["code"])], **box, **text})
+
+    return checkpoint(parts.select("cell", "code", "low", "high", *VECTOR).groupBy("cell").applyInArrow(merge, _CELL))
+
+
+def _promising(forms: pa.Table, cells: pa.Table) -> pa.Table:
+    """The pairs of form and cell whose ceiling beats the form's bar, or equals it with an earlier code.
+
+    A form's outline, with its text part shortened to the best text match in the cell, has a dot product with
+    a product's outline of at least their cosine. The box's best corner bounds that, and so does its distance.
     """
-    corner, squared_distance = F.lit(0.0), F.lit(0.0)
-    for axis in range(_AXES + 1):
-        value, low, high = (F.get(name, axis) for name in ("outline", "low", "high"))
-        gap = F.greatest(low - value, value - high, F.lit(0.0))
-        corner += F.greatest(value * low, value * high)
-        squared_distance += gap * gap
-    return F.least(corner, 1 - squared_distance / 2)
+    outlines = np.repeat(_matrix(forms, "outline")[:, None], len(cells), axis=1)
+    outlines[..., -1] *= text_ceilings(forms, cells)
+    low, high = _matrix(cells, "low"), _matrix(cells, "high")
+    by_corner = np.maximum(outlines * low, outlines * high).sum(2)
+    by_distance = (1 + (outlines**2).sum(2) - ((outlines - outlines.clip(low, high)) ** 2).sum(2)) / 2
+    ceilings = np.floor((np.minimum(by_corner, by_distance) + _ROUNDING_SLACK) * 1e9 + 0.5)
+    is_later = cells["code"].to_numpy() > forms["code"].to_numpy()[:, None]
+    form, cell = np.nonzero(ceilings >= forms["bar"].to_numpy()[:, None] + is_later)
+    return pa.table({"form_id": forms["form_id"].take(form), "cell": cells["child"].take(cell)})
+
+
+def _matrix(rows: pa.Table, outline: str) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows[outline])).reshape(len(rows), _AXES + 1)

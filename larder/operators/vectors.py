@@ -97,11 +97,11 @@ class ServingModel:
     def _numbers(cls) -> dict[str, Column]:
         return {name: finite_or(name) for name in cls.NUMBERS}
 
-    def transform(self, products: DataFrame) -> DataFrame:
-        """Each product's ``code``, its sparse text vector and the array of its ``z_scores``."""
+    def transform(self, products: DataFrame, *keep: str) -> DataFrame:
+        """Each product's ``code`` and ``keep`` columns, its sparse text vector and the array of its ``z_scores``."""
         z_scores = F.array(*self.scaler.z_scores(self._numbers()).values())
         return self.text.transform(spread(products)).select(
-            "code", "term_indices", "term_weights", z_scores.alias("z_scores")
+            "code", *keep, "term_indices", "term_weights", z_scores.alias("z_scores")
         )
 
     def features(self, products: DataFrame) -> DataFrame:
