@@ -8,9 +8,17 @@ from pyspark.sql.types import StructType
 
 from larder.functions.grades import UNKNOWN
 from larder.functions.numbers import finite, parse_decimal
-from larder.functions.text import clean_code, clean_value, split_list
+from larder.functions.text import clean_code, clean_value, or_text, split_list
 from larder.operators.filters import in_markets
-from larder.schema import FIELD_ALIASES, NUMERIC_FIELDS, OPTIONAL_FIELDS, PRODUCT_FIELDS, PRODUCT_SCHEMA, TAG_FIELDS
+from larder.schema import (
+    ALLERGENS_UNKNOWN,
+    FIELD_ALIASES,
+    NUMERIC_FIELDS,
+    OPTIONAL_FIELDS,
+    PRODUCT_FIELDS,
+    PRODUCT_SCHEMA,
+    TAG_FIELDS,
+)
 
 # The markets that the catalog serves, and the fields without which a product is not extracted.
 TARGET_MARKETS = ("morocco", "egypt", "spain", "france", "united-states")
@@ -65,10 +73,9 @@ def drop_keyless(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("code").isNotNull())
 
 
-def fill_defaults(rows: DataFrame) -> DataFrame:
-    """Replace null by ``unknown`` in categorical fields and by the empty text in free text."""
-    defaults = dict.fromkeys(CATEGORICAL_FIELDS, UNKNOWN) | dict.fromkeys(FREE_TEXT_FIELDS, "")
-    return _change_text(rows, defaults, lambda name: F.coalesce(name, F.lit(defaults[name])))
+def fill_defaults(rows: DataFrame, names: Sequence[str] = (*CATEGORICAL_FIELDS, *FREE_TEXT_FIELDS)) -> DataFrame:
+    """Replace null by ``unknown`` in categorical fields and by the empty text in others."""
+    return _change_text(rows, names, lambda name: or_text(name, UNKNOWN if name in CATEGORICAL_FIELDS else ""))
 
 
 def lowercase_text(rows: DataFrame, names: Sequence[str] = FREE_TEXT_FIELDS) -> DataFrame:
@@ -108,6 +115,11 @@ def clean_products(rows: DataFrame) -> DataFrame:
     return split_tags(coerce_numeric(clean_strings(drop_keyless(normalize_code(rows)))))
 
 
+def mark_unknown_allergens(rows: DataFrame) -> DataFrame:
+    """Record that the rows have no allergen column, before a schema gives them an empty one."""
+    return rows if "allergens" in rows.columns else rows.withColumn(ALLERGENS_UNKNOWN, F.lit(True))
+
+
 def as_products(rows: DataFrame) -> DataFrame:
     """A product table from any file in the catalog's schema, with its text left as it is.
 
@@ -118,7 +130,7 @@ def as_products(rows: DataFrame) -> DataFrame:
         is_json = F.col(name).startswith("[")
         return F.coalesce(F.when(is_json, F.from_json(name, "array<string>")), split_list(name))
 
-    typed = _change_text(rename_aliases(rows), NUMERIC_FIELDS, parse_decimal)
+    typed = _change_text(mark_unknown_allergens(rename_aliases(rows)), NUMERIC_FIELDS, parse_decimal)
     return conform(_change_text(typed, TAG_FIELDS, tags), PRODUCT_SCHEMA)
 
 

@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import clean_code
-from larder.operators.cleaning import clean_products, coerce_numeric, conform
+from larder.functions.text import clean_code, clean_value
+from larder.operators.cleaning import clean_products, clean_strings, coerce_numeric, conform, mark_unknown_allergens
 from larder.operators.stats import nutrient_means
 from larder.scale.joins import join_skewed
 from larder.scale.ranking import first_per_group
 from larder.scale.workspace import checkpoint, spread
-from larder.schema import CATALOG_SCHEMA, OPTIONAL_FIELDS, PRODUCT_FIELDS, PRODUCT_SCHEMA, RECORD_SCHEMA, STORE_FIELDS
-from larder.sources.records import first_field, is_well_formed, with_fields
+from larder.schema import ALLERGENS_UNKNOWN, CATALOG_SCHEMA, EDITION_FIELD, PRODUCT_FIELDS, RECORD_SCHEMA
+from larder.sources.records import field_count, first_field, is_well_formed, with_fields
 
 REJECTED_STATUSES = ("malformed", "header", "keyless")
 PROCESSED_STATUSES = ("skipped", "failed", "inserted")
-EDITION_FIELD = "last_modified_t"
+QUARANTINED_STATUSES = ("broken_quoting", "too_many_fields", "keyless")
+# The load id of products that a merge of the feed has inserted.
+FEED_LOAD = "feed"
 # The fields by which listings show a product, and by which equally recent editions are ordered.
 HEADLINE_FIELDS = ("product_name", "brands", "main_category", "nutriscore_grade", "energy_100g")
+_EDITION_TIES = (*HEADLINE_FIELDS, "ingredients_text", "allergens", "countries", "packaging", "country_list")
 _SAMPLE_SIZE = 5
 
 
@@ -38,6 +41,14 @@ def _with_code(records: DataFrame) -> DataFrame:
     )
 
 
+def inspect_records(records: DataFrame) -> DataFrame:
+    """Add each record's ``field_count``, the ``status`` that its own text earns it and, if accepted, its ``code``."""
+    fields = F.when(is_well_formed("raw_record"), field_count("raw_record"))
+    fault = F.when(fields.isNull(), "broken_quoting").when(fields > len(RECORD_SCHEMA), "too_many_fields")
+    status = F.coalesce(fault, "rejection", F.lit("accepted"))
+    return _with_code(records).withColumns({"field_count": fields, "status": status}).drop("rejection")
+
+
 def record_codes(records: DataFrame) -> DataFrame:
     """The ``code`` of every record; null for one that describes no product."""
     return _with_code(records).select("code")
@@ -102,42 +113,60 @@ def _new_object_id() -> Column:
 
 def as_new_entries(products: DataFrame, stored_at: Column, load_id: str | None = None) -> DataFrame:
     """Cleaned products as catalog rows, with an id and audit timestamps."""
-    audit = {"created_at": stored_at, "updated_at": stored_at, "load_id": F.lit(load_id)}
-    return conform(products.withColumns({"object_id": _new_object_id(), **audit}), CATALOG_SCHEMA)
+    audit = {"object_id": _new_object_id(), "created_at": stored_at, "updated_at": stored_at, "load_id": F.lit(load_id)}
+    return conform(mark_unknown_allergens(products).withColumns(audit), CATALOG_SCHEMA)
 
 
-def latest_editions(extract: DataFrame) -> DataFrame:
+def latest_editions(extract: DataFrame, details: DataFrame) -> DataFrame:
     """One cleaned product for each code of an extract: its most recently modified row.
 
+    ``details`` holds the time and the optional fields of the extract's rows, under their ``row_key``.
     Ties go to the smallest values, field by field, so the choice never depends on row order.
     """
-    editions = coerce_numeric(clean_products(extract), [EDITION_FIELD])
-    ties = dict.fromkeys([*HEADLINE_FIELDS, *PRODUCT_FIELDS])
-    return first_per_group(editions, ["code"], [F.desc_nulls_last(EDITION_FIELD), *map(F.asc_nulls_last, ties)])
+
+    def latest(rows: DataFrame, key: str) -> DataFrame:
+        names = [name for name in dict.fromkeys([EDITION_FIELD, *_EDITION_TIES, *rows.columns]) if name in rows.columns]
+        order = [F.desc_nulls_last(name) if name == EDITION_FIELD else F.asc_nulls_last(name) for name in names]
+        return first_per_group(rows, [key], order)
+
+    best_details = latest(coerce_numeric(clean_strings(details), [EDITION_FIELD]), "row_key")
+    editions = extract.distinct().join(best_details, "row_key", "left")
+    return latest(clean_products(editions.withColumn("country_list", clean_value("countries_tags"))), "code")
+
+
+def feed_messages(feed: DataFrame) -> DataFrame:
+    """The cleaned messages that can be merged: those with a code and a time."""
+    return clean_products(spread(feed).where(F.col("sent_at").isNotNull()))
 
 
-def feed_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The catalog rows that the feed adds or replaces, with an ``outcome`` of inserted or updated.
+def feed_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The catalog rows that :func:`feed_messages` add or change, with an ``outcome`` of inserted or updated.
 
     A code's latest message wins, and replaces a stored product only if it is newer. Fields that
-    messages do not carry, such as ids and declared allergens, keep their stored values.
+    messages do not carry, such as ids and declared allergens, keep their stored values. Merging a feed
+    in parts, in any order, gives the same catalog as merging it at once.
     """
-    messages = clean_products(spread(feed).where(F.col("sent_at").isNotNull()))
     first_seen = messages.groupBy("code").agg(F.min("sent_at").alias("first_sent_at"))
     winners = first_per_group(messages, ["code"], [F.desc("sent_at"), F.desc("feed_id")])
-    kept = stored.select("code", F.lit(True).alias("is_stored"), *OPTIONAL_FIELDS, *STORE_FIELDS)
-    is_new = F.col("is_stored").isNull()
+    old, sent_at = F.col("old"), F.col("sent_at")
+    is_new = old.isNull()
+    breaks_tie = (sent_at == old["updated_at"]) & (F.col("feed_id") > old["merged_id"])
+    wins = is_new | (sent_at > old["updated_at"]) | breaks_tie
+    dates_back = is_new | ((old["load_id"] == FEED_LOAD) & (F.col("first_sent_at") < old["created_at"]))
+    changed = {
+        **{name: F.when(wins, F.col(name)) for name in PRODUCT_FIELDS},
+        "updated_at": F.when(wins, sent_at),
+        "merged_id": F.when(wins, F.col("feed_id")),
+        "created_at": F.when(dates_back, F.col("first_sent_at")),
+        "object_id": F.when(is_new, _new_object_id()),
+        "load_id": F.when(is_new, FEED_LOAD),
+        ALLERGENS_UNKNOWN: F.when(is_new, True),
+    }
+    fields = (changed[name].otherwise(old[name]) if name in changed else old[name] for name in CATALOG_SCHEMA.names)
     return (
         winners.join(first_seen, "code")
-        .join(kept, "code", "left")
-        .where(is_new | (F.col("sent_at") > F.col("updated_at")))
-        .withColumns(
-            {
-                "outcome": F.when(is_new, "inserted").otherwise("updated"),
-                "object_id": F.coalesce("object_id", _new_object_id()),
-                "created_at": F.coalesce("created_at", "first_sent_at"),
-                "updated_at": F.col("sent_at"),
-            }
-        )
-        .select("outcome", *PRODUCT_SCHEMA.names)
+        .join(conform(stored, CATALOG_SCHEMA).select("code", F.struct("*").alias("old")), "code", "left")
+        .where(wins | dates_back)
+        .select(F.when(is_new, "inserted").otherwise("updated"), *fields)
+        .toDF("outcome", *CATALOG_SCHEMA.names)
     )

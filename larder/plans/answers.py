@@ -1,11 +1,14 @@
 """Jobs that precompute answers and store them for a web front end to serve."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.operators import recipes
 from larder.operators.views import recipe_view, with_view
+from larder.plans.catalog import DELIVERY_LOAD, Catalog, CatalogLoad, build_from_dump
 from larder.scale.workspace import checkpoint
 from larder.sources import files
 
@@ -26,6 +29,21 @@ def publish_recipe_answers(requests: DataFrame, products: DataFrame, output_path
     return answers
 
 
+def answer_recipes_from_sources(
+    catalog: Catalog, dump_path: str, records: DataFrame, requests: DataFrame, loaded_at: datetime, quoted: bool = False
+) -> DataFrame:
+    """Replace the catalog by the dump's products, add the delivered ones and answer recipes from what is stored.
+
+    Each answer names the product's ``source``. Deliveries declare no allergens, so for their products an
+    excluded allergen is sought in the ingredients.
+    """
+    build_from_dump(catalog, dump_path, loaded_at, quoted=quoted)
+    CatalogLoad(catalog, records, DELIVERY_LOAD, loaded_at).run()
+    products = catalog.products()
+    answers = checkpoint(recipes.recommend(requests, products))
+    return with_view(answers, products, [F.col("load_id").alias("source"), F.col("allergens")])
+
+
 def publish_seed_lists(lists: DataFrame, output_path: str) -> DataFrame:
     """Replace a table of recommendation lists, laid out for lookups by ``seed_code``, and return it."""
     return files.write_sorted(checkpoint(lists), output_path, "seed_code", "rank")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from larder.operators import loading
 from larder.operators.cleaning import TARGET_MARKETS, conform, drop_keyless, normalize_code
 from larder.operators.stats import dimension_table
-from larder.plans.extract import extract_markets
+from larder.plans.extract import extract_markets, row_key
 from larder.scale.settings import task_count
 from larder.scale.workspace import checkpoint
 from larder.schema import CATALOG_SCHEMA, DUMP_SCHEMA, PRODUCT_FIELDS, PRODUCT_SCHEMA
@@ -24,6 +24,7 @@ from larder.sources.keyed_table import KeyedTable
 logger = logging.getLogger(__name__)
 
 MOST_BRANDS = 1_000
+DUMP_LOAD, DELIVERY_LOAD = "dump", "delivery"
 
 
 def rebuild_dimensions(products: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -114,15 +115,18 @@ def build_from_dump(
     loaded_at: datetime,
     markets: Sequence[str] = TARGET_MARKETS,
     schema: StructType | None = DUMP_SCHEMA,
+    quoted: bool = False,
 ) -> DataFrame:
     """Replace the catalog by the latest edition of each complete product of the dump's markets.
 
-    The extract is kept as ``extract.csv``, with the time of modification after the product fields.
-    Returns the cleaned code of each of its rows.
+    The 22-column extract is kept as ``extract.csv``. Beside it, ``extract_details.parquet`` holds the time of
+    modification, the allergens and the other optional fields. Returns the cleaned code of each extracted row.
     """
-    load_id, extract_path, columns = "dump", f"{catalog.path}/extract.csv", [*PRODUCT_FIELDS, loading.EDITION_FIELD]
-    extract = extract_markets(catalog.spark, dump_path, extract_path, markets, columns=columns, schema=schema)
-    catalog.start_from(loading.as_new_entries(loading.latest_editions(extract), F.lit(loaded_at), load_id))
+    spark, load_id = catalog.spark, DUMP_LOAD
+    extract_path, details_path = f"{catalog.path}/extract.csv", f"{catalog.path}/extract_details.parquet"
+    extract = extract_markets(spark, dump_path, extract_path, markets, False, schema, quoted, details_path)
+    editions = loading.latest_editions(extract.select("*", row_key()), files.read_parquet(spark, details_path))
+    catalog.start_from(loading.as_new_entries(editions, F.lit(loaded_at), load_id))
     codes = drop_keyless(normalize_code(extract)).select("code")
     catalog.finish_load(load_id, codes)
     return codes
@@ -133,7 +137,7 @@ def merge_feed(catalog: Catalog, feed: DataFrame) -> DataFrame:
 
     Only the changed rows are written. Returns their ``code`` and ``outcome``.
     """
-    changes = checkpoint(loading.feed_changes(feed, catalog.products()))
+    changes = checkpoint(loading.feed_changes(loading.feed_messages(feed), catalog.products()))
     catalog.table.upsert(conform(changes, CATALOG_SCHEMA))
     return changes.select("code", "outcome")
 

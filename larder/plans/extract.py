@@ -3,12 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.cleaning import TARGET_MARKETS, complete_rows, market_rows, rename_aliases, select_columns
+from larder.operators.cleaning import (
+    TARGET_MARKETS,
+    complete_rows,
+    conform,
+    market_rows,
+    rename_aliases,
+    select_columns,
+)
 from larder.scale.workspace import checkpoint
-from larder.schema import DUMP_SCHEMA, PRODUCT_FIELDS
+from larder.schema import DETAIL_FIELDS, DUMP_SCHEMA, PRODUCT_FIELDS, RECORD_SCHEMA, text_schema
 from larder.sources import files, storage
 
 logger = logging.getLogger(__name__)
@@ -16,26 +24,40 @@ logger = logging.getLogger(__name__)
 REPORT = "_report.json"
 
 
+def row_key() -> Column:
+    """A digest of a row's 22 product fields."""
+    return F.unhex(F.sha2(F.to_json(F.array(*PRODUCT_FIELDS)), 256)).alias("row_key")
+
+
 def extract_markets(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     markets: Sequence[str] = TARGET_MARKETS,
     single_file: bool = False,
-    columns: Sequence[str] = PRODUCT_FIELDS,
     schema: StructType | None = DUMP_SCHEMA,
+    quoted: bool = False,
+    details_path: str | None = None,
 ) -> DataFrame:
     """Replace the CSV folder at ``output_path`` with the extract, and return it as written.
 
     Values stay the dump's own text. The row and column counts after each step are logged and kept in
-    the folder as ``_report.json``. With ``schema=None`` the dump's header names its columns.
+    the folder as ``_report.json``. With ``schema=None`` the dump's header names its columns; for
+    ``quoted`` see :func:`files.read_dump`. A Parquet table at ``details_path`` gets the fields that the 22 columns
+    have no room for, under each row's :func:`row_key`.
     """
     storage.require_apart(spark, input_path, output_path)
-    in_markets = market_rows(rename_aliases(files.read_dump(spark, input_path, schema)), markets)
+    in_markets = market_rows(rename_aliases(files.read_dump(spark, input_path, schema, quoted)), markets)
     # Parsing the dump is the costly part, so the counts and the export share one pass over it.
+    columns = [*PRODUCT_FIELDS, *(DETAIL_FIELDS if details_path else ())]
     parsed = checkpoint(select_columns(in_markets, columns))
-    complete = complete_rows(parsed, columns)
+    kept = complete_rows(parsed, columns)
+    complete = conform(kept, RECORD_SCHEMA)
     files.write_csv(complete, output_path, single_file)
+    if details_path:
+        details = [name for name in DETAIL_FIELDS if name in kept.columns]
+        keyed = conform(kept, text_schema([*PRODUCT_FIELDS, *details])).select(row_key(), *details)
+        files.write_parquet(keyed, details_path)
 
     report = {
         "in_markets": {"rows": parsed.count(), "columns": len(in_markets.columns)},

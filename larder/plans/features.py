@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.grades import UNKNOWN
 from larder.functions.text import split_list
 from larder.operators import cleaning, features, numeric, quality
 from larder.operators.tfidf import INGREDIENT_TERMS, english_stop_words
@@ -82,7 +81,7 @@ def preprocess_ingredients(
         .transform(cleaning.conform, text_schema(PREPROCESSED_FIELDS))
         .transform(cleaning.rename_aliases)
         .transform(cleaning.lowercase_text)
-        .fillna({"nutriscore_grade": UNKNOWN})
+        .transform(cleaning.fill_defaults, ["nutriscore_grade"])
     )
     model = INGREDIENT_TERMS.fit(rows, english_stop_words() if stop_words is None else stop_words)
     processed = model.transform(spread(rows)).withColumns(

@@ -9,15 +9,25 @@ from larder.functions.numbers import finite
 from larder.functions.text import or_text
 from larder.operators import cleaning
 from larder.operators.loading import HEADLINE_FIELDS, load_counters
-from larder.plans.catalog import Catalog, CatalogLoad, build_from_dump, merge_feed, rebuild_dimensions, validate_load
+from larder.plans.answers import answer_recipes_from_sources
+from larder.plans.catalog import (
+    DELIVERY_LOAD,
+    Catalog,
+    CatalogLoad,
+    build_from_dump,
+    merge_feed,
+    rebuild_dimensions,
+    validate_load,
+)
 from larder.plans.extract import extract_markets
+from larder.plans.intake import take_in_files
 from larder.queries import tables
+from larder.scale.joins import join_sized
 from larder.scale.workspace import new_folder, spread
 from larder.schema import OPTIONAL_FIELDS, PRODUCT_FIELDS
 from larder.sources.files import write_dump
 
 LOAD_TIME = datetime(2024, 4, 1, tzinfo=UTC)
-_LOAD_ID = "delivery"
 
 
 def _dump_files(spark: SparkSession, data_dir: str) -> str:
@@ -29,7 +39,7 @@ def _dump_files(spark: SparkSession, data_dir: str) -> str:
 
 def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's complete products of five markets, exported as CSV and read back."""
-    return extract_markets(spark, _dump_files(spark, data_dir), new_folder(spark, "extract"))
+    return extract_markets(spark, _dump_files(spark, data_dir), new_folder(spark, "extract"), quoted=True)
 
 
 def clean_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +48,22 @@ def clean_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_products(cleaning.select_columns(dump, [*PRODUCT_FIELDS, *OPTIONAL_FIELDS]))
 
 
+def delivery_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that can be recovered from the delivered files, with its lines and what became of it."""
+    records, folder = tables.table(spark, data_dir, "load_records"), new_folder(spark, "intake")
+    # Each file is written in a folder named by a digest, as its own name may hold any character.
+    keyed = records.withColumn("file", F.sha2("file_name", 256))
+    in_order = keyed.repartition("file").sortWithinPartitions("file", "record_id")
+    in_order.select("file", "raw_record").write.partitionBy("file").text(f"{folder}/files")
+    found = take_in_files(spark, f"{folder}/files", f"{folder}/result")
+    by_key = found.withColumn("file", F.regexp_extract("file_name", r"file=(\w+)/[^/]+$", 1)).drop("file_name")
+    return join_sized(by_key, keyed.select("file", "file_name").distinct(), ["file"]).select(*found.columns)
+
+
 def catalog_load(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """The products that a load of the delivered records adds to the catalog."""
     records = tables.table(spark, data_dir, "load_records")
-    load = CatalogLoad(tables.catalog_copy(spark, data_dir), records, _LOAD_ID, loaded_at)
+    load = CatalogLoad(tables.catalog_copy(spark, data_dir), records, DELIVERY_LOAD, loaded_at)
     load.run()
     return load.inserted().select(*PRODUCT_FIELDS, "created_at", "updated_at")
 
@@ -49,8 +71,8 @@ def catalog_load(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_
 def catalog_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's records in a load that stops after its first batch and starts again."""
     catalog, records = tables.catalog_copy(spark, data_dir), tables.table(spark, data_dir, "load_records")
-    next(CatalogLoad(catalog, records, _LOAD_ID, LOAD_TIME).insert_batches(3))
-    resumed = CatalogLoad(catalog, records, _LOAD_ID, LOAD_TIME)
+    next(CatalogLoad(catalog, records, DELIVERY_LOAD, LOAD_TIME).insert_batches(3))
+    resumed = CatalogLoad(catalog, records, DELIVERY_LOAD, LOAD_TIME)
     resumed.run(batches=2)
     return load_counters(resumed.classified)
 
@@ -70,11 +92,20 @@ def dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh catalog from the dump, with the number of extracted rows behind each product."""
     catalog = Catalog(spark, new_folder(spark, "catalog"))
-    codes = build_from_dump(catalog, _dump_files(spark, data_dir), LOAD_TIME)
+    codes = build_from_dump(catalog, _dump_files(spark, data_dir), LOAD_TIME, quoted=True)
     sources = codes.groupBy("code").agg(F.count("*").alias("source_rows"))
     return catalog.products().select("code", *HEADLINE_FIELDS).join(sources, "code")
 
 
+def dump_to_recipe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the recipe requests from a fresh catalog of the dump and the deliveries."""
+    catalog, dump_path = Catalog(spark, new_folder(spark, "catalog")), _dump_files(spark, data_dir)
+    records, requests = (tables.table(spark, data_dir, name) for name in ("load_records", "recipe_requests"))
+    return answer_recipes_from_sources(catalog, dump_path, records, requests, LOAD_TIME, quoted=True).select(
+        "request_id", "rank", "code", "source", "product_name", "allergens", "match_score", "relevance_score"
+    )
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the feed is merged in, and whether each product was inserted, updated or kept."""
     catalog = tables.catalog_copy(spark, data_dir)

@@ -1,8 +1,8 @@
 split_records AS (
     SELECT record_id, file_name,
-           regexp_full_match(',' || raw_record, '(,("([^"]|"")*"|[^",\r\n]*))+(\r?\n)?') AS is_quoted_well,
+           regexp_full_match(',' || raw_record, '(,("([^"]|"")*"|[^",\n]*))+(\r?\n)?') AS is_quoted_well,
            [CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(',' || raw_record, ',("([^"]|"")*"|[^",\r\n]*)', 1)] AS f
+            FOR field IN regexp_extract_all(',' || raw_record, ',("([^"]|"")*"|[^",\n]*)', 1)] AS f
     FROM load_records
 ),
 delivered (envelope, $product_fields) AS (

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from larder.scale.settings import task_count
 from larder.schema import DUMP_SCHEMA
-from larder.sources.storage import first_existing
+from larder.sources.storage import file_bytes, first_existing
+
+_PACKED_BYTES_PER_TASK = 32 << 20
 
 # RFC 4180: quotes are doubled, a backslash is plain text and padding belongs to the value.
 _DIALECT = {
@@ -34,9 +37,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     return reader.csv(first_existing(spark, path), schema=schema)
 
 
-def read_dump(spark: SparkSession, path: str, schema: StructType | None = DUMP_SCHEMA) -> DataFrame:
-    """The raw export: headed, tab-separated files, gzipped or not."""
-    return read_csv(spark, path, schema, sep="\t")
+def read_dump(
+    spark: SparkSession, path: str, schema: StructType | None = DUMP_SCHEMA, quoted: bool = False
+) -> DataFrame:
+    """The raw export: headed, tab-separated files, gzipped or not.
+
+    As published, each line is a row and a quote is plain text. Files from :func:`write_dump` are ``quoted``, so
+    their fields may hold tabs and line breaks. Spark splits plain, unquoted files. Any other file is read by
+    one task, so its rows are dealt out over the cluster at once.
+    """
+    rows = read_csv(spark, path, schema, sep="\t", **({} if quoted else {"quote": "", "multiLine": False}))
+    whole_files = [name for name in rows.inputFiles() if quoted or name.endswith(".gz")]
+    if not 0 < len(whole_files) < task_count(rows):
+        return rows
+    return rows.repartition(max(task_count(rows), file_bytes(spark, whole_files) // _PACKED_BYTES_PER_TASK))
 
 
 def read_table(spark: SparkSession, path: str, fallback_path: str | None = None) -> DataFrame:
@@ -76,7 +90,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False, **options:
 
 
 def write_dump(rows: DataFrame, path: str) -> None:
-    """Replace a folder of files in the format of the raw export."""
+    """Replace a folder of files in the format of the raw export, with quotes where a field needs them."""
     write_csv(rows, path, sep="\t", compression="gzip")
 
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.scale.joins import key_filter
 from larder.scale.ranking import first_per_group
+from larder.scale.settings import LIVE_FOLDERS
 from larder.sources import storage
 from larder.sources.files import small_table
 
@@ -32,15 +34,20 @@ class KeyedTable:
         """Whether any write has completed."""
         return bool(self._current_folders())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none before the first write."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now; none before the first write.
+
+        With ``matching``, only those that agree with one of its rows on the key columns that it has. They
+        are picked as the files are read, so the rest of the table is never shuffled.
+        """
         folders, reader = self._current_folders(), self.spark.read.schema(f"{self.schema}, {_VERSION} int")
         if not folders:
             return small_table(self.spark, [], self.schema)
-        rows = reader.parquet(*(folder for folder in folders if not folder.endswith(_UPSERTS)))
+        wanted = (lambda rows: rows) if matching is None else key_filter(matching)
+        rows = wanted(reader.parquet(*(folder for folder in folders if not folder.endswith(_UPSERTS))))
         upserts = [folder for folder in folders if folder.endswith(_UPSERTS)]
         if upserts:
-            changes = reader.parquet(*upserts)
+            changes = wanted(reader.parquet(*upserts))
             latest = first_per_group(changes, self.keys, [F.desc(_VERSION)]) if upserts[1:] else changes
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest)
@@ -62,6 +69,11 @@ class KeyedTable:
         """Fold the changes into a new snapshot, after which older folders are no longer read."""
         self.replace(self.read())
 
+    def compact_if_scattered(self) -> None:
+        """Bound the number of folders that a table which changes often is read from."""
+        if len(self._current_folders()) > LIVE_FOLDERS.in_session(self.spark):
+            self.compact()
+
     def _folder_names(self) -> list[str]:
         names = storage.child_names(self.spark, self.path)
         return [name for name in names if name.partition("-")[0].isdigit()]

@@ -1,47 +1,147 @@
 """Delivered CSV records, held one per row as text so that a bad one cannot stop a load."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.arrays import ColumnOrName
-from larder.functions.text import or_text
-from larder.scale.ranking import with_running_total
-from larder.schema import RECORD_SCHEMA, text_schema
-from larder.sources.files import read_csv, read_parquet
+from larder.scale.workspace import checkpoint
+from larder.sources.files import read_parquet
+from larder.sources.storage import first_existing
 
-# One RFC 4180 field. The quantifiers are possessive, so long texts need no backtracking.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+# RFC 4180: what stands between quotes, and one field. The quantifiers are possessive, so nothing backtracks.
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED}"|[^",\n]*+'
+# What takes a line from the start of a field to its end, either outside or inside quotes.
+_TO_CLOSED_END = rf"(?:(?:{_FIELD}),)*+(?:{_FIELD})\r?\z"
+_TO_OPEN_END = rf'(?:(?:{_FIELD}),)*+"{_QUOTED}\z'
+
+LINES_PER_CHUNK = 200_000
+_CHUNK = ("file_name", "split", "part")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A delivery as rows of ``record_id``, ``file_name`` and ``raw_record``.
 
-    A ``.parquet`` path holds such rows already. Anything else is read as CSV files, whose records
-    are numbered by file name and then by their place in the file.
+    A ``.parquet`` path holds such rows already. Anything else is read by :func:`recover_records`.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path)
-    # One spare column shows that a line has too many fields, without failing the read.
-    lines = read_csv(spark, path, text_schema([*RECORD_SCHEMA.names, "surplus"]), header=False)
-    fields = F.array(*map(or_text, RECORD_SCHEMA.names), "surplus")
-    records = lines.select(
+    return recover_records(read_lines(spark, path)).select("record_id", "file_name", "raw_record")
+
+
+def read_lines(spark: SparkSession, path: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The ``text`` of every line of a file or folder, in ordered chunks. Only a line feed ends a line."""
+    lines = spark.read.text(first_existing(spark, path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        F.array_join(F.transform(fields, _quote), ",").alias("raw_record"),
+        F.col("value").alias("text"),
     )
-    return with_running_total(records, [], ["file_name", "place"]).select(
-        F.col("running_total").alias("record_id"), "file_name", "raw_record"
+    return checkpoint(lines.withColumn("part", F.expr(f"place div {lines_per_chunk}")))
+
+
+def recover_records(lines: DataFrame) -> DataFrame:
+    """The records in :func:`read_lines`: ``record_id``, ``file_name``, ``first_line``, ``line_count``, ``raw_record``.
+
+    A line that leaves a quote open joins the lines up to the closing quote only if together they are quoted
+    soundly. Otherwise it is a record by itself, so a stray quote costs one line and not those after it.
+    Ids rise by file name and then by line. Each chunk is read by its own task, which needs only a few
+    totals of the file's other chunks.
+    """
+    text, closes = F.col("text"), F.col("closes")
+    # For a line that begins inside quotes: null if it ends inside them too, else whether it ends the record soundly.
+    stays_open = text.rlike(rf'\A{_QUOTED}(?:\z|",{_TO_OPEN_END})')
+    lines = lines.withColumn("closes", F.when(~stays_open, text.rlike(rf'\A{_QUOTED}"(?:\r?\z|,{_TO_CLOSED_END})')))
+    numbered = _with_line_and_outlook(lines)
+    is_link = text.rlike(rf"\A{_TO_OPEN_END}") & F.col("will_close")
+    linked = _with_open_link(numbered.withColumns({"link": is_link.cast("long"), "ends_chain": closes & ~is_link}))
+
+    whole = F.coalesce("open_link", F.when(F.col("link") == 1, F.col("links_before") + 1))
+    is_last = F.col("open_link").isNotNull() & closes
+    parts = checkpoint(
+        linked.select(
+            "file_name",
+            "record_id",
+            "first_line",
+            whole.alias("whole"),
+            F.when(whole.isNull() | is_last, F.regexp_replace(text, r"\r\z", "")).otherwise(text).alias("raw_record"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("first_line", "raw_record")))["raw_record"]
+    joined = parts.dropna(subset="whole").groupBy("file_name", "whole").agg(
+        F.min("record_id").alias("record_id"),
+        F.min("first_line").alias("first_line"),
+        F.array_join(in_order, "\n").alias("raw_record"),
+        F.count("*").cast("int").alias("line_count"),
+    )
+    single = parts.where(F.col("whole").isNull()).withColumn("line_count", F.lit(1))
+    return single.unionByName(joined).select("record_id", "file_name", "first_line", "line_count", "raw_record")
+
+
+def _with_line_and_outlook(lines: DataFrame) -> DataFrame:
+    """Number the lines in their file and overall, and say whether a quote left open ``will_close`` soundly."""
+    in_file, count = Window.partitionBy("file_name"), F.col("count")
+    chunks = (
+        lines.groupBy(*_CHUNK)
+        .agg(F.count("*").alias("count"), F.min_by("closes", F.nvl2("closes", "place", F.lit(None))).alias("closes"))
+        .select(
+            *_CHUNK,
+            (F.sum(count).over(Window.orderBy(*_CHUNK)) - count).alias("ids_before"),
+            (F.sum(count).over(in_file.orderBy("split", "part")) - count).alias("lines_before"),
+            F.last("closes", True).over(_before(in_file.orderBy(F.desc("split"), F.desc("part")))).alias("later"),
+        )
+    )
+    in_chunk = Window.partitionBy(*_CHUNK)
+    number = F.row_number().over(in_chunk.orderBy("place"))
+    next_verdict = F.last("closes", True).over(_before(in_chunk.orderBy(F.desc("place"))))
+    return lines.join(chunks, list(_CHUNK)).withColumns(
+        {
+            "will_close": F.coalesce(next_verdict, "later", F.lit(False)),
+            "record_id": F.col("ids_before") + number,
+            "first_line": F.col("lines_before") + number,
+        }
     )
 
 
-def is_well_formed(record: ColumnOrName, schema: StructType) -> Column:
-    """Whether the quoting is sound and the schema has room for every field.
+def _with_open_link(lines: DataFrame) -> DataFrame:
+    """Add the number of the link whose record a line continues, if it continues one.
+
+    A link is a line that could open a record. The line that closes one may look like a link too, so in an
+    unbroken chain of links the first, third and so on open a record, and the others close it.
+    """
+    earlier = _before(Window.partitionBy(*_CHUNK).orderBy("place"))
+    lines = lines.withColumn("own_links", F.coalesce(F.sum("link").over(earlier), F.lit(0)))
+    at_chain_end = F.max(F.when(F.col("ends_chain"), F.col("own_links")))
+    earlier_chunks = _before(Window.partitionBy("file_name").orderBy("split", "part"))
+    chunks = (
+        lines.groupBy(*_CHUNK)
+        .agg(F.sum("link").alias("links"), at_chain_end.alias("at_chain_end"))
+        .withColumn("offset", F.coalesce(F.sum("links").over(earlier_chunks), F.lit(0)))
+        .select(*_CHUNK, "offset", F.max(F.col("offset") + F.col("at_chain_end")).over(earlier_chunks).alias("carried"))
+    )
+    links_before = F.col("offset") + F.col("own_links")
+    before_chain = F.coalesce(F.col("offset") + at_chain_end.over(earlier), "carried", F.lit(0))
+    open_link = F.when((links_before - before_chain) % 2 == 1, links_before)
+    return lines.join(chunks, list(_CHUNK)).withColumns({"links_before": links_before, "open_link": open_link})
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def is_well_formed(record: ColumnOrName, schema: StructType | None = None) -> Column:
+    """Whether the quoting is sound and the schema, if one is given, has room for every field.
 
     Spark's CSV parser guesses at broken quoting, so it cannot tell a cut record from a short one.
     """
-    pattern = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{0,{len(schema) - 1}}}+(?:\r?\n)?\z"
-    return F.rlike(record, F.lit(pattern))
+    further = f"{{0,{len(schema) - 1}}}" if schema else "*"
+    return F.rlike(record, F.lit(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){further}+(?:\r?\n)?\z"))
+
+
+def field_count(record: ColumnOrName) -> Column:
+    """The number of fields of a well-formed record, empty ones included."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",(?:{_FIELD})"))
 
 
 def first_field(record: ColumnOrName) -> Column:
@@ -56,10 +156,6 @@ def with_fields(rows: DataFrame, record: str, schema: StructType) -> DataFrame:
     return rows.withColumn(record, F.transform(fields, _unquote)).withColumns(named).drop(record)
 
 
-def _quote(field: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-
-
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

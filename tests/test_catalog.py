@@ -79,7 +79,7 @@ def test_building_from_the_dump_again_gives_the_same_catalog(spark, odd_dir, tmp
     built = []
     for partitions in (1, 3):
         write_dump(dump.repartition(partitions), str(tmp_path / "dump"))
-        build_from_dump(catalog, str(tmp_path / "dump"), NOW)
+        build_from_dump(catalog, str(tmp_path / "dump"), NOW, quoted=True)
         built.append(catalog.products())
     assert_unchanged(*built)
     assert built[1].count() == built[1].select("code").distinct().count() > 0

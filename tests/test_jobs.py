@@ -32,8 +32,8 @@ def numbered(forms):
 def test_the_extract_replaces_its_folder_and_reports_counts(spark, odd_dir, tmp_path):
     dump, output = str(tmp_path / "dump"), tmp_path / "extract"
     files.write_dump(tables.table(spark, odd_dir, "product_dump").repartition(3), dump)
-    everywhere = extract_markets(spark, dump, str(output)).count()
-    spanish = extract_markets(spark, dump, str(output), ["Spain"], single_file=True).count()
+    everywhere = extract_markets(spark, dump, str(output), quoted=True).count()
+    spanish = extract_markets(spark, dump, str(output), ["Spain"], single_file=True, quoted=True).count()
     report = json.loads((output / "_report.json").read_text())
     assert 0 < spanish < everywhere and len(list(output.glob("part-*"))) == 1
     assert report["complete"] == {"rows": spanish, "columns": 22}

@@ -31,7 +31,7 @@ def test_csv_round_trip(spark, texts, tmp_path, single_file):
 def test_dump_round_trip(spark, texts, tmp_path):
     files.write_dump(texts, str(tmp_path / "dump"))
     assert {path.suffix for path in tmp_path.glob("dump/part-*")} == {".gz"}
-    assert tuples(files.read_dump(spark, str(tmp_path / "dump"), texts.schema)) == tuples(texts)
+    assert tuples(files.read_dump(spark, str(tmp_path / "dump"), texts.schema, quoted=True)) == tuples(texts)
 
 
 def test_json_round_trip(texts, tmp_path):
