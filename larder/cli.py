@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import recipes, search
+from larder.operators import browse, recipes, search
 from larder.operators.cleaning import TARGET_MARKETS
 from larder.operators.tfidf import english_stop_words, stop_word_list
 from larder.operators.views import summary_view, with_view
-from larder.plans import catalog, extract, features, models
+from larder.plans import catalog, extract, features, intake, models, serving
 from larder.plans.catalog import Catalog
 from larder.queries.registry import all_queries
 from larder.scale.workspace import checkpoint
@@ -38,19 +38,31 @@ def _stop_words(spark: SparkSession, args: Arguments) -> tuple[str, ...]:
     return stop_word_list(files.read_table(spark, args.stop_words)) if args.stop_words else english_stop_words()
 
 
+def _products(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The products of a catalog folder, or of a Parquet or CSV table."""
+    stored = Catalog(spark, args.input)
+    return stored.products() if stored.table.exists() else features.read_products(spark, args.input)
+
+
 def _print_answer(rows: DataFrame) -> None:
-    for row in rows.collect():
+    for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(), ensure_ascii=False))
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Cut a raw dump down to the complete products of some markets, as CSV."""
-    extract.extract_markets(spark, args.input, args.output, args.markets, args.single_file, schema=None)
+    extract.extract_markets(spark, args.input, args.output, args.markets, args.single_file, None, args.quoted)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build a fresh catalog from a raw dump."""
-    catalog.build_from_dump(Catalog(spark, args.catalog), args.input, datetime.now(UTC), args.markets, schema=None)
+    target = Catalog(spark, args.catalog)
+    catalog.build_from_dump(target, args.input, datetime.now(UTC), args.markets, schema=None, quoted=args.quoted)
+
+
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """Recover the records of delivered CSV files and quarantine the unusable ones."""
+    _print_answer(intake.take_in_files(spark, args.input, args.output).groupBy("status").count().orderBy("status"))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -94,24 +106,46 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     models.train_content_model(spark, args.input, f"{args.output}/content", stop_words, args.fallback)
     models.evaluate_keyword_search(products, f"{args.output}/content")
     models.build_serving_features(products, stop_words, f"{args.output}/serving")
+    models.build_content_index(products, stop_words, f"{args.output}/serving")
     models.export_text_model(products, stop_words, f"{args.output}/text")
     models.build_text_index(products, stop_words, f"{args.output}/index")
 
 
 def _search(spark: SparkSession, args: Arguments) -> None:
     """Print the best products for some keywords."""
-    products = features.read_products(spark, args.input)
+    products = _products(spark, args)
     found = search.keyword_search_one(
         products, args.keywords, args.country, args.min_grade, args.exclude_allergens, args.max_results
     )
     _print_answer(with_view(checkpoint(found), products, summary_view()).orderBy("rank"))
 
 
+def _find(spark: SparkSession, args: Arguments) -> None:
+    """Print the most relevant products for some words, from the index that `train` stored."""
+    fields = {name: getattr(args, name) for name in ("grade", "category", "brand", "max_results")}
+    _print_answer(serving.search_one(_products(spark, args), f"{args.models}/index", args.words, **fields))
+
+
+def _similar(spark: SparkSession, args: Arguments) -> None:
+    """Print products like a given one, from the vectors that `train` stored."""
+    _print_answer(serving.recommend_one(_products(spark, args), f"{args.models}/serving", args.code, args.max_results))
+
+
+def _details(spark: SparkSession, args: Arguments) -> None:
+    """Print one product's details."""
+    _print_answer(serving.details(_products(spark, args), args.code))
+
+
+def _browse(spark: SparkSession, args: Arguments) -> None:
+    """Print the first products of a category or a country."""
+    _print_answer(browse.browse_one(_products(spark, args), args.category, args.country, args.regex, args.max_results))
+
+
 def _recipe(spark: SparkSession, args: Arguments) -> None:
     """Print the best products of a country for a recipe's ingredients."""
     fields = ("country", "ingredients", "grades", "exclude_allergens", "diets", "packaging_preference", "max_results")
     request = {name: getattr(args, name) for name in fields}
-    _print_answer(recipes.recommend_one(features.read_products(spark, args.input), request))
+    _print_answer(recipes.recommend_one(_products(spark, args), request))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -121,6 +155,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(arrivals, target if job is feed.insert_new_products else target.products(), args.output).show()
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Merge the feed files that have arrived into the catalog, and keep the index that `train` stored current."""
+    arrivals = read_arrivals(spark, args.input, FEED_SCHEMA, args.files_per_batch)
+    feed.merge_and_index(arrivals, Catalog(spark, args.catalog), args.output, f"{args.models}/index")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables. Shows its first rows, or stores all as Parquet."""
     result = all_queries()[args.name](spark, args.input)
@@ -145,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     extract_command.add_argument("--single-file", action="store_true")
     for added in (extract_command, build):
         added.add_argument("--markets", nargs="+", default=TARGET_MARKETS)
+        added.add_argument("--quoted", action="store_true", help="the dump quotes fields that hold tabs or line breaks")
+    command(_intake, "input", "output")
 
     load = command(_load, "input", "catalog")
     load.add_argument("--validate-only", action="store_true", help="compare with the catalog and write nothing")
@@ -169,13 +211,26 @@ def _parser() -> argparse.ArgumentParser:
     recipe.add_argument("--grades", nargs="+")
     recipe.add_argument("--diets", nargs="+")
     recipe.add_argument("--packaging-preference")
-    for added, length in ((search_command, 10), (recipe, 15)):
+    for added in (search_command, recipe):
         added.add_argument("--exclude-allergens", nargs="+")
+
+    find, similar = command(_find, "input", "models"), command(_similar, "input", "models")
+    find.add_argument("words")
+    for option in ("--grade", "--category", "--brand"):
+        find.add_argument(option)
+    for added in (similar, command(_details, "input")):
+        added.add_argument("code")
+    browse_command = command(_browse, "input")
+    browse_command.add_argument("--category")
+    browse_command.add_argument("--country")
+    browse_command.add_argument("--regex", action="store_true", help="read both as regular expressions")
+    for added, length in ((search_command, 10), (recipe, 15), (find, 20), (similar, 10), (browse_command, 50)):
         added.add_argument("--max-results", type=int, default=length)
 
     stream = command(_stream, "input", "catalog", "output")
     stream.add_argument("--job", required=True, choices=list(_STREAMS))
-    stream.add_argument("--files-per-batch", type=int, default=100)
+    for added in (stream, command(_follow, "input", "catalog", "models", "output")):
+        added.add_argument("--files-per-batch", type=int, default=100)
 
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
     query = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -10,11 +10,13 @@ from dataclasses import asdict
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import __version__
 from larder.functions.text import or_text
+from larder.operators.content import ContentIndex
 from larder.operators.features import usable_products
 from larder.operators.fulltext import TextIndex
 from larder.operators.search import keyword_diversity
@@ -23,10 +25,12 @@ from larder.operators.vectors import ContentModel, ServingModel
 from larder.plans.features import MANIFEST, read_manifest, read_products, write_manifest
 from larder.scale.workspace import checkpoint, spread
 from larder.sources import files, storage
+from larder.sources.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 Model = TypeVar("Model", TfidfModel, ContentModel, ServingModel)
+_UNREADABLE = (OSError, ValueError, KeyError, TypeError, AnalysisException, Py4JJavaError)
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
@@ -66,7 +70,7 @@ def load_or_build_serving_model(products: DataFrame, stop_words: Sequence[str],
     spark = products.sparkSession
     try:
         return load_model(spark, ServingModel, model_path)
-    except (OSError, ValueError, KeyError, TypeError, Py4JJavaError) as error:
+    except _UNREADABLE as error:
         logger.info("building the serving model, as none could be loaded: %s", error)
     model = ServingModel.fit(products, stop_words)
     if model:
@@ -82,6 +86,35 @@ def build_serving_features(products: DataFrame, stop_words: Sequence[str], model
     return files.write_parquet(model.features(products), f"{model_path}/features.parquet")
 
 
+def load_content_index(spark: SparkSession, model_path: str) -> ContentIndex | None:
+    """The vectors saved with a serving model, ready to be searched; none if there are none."""
+    if not storage.exists(spark, f"{model_path}/cells.json"):
+        return None
+    vectors, cells = (files.read_parquet(spark, f"{model_path}/{name}.parquet") for name in ("vectors", "cells"))
+    return ContentIndex(vectors, cells, **storage.read_document(spark, f"{model_path}/cells.json"))
+
+
+def build_content_index(products: DataFrame, stop_words: Sequence[str], model_path: str) -> None:
+    """Replace the saved vectors by those of these products; nothing is saved if they are too few for a model."""
+    if model := load_or_build_serving_model(products, stop_words, model_path):
+        parts, description = vars(ContentIndex.build(products, model)).copy(), f"{model_path}/cells.json"
+        # The description is unreadable while the tables change, so a stopped build is never served.
+        storage.write_document(products.sparkSession, description, {})
+        for name in ("vectors", "cells"):
+            files.write_parquet(parts.pop(name), f"{model_path}/{name}.parquet")
+        storage.write_document(products.sparkSession, description, parts)
+
+
+def ensure_content_index(products: DataFrame, stop_words: Sequence[str], model_path: str) -> None:
+    """:func:`build_content_index`, only if the saved vectors are missing or unreadable."""
+    try:
+        if load_content_index(products.sparkSession, model_path):
+            return
+    except _UNREADABLE as error:
+        logger.info("the saved vectors are unreadable: %s", error)
+    build_content_index(products, stop_words, model_path)
+
+
 def export_text_model(products: DataFrame, stop_words: Sequence[str], model_path: str) -> tuple[DataFrame, DataFrame]:
     """Save a unigram model of the usable products. Returns the stored features and the stored lookup."""
     usable = usable_products(products)
@@ -112,12 +145,32 @@ def build_text_index(
     spark = products.sparkSession
     index = TextIndex.build(products, stop_words, stemmed)
     files.write_sorted(index.with_frequencies(), f"{index_path}/postings.parquet", "term", "code")
-    totals = {name: value for name, value in vars(index).items() if name != "postings"}
+    files.write_parquet(index.lengths, f"{index_path}/lengths.parquet")
+    totals = {name: value for name, value in vars(index).items() if not isinstance(value, DataFrame)}
     storage.write_document(spark, f"{index_path}/index.json", totals)
-    return load_text_index(spark, index_path)
+    if (changes := _index_changes(spark, index_path)).exists():
+        changes.replace(changes.read().limit(0))
+    return _index_as_built(spark, index_path)
+
+
+def update_text_index(products: DataFrame, index_path: str) -> None:
+    """Index these new or replaced products anew, and no others. Doing so twice is the same as doing it once."""
+    spark = products.sparkSession
+    changes = _index_changes(spark, index_path)
+    changes.upsert(_index_as_built(spark, index_path).changes_for(products))
+    changes.compact_if_scattered()
 
 
 def load_text_index(spark: SparkSession, index_path: str) -> TextIndex:
-    """The stored search index, for use by the searches in ``operators.fulltext``."""
-    totals = storage.read_document(spark, f"{index_path}/index.json")
-    return TextIndex(files.read_parquet(spark, f"{index_path}/postings.parquet"), **totals)
+    """The stored search index with all its updates, for use by the searches in ``operators.fulltext``."""
+    index, changes = _index_as_built(spark, index_path), _index_changes(spark, index_path)
+    return index.with_changes(changes.read()) if changes.exists() else index
+
+
+def _index_as_built(spark: SparkSession, index_path: str) -> TextIndex:
+    postings, lengths = (files.read_parquet(spark, f"{index_path}/{name}.parquet") for name in ("postings", "lengths"))
+    return TextIndex(postings, lengths, **storage.read_document(spark, f"{index_path}/index.json"))
+
+
+def _index_changes(spark: SparkSession, index_path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{index_path}/changes", ["code"], "code string, tokens array<string>, indexed_length int")

@@ -33,6 +33,13 @@ def stemmed_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulltext.phrase_search(requests, products, TextIndex.build(products, english_stop_words(), stemmed=True))
 
 
+def phrase_request_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search for the forms that use its syntax, answered from a stored stemmed index."""
+    requests, products = tables.with_products(spark, data_dir, "phrase_requests")
+    index = build_text_index(products, tables.stop_words(spark, data_dir), new_folder(spark, "stems"), stemmed=True)
+    return fulltext.phrase_search(requests, products, index)
+
+
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products within each form's facets and nutrient bounds, by relevance if it has a query."""
     requests, products = _inputs(spark, data_dir)

@@ -6,9 +6,13 @@ from larder.operators import content, ladder, recommend, related, similarity
 from larder.operators.neighbors import approximate_neighbors
 from larder.operators.seeds import as_seeds, requested_seeds
 from larder.operators.vectors import ServingModel
+from larder.plans import serving
 from larder.plans.answers import publish_seed_lists
+from larder.plans.catalog import DELIVERY_LOAD, CatalogLoad
+from larder.plans.models import ensure_content_index
 from larder.queries import tables
-from larder.scale.workspace import new_folder
+from larder.queries.ingest import LOAD_TIME
+from larder.scale.workspace import checkpoint, new_folder
 
 
 def _seeds(spark: SparkSession, data_dir: str, max_results: int) -> DataFrame:
@@ -51,6 +55,16 @@ def content_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.content_similar(_seeds(spark, data_dir, 10), *_products_and_model(spark, data_dir))
 
 
+def saved_model_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each requested or newly loaded one, from a model that was saved before the load."""
+    catalog, model_path = tables.catalog_copy(spark, data_dir), new_folder(spark, "serving-model")
+    ensure_content_index(catalog.products(), tables.stop_words(spark, data_dir), model_path)
+    load = CatalogLoad(catalog, tables.table(spark, data_dir, "load_records"), DELIVERY_LOAD, LOAD_TIME)
+    load.run()
+    seeds = checkpoint(_seeds(spark, data_dir, 10).union(as_seeds(load.inserted(), 10)).distinct())
+    return serving.recommend(seeds, catalog.products(), model_path)
+
+
 def same_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, ten others of its main category."""
     products = tables.products(spark, data_dir)

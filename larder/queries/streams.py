@@ -1,12 +1,14 @@
 """The streaming jobs, run over a whole table that is replayed in batches with a restart in between."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.loading import HEADLINE_FIELDS
 from larder.operators.tfidf import INGREDIENT_TERMS, TfidfModel
-from larder.plans.models import load_model, save_model
+from larder.plans import serving
+from larder.plans.models import build_text_index, load_model, save_model
 from larder.queries import tables
 from larder.scale.workspace import new_folder
 from larder.schema import FEED_SCHEMA, LOOKUP_SCHEMA, RECIPE_REQUEST_SCHEMA
@@ -17,7 +19,7 @@ _SCHEMAS = {"product_feed": FEED_SCHEMA, "product_lookups": LOOKUP_SCHEMA, "reci
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, job: Callable[..., DataFrame], against: object) -> DataFrame:
-    folder = new_folder(spark, job.__name__)
+    folder = new_folder(spark, name)
     rows = tables.table(spark, data_dir, name)
     return replay(rows, _SCHEMAS[name], f"{folder}/inbox", lambda stream: job(stream, against, folder))
 
@@ -28,6 +30,14 @@ def stream_catalog_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select("code", "feed_id", "sent_at", *HEADLINE_FIELDS, "countries_tags")
 
 
+def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to quick searches from a stored index that the feed has kept current."""
+    catalog, index_path = tables.catalog_copy(spark, data_dir), new_folder(spark, "text-index")
+    build_text_index(catalog.products(), tables.stop_words(spark, data_dir), index_path)
+    merged = _replay(spark, data_dir, "product_feed", partial(feed.merge_and_index, index_path=index_path), catalog)
+    return serving.search(tables.table(spark, data_dir, "search_requests"), merged, index_path)
+
+
 def stream_dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and brand counts, kept current while the feed adds products."""
     return _replay(spark, data_dir, "product_feed", feed.count_dimensions, tables.products(spark, data_dir))

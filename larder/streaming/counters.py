@@ -10,7 +10,6 @@ from larder.sources.keyed_table import KeyedTable
 
 BEFORE_FIRST_BATCH = -1
 _LAST_BATCH = "last_batch"
-_BATCHES_PER_COMPACTION = 50
 
 
 class Counters:
@@ -28,22 +27,15 @@ class Counters:
         """Add a batch's changes, which may name a key several times. Only the changed rows are written."""
         parts = changes.withColumn(_LAST_BATCH, F.lit(None).cast("long"))
         if self.table.exists():
-            parts, stored = checkpoint(parts), self.table.read()
-            same_key = [stored[key].eqNullSafe(parts[key]) for key in self.table.keys]
-            parts = parts.unionByName(stored.join(parts, same_key, "left_semi"))
+            parts = checkpoint(parts)
+            parts = parts.unionByName(self.table.read(parts.select(*self.table.keys)))
         totals = parts.groupBy(*self.table.keys).agg(
             *(F.sum(name).alias(name) for name in self.counts), F.max(_LAST_BATCH).alias(_LAST_BATCH)
         )
         is_new = F.coalesce(F.col(_LAST_BATCH) < batch_id, F.lit(True))
         self.table.upsert(totals.where(is_new).withColumn(_LAST_BATCH, F.lit(batch_id).cast("long")))
-        compact_now_and_then(self.table, batch_id)
+        self.table.compact_if_scattered()
 
     def read(self) -> DataFrame:
         """The keys and counts as of now."""
         return self.table.read().drop(_LAST_BATCH)
-
-
-def compact_now_and_then(table: KeyedTable, batch_id: int) -> None:
-    """Bound the number of folders that a table written by every batch is read from."""
-    if batch_id > 0 and batch_id % _BATCHES_PER_COMPACTION == 0:
-        table.compact()

@@ -1,7 +1,8 @@
 """Streaming jobs over the product feed.
 
 Each call works through what has arrived and returns the job's table as it then stands. Redeliveries,
-order of arrival, batch boundaries and restarts do not change the final result.
+order of arrival, batch boundaries and restarts do not change the final result. A batch first picks its
+own codes from the catalog, so that only those products are joined.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import parse_decimal
 from larder.functions.text import clean_code, clean_value
 from larder.operators.cleaning import clean_products
-from larder.operators.loading import as_new_entries
+from larder.operators.loading import as_new_entries, feed_changes, feed_messages
 from larder.operators.stats import DIMENSIONS, dimension_names
 from larder.operators.tfidf import TfidfModel, term_weights
 from larder.plans.catalog import Catalog
+from larder.plans.models import update_text_index
+from larder.scale.joins import key_filter
 from larder.scale.ranking import first_per_group
 from larder.scale.workspace import checkpoint
 from larder.sources.keyed_table import KeyedTable
-from larder.streaming.counters import BEFORE_FIRST_BATCH, Counters, compact_now_and_then
+from larder.streaming.counters import BEFORE_FIRST_BATCH, Counters
 from larder.streaming.runner import catch_up, for_each_batch, read_so_far
 
 _SECONDS_PER_DAY = 86_400
@@ -41,12 +44,29 @@ def insert_new_products(feed: DataFrame, catalog: Catalog, folder: str) -> DataF
     """Store each code that the catalog lacks, as its first message describes it. Returns those rows."""
 
     def insert(messages: DataFrame, _batch_id: int) -> None:
-        catalog.table.upsert(as_new_entries(_first_messages(messages, catalog.products()), F.current_timestamp()))
+        known = catalog.table.read(messages.select("code"))
+        catalog.table.upsert(as_new_entries(_first_messages(messages, known), F.current_timestamp()))
+        catalog.table.compact_if_scattered()
 
     for_each_batch(clean_products(feed), folder, insert)
     return catalog.products().where(F.col("feed_id").isNotNull())
 
 
+def merge_and_index(feed: DataFrame, catalog: Catalog, folder: str, index_path: str) -> DataFrame:
+    """Merge the feed into the catalog and keep its stored search index current. Returns the catalog's products."""
+
+    def merge(messages: DataFrame, _batch_id: int) -> None:
+        messages = checkpoint(messages)
+        changes = checkpoint(feed_changes(messages, catalog.table.read(messages.select("code"))).drop("outcome"))
+        # The index goes first: once the catalog has the changes, a repeat of the batch finds none.
+        update_text_index(changes, index_path)
+        catalog.table.upsert(changes)
+        catalog.table.compact_if_scattered()
+
+    for_each_batch(feed_messages(feed), folder, merge)
+    return catalog.products()
+
+
 def count_dimensions(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Keep the ``product_count`` and ``new_products`` of every category and brand current."""
     fields, keys = ["code", *DIMENSIONS.values()], {"dimension": "string", "name": "string"}
@@ -60,13 +80,14 @@ def count_dimensions(feed: DataFrame, products: DataFrame, folder: str) -> DataF
         )
 
     def count(messages: DataFrame, batch_id: int) -> None:
-        earlier = arrivals.read()
-        firsts = checkpoint(_first_messages(messages, stored.unionByName(earlier)))
+        codes = messages.select("code")
+        earlier = arrivals.read(codes)
+        firsts = checkpoint(_first_messages(messages, key_filter(codes)(stored).unionByName(earlier)))
         displaced = earlier.join(firsts, "code", "left_semi")
         # Counts go first: once the arrivals are stored, a repeat of the batch finds nothing new.
         counts.add(tally(firsts, 1).unionByName(tally(displaced, -1)), batch_id)
         arrivals.upsert(firsts)
-        compact_now_and_then(arrivals, batch_id)
+        arrivals.compact_if_scattered()
 
     if not counts.table.exists():
         counts.add(tally(stored, 1), BEFORE_FIRST_BATCH)
@@ -92,10 +113,10 @@ def monitor_load(feed: DataFrame, products: DataFrame, folder: str) -> DataFrame
     counters = Counters(feed.sparkSession, f"{folder}/counters", {"sent_date": "date"}, names)
 
     def count(batch: DataFrame, batch_id: int) -> None:
+        figures = F.count("*").alias("messages"), F.count_if("is_bad").alias("bad_energy")
+        by_code = checkpoint(batch.groupBy("sent_date", "code").agg(*figures))
         changes = (
-            batch.groupBy("sent_date", "code")
-            .agg(F.count("*").alias("messages"), F.count_if("is_bad").alias("bad_energy"))
-            .join(stored, "code", "left")
+            by_code.join(key_filter(by_code.select("code"))(stored), "code", "left")
             .groupBy("sent_date")
             .agg(
                 F.sum("messages").alias("messages"),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators import recipes
+from larder.scale.joins import key_filter
 from larder.scale.workspace import checkpoint
 from larder.sources.keyed_table import KeyedTable
-from larder.streaming.counters import Counters, compact_now_and_then
+from larder.streaming.counters import Counters
 from larder.streaming.runner import for_each_batch, read_so_far
 
 _SECONDS_PER_HOUR = 3_600
@@ -34,17 +35,15 @@ def watch_lookup_misses(lookups: DataFrame, products: DataFrame, folder: str) ->
     is_miss = F.col("is_stored").isNull()
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        changes = checkpoint(
-            batch.groupBy(hour.alias("hour_start"), "product_ref")
-            .count()
-            .join(stored, "product_ref", "left")
+        asked = checkpoint(batch.groupBy(hour.alias("hour_start"), "product_ref").count())
+        changes = (
+            asked.join(key_filter(asked.select("product_ref"))(stored), "product_ref", "left")
             .groupBy("hour_start", F.when(is_miss, F.col("product_ref")).alias("missing_ref"))
             .agg(F.sum("count").alias("lookups"), F.sum(F.col("count") * is_miss.cast("int")).alias("misses"))
         )
         tallies.add(changes, batch_id)
-        touched = changes.select("hour_start").distinct()
-        hours.upsert(_hourly_figures(tallies.read()).join(touched, "hour_start"))
-        compact_now_and_then(hours, batch_id)
+        hours.upsert(_hourly_figures(tallies.read(asked.select("hour_start"))))
+        hours.compact_if_scattered()
 
     for_each_batch(lookups.dropDuplicates(["lookup_id"]), folder, count)
     return hours.read()

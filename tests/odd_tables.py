@@ -130,6 +130,7 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
         "product_lookups": _draw(rng, {"product_ref": [*IDENTIFIERS, f"{3:024x}"], "requested_at": TIMES}, 80),
         "baskets": [{"product_codes": codes, "requested_at": START} for codes in picks],
         "stop_words": [],
+        "phrase_requests": _draw(rng, SEARCH_FIELDS, 20),
     }
 
 

@@ -1,14 +1,17 @@
 """The commands, from a raw dump to answers."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from larder import cli
-from larder.operators.cleaning import clean_products
+from larder.operators.cleaning import ESSENTIAL_FIELDS, clean_products
 from larder.plans.catalog import Catalog
 from larder.queries import tables
+from larder.schema import FEED_SCHEMA
 from larder.sources.files import write_dump
+from tests.support import frame
 
 
 @pytest.fixture
@@ -26,7 +29,7 @@ def run(spark, monkeypatch, capsys):
 def test_from_a_dump_to_answers(spark, run, odd_dir, tmp_path):
     dump, extract, catalog, table = (tmp_path / name for name in ("dump", "extract", "catalog", "products.parquet"))
     write_dump(tables.table(spark, odd_dir, "product_dump"), str(dump))
-    run("extract", dump, extract, "--markets", "france")
+    run("extract", dump, extract, "--markets", "france", "--quoted")
 
     (before,) = run("load", extract, catalog, "--validate-only")
     assert before["target_records"] == 0 and not catalog.exists()
@@ -44,6 +47,47 @@ def test_from_a_dump_to_answers(spark, run, odd_dir, tmp_path):
     assert [entry["rank"] for entry in suggested] == [1, 2, 3]
 
 
+def test_allergens_are_excluded_whether_a_catalog_was_built_or_loaded(run, tmp_path):
+    shelf = [
+        ("1", "cocoa, milk", "en:milk"),
+        ("2", "cocoa, whey", "en:milk"),
+        ("3", "cocoa, oat milk", ""),
+        ("4", "cocoa", ""),
+    ]
+    usual = {**dict.fromkeys(ESSENTIAL_FIELDS, "1"), "countries_tags": "en:france"}
+    rows = [{**usual, "code": code, "ingredients_text": text, "allergens": declared} for code, text, declared in shelf]
+    (tmp_path / "dump.tsv").write_text("\n".join(map("\t".join, [rows[0], *(row.values() for row in rows)])))
+
+    def without_milk(source):
+        return [entry["code"] for entry in run("recipe", source, "france", "cocoa", "--exclude-allergens", "milk")]
+
+    run("build", tmp_path / "dump.tsv", tmp_path / "built")
+    assert without_milk(tmp_path / "built") == ["3", "4"]
+    (report,) = run("load", tmp_path / "built/extract.csv", tmp_path / "loaded")
+    run("export", tmp_path / "loaded", tmp_path / "loaded.parquet")
+    assert report["counters"]["inserted"] == 4 and without_milk(tmp_path / "loaded.parquet") == ["2", "4"]
+
+
+def test_serving_from_what_training_stored(spark, run, products, odd_dir, tmp_path, monkeypatch):
+    catalog, models = Catalog(spark, str(tmp_path / "catalog")).start_from(products).path, tmp_path / "models"
+    run("train", tables.table_path(odd_dir, "products"), models)
+    for fitting in ("tfidf.TfidfSettings.fit", "fulltext.TextIndex.build", "content.ContentIndex.build"):
+        monkeypatch.delattr(f"larder.operators.{fitting}")
+    message = {
+        "feed_id": 1, "sent_at": datetime.now(UTC), "code": "x1", "product_name": "Zyx", "main_category": "en:soups"
+    }
+    frame(spark, FEED_SCHEMA, [message]).write.parquet(str(tmp_path / "inbox"))
+    run("follow", tmp_path / "inbox", catalog, models, tmp_path / "job")
+
+    assert [entry["code"] for entry in run("find", catalog, models, "zyx")] == ["x1"]
+    assert [entry["product_name"] for entry in run("details", catalog, "x1")] == ["Zyx"]
+    for code, source in (("7", "model"), ("x1", "category")):
+        assert [entry["source"] for entry in run("similar", catalog, models, code, "--max-results", 3)] == [source] * 3
+    assert not run("browse", catalog, "--category", "^en:so.ps$")
+    matching = run("browse", catalog, "--category", "^en:so.ps$", "--regex")
+    assert {entry["main_category"].lower() for entry in matching} == {"en:soups"}
+
+
 def test_a_stream_fills_an_empty_catalog(spark, run, odd_dir, tmp_path):
     feed = tables.table(spark, odd_dir, "product_feed")
     feed.write.parquet(str(tmp_path / "inbox"))

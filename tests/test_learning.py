@@ -55,6 +55,11 @@ def test_allergens(spark, data_dir):
     positive = checks["verdict"].isin(POSITIVE_FLAGS)
     assert (checks["predicted"] == positive).mean() >= 0.85 and checks.loc[positive, "predicted"].mean() >= 0.6
 
+    checks, products = tables.with_products(spark, data_dir, "allergen_checks")
+    again = learning.predict_allergens(products, learning.fit_allergens(spoiled(checks, "verdict", "yes"), products))
+    both = found.merge(again.toPandas(), on=["code", "allergen"])
+    assert np.allclose(both["probability_x"], both["probability_y"], atol=1e-6)
+
 
 def test_with_nothing_to_learn_from(spark, tmp_path):
     held_out = {"code": "10", "nutriscore_grade": "a", "main_category": "en:soups", "ingredients_text": "milk"}

@@ -3,7 +3,7 @@
 import pytest
 
 from larder.operators.fulltext import TextIndex, phrase_search
-from larder.queries.search import stemmed_phrase_search
+from larder.queries.search import phrase_request_search, stemmed_phrase_search
 from larder.schema import PRODUCT_SCHEMA, SEARCH_REQUEST_SCHEMA
 from tests.support import frame, tuples
 
@@ -23,6 +23,7 @@ EXPECTED = {
     "brûlée": "3",
     "egg nut": "31",
     '"dark chocolate"': "1",
+    "“dark chocolate”": "1",
     '"creme brulee" chocolate': "3",
     '"dark chocolate" "dark sugar"': "",
     "chocolate -nut": "42",
@@ -51,8 +52,9 @@ def test_query(found, query):
     assert found[query] == EXPECTED[query]
 
 
-def test_lists_are_ranked_without_gaps(spark, odd_dir):
-    answers = stemmed_phrase_search(spark, odd_dir).toPandas().sort_values("rank")
+@pytest.mark.parametrize("query", [stemmed_phrase_search, phrase_request_search])
+def test_lists_are_ranked_without_gaps(spark, odd_dir, query):
+    answers = query(spark, odd_dir).toPandas().sort_values("rank")
     assert len(answers) > 0
     for _, entries in answers.groupby("request_id"):
         assert entries["rank"].tolist() == list(range(1, len(entries) + 1))

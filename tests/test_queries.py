@@ -57,6 +57,12 @@ def test_plan_for_large_tables_gives_the_same_rows(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.usefixtures("compiled_code")
+@pytest.mark.parametrize("name", ["recipe_recommend", "faceted_search", "engineered_features", "nutriscore_compute"])
+def test_compiled_code_gives_the_same_rows(spark, odd_dir, name):
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -87,6 +93,14 @@ def test_a_request_may_ask_for_everything(spark, data_root, tmp_path, name, tabl
     check(spark, name, tmp_path)
 
 
+@pytest.mark.parametrize("name", ["content_tfidf", "fulltext_search"])
+def test_a_stop_word_table_may_be_long(spark, data_root, tmp_path, name):
+    write_first_rows(data_root / "sf0.001", tmp_path)
+    words = ["sugar", "and", "organic", *(f"filler{number}" for number in range(12_000))]
+    pq.write_table(pa.table({"word": words}), tmp_path / "stop_words.parquet")
+    check(spark, name, tmp_path)
+
+
 def test_a_seed_may_ask_for_more_neighbors_than_there_are(products, stop_words):
     seeds = as_seeds(products.where("code = '7'"), 10**9)
     assert nearest_products(seeds, ingredient_vectors(products, stop_words)).count() == products.count() - 1

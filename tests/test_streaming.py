@@ -1,17 +1,24 @@
 """Streams give the batch result whatever the order of arrival, redeliveries and repeated batches."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from larder.operators.tfidf import INGREDIENT_TERMS
-from larder.plans.catalog import Catalog
+from larder.plans import serving
+from larder.plans.catalog import Catalog, merge_feed
+from larder.plans.models import build_text_index
+from larder.queries import tables
 from larder.queries.registry import plain_sql
+from larder.scale import settings
 from larder.schema import FEED_SCHEMA, LOOKUP_SCHEMA, RECIPE_REQUEST_SCHEMA
+from larder.sources.keyed_table import KeyedTable
 from larder.streaming import feed, requests, runner
 from larder.streaming.counters import Counters
-from tests.support import assert_same_rows, frame, sql_result, tuples
+from tests.support import assert_same_rows, frame, physical_plan, session_settings, sql_result, tuples
 
 JOBS = {
     "stream_catalog_insert": ("product_feed", FEED_SCHEMA, feed.insert_new_products),
@@ -96,6 +103,51 @@ def test_a_message_redelivered_after_a_restart_is_vectorized_once(spark, product
 def test_counters_take_a_batch_once_even_across_a_compaction(spark, tmp_path):
     counters = Counters(spark, str(tmp_path), {"key": "string"}, ["count"])
     changes = frame(spark, "key string, count long", [("a", 1), ("a", 2), (None, 5)])
-    for batch_id in (49, 50, 50, 51):
-        counters.add(changes, batch_id)
+    with session_settings(spark, {settings.LIVE_FOLDERS.key: 1}):
+        for batch_id in (49, 50, 50, 51):
+            counters.add(changes, batch_id)
     assert tuples(counters.read()) == [(None, 15), ("a", 9)]
+
+
+def test_a_stop_between_index_and_catalog_leaves_nothing_stale(
+    spark, products, stop_words, odd_dir, tmp_path, monkeypatch
+):
+    streamed, at_once = (Catalog(spark, str(tmp_path / name)).start_from(products) for name in ("streamed", "at-once"))
+    index_path, inbox, update = str(tmp_path / "index"), tmp_path / "inbox", feed.update_text_index
+    build_text_index(products, stop_words, index_path)
+    inbox.mkdir()
+
+    def run():
+        arrivals = runner.read_arrivals(spark, str(inbox), FEED_SCHEMA, 1)
+        return feed.merge_and_index(arrivals, streamed, str(tmp_path / "job"), index_path)
+
+    def update_and_stop(*arguments):
+        update(*arguments)
+        raise ConnectionError("stopped by the test")
+
+    for number, delivery in enumerate(deliveries(odd_dir, "product_feed")):
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(feed, "update_text_index", update_and_stop)
+        run()
+    found = serving.search(tables.table(spark, odd_dir, "search_requests"), run(), index_path)
+    assert_equals_sql(found, "stream_search_index", odd_dir)
+    merge_feed(at_once, tables.table(spark, odd_dir, "product_feed"))
+    assert streamed.products().exceptAll(at_once.products()).isEmpty()
+
+
+def test_many_small_batches_leave_few_folders_and_never_shuffle_the_catalog(spark, products, tmp_path, monkeypatch):
+    catalog, upsert, plans = Catalog(spark, str(tmp_path / "catalog")).start_from(products), KeyedTable.upsert, []
+    monkeypatch.setattr(
+        KeyedTable, "upsert", lambda table, rows: plans.append(physical_plan(rows)) or upsert(table, rows)
+    )
+    messages = frame(spark, FEED_SCHEMA, [{"feed_id": number, "code": f"new-{number}"} for number in range(5)])
+    messages.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    with session_settings(spark, {settings.LIVE_FOLDERS.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        arrivals = runner.read_arrivals(spark, str(tmp_path / "inbox"), FEED_SCHEMA, 1)
+        assert feed.insert_new_products(arrivals, catalog, str(tmp_path / "job")).count() == len(plans) == 5
+    assert len({name.rpartition("/")[0] for name in catalog.products().inputFiles()}) <= 3
+    for plan in plans:
+        above_scans = re.split(r"FileScan parquet \[code#", plan)[:-1]
+        nearest = [re.findall(r"Exchange.*|\w*Join.*", above)[-1] for above in above_scans]
+        assert nearest and all(re.match("BroadcastHashJoin.*LeftSemi", step) for step in nearest)
