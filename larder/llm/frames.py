@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import hash_fraction
 from larder.scale.joins import join_sized
 from larder.scale.settings import core_count
-from larder.scale.workspace import new_folder
+from larder.scale.workspace import checkpoint, new_folder
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,6 +38,15 @@ def beside_rows(rows: DataFrame, keys: Mapping[str, Column], findings: DataFrame
     return join_sized(keyed, findings, list(keys), how="left")
 
 
+def drawn_by_hash(rows: DataFrame, most_rows: int, *keys: str) -> DataFrame:
+    """The ``most_rows`` rows whose keys hash lowest: a sample that no layout or retry changes.
+
+    Rows that stand no chance are left behind first, so only about twice as many meet in one task.
+    """
+    draw = hash_fraction(*keys)
+    return rows.where(draw * rows.count() <= 2 * most_rows + 100).orderBy(draw).limit(most_rows)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, most_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``most_rows`` labelled documents, drawn by a hash of the id.
 
@@ -44,12 +54,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, most
     """
     texts = ids_and_texts(documents)
     known = labels.select(F.col("doc_id").cast("long"), label.alias("label")).dropna()
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_rows)
-    )
-    sample = texts.dropna().join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return sample.repartition(core_count(documents), "doc_id")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = checkpoint(known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sample = texts.dropna().join(F.broadcast(drawn_by_hash(present, most_rows, "doc_id")), "doc_id")
+    by_document = sample.repartition(core_count(documents), "doc_id").groupBy("doc_id", "label")
+    return by_document.agg(F.max("text").alias("text"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.frames import stored
+from larder.llm.frames import drawn_by_hash, stored
 from larder.llm.tasks import Batches, arrow_column, as_lists, bounds_of, map_batches, matrix_of, run_starts
 from larder.llm.words import scrambled
 from larder.scale.joins import join_sized
@@ -114,7 +114,9 @@ class MultiIndex:
     layout: Layout
 
     @classmethod
-    def build(cls, embeddings: DataFrame, training_rows: int = TRAINING_ROWS, shard_rows: int = SHARD_ROWS) -> "MultiIndex":
+    def build(
+        cls, embeddings: DataFrame, training_rows: int = TRAINING_ROWS, shard_rows: int = SHARD_ROWS
+    ) -> "MultiIndex":
         """Index all :func:`usable_vectors`; the codebooks are fitted on at most ``training_rows``, drawn by hash.
 
         Vectors of another length than the commonest take no part. Other columns are ignored.
@@ -125,14 +127,20 @@ class MultiIndex:
         vectors = vectors.where(F.size("embedding") == dimension)
         sample = _drawn(vectors, training_rows, dimension)[1] if count else np.zeros((1, dimension))
         codebooks = Codebooks.fit(sample, min(math.isqrt(count // _ROWS_PER_CELL) + 1, _MOST_CENTROIDS))
-        cell = arrow_column(vectors, lambda rows: pa.array(codebooks.cells(matrix_of(rows, dimension))), "int", "embedding")
+
+        def cells(rows: pa.Array) -> pa.Array:
+            return pa.array(codebooks.cells(matrix_of(rows, dimension)))
+
+        cell = arrow_column(vectors, cells, "int", "embedding")
         entries = stored(spread(vectors).withColumn("cell", cell), "multi-index")
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
         return cls(entries, dimension, codebooks, Layout(bounds_of(sizes), shard_rows))
 
-    def candidates_for(self, queries: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL, audited: int = AUDIT_QUERIES) -> int:
+    def candidates_for(
+        self, queries: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL, audited: int = AUDIT_QUERIES
+    ) -> int:
         """How many entries a query must see to find this share of its ``k`` nearest.
 
         It is measured by brute force over all entries, for at most ``audited`` queries drawn by hash.
@@ -143,11 +151,12 @@ class MultiIndex:
         def scan(batches: Batches) -> Batches:
             for batch in batches:
                 shard = _Shard(pa.table(batch), dimension)
-                yield from _as_table([shard.nearest(*query, slice(None), k) for query in zip(ids, vectors)]).to_batches()
+                found = [shard.nearest(*query, slice(None), k) for query in zip(ids, vectors)]
+                yield from _as_table(found).to_batches()
 
-        truth = _best(map_batches(self.entries, scan, _FOUND_COLUMNS), k).groupBy("query_id").agg(F.collect_list("cell"))
+        truth = _best(map_batches(self.entries, scan, _FOUND_COLUMNS), k)
         sizes, vector_of, depths = np.diff(self.layout.bounds), dict(zip(ids, vectors)), [k + 1]
-        for query_id, cells in truth.collect():
+        for query_id, cells in truth.groupBy("query_id").agg(F.collect_list("cell")).collect():
             distances = np.add.outer(*self.codebooks.distances(vector_of[query_id])).ravel()
             depths += [sizes[distances <= distances[cell]].sum() - sizes[cell] + 1 for cell in cells]
         return max(k + 1, int(np.quantile(depths, recall, method="higher")))
@@ -176,7 +185,7 @@ class MultiIndex:
         def rerank(block: pa.Table, entries: pa.Table) -> pa.Table:
             shard = _Shard(entries, dimension)
             asked = zip(block["vec_id"].to_numpy(), matrix_of(block["embedding"], dimension), block["cells"].to_numpy())
-            return _as_table([shard.nearest(query_id, query, shard.rows_in(cells), k) for query_id, query, cells in asked])
+            return _as_table([shard.nearest(*query, shard.rows_in(cells), k) for *query, cells in asked])
 
         placed = self.entries.withColumn("shard", arrow_column(queries, shard_of, "long", F.struct("cell", "vec_id")))
         every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
@@ -210,7 +219,8 @@ class MultiIndex:
                         if seen >= candidates:
                             break
                     shards, wanted = layout.visits(np.array(cells, np.int32))
-                    yield batch.take(np.full(len(shards), row)).append_column("shard", shards).append_column("cells", wanted)
+                    repeated = batch.take(np.full(len(shards), row))
+                    yield repeated.append_column("shard", shards).append_column("cells", wanted)
 
         return map_batches(queries, route, f"{queries.schema.toDDL()}, shard long, cells array<int>")
 
@@ -241,16 +251,18 @@ class _Shard:
 
 
 def _as_table(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND) if found else _FOUND.empty_table()
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"), F.min_by("cell", "score").alias("cell"))
+    nearest_copy = F.min("score").alias("score"), F.min_by("cell", "score").alias("cell")
+    once = found.groupBy("query_id", "vec_id").agg(*nearest_copy)
     return top_per_group(once, ["query_id"], ["score", "vec_id"], k)
 
 
 def _drawn(vectors: DataFrame, count: int, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    table = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(count).toArrow()
+    table = drawn_by_hash(vectors, count, "vec_id", "embedding").toArrow()
     return table["vec_id"].to_numpy(), matrix_of(table["embedding"], dimension)
 
 

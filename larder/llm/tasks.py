@@ -1,20 +1,14 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded slice at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.scale.workspace import new_folder
-from larder.sources.storage import write_bytes
+from larder.scale.workspace import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,24 +17,6 @@ SLICE_BYTES = 3 << 20
 # Short texts count as this long, which bounds the rows of a slice too.
 _LEAST_ROW_BYTES = 1 << 10
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_contexts_with_package: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed."""
-    context = spark.sparkContext
-    if context in _contexts_with_package or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'package')}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _contexts_with_package.add(context)
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses the library."""
