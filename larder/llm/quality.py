@@ -4,6 +4,7 @@ The forest needs no bound for any single statistic. It finds the documents that
 apart from the corpus, and labelled rows say how unusual a document may be.
 """
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.frames import ids_and_texts, stored
+from larder.llm.frames import drawn_by_hash, ids_and_texts, stored
 from larder.llm.tasks import Batches, arrow_column, map_batches, matrix_of, sliced_by_text
 from larder.llm.trees import Forest, isolation_forest
 from larder.llm.words import Words, scrambled
@@ -31,7 +32,6 @@ STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
     "n_stutters",
     "n_capital_words",
     "n_exclamations",
@@ -74,19 +74,21 @@ class QualityModel:
 
         The trees draw their rows from ``forest_rows`` documents, chosen by hash from the whole corpus. The
         threshold makes the fewest errors on all rows of ``labels`` (``doc_id``, ``quality`` 0 or 1); of equally
-        good ones it is the most lenient. Null labels are skipped, and without a bad example nothing goes.
+        good ones it is the middle one. Null labels are skipped, and without a bad example nothing goes.
         """
         passing = statistics.where(~F.col("base_failed"))
-        drawn = passing.orderBy(F.xxhash64("doc_id", *STATISTICS)).limit(forest_rows).select(F.array(*_rates()))
+        drawn = drawn_by_hash(passing, forest_rows, "doc_id", *STATISTICS).select(F.array(*_rates()))
         forest = isolation_forest(matrix_of(drawn.toArrow()[0], len(_rates())))
 
         known = labels.select(F.col("doc_id").cast("long"), (F.col("quality").cast("int") > 0).alias("good")).dropna()
         step = F.floor(_anomaly(passing, forest) * _SCORE_STEPS).alias("step")
         gain = F.sum(F.when(F.col("good"), -1).otherwise(1))
-        gains = np.zeros(_SCORE_STEPS + 2)
+        gains = np.zeros(_SCORE_STEPS + 1)
         for score_step, value in passing.join(known.distinct(), "doc_id").groupBy(step).agg(gain).collect():
             gains[score_step] = value
-        return cls(forest, float(_SCORE_STEPS + 1 - np.argmax(np.cumsum(gains[::-1]))) / _SCORE_STEPS)
+        gain_from = np.cumsum(gains[::-1])[::-1]
+        best = np.flatnonzero(gain_from == gain_from.max())
+        return cls(forest, float(best[len(best) // 2]) / _SCORE_STEPS if gain_from.max() > 0 else math.inf)
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add the ``anomaly`` score from 0 to 1, and ``kept``: past the base rules and below the threshold."""
@@ -101,10 +103,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, forest_rows: int = FO
 
 
 def _rates() -> list[Column]:
-    """The statistics as rates, so that a long document is not unusual for its length."""
-    per_word = [name for name in STATISTICS if name not in ("n_words", "n_lines", "n_dup_lines")]
-    rates = [F.col(name) / F.greatest("n_words", F.lit(1)) for name in per_word]
-    return [*rates, F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 1 / F.greatest("n_words", F.lit(1))]
+    """The counts per word, and words per character, so that a document is not unusual for its length."""
+    per_word = [F.col(name) / F.greatest("n_words", F.lit(1)) for name in STATISTICS[2:]]
+    return [*per_word, F.col("n_words") / F.greatest("word_chars", F.lit(1))]
 
 
 def _anomaly(statistics: DataFrame, forest: Forest) -> Column:
@@ -117,7 +118,6 @@ def _anomaly(statistics: DataFrame, forest: Forest) -> Column:
 
 def _statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
     words = Words.of(texts)
-    lines, distinct_lines = _line_counts(texts)
     lengths = np.asarray(pc.utf8_length(words.vocabulary))
     stutters = np.zeros(len(words.codes), bool)
     stutters[1:] = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
@@ -125,9 +125,8 @@ def _statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
         "n_words": words.counts,
         "word_chars": words.total(lengths),
         "n_symbols": words.total(words.characters_among(SYMBOLS)),
-        "n_dup_lines": lines - distinct_lines,
+        "n_dup_lines": _duplicate_lines(texts),
         "n_repeat_words": words.sum_by_text(_in_repeated_window(words)),
-        "n_lines": lines,
         "n_stutters": words.sum_by_text(stutters),
         "n_capital_words": words.total(np.asarray(pc.utf8_is_upper(words.vocabulary)) & (lengths > 2)),
         "n_exclamations": words.total(words.characters_among("!")),
@@ -135,15 +134,14 @@ def _statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
     }
 
 
-def _line_counts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's lines that have a word, and how many of them are distinct."""
+def _duplicate_lines(texts: pa.StringArray) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     encoded = lines.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
     worded = (pc.binary_length(pc.ascii_trim_whitespace(encoded.dictionary)).to_numpy() > 0)[codes]
     owners = pc.list_parent_indices(lines).to_numpy()[worded]
     distinct = np.unique(codes[worded] * len(texts) + owners) % len(texts)
-    return np.bincount(owners, minlength=len(texts)), np.bincount(distinct, minlength=len(texts))
+    return np.bincount(owners, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:

@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.frames import labelled_sample
-from larder.llm.tasks import Batches, bounds_of, map_batches, matrix_of, rows_of, run_starts, sliced_by_text, text_column
+from larder.llm.tasks import (
+    Batches,
+    bounds_of,
+    map_batches,
+    matrix_of,
+    rows_of,
+    run_starts,
+    sliced_by_text,
+    text_column,
+)
 from larder.llm.trees import Forest, Isotonic, boosted_trees
 from larder.llm.words import Words
 from larder.scale.workspace import checkpoint, spread
@@ -44,7 +53,8 @@ _DOUBT = 4
 # The lexicon's tiers, by the share of a term's votes that come from toxic documents.
 _TIERS = (0.35, 0.5, 0.6, 0.7, 0.8, 0.9)
 _NEARBY_WORDS = 3
-_FEATURE_COUNT = 2 * len(_TIERS) + 7
+_PASSAGE_WORDS = 200
+_FEATURE_COUNT = 3 * len(_TIERS) + 7
 
 
 @dataclass(frozen=True)
@@ -86,7 +96,8 @@ class ToxicityModel:
         """
         sample = labelled_sample(documents, labels, (F.col("toxic").cast("int") > 0).cast("int"), most_rows)
         families = sample.groupBy(text_column(sample, _min_hashes, "long").alias("family"), "label")
-        sample = checkpoint(families.agg(F.min("text").alias("text")).withColumn("fold", F.pmod("family", F.lit(_FOLDS))))
+        fold_of_family = F.pmod("family", F.lit(_FOLDS)).alias("fold")
+        sample = checkpoint(families.agg(F.min("text").alias("text")).select("*", fold_of_family))
         terms, votes = _votes_by_fold(sample, most_terms)
         totals = votes.sum(2)
         without_fold = [Lexicon.from_votes(terms, *(totals - votes[:, :, fold])) for fold in range(_FOLDS)]
@@ -120,9 +131,9 @@ class ToxicityModel:
 def features(words: Words, lexicon: Lexicon) -> np.ndarray:
     """One row for each text.
 
-    First come the density and the number of distinct words of each lexicon tier. Then, per word:
-    lexicon words near a second-person pronoun, such pronouns, words in capitals, capital letters,
-    exclamation marks, punctuation, and words disguised by digits or symbols.
+    First come, for each lexicon tier, the most of its words in any passage, their density in the whole text
+    and their distinct number. Then, per word: lexicon words near a second-person pronoun, such pronouns,
+    words in capitals, capital letters, exclamation marks, punctuation, and words disguised by digits or symbols.
     """
     spellings, disguised = _spellings(words.vocabulary)
     strengths = lexicon.strength_of(spellings)
@@ -132,12 +143,16 @@ def features(words: Words, lexicon: Lexicon) -> np.ndarray:
     is_first = ~pd.Index(owners * len(strengths) + words.codes[hits]).duplicated()
     columns = []
     for tier in _TIERS:
-        columns.append(np.bincount(owners[hit_strengths >= tier], minlength=texts) / length)
-        columns.append(np.bincount(owners[(hit_strengths >= tier) & is_first], minlength=texts))
+        own = hit_strengths >= tier
+        spaced, densest = hits[own] + owners[own] * _PASSAGE_WORDS, np.zeros(texts, np.int64)
+        np.maximum.at(densest, owners[own], np.searchsorted(spaced, spaced + _PASSAGE_WORDS) - np.arange(len(spaced)))
+        distinct = np.bincount(owners[own & is_first], minlength=texts)
+        columns += [densest, np.bincount(owners[own], minlength=texts) / length, distinct]
 
     pronouns = np.asarray(pc.is_in(spellings, pa.array(SECOND_PERSON)))
     pronouns_before, bounds = bounds_of(pronouns[words.codes]), bounds_of(words.counts)
-    first, last = np.maximum(hits - _NEARBY_WORDS, bounds[owners]), np.minimum(hits + _NEARBY_WORDS + 1, bounds[owners + 1])
+    first = np.maximum(hits - _NEARBY_WORDS, bounds[owners])
+    last = np.minimum(hits + _NEARBY_WORDS + 1, bounds[owners + 1])
     counts = (
         np.bincount(owners[pronouns_before[last] > pronouns_before[first]], minlength=texts),
         np.diff(pronouns_before[bounds]),
@@ -221,6 +236,7 @@ def _training_matrix(sample: DataFrame, without_fold: list[Lexicon]) -> tuple[np
                 matrix = features(Words.of(texts.filter(own)), without_fold[fold])
                 yield rows.select(["family", "label", "fold"]).filter(own).append_column("features", rows_of(matrix))
 
-    described = map_batches(sample.sortWithinPartitions("fold"), describe, "family long, label int, fold long, features array<double>")
+    schema = "family long, label int, fold long, features array<double>"
+    described = map_batches(sample.sortWithinPartitions("fold"), describe, schema)
     table = described.toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
     return matrix_of(table["features"], _FEATURE_COUNT), table["label"].to_numpy(), table["fold"].to_numpy()

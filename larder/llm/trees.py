@@ -35,7 +35,11 @@ class Forest:
 
 
 def boosted_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2) -> Forest:
-    """Gradient-boosted trees whose total is the log-odds of label 1, by Newton steps on feature histograms."""
+    """Gradient-boosted trees whose total is the log-odds of label 1, by Newton steps on feature histograms.
+
+    Features are signs of label 1: no split may favour the smaller values. That keeps a few examples from
+    teaching that the lack of a sign is one.
+    """
     forest, width = Forest.unsplit(trees, depth), rows.shape[1]
     cuts = np.array([_cut_points(column) for column in rows.T])
     bins = np.column_stack([np.searchsorted(points, column) for points, column in zip(cuts, rows.T)])
@@ -50,20 +54,22 @@ def boosted_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth:
                 np.bincount(places, np.repeat(values, width), count * width * _BINS).reshape(count, width, -1).cumsum(2)
                 for values in (slopes, curvatures)
             )
-            gains = _worth(slope, curvature) + _worth(slope[..., -1:] - slope, curvature[..., -1:] - curvature)
-            gains = (gains - gains[..., -1:]).reshape(count, -1)
+            rest, rest_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
+            left, right = _step(slope, curvature), _step(rest, rest_curvature)
+            worth = slope * left + rest * right
+            gains = ((worth - worth[..., -1:]) * (right > left)).reshape(count, -1)
             feature, cut = np.divmod(np.where(gains.max(1) > _LEAST_GAIN, gains.argmax(1), _BINS - 1), _BINS)
             level = slice(count - 1, 2 * count - 1)
             features[level], thresholds[level] = feature, cuts[feature, cut]
             nodes = 2 * nodes + (bins[numbers, feature[nodes]] > cut[nodes])
         slope, curvature = (np.bincount(nodes, values, len(leaves)) for values in (slopes, curvatures))
-        leaves[:] = rate * slope / (curvature + _LEAF_PENALTY)
+        leaves[:] = rate * _step(slope, curvature)
         margins += leaves[nodes]
     return forest
 
 
-def _worth(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return slope**2 / (curvature + _LEAF_PENALTY)
+def _step(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope / (curvature + _LEAF_PENALTY)
 
 
 def _cut_points(column: np.ndarray) -> np.ndarray:
@@ -102,11 +108,13 @@ class Isotonic:
         return np.interp(scores, self.scores, self.shares)
 
 
-def isolation_forest(rows: np.ndarray, trees: int = 200, rows_per_tree: int = 256, seed: int = 0) -> Forest:
+def isolation_forest(rows: np.ndarray, trees: int = 200, rows_per_tree: int = 64, seed: int = 0) -> Forest:
     """Randomly split trees whose total is a row's mean path length, as a share of the usual one.
 
-    Anomalies are isolated early, so ``2 ** -total`` is near 1 for them (Liu, Ting and Zhou, "Isolation
-    Forest", 2008). With under two rows nothing is unusual, and every total is 1.
+    Anomalies are isolated early, so ``2 ** -total`` is near 1 for them, and small samples keep a whole cluster
+    of them from looking normal (Liu, Ting and Zhou, "Isolation Forest", 2008). A feature is picked in proportion
+    to its range (Guha et al., 2016), so slight deviations in a nearly constant one count little; features must
+    be on comparable scales. With under two rows nothing is unusual, and every total is 1.
     """
     random, size = np.random.default_rng(seed), min(rows_per_tree, len(rows))
     depth = max(size - 1, 1).bit_length()
@@ -117,12 +125,12 @@ def isolation_forest(rows: np.ndarray, trees: int = 200, rows_per_tree: int = 25
 
     def grow(tree: int, node: int, level: int, sample: np.ndarray) -> None:
         lows, highs = sample.min(0), sample.max(0)
-        varying = np.flatnonzero(lows < highs)
-        if level == depth or not len(varying):
+        reach = np.cumsum(highs - lows)
+        if level == depth or not reach[-1]:
             first_leaf = (node + 1 << depth - level) - 2**depth
             forest.leaves[tree, first_leaf] = (level + _usual_path(len(sample))) / _usual_path(size) / trees
             return
-        feature = varying[random.integers(len(varying))]
+        feature = np.searchsorted(reach, random.random() * reach[-1], side="right")
         threshold = min(random.uniform(lows[feature], highs[feature]), np.nextafter(highs[feature], -np.inf))
         forest.features[tree, node], forest.thresholds[tree, node] = feature, threshold
         right = sample[:, feature] > threshold
