@@ -17,16 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.html_tokens import ARTICLE, BLOCKS, FURNITURE, Token, tokenize
+from larder.llm.frames import drawn_by_hash
+from larder.llm.html_tokens import ARTICLE, BESIDE, BLOCKS, FURNITURE, NAMED, PLAIN, Token, tokenize
 from larder.llm.tasks import Batches, map_batches, text_column
 from larder.scale.settings import core_count
-from larder.scale.workspace import spread
+from larder.scale.workspace import checkpoint, spread
 
 TRAINING_PAGES = 2_000
 
 # Block elements that running text is usually made of.
 _PROSE_TAGS = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 _LIST_TAGS = frozenset("caption dd dl dt figcaption figure li ol tbody td th thead tr ul".split())
+# By zone, rough chances of being main text: for a word, a linked word, a prose tag, a list tag and any other block.
+_BELIEFS = {
+    ARTICLE: (0.95, 0.95, 0.95, 0.95, 0.95),
+    NAMED: (0.8, 0.02, 0.9, 0.8, 0.2),
+    PLAIN: (0.6, 0.02, 0.9, 0.7, 0.02),
+    BESIDE: (0.001, 0.001, 0.5, 0.5, 0.02),
+    FURNITURE: (0.001, 0.001, 0.5, 0.5, 0.5),
+}
 # The belief about a kind of token weighs as much as so many labelled ones.
 _BELIEF_WEIGHT = 20
 _WHITE_SPACE = re.compile(r"[ \t-\r]+")
@@ -35,7 +44,7 @@ Feature = tuple[str, str]
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
-    """The start and end of the consecutive scores with the highest sum; the first on a tie, empty if none is positive."""
+    """The start and end of the first run of scores with the highest sum; empty if no score is positive."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if running <= 0:
@@ -57,7 +66,7 @@ def label_by_markup(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> DataF
         return pa.array(["\n".join(_blocks(tokens).values()) for tokens in articles], pa.string())
 
     keyed = pages.select(F.xxhash64("html").alias("key"), "html").dropna()
-    drawn = keyed.select("key").distinct().orderBy("key").limit(most_pages)
+    drawn = drawn_by_hash(checkpoint(keyed.select("key").distinct()), most_pages, "key")
     sample = keyed.join(F.broadcast(drawn), "key").distinct().repartition(core_count(pages), "key")
     return sample.select("html", text_column(sample, marked_text, "string", "html").alias("main_text"))
 
@@ -86,7 +95,8 @@ class Extractor:
 
         pages = labelled.select("html", "main_text").dropna()
         tallies = map_batches(pages, count, "name string, zone string, is_main boolean, count long")
-        totals = tallies.groupBy("name", "zone").agg(F.sum(F.col("count") * F.col("is_main").cast("int")), F.sum("count"))
+        in_main = F.sum(F.col("count") * F.col("is_main").cast("int"))
+        totals = tallies.groupBy("name", "zone").agg(in_main, F.sum("count"))
         return cls({(name, zone): (inside, seen) for name, zone, inside, seen in totals.collect()})
 
     def weight(self, feature: Feature) -> float:
@@ -127,13 +137,8 @@ def _size(token: Token) -> int:
 
 def _belief(name: str, zone: str) -> float:
     """A rough chance that a token is part of the main text."""
-    if zone == FURNITURE:
-        return 0.001 if name in ("text", "link") else 0.5
-    if zone == ARTICLE:
-        return 0.95
-    if name in _PROSE_TAGS or name in ("text", "inline"):
-        return 0.6 if name == "text" else 0.9
-    return 0.7 if name in _LIST_TAGS else 0.02
+    kinds = (name == "text", name == "link", name == "inline" or name in _PROSE_TAGS, name in _LIST_TAGS, True)
+    return _BELIEFS[zone][kinds.index(True)]
 
 
 def _blocks(tokens: Iterable[Token]) -> dict[int, str]:

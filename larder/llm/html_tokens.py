@@ -5,8 +5,9 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# The zones of a page: outside any telling element, inside the marked article, and inside site furniture.
-PLAIN, ARTICLE, FURNITURE = "plain", "article", "furniture"
+# The zones of a page: inside the marked article, beside it, inside an element that is named like content,
+# inside site furniture, and anywhere else.
+ARTICLE, BESIDE, NAMED, FURNITURE, PLAIN = "article", "beside", "named", "furniture", "plain"
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -18,18 +19,21 @@ BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text.
 _UNSEEN = ("script", "style", "title", "textarea", "noscript", "iframe", "template")
-# Elements that end where another of their kind begins, and those that limit the search for it.
+# Elements that end where another of their kind begins.
 _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 # Elements, roles and words in class names or ids that mark site furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe topbar
+    widget""".split()
 )
-# Words that mark furniture outside the article only; inside it they usually mark its headline.
-_OUTER_WORDS = frozenset("foot head header side".split())
+# Names that mark furniture outside the article only; inside it they usually mark its headline.
+_OUTER_NAMES = [{name} for name in ("foot", "head", "header", "side")]
+# Words that name the content.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Words by which a class name describes a page's layout, as in "has-sidebar", rather than the element.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
@@ -47,13 +51,26 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The tokens of a page, however malformed. A text is named ``link`` inside an anchor, and else ``text``."""
+    """The tokens of a page, however malformed. A text is named ``link`` inside an anchor, and else ``text``.
+
+    A piece of furniture gives only its outermost tags, so a long one parts the text no more than a short one.
+    """
     reader = _Reader()
     # The standard parser rejects unknown marked sections, which browsers read as comments.
     reader.feed(html.replace("<![", "<!"))
     if not reader.rawdata.startswith("<"):
         reader.close()
-    return reader.tokens
+    if not _marks_its_article(reader.tokens):
+        return reader.tokens
+    return [token._replace(zone=BESIDE) if token.zone in (PLAIN, NAMED) else token for token in reader.tokens]
+
+
+def _marks_its_article(tokens: list[Token]) -> bool:
+    """Whether the article elements hold the headline or a fifth of the text, and so are more than teasers."""
+    if any(token.name == "h1" and token.zone == ARTICLE for token in tokens):
+        return True
+    texts = [token for token in tokens if token.text and token.zone != FURNITURE]
+    return sum(len(token.text) * (4 if token.zone == ARTICLE else -1) for token in texts) > 0
 
 
 class _Reader(HTMLParser):
@@ -71,9 +88,8 @@ class _Reader(HTMLParser):
         around = self._open[-1][2]
         if tag in BLOCKS and around in _SELF_ENDING and around in (tag, "p"):
             self._close(around)
-        _, zone, around = self._open[-1]
-        if zone != FURNITURE:
-            zone = _zone_inside(tag, dict(attrs), zone)
+        _, outer, around = self._open[-1]
+        zone = outer if outer == FURNITURE else _zone_inside(tag, dict(attrs), outer)
         self._add_tag(tag, zone)
         if tag not in _VOID:
             self._open.append((tag, zone, tag if tag in BLOCKS else around))
@@ -88,8 +104,10 @@ class _Reader(HTMLParser):
             self.tokens.append(Token("link" if self._depths["a"] else "text", zone, self._block, data))
 
     def _add_tag(self, tag: str, zone: str) -> None:
+        outer = self._open[-1][1]
         self._block += tag in BLOCKS
-        self.tokens.append(Token(tag, zone, self._block))
+        if outer != FURNITURE:
+            self.tokens.append(Token(tag, outer if outer == ARTICLE else zone, self._block))
 
     def _close(self, tag: str) -> str:
         """End the innermost such element and all that are open inside it, and return its zone."""
@@ -105,17 +123,19 @@ def _zone_inside(tag: str, attributes: dict[str, str | None], outer: str) -> str
         return outer
     if tag in _FURNITURE_TAGS and (tag, outer) != ("header", ARTICLE):
         return FURNITURE
-    if attributes and _marks_furniture(attributes, outer):
+    role, names = attributes.get("role"), _names(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    if role in _FURNITURE_ROLES or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
+        return FURNITURE
+    is_outer = outer != ARTICLE and any(words - {"site", "page"} in _OUTER_NAMES for words in names)
+    if is_outer or any(words & _FURNITURE_WORDS for words in names):
         return FURNITURE
-    marked = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-    return ARTICLE if marked or attributes.get("itemprop") == "articleBody" else outer
+    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
+        return ARTICLE
+    is_named = "main" in (tag, role) or any(words & _CONTENT_WORDS for words in names)
+    return NAMED if is_named and outer == PLAIN else outer
 
 
-def _marks_furniture(attributes: dict[str, str | None], outer: str) -> bool:
-    if "hidden" in attributes or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not words & _LAYOUT_WORDS and (words & _FURNITURE_WORDS or outer == PLAIN and words <= _OUTER_WORDS and words):
-            return True
-    return bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+def _names(listed: str) -> list[set[str]]:
+    """The words of each class name or id that describes the element itself."""
+    names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in listed.split())
+    return [words for words in names if words and not words & _LAYOUT_WORDS]
