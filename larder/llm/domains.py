@@ -46,6 +46,7 @@ class DomainClassifier:
         if not len(table):
             return cls(tuple(domains), np.zeros((_BUCKETS, len(domains))), np.zeros(len(domains)))
         rows, truth = matrix_of(table["pairs"], _BUCKETS), np.eye(len(domains))[table["label"].to_numpy()]
+        rows, truth = _with_blends(rows, truth)
         centre = rows.mean(0)
         rows -= centre
         weights, intercepts = np.zeros((_BUCKETS, len(domains))), np.where(truth.any(0), 0, -np.inf)
@@ -71,6 +72,14 @@ def _byte_pairs(texts: pa.StringArray) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
 
 
+def _with_blends(rows: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add texts blended from two examples, so that a mixed document's posterior follows its parts."""
+    random = np.random.default_rng(0)
+    others, share = random.permutation(len(rows)), random.random((len(rows), 1))
+    blends = np.sqrt(share * rows**2 + (1 - share) * rows[others] ** 2)
+    return np.vstack([rows, blends]), np.vstack([truth, share * truth + (1 - share) * truth[others]])
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(1, keepdims=True))
     return odds / odds.sum(1, keepdims=True)

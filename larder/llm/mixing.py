@@ -98,12 +98,12 @@ class Mixture:
         return cls(classifier, memberships, rates, *by_domain)
 
     def plan(self, seed: int = 0) -> DataFrame:
-        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and drawn ``copies``."""
-        rates, width = self.rates, len(self.classifier.domains)
-        rate = arrow_column(self.memberships, lambda rows: pa.array(rates.of(matrix_of(rows, width))), "double", "posteriors")
+        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``."""
+        rows, rates, width = self.memberships, self.rates, len(self.classifier.domains)
+        rate = arrow_column(rows, lambda lists: pa.array(rates.of(matrix_of(lists, width))), "double", "posteriors")
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
         domain = F.element_at(F.lit(list(self.classifier.domains)), likeliest)
-        return self.memberships.withColumns({"domain": domain, "rate": rate, "copies": _copies(rate, seed)})
+        return rows.withColumns({"domain": domain, "rate": rate, "copies": _copies(rate, seed)})
 
     def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """Each row, unchanged, as many times as :meth:`plan` draws it. The texts are not shuffled.
@@ -128,7 +128,8 @@ def _memberships(documents: DataFrame, classifier: DomainClassifier, tokenizer:
             posteriors = rows_of(classifier.posteriors(texts))
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": tokens, "posteriors": posteriors})
 
-    return map_batches(spread(ids_and_texts(documents)), classify, "doc_id long, n_tokens long, posteriors array<double>")
+    schema = "doc_id long, n_tokens long, posteriors array<double>"
+    return map_batches(spread(ids_and_texts(documents)), classify, schema)
 
 
 def _descend(memberships: DataFrame, gram: np.ndarray, wanted: np.ndarray, limit: float) -> tuple[Rates, np.ndarray]:
@@ -169,7 +170,9 @@ def _totals_after(memberships: DataFrame, rates: Rates, steps: np.ndarray) -> np
     return _token_sums(memberships, steps.shape[1], next_rates, len(steps))
 
 
-def _token_sums(memberships: DataFrame, domains: int, factors: Callable[[np.ndarray], np.ndarray], count: int) -> np.ndarray:
+def _token_sums(
+    memberships: DataFrame, domains: int, factors: Callable[[np.ndarray], np.ndarray], count: int
+) -> np.ndarray:
     """For each of ``count`` factors of a document, the corpus sum of factor times tokens times posterior."""
 
     def add_up(batches: Batches) -> Batches:
