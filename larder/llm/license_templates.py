@@ -18,6 +18,7 @@ MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVE
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_APACHE_TITLE = "Apache License Version 2.0, January 2004"
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -74,7 +75,7 @@ def standard_templates() -> dict[str, list[str]]:
     """The wordings by which each licence is recognised."""
     templates = {
         "MIT": [_MIT, *_notices("MIT License")],
-        "Apache-2.0": [_APACHE_HEADER, "Apache License Version 2.0, January 2004", *_notices("Apache License, Version 2.0")],
+        "Apache-2.0": [_APACHE_HEADER, _APACHE_TITLE, *_notices("Apache License, Version 2.0")],
         "BSD-2-Clause": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", *_notices("BSD 2-Clause License")],
         "BSD-3-Clause": [f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", *_notices("BSD 3-Clause License")],
         "ISC": [_ISC, *_notices("ISC License")],
@@ -87,7 +88,8 @@ def standard_templates() -> dict[str, list[str]]:
         templates[identifier] = [header, f"{name} Version {version}, {date}", *_notices(f"{name}, version {version}")]
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        templates[f"CC-{terms}-4.0"] = _notices(f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0 International License")
+        names = f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0 International License"
+        templates[f"CC-{terms}-4.0"] = _notices(*names)
     for identifier, wordings in templates.items():
         wordings.append(f"SPDX-License-Identifier: {identifier}")
     return {**templates, PROPRIETARY: ["All rights reserved."]}

@@ -27,7 +27,10 @@ LEAST_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
 
 # Words by which a line may belong to a legal notice.
-_CUE = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|liab|public domain|creative commons|\bcc[ -]?(by|0)"
+_CUE = (
+    r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|\bliab(le|ility)"
+    r"|public domain|creative commons|\bcc[ -]?(by|0)"
+)
 # Lines with a cue belong to one notice while they are at most so many lines apart.
 _NOTICE_GAP = 6
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_.](?!(py|js|ts|go|rs|c|h|cpp|java|rb|php|json)$).*)?$"
@@ -99,7 +102,8 @@ def scan_licenses(
     index = TemplateIndex(templates or standard_templates())
     match = text_column(files, lambda texts: index.match(texts, least_similarity), "license string, similarity double")
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
-    directory = F.concat(F.array(F.col("repository").cast("string")), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
+    steps = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    directory = F.concat(F.array(F.col("repository").cast("string")), steps)
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     name = F.coalesce(match["license"], F.when(is_license_file, UNRECOGNISED))
     own = F.struct(name.alias("license"), match["similarity"].alias("similarity"), F.col("path").alias("license_path"))
@@ -129,8 +133,10 @@ def scan_licenses(
 def _nearest_license_files(matched: DataFrame) -> DataFrame:
     """Each ``directory`` that has a licence file in or ``above`` it. A directory is its repository and its steps."""
     rank = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "path", "own.license")
-    stated = matched.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min_by("own", rank).alias("own"))
-    depths = matched.select("directory").distinct().withColumn("depth", F.explode(F.sequence(F.lit(1), F.array_size("directory"))))
+    by_directory = matched.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
+    stated = by_directory.agg(F.min_by("own", rank).alias("own"))
+    every_depth = F.explode(F.sequence(F.lit(1), F.array_size("directory")))
+    depths = matched.select("directory").distinct().withColumn("depth", every_depth)
     ancestors = depths.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     return join_sized(ancestors, stated, ["ancestor"]).groupBy("directory").agg(F.max_by("own", "depth").alias("above"))
 

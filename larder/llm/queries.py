@@ -1,5 +1,7 @@
 """The corpus operators as ready-made queries over a folder of tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(named, ",")
 
     return found.select(
         "row.doc_id",
@@ -101,6 +104,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def plain_sql(name: str) -> str:
+    """The result of the query of this name in brute-force DuckDB SQL, for those that SQL can state."""
+    return (resources.files("larder.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two thirds of the labels that are not held out."""
     return table(spark, data_dir, "labels").where(~_held_out())
@@ -110,7 +118,8 @@ def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain of each document with a quality label: its language if it is good."""
     languages = table(spark, data_dir, "documents").select("doc_id", "lang")
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
-    return table(spark, data_dir, "labels").select("doc_id", "quality").join(languages, "doc_id").select("doc_id", domain.alias("domain"))
+    labelled = table(spark, data_dir, "labels").select("doc_id", "quality").join(languages, "doc_id")
+    return labelled.select("doc_id", domain.alias("domain"))
 
 
 def _held_out() -> Column:

@@ -35,18 +35,19 @@ BASE_KINDS = (
     Kind("access", "AKIA[A-Z0-9]{16,}"),
     Kind("hex", "[0-9a-f]{24,}"),
 )
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 # Reported unless they turn out to be examples or placeholders.
 FURTHER_KINDS = (
     Kind("vendor", r"(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}", required=r"\d"),
     Kind("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Kind("private_key", rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s]++-----END {_KEY_LABEL}"),
     Kind("url_password", r"://[^\s:/@]++:([^\s:/@]{6,}+)(?=@)", 1),
     Kind("random", "[A-Za-z0-9]{32,}", required=r"^(?=.*[a-z])(?=.*[A-Z])(?:\D*+\d){3}"),
 )
 KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 
-# What authors write where a real value belongs: telltale words, or a short pattern over and over.
-_PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|^(.{1,3})\1{5}"
+# What authors write where a real value belongs: telltale words, brackets, or a short pattern over and over.
+_PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|^[\[<{$]|^(.{1,3})\1{5}"
 
 
 def find_secrets(
@@ -107,7 +108,8 @@ def redact(documents: DataFrame, secrets: DataFrame, mask: str = MASK, length_co
     too, and all other columns stay as they are.
     """
     text = F.col("row.text")
-    values = F.sort_array(F.transform("spans", lambda span: F.struct(span["value_start"].alias("start"), span["end"].alias("end"))))
+    starts, ends = F.col("spans.value_start").alias("start"), F.col("spans.end").alias("end")
+    values = F.sort_array(F.arrays_zip(starts, ends))
 
     def masked_up_to(done: Column, value: Column) -> Column:
         gap = F.concat(text.substr(done["end"] + 1, value["start"] - done["end"]), F.lit(mask))
@@ -115,7 +117,9 @@ def redact(documents: DataFrame, secrets: DataFrame, mask: str = MASK, length_co
         return F.struct(so_far.alias("text"), F.greatest(done["end"], value["end"]).alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    masked = F.aggregate(values, nothing, masked_up_to, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    masked = F.aggregate(
+        values, nothing, masked_up_to, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
+    )
     changes = {"text": masked, length_column: F.length(masked)}
 
     def field(name: str) -> Column:

@@ -32,7 +32,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(self._encode_words(_SPACING_PROBE.split())) == self._encode_text(_SPACING_PROBE).tobytes()
+        word_by_word = b"".join(self._encode_words(_SPACING_PROBE.split()))
+        self._by_word = word_by_word == self._encode_text(_SPACING_PROBE).tobytes()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many each text has."""

@@ -84,7 +84,8 @@ class UrlFilter:
         """
         spark = rules.sparkSession
         host, path = F.col("host"), F.col("path")
-        usable = rules.select(_ascii_lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict").where(
+        tidy = rules.select(_ascii_lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict")
+        usable = tidy.where(
             host.rlike(r"^[^/?#]+\z") & path.rlike(r"^(/[^?#]*)?\z") & F.col("verdict").isin(ALLOW, BLOCK)
         )
         keyed = usable.select(F.explode(F.array(path, F.lit(_HAS_RULES))).alias("rest"), "host", "verdict")
@@ -97,7 +98,8 @@ class UrlFilter:
         size, lengths = entries.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.collect_set("path_length")).first()
         count = (size or 0) // file_bytes + 1
         digested = entries.select(F.xxhash64("key").alias("digest"), "key", "verdict")
-        dealt = digested.repartitionById(count, F.pmod("digest", F.lit(count)).cast("int")).sortWithinPartitions("digest")
+        file_number = F.pmod("digest", F.lit(count)).cast("int")
+        dealt = digested.repartitionById(count, file_number).sortWithinPartitions("digest")
         folder, names = new_folder(spark, "url-rules"), []
         for (content,) in map_batches(dealt, _as_file, "content binary").toLocalIterator():
             names.append(f"{uuid.uuid4().hex}.arrow")
