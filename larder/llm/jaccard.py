@@ -33,6 +33,8 @@ GROUP_TOKENS = 32_768
 _TOKENS_PER_MEMBER = 128
 _MEMBER = ("doc_id", "n_shingles", "copies", "tokens", "weights")
 _COPY_BYTES = 64
+# The smaller document of a pair is the one looked up, so it is filed only where it has room for its equal.
+_IS_INDEXED = "room >= n_shingles"
 
 Member = dict[str, Any]
 
@@ -60,7 +62,7 @@ def near_duplicates(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10_000)
     sets = shingle_sets(documents, width, share)
-    can_link = (F.col("n_probed") > 0) & F.col("doc_id").isNotNull()
+    can_link = (F.size("rooms") > 0) & F.col("doc_id").isNotNull()
     copies, measured = checkpoint_and_measure(
         sets.where(can_link).groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")),
         bytes=F.count("*") * _COPY_BYTES,
@@ -79,7 +81,8 @@ def near_duplicates(
     else:
         roots, extra = matrix.components(), []
     component = F.coalesce("root", "node", "doc_id").alias("component_id")
-    return join_sized(rows, roots, ["node"], measured["bytes"], "left").select("doc_id", "n_shingles", component, *extra)
+    with_roots = join_sized(rows, roots, ["node"], measured["bytes"], "left")
+    return with_roots.select("doc_id", "n_shingles", component, *extra)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,11 +109,8 @@ class TokenGroupMatrix:
     @classmethod
     def build(cls, sets: DataFrame, threshold: Fraction, group_tokens: int) -> "TokenGroupMatrix":
         """Group sets by their least shingle hash, and cut large families by size into groups of ``group_tokens``."""
-        rarest = F.struct(
-            "doc_id",
-            F.slice("tokens", 1, F.col("n_probed")).alias("probed"),
-            F.slice("tokens", 1, F.col("n_indexed")).alias("indexed"),
-        )
+        rare = F.arrays_zip(F.slice("tokens", 1, F.size("rooms")).alias("token"), F.col("rooms").alias("room"))
+        rarest = F.struct("doc_id", "n_shingles", rare.alias("tokens"))
         family = F.xxhash64("min_hash", F.floor(F.size("tokens") / group_tokens))
         described = checkpoint(sets.select(family.alias("family"), rarest.alias("rarest"), *_MEMBER))
         order = ("n_shingles", "doc_id")
@@ -126,9 +126,9 @@ class TokenGroupMatrix:
                 F.collect_list(F.struct(*_MEMBER)).alias("members"),
                 F.collect_list("rarest").alias("rarest"),
             )
-            .select(F.concat_ws(":", "chunk", "family", "part").alias("group"), "union", "smallest", "members", "rarest")
+            .withColumn("group", F.concat_ws(":", "chunk", "family", "part"))
         )
-        members, indexed = described.agg(F.count("*"), F.sum(F.size("rarest.indexed"))).first()
+        members, indexed = described.agg(F.count("*"), F.sum(F.size("rarest.tokens"))).first()
         return cls(stored(groups, "token-groups"), threshold, members * LINK_BYTES, (indexed or 0) * _COPY_BYTES)
 
     def components(self) -> DataFrame:
@@ -137,32 +137,34 @@ class TokenGroupMatrix:
         First every query tries its own group and one group for each of its rare tokens, which connects
         most of a family. Then it tries every group that holds such a token for another component.
         """
-        probes, index = self._rare_tokens("probed", "home"), self._rare_tokens("indexed", "group")
-        anchors = index.groupBy("token").agg(F.min("group").alias("group"))
-        at_anchors = join_sized(probes, anchors, ["token"], self.index_bytes).where(F.col("home") != F.col("group"))
+        probes = self._probes()
+        anchors = probes.where(_IS_INDEXED).groupBy("token").agg(F.min("home").alias("group"))
+        at_anchors = join_sized(probes, anchors, ["token"], self.index_bytes).where("home <> group")
         at_home = self.groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members")
         roots = component_roots(self._compare(at_home.unionByName(self._open(at_anchors))))
 
-        def with_component(rows: DataFrame, name: str) -> DataFrame:
-            found = join_sized(rows, roots.toDF("doc_id", "root"), ["doc_id"], self.member_bytes, "left")
-            return found.withColumn(name, F.coalesce("root", "doc_id")).drop("root")
-
-        holders = checkpoint(with_component(index, "other").select("token", "other", "group").distinct())
-        others = holders.select("token", "other").distinct()
-        met = join_sized(with_component(probes, "own"), others, ["token"], self.index_bytes)
-        apart = met.where(F.col("own") != F.col("other"))
-        late = checkpoint(self._compare(self._open(join_sized(apart, holders, ["token", "other"], self.index_bytes))))
+        probes = join_sized(probes, roots.toDF("doc_id", "root"), ["doc_id"], self.member_bytes, "left")
+        probes = probes.withColumn("own", F.coalesce("root", "doc_id"))
+        holders = checkpoint(_index(probes, other="own", group="home"))
+        others = holders.groupBy("token", "other").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+        apart = self._met(probes, others, "token").where("own <> other")
+        late = checkpoint(self._compare(self._open(self._met(apart, holders, "token", "other"))))
         return roots if late.isEmpty() else component_roots(roots.unionByName(late.drop("links")))
 
     def all_links(self) -> DataFrame:
         """:meth:`_compare` of every query with every group that it may link with."""
-        index = self._rare_tokens("indexed", "group").select("token", "group").distinct()
-        candidates = join_sized(self._rare_tokens("probed", "home"), index, ["token"], self.index_bytes)
-        return self._compare(self._open(candidates))
+        probes = self._probes()
+        return self._compare(self._open(self._met(probes, _index(probes, group="home"), "token")))
+
+    def _probes(self) -> DataFrame:
+        """Each member's rare tokens, with its ``home`` group and the ``room`` that each leaves for a partner."""
+        members = self.groups.select(F.col("group").alias("home"), F.inline("rarest"))
+        return members.select("home", "doc_id", "n_shingles", F.inline("tokens"))
 
-    def _rare_tokens(self, kind: str, group_as: str) -> DataFrame:
-        members = self.groups.select(F.col("group").alias(group_as), F.inline("rarest"))
-        return members.select(group_as, "doc_id", F.explode(kind).alias("token"))
+    def _met(self, probes: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+        """The entries of an :func:`_index` under each probe that may hold a partner no larger than the query."""
+        fits = "least <= least(room, n_shingles) AND n_shingles <= most"
+        return join_sized(probes, index, keys, self.index_bytes).where(fits).drop("least", "most")
 
     def _open(self, candidates: DataFrame) -> DataFrame:
         """The ``members`` of each candidate group, beside the ``queries`` of one home group that its union admits."""
@@ -180,6 +182,12 @@ class TokenGroupMatrix:
         return map_batches(blocks, partial(_links, threshold=self.threshold), "node long, root long, links long")
 
 
+def _index(probes: DataFrame, **keys: str) -> DataFrame:
+    """By token and further keys: the ``least`` size of the members filed there, and the ``most`` room."""
+    by_keys = probes.where(_IS_INDEXED).groupBy("token", *(F.col(key).alias(name) for name, key in keys.items()))
+    return by_keys.agg(F.min("n_shingles").alias("least"), F.max("room").alias("most"))
+
+
 def _within_bound(batches: Batches, threshold: Fraction) -> Batches:
     """Keep the queries that would link with a member which held all of the union that they share."""
     for batch in batches:

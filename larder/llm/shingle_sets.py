@@ -44,11 +44,13 @@ _DOCUMENT = pa.struct(
     }
 )
 # A parcel holds either packed arrays or, once for each slice, its documents.
-_PARCEL = pa.schema({"bucket": pa.int32(), "slice": pa.int64(), "arrays": pa.binary(), "documents": pa.list_(_DOCUMENT)})
+_PARCEL = pa.schema(
+    {"bucket": pa.int32(), "slice": pa.int64(), "arrays": pa.binary(), "documents": pa.list_(_DOCUMENT)}
+)
 _POSTINGS = np.dtype([("shingle", "u8"), ("holder", "i4"), ("documents", "i4")])
 _REPLIES = np.dtype([("token", "i8"), ("documents", "i8"), ("holder", "i4"), ("weight", "i4")])
 _SETS = """doc_id long, n_shingles long, fingerprint binary, min_hash long,
-    tokens array<long>, weights array<int>, n_probed int, n_indexed int"""
+    tokens array<long>, weights array<int>, rooms array<long>"""
 
 
 def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -56,8 +58,8 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
 
     ``fingerprint`` is equal for equal sets, and ``min_hash`` likely so for similar ones. ``tokens`` and
     ``weights`` go from rare to common; they are empty if the document shares too little to link at all.
-    The rarest common token of two linked documents is among the first ``n_probed`` of the larger
-    and the first ``n_indexed`` of the smaller (Xiao et al., "Efficient Similarity Joins for Near
+    ``rooms`` covers the tokens that can be the rarest one shared with a linked document, and says for each how
+    many shingles that document may then have at most (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008).
     """
     texts = ids_and_texts(documents)
@@ -81,12 +83,14 @@ def _post(batches: Batches, width: int, buckets: int) -> Batches:
         sizes = np.array([len(shingles) for shingles in sets])
         postings, holders = _by_holder(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
         targets = (postings["shingle"].to_numpy() % np.uint64(buckets)).astype(np.int64)
-        parcels = [{"bucket": to, "slice": slice_id, "arrays": arrays} for to, arrays in _pack(postings, targets, _POSTINGS)]
+        packed = _pack(postings, targets, _POSTINGS)
+        parcels = [{"bucket": bucket, "slice": slice_id, "arrays": arrays} for bucket, arrays in packed]
         yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
         fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
         min_hashes = np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.uint64).view(np.int64)
-        described = pa.StructArray.from_arrays([rows["doc_id"], sizes, fingerprints, min_hashes, holders], fields=_DOCUMENT)
+        fields = [rows["doc_id"], sizes, fingerprints, min_hashes, holders]
+        described = pa.StructArray.from_arrays(fields, fields=_DOCUMENT)
         any_bucket = xxhash.xxh3_64_intdigest(str(slice_id).encode()) % buckets
         yield pa.record_batch([[any_bucket], [slice_id], [None], as_lists(described, np.array([len(sets)]))], _PARCEL)
 
@@ -153,26 +157,24 @@ def _assemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
     replies = _unpack(parcels["arrays"].drop_null().to_pylist(), _REPLIES)
     tokens = replies.groupby(["holder", "token", "documents"], sort=False, as_index=False)["weight"].sum()
     holders = documents["holders"]
-    members = pd.DataFrame({"row": pc.list_parent_indices(holders).to_numpy(), "holder": pc.list_flatten(holders).to_numpy()})
+    members = pd.DataFrame(
+        {"row": pc.list_parent_indices(holders).to_numpy(), "holder": pc.list_flatten(holders).to_numpy()}
+    )
     cells = members.merge(tokens, on="holder").sort_values(["row", "documents", "token"])
     rows, weights = cells["row"].to_numpy(), cells["weight"].to_numpy(np.int64)
     # The weight of a token and all commoner ones bounds the overlap with a document that shares no rarer one.
     weight_before = bounds_of(weights)
     reach = weight_before[np.searchsorted(rows, rows, side="right")] - weight_before[:-1]
-
-    def tokens_reaching(share: Fraction) -> np.ndarray:
-        reaching = reach * share.denominator >= sizes[rows] * share.numerator
-        return np.bincount(rows[reaching], minlength=len(sizes)).astype(np.int32)
-
-    probed = tokens_reaching(threshold)
-    kept = probed[rows] > 0
+    is_rare = reach * threshold.denominator >= sizes[rows] * threshold.numerator
+    rooms = reach + reach * threshold.denominator // threshold.numerator - sizes[rows]
+    rare_counts = np.bincount(rows[is_rare], minlength=len(sizes))
+    kept = rare_counts[rows] > 0
     lengths = np.bincount(rows[kept], minlength=len(sizes))
     return (
         documents.drop_columns("holders")
         .append_column("tokens", as_lists(cells["token"].to_numpy()[kept], lengths))
         .append_column("weights", as_lists(weights[kept].astype(np.int32), lengths))
-        .append_column("n_probed", pa.array(probed))
-        .append_column("n_indexed", pa.array(tokens_reaching(2 * threshold / (1 + threshold))))
+        .append_column("rooms", as_lists(rooms[is_rare], rare_counts))
     )
 
 
