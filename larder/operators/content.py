@@ -1,7 +1,7 @@
 """Exact nearest products by text and nutrition together.
 
 All products share the nutrition features, so an inverted index would pair every seed with every
-product. Instead the catalog is sorted by category and nutrition and cut into cells of equal population,
+product. Instead the catalog is sorted by nutrition and cut into cells of equal population,
 with ever coarser cells above them. A cell bounds both parts of its vectors: the text by the greatest
 weight of each term, and the rest by a box around their outlines. An outline is a unit vector's nutrition
 values and the length of its text part.
@@ -35,13 +35,15 @@ from larder.scale.workspace import checkpoint, ship_package
 
 # The cells directly below a coarser one.
 _BRANCHES = 32
+# For its first list, a seed reads so many products on either side of itself for each result.
+_NEIGHBOURS_PER_RESULT = 20
 _AXES = len(ServingModel.NUMBERS)
 _CURVE_BITS = 8
 _SHARD_COUNT_BYTES = 32
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
 _PARTS = (*VECTOR, "z_scores")
-_ORDER = ("main_category", "curve", "copy_key", "code")
+_ORDER = ("curve", "copy_key", "code")
 _CELL = """cell long, code string, low array<double>, high array<double>,
     term_indices array<int>, term_weights array<double>"""
 
@@ -72,7 +74,7 @@ class ContentIndex:
         """Index the products' serving vectors."""
         ship_package(products.sparkSession)
         outline = unit_length(F.array_append("z_scores", (F.size("term_indices") > 0).cast("double")))
-        described = model.transform(products, "main_category").withColumn("outline", outline)
+        described = model.transform(products).withColumn("outline", outline)
         described = checkpoint(described.withColumns({"curve": _curve(), "copy_key": F.xxhash64(*_PARTS)}))
         vectors, count = _numbered(described.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
         rows = CELL_ROWS.of(products)
@@ -90,7 +92,7 @@ class ContentIndex:
         batch = seed_batch(seeds, self.vectors, {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")})
         order = [at_nine_decimals("score").desc(), "code"]
         homes = self.vectors.groupBy("copy_key").agg(F.min("cell").alias("home"))
-        home, reach = F.col("home"), F.ceil(F.col("max_results") / self.cell_rows)
+        home, reach = F.col("home"), F.ceil(F.col("max_results") * _NEIGHBOURS_PER_RESULT / self.cell_rows)
         first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(self.cell_count))
         forms = batch.forms.join(homes, "copy_key")
         around_home = forms.withColumn("cell", F.explode(F.sequence(first, last)))

@@ -34,7 +34,7 @@ LAST_PASS_PAIRS = Setting("spark.larder.lastPassPairs", 100_000)
 # The vectors on each side of one matrix product.
 TILE_ROWS = Setting("spark.larder.tileRows", 2_000)
 # The products in one cell of the content index.
-CELL_ROWS = Setting("spark.larder.cellRows", 128)
+CELL_ROWS = Setting("spark.larder.cellRows", 64)
 # A table that a stream writes is compacted once it is read from more folders than this.
 LIVE_FOLDERS = Setting("spark.larder.liveFolders", 32)
 
