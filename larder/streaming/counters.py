@@ -36,6 +36,6 @@ class Counters:
         self.table.upsert(totals.where(is_new).withColumn(_LAST_BATCH, F.lit(batch_id).cast("long")))
         self.table.compact_if_scattered()
 
-    def read(self) -> DataFrame:
-        """The keys and counts as of now."""
-        return self.table.read().drop(_LAST_BATCH)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The keys and counts as of now; see :meth:`KeyedTable.read`."""
+        return self.table.read(matching).drop(_LAST_BATCH)
