@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import hash_fraction
 from larder.llm.components import LINK_BYTES, component_roots, smallest_reachable
 from larder.llm.frames import beside_rows, stored
 from larder.llm.shingle_sets import shingle_sets
@@ -31,6 +32,7 @@ GROUP_TOKENS = 32_768
 
 # A member takes at least so many of its group's tokens, which bounds the members too.
 _TOKENS_PER_MEMBER = 128
+_ROUND_GROWTH = 128
 _MEMBER = ("doc_id", "n_shingles", "copies", "tokens", "weights")
 _COPY_BYTES = 64
 # The smaller document of a pair is the one looked up, so it is filed only where it has room for its equal.
@@ -132,24 +134,39 @@ class TokenGroupMatrix:
         return cls(stored(groups, "token-groups"), threshold, members * LINK_BYTES, (indexed or 0) * _COPY_BYTES)
 
     def components(self) -> DataFrame:
-        """:func:`component_roots` of all links, found in two rounds.
+        """:func:`component_roots` of all links, found in rounds that skip what is connected already.
 
-        First every query tries its own group and one group for each of its rare tokens, which connects
-        most of a family. Then it tries every group that holds such a token for another component.
+        First every query tries its own group and the fullest group under each of its rare tokens, which
+        connects most of a family. Then it tries the groups of other components: some of them while a component
+        has very many under one token, and all of them in the last round.
         """
         probes = self._probes()
-        anchors = probes.where(_IS_INDEXED).groupBy("token").agg(F.min("home").alias("group"))
+        fullest = F.max(F.struct("crowd", "home"))["home"].alias("group")
+        anchors = probes.where(_IS_INDEXED).groupBy("token").agg(fullest)
         at_anchors = join_sized(probes, anchors, ["token"], self.index_bytes).where("home <> group")
         at_home = self.groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members")
         roots = component_roots(self._compare(at_home.unionByName(self._open(at_anchors))))
-
-        probes = join_sized(probes, roots.toDF("doc_id", "root"), ["doc_id"], self.member_bytes, "left")
+        reach, is_complete = 1, False
+        while not is_complete:
+            reach *= _ROUND_GROWTH
+            links, is_complete = self._links_between(roots, reach)
+            if not links.isEmpty():
+                roots = component_roots(roots.unionByName(links.drop("links")))
+        return roots
+
+    def _links_between(self, roots: DataFrame, reach: int) -> tuple[DataFrame, bool]:
+        """Links into about ``reach`` groups per token of each other component, and whether that is all groups."""
+        probes = join_sized(self._probes(), roots.toDF("doc_id", "root"), ["doc_id"], self.member_bytes, "left")
         probes = probes.withColumn("own", F.coalesce("root", "doc_id"))
-        holders = checkpoint(_index(probes, other="own", group="home"))
-        others = holders.groupBy("token", "other").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+        holders, keys = checkpoint(_index(probes, other="own", group="home")), ("token", "other")
+        summary = F.min("least").alias("least"), F.max("most").alias("most"), F.count("*").alias("groups")
+        others, largest = checkpoint_and_measure(holders.groupBy(*keys).agg(*summary), groups=F.max("groups"))
+        is_complete = largest["groups"] <= reach
+        if not is_complete:
+            counted = join_sized(holders, others.select(*keys, "groups"), keys, self.index_bytes)
+            holders = counted.where(hash_fraction("group") * F.col("groups") <= reach).drop("groups")
         apart = self._met(probes, others, "token").where("own <> other")
-        late = checkpoint(self._compare(self._open(self._met(apart, holders, "token", "other"))))
-        return roots if late.isEmpty() else component_roots(roots.unionByName(late.drop("links")))
+        return checkpoint(self._compare(self._open(self._met(apart, holders, *keys)))), is_complete
 
     def all_links(self) -> DataFrame:
         """:meth:`_compare` of every query with every group that it may link with."""
@@ -157,9 +174,9 @@ class TokenGroupMatrix:
         return self._compare(self._open(self._met(probes, _index(probes, group="home"), "token")))
 
     def _probes(self) -> DataFrame:
-        """Each member's rare tokens, with its ``home`` group and the ``room`` that each leaves for a partner."""
-        members = self.groups.select(F.col("group").alias("home"), F.inline("rarest"))
-        return members.select("home", "doc_id", "n_shingles", F.inline("tokens"))
+        """Members' rare tokens, with the ``room`` that each leaves, its ``home`` group and the ``crowd`` there."""
+        members = self.groups.select(F.col("group").alias("home"), F.size("rarest").alias("crowd"), F.inline("rarest"))
+        return members.select("home", "crowd", "doc_id", "n_shingles", F.inline("tokens"))
 
     def _met(self, probes: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
         """The entries of an :func:`_index` under each probe that may hold a partner no larger than the query."""

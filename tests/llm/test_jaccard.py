@@ -44,9 +44,11 @@ def tangled(rng):
     return [*map(" ".join, texts), *ODD_TEXTS * 2, "ONE", "É b", "é b", "x " * 9, "x\n" * 5, "x x x x"]
 
 
-@pytest.mark.parametrize(("group_tokens", "bucket_bytes"), [(jaccard.GROUP_TOKENS, 10**9), (400, 20_000)])
-def test_components_equal_those_of_all_pairs(spark, tangled, monkeypatch, group_tokens, bucket_bytes):
-    monkeypatch.setattr(shingle_sets, "_MOST_BUCKET_BYTES", bucket_bytes)
+@pytest.mark.parametrize("group_tokens", [jaccard.GROUP_TOKENS, 400])
+def test_components_equal_those_of_all_pairs(spark, tangled, monkeypatch, group_tokens):
+    if group_tokens < jaccard.GROUP_TOKENS:
+        monkeypatch.setattr(shingle_sets, "_MOST_BUCKET_BYTES", 20_000)
+        monkeypatch.setattr(jaccard, "_ROUND_GROWTH", 4)
     found = jaccard.near_duplicates(documents(spark, tangled).repartition(4), group_tokens=group_tokens)
     assert tuples(found) == [row[:3] for row in by_all_pairs(tangled)]
 
