@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import hash_fraction
+from larder.llm.tasks import valid_text
 from larder.scale.joins import join_sized
 from larder.scale.settings import core_count
 from larder.scale.workspace import checkpoint, new_folder
@@ -20,7 +21,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return documents.select(F.col("doc_id").cast("long"), valid_text("text"))
 
 
 def text_bytes(documents: DataFrame) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.frames import drawn_by_hash
 from larder.llm.html_tokens import ARTICLE, BESIDE, BLOCKS, FURNITURE, NAMED, PLAIN, Token, tokenize
-from larder.llm.tasks import Batches, map_batches, text_column
+from larder.llm.tasks import Batches, map_batches, text_column, valid_text
 from larder.scale.settings import core_count
 from larder.scale.workspace import checkpoint, spread
 
@@ -93,7 +93,7 @@ class Extractor:
             if tally:
                 yield pa.record_batch([*zip(*tally), list(tally.values())], ["name", "zone", "is_main", "count"])
 
-        pages = labelled.select("html", "main_text").dropna()
+        pages = labelled.select(valid_text("html"), valid_text("main_text")).dropna()
         tallies = map_batches(pages, count, "name string, zone string, is_main boolean, count long")
         in_main = F.sum(F.col("count") * F.col("is_main").cast("int"))
         totals = tallies.groupBy("name", "zone").agg(in_main, F.sum("count"))

@@ -83,11 +83,15 @@ class _Reader(HTMLParser):
         self._open = [("", PLAIN, "")]
         self._depths: Counter[str] = Counter()
         self._block = 0
+        self._has_reached_content = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         around = self._open[-1][2]
         if tag in BLOCKS and around in _SELF_ENDING and around in (tag, "p"):
             self._close(around)
+        in_page_form = self._depths["form"] and not self._depths["header"]
+        if tag == "main" or (tag == "h1" and (self._depths["article"] or in_page_form)):
+            self._reach_content()
         _, outer, around = self._open[-1]
         zone = outer if outer == FURNITURE else _zone_inside(tag, dict(attrs), outer)
         self._add_tag(tag, zone)
@@ -103,6 +107,14 @@ class _Reader(HTMLParser):
         if tag not in _UNSEEN:
             self.tokens.append(Token("link" if self._depths["a"] else "text", zone, self._block, data))
 
+    def _reach_content(self) -> None:
+        """What is still open where the content begins wraps the page, whatever it is called, and is no furniture."""
+        if not self._has_reached_content:
+            self._has_reached_content, outer = True, PLAIN
+            for depth, (tag, zone, around) in enumerate(self._open):
+                outer = ARTICLE if tag == "article" else outer if zone == FURNITURE else zone
+                self._open[depth] = (tag, outer, around)
+
     def _add_tag(self, tag: str, zone: str) -> None:
         outer = self._open[-1][1]
         self._block += tag in BLOCKS

@@ -63,7 +63,7 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     Duplicate Detection", 2008).
     """
     texts = ids_and_texts(documents)
-    size = text_bytes(texts)
+    size = text_bytes(documents)
     for_all_cores = min(size // _LEAST_BUCKET_BYTES, _BUCKETS_PER_CORE * core_count(texts))
     buckets = max(size // _MOST_BUCKET_BYTES + 1, for_all_cores)
     parcel = from_arrow_schema(_PARCEL).toDDL()

@@ -30,13 +30,18 @@ def arrow_column(rows: DataFrame, function: Callable[[pa.Array], pa.Array], kind
     return F.arrow_udf(lambda values: function(values), kind)(value)
 
 
+def valid_text(name: str) -> Column:
+    """A text column with U+FFFD for any bytes that are not UTF-8, which Spark accepts but Arrow does not."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def text_column(rows: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str, text: str = "text") -> Column:
     """:func:`arrow_column` of a text column. The function gets bounded slices, with nulls made empty."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in text_slices(texts)])
 
-    return arrow_column(rows, by_slice, kind, F.col(text).cast("string"))
+    return arrow_column(rows, by_slice, kind, valid_text(text))
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:

@@ -23,6 +23,8 @@ PAGES = {
     f"<main><article>{BODY}<div class='ad-slot'>Buy</div><form><p>Join<input></form><p>End.</article>": f"{TEXT}\nEnd.",
     f"<div class='has-sidebar'><div id=story>{BODY}</div><div id=readerComments>{REMARKS}</div></div>": TEXT,
     f"{HEAD}<div>{MENU}</div><div>{BODY}</div><div><div>{MENU}</div></div><div>&copy; Site</div>": TEXT,
+    f"<form><nav>{MENU}</nav>{BODY}<footer>{STORY}</footer></form>": TEXT,
+    f"<div class='sidebar-left'><nav>{MENU}<article class='comments-open'>{BODY}</article><p>{STORY}": TEXT,
     f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table><div role=dialog>{STORY}</div>": TEXT,
     f"<div>{BODY}<aside>{MENU * 20}</aside><p>{STORY}</div>": f"{TEXT}\n{STORY}",
     f"<article><header>{BODY}</header><!-- <p>no --><![odd]><p hidden>no<p>a<br>b <i title='x": f"{TEXT}\na\nb",
