@@ -51,7 +51,7 @@ _MOST_VOTES = 4
 # Every term starts with so many clean votes, which keeps chance findings weak.
 _DOUBT = 4
 # The lexicon's tiers, by the share of a term's votes that come from toxic documents.
-_TIERS = (0.35, 0.5, 0.6, 0.7, 0.8, 0.9)
+_TIERS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.35)
 _NEARBY_WORDS = 3
 _PASSAGE_WORDS = 200
 _FEATURE_COUNT = 3 * len(_TIERS) + 7
@@ -68,7 +68,7 @@ class Lexicon:
     def from_votes(cls, terms: pa.StringArray, toxic: np.ndarray, clean: np.ndarray, voters: np.ndarray) -> "Lexicon":
         """The terms that at least two toxic documents hold and that reach the lowest tier."""
         strengths = toxic / (toxic + clean + _DOUBT)
-        kept = (voters >= 2) & (strengths >= _TIERS[0])
+        kept = (voters >= 2) & (strengths >= min(_TIERS))
         return cls(terms.filter(kept), strengths[kept])
 
     def strength_of(self, spellings: pa.StringArray) -> np.ndarray:
@@ -131,8 +131,8 @@ class ToxicityModel:
 def features(words: Words, lexicon: Lexicon) -> np.ndarray:
     """One row for each text.
 
-    First come, for each lexicon tier, the most of its words in any passage, their density in the whole text
-    and their distinct number. Then, per word: lexicon words near a second-person pronoun, such pronouns,
+    First come, for each lexicon tier, the most of its words in any passage, then their distinct number and
+    then their density. The rest is per word: lexicon words near a second-person pronoun, such pronouns,
     words in capitals, capital letters, exclamation marks, punctuation, and words disguised by digits or symbols.
     """
     spellings, disguised = _spellings(words.vocabulary)
@@ -141,13 +141,14 @@ def features(words: Words, lexicon: Lexicon) -> np.ndarray:
     hits = np.flatnonzero((strengths > 0)[words.codes])
     owners, hit_strengths = words.owners[hits], strengths[words.codes[hits]]
     is_first = ~pd.Index(owners * len(strengths) + words.codes[hits]).duplicated()
-    columns = []
+    in_passage, distinct, densities = [], [], []
     for tier in _TIERS:
         own = hit_strengths >= tier
         spaced, densest = hits[own] + owners[own] * _PASSAGE_WORDS, np.zeros(texts, np.int64)
         np.maximum.at(densest, owners[own], np.searchsorted(spaced, spaced + _PASSAGE_WORDS) - np.arange(len(spaced)))
-        distinct = np.bincount(owners[own & is_first], minlength=texts)
-        columns += [densest, np.bincount(owners[own], minlength=texts) / length, distinct]
+        in_passage.append(densest)
+        distinct.append(np.bincount(owners[own & is_first], minlength=texts))
+        densities.append(np.bincount(owners[own], minlength=texts) / length)
 
     pronouns = np.asarray(pc.is_in(spellings, pa.array(SECOND_PERSON)))
     pronouns_before, bounds = bounds_of(pronouns[words.codes]), bounds_of(words.counts)
@@ -162,7 +163,7 @@ def features(words: Words, lexicon: Lexicon) -> np.ndarray:
         words.total(words.characters_among(string.punctuation)),
         words.total(disguised),
     )
-    return np.column_stack([*columns, *(count / length for count in counts)])
+    return np.column_stack([*in_passage, *distinct, *densities, *(count / length for count in counts)])
 
 
 def _spellings(vocabulary: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray]:
@@ -217,7 +218,7 @@ def _votes_by_fold(sample: DataFrame, most_terms: int) -> tuple[pa.StringArray,
         map_batches(sample, vote, ", ".join(["term string", *(f"{name} int" for name in names)]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names))
-        .where(F.col("term").isNotNull() & (voters >= 2) & (hope >= _TIERS[0]))
+        .where(F.col("term").isNotNull() & (voters >= 2) & (hope >= min(_TIERS)))
         .orderBy(hope.desc(), "term")
         .limit(most_terms)
         .toArrow()

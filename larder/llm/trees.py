@@ -38,7 +38,7 @@ def boosted_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth:
     """Gradient-boosted trees whose total is the log-odds of label 1, by Newton steps on feature histograms.
 
     Features are signs of label 1: no split may favour the smaller values. That keeps a few examples from
-    teaching that the lack of a sign is one.
+    teaching that the lack of a sign is one. Of equally good splits, that on the earlier feature wins.
     """
     forest, width = Forest.unsplit(trees, depth), rows.shape[1]
     cuts = np.array([_cut_points(column) for column in rows.T])
@@ -57,7 +57,7 @@ def boosted_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth:
             rest, rest_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
             left, right = _step(slope, curvature), _step(rest, rest_curvature)
             worth = slope * left + rest * right
-            gains = ((worth - worth[..., -1:]) * (right > left)).reshape(count, -1)
+            gains = ((worth - worth[..., -1:]) * (right > left)).reshape(count, -1).round(6)
             feature, cut = np.divmod(np.where(gains.max(1) > _LEAST_GAIN, gains.argmax(1), _BINS - 1), _BINS)
             level = slice(count - 1, 2 * count - 1)
             features[level], thresholds[level] = feature, cuts[feature, cut]

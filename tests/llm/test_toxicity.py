@@ -28,7 +28,7 @@ def model(spark):
 def test_features_by_hand():
     lexicon = Lexicon(pa.array(["zworgle "]), np.array([0.95]))
     (row, nothing) = features(Words.of(pa.array(["You ZW0RGLE! a b c d zworgle, e", ""])), lexicon).tolist()
-    assert row[:3] == [2, 2 / 8, 2] and not any(nothing)
+    assert row[:-7] == [2] * 12 + [2 / 8] * 6 and not any(nothing)
     assert [value * 8 for value in row[-7:]] == [1, 1, 1, 7, 1, 2, 1]
 
 
