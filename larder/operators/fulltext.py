@@ -130,6 +130,11 @@ def _as_set(tokens: Column) -> Column:
     return F.sort_array(F.array_distinct(tokens))
 
 
+def _any_or(value: Column) -> Column:
+    """The scopes of a product whose value a form must name exactly, or leave blank."""
+    return F.array_distinct(F.array(F.lit(""), value))
+
+
 def _rank_by_relevance(
     batch: RequestBatch, index: TextIndex, candidates: DataFrame, rules: Restriction, scopes: Sequence[str]
 ) -> DataFrame:
@@ -141,9 +146,10 @@ def _rank_by_relevance(
 
 
 def _quick_search_batch(requests: DataFrame, terms: Column, rules: Restriction) -> RequestBatch:
+    exact = {name: trim(or_text(name)) for name in ("category", "grade")}
     return RequestBatch.of(
         requests,
-        {"terms": terms, "category": trim(or_text("category")), "brand": wanted("brand"), **rules.form},
+        {"terms": terms, **exact, "brand": wanted("brand"), **rules.form},
         DEFAULT_RESULTS,
         derived={"weights": map_over("terms", 1.0)},
     )
@@ -155,10 +161,12 @@ def _answer_quick_search(
     brand = Search(searchable("brands"), F.array("brand"))
     candidates = (
         batch.with_hits(spread(products), brand_hits=brand, **searches)
-        .withColumn("category_hits", F.array_distinct(F.array(F.lit(""), or_text("main_category"))))
+        .withColumn("category_hits", _any_or(or_text("main_category")))
+        .withColumn("grade_hits", _any_or(or_text("nutriscore_grade")))
         .join(index.impacts(batch, terms), "code")
     )
-    return batch.answer(_rank_by_relevance(batch, index, candidates, rules, ["category", "brand"]), "code", "score")
+    ranked = _rank_by_relevance(batch, index, candidates, rules, ["category", "grade", "brand"])
+    return batch.answer(ranked, "code", "score")
 
 
 def fulltext_search(requests: DataFrame, products: DataFrame, index: TextIndex) -> DataFrame:
@@ -167,7 +175,7 @@ def fulltext_search(requests: DataFrame, products: DataFrame, index: TextIndex)
     ``grade`` and ``category`` must equal the product's grade and main category exactly, and
     ``brand`` must be part of its brands.
     """
-    rules = restrictions.one_grade(match_case=True)
+    rules = Restriction()
     batch = _quick_search_batch(requests, index.terms_of("query_text"), rules)
     return _answer_quick_search(batch, products, index, F.col("terms"), rules)
 
@@ -185,7 +193,7 @@ def phrase_search(requests: DataFrame, products: DataFrame, index: TextIndex) ->
     def phrases(pattern: str) -> Column:
         return F.transform(inside(pattern), fold_accents)
 
-    rules = restrictions.one_grade(match_case=True) & Restriction(
+    rules = Restriction(
         form={
             "phrases": phrases(r'\A"([^"]*)"'),
             "banned_phrases": phrases(r'\A-"([^"]*)"'),
@@ -209,9 +217,9 @@ def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -
     They are ranked by relevance if there is a query. Otherwise they come by code, with no score.
     A form left wholly blank gets no answer.
     """
-    scopes = ["country", "category", "brand"]
-    filled_in = trim(F.concat_ws("", "query_text", "grade", *scopes, *NUTRIENT_BOUNDS)) != ""
-    rules = restrictions.one_grade() & restrictions.nutrient_bounds()
+    scopes = ["country", "category", "grade", "brand"]
+    filled_in = trim(F.concat_ws("", "query_text", *scopes, *NUTRIENT_BOUNDS)) != ""
+    rules = restrictions.nutrient_bounds()
     batch = RequestBatch.of(
         requests.where(filled_in),
         {
@@ -230,6 +238,7 @@ def faceted_search(requests: DataFrame, products: DataFrame, index: TextIndex) -
             category_hits=Search(searchable("main_category"), F.array("category")),
             brand_hits=Search(searchable("brands"), F.array("brand")),
         )
+        .withColumn("grade_hits", _any_or(searchable("nutriscore_grade")))
         .join(index.impacts(batch), "code", "left")
         .withColumn("impacts", F.coalesce(F.map_concat("impacts", catch_all()), catch_all()))
     )

@@ -19,31 +19,14 @@ from larder.scale.substring import Search
 from larder.scale.term_search import Restriction
 
 
-def _by_key(form: dict[str, Column], product: dict[str, Column], test: Column) -> Restriction:
-    """A restriction on a column of few values, which becomes part of the join key."""
-    return Restriction(form, product, test, keys=tuple(product), may_pass=test)
-
-
 def _bit_of(term: ColumnOrName) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(term), F.lit(64)))
 
 
 def grades() -> Restriction:
-    """The grade is one of the form's ``grades``."""
-    return _by_key(
-        {"grades": wanted_set("grades")},
-        {"grade_text": searchable("nutriscore_grade")},
-        is_allowed("grade_text", "grades"),
-    )
-
-
-def one_grade(match_case: bool = False) -> Restriction:
-    """The grade equals the form's ``grade``."""
-    return _by_key(
-        {"grade": trim(or_text("grade")) if match_case else wanted("grade")},
-        {"own_grade": or_text("nutriscore_grade") if match_case else searchable("nutriscore_grade")},
-        (F.col("grade") == "") | (F.col("grade") == F.col("own_grade")),
-    )
+    """The grade is one of the form's ``grades``. It becomes part of the join key."""
+    test, product = is_allowed("grade_text", "grades"), {"grade_text": searchable("nutriscore_grade")}
+    return Restriction({"grades": wanted_set("grades")}, product, test, keys=tuple(product), may_pass=test)
 
 
 def min_grade() -> Restriction:
