@@ -29,7 +29,7 @@ from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
 from larder.scale.joins import join_sized
-from larder.scale.settings import CELL_ROWS, TILE_ROWS, task_count
+from larder.scale.settings import CELL_ROWS, TILE_ROWS, affordable_pairs, task_count
 from larder.scale.tiles import VECTOR, nearest_for_each, text_ceilings
 from larder.scale.workspace import checkpoint, ship_package
 
@@ -81,7 +81,7 @@ class ContentIndex:
         vectors = vectors.select("code", *_PARTS, "outline", "copy_key", F.expr(f"number div {rows}").alias("cell"))
 
         cell_count = max(-(-count // rows), 1)
-        levels = [_merged(vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")}))]
+        levels = [checkpoint(_merged(vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")})))]
         while cell_count > _BRANCHES ** len(levels):
             levels.append(_merged(levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))))
         cells = reduce(DataFrame.union, (cells.withColumn("level", F.lit(at)) for at, cells in enumerate(levels)))
@@ -89,44 +89,58 @@ class ContentIndex:
 
     def nearest(self, seeds: DataFrame) -> DataFrame:
         """Each indexed seed's nearest other indexed products, with their ``similarity``."""
+        ship_package(seeds.sparkSession)
         batch = seed_batch(seeds, self.vectors, {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")})
         order = [at_nine_decimals("score").desc(), "code"]
         homes = self.vectors.groupBy("copy_key").agg(F.min("cell").alias("home"))
         home, reach = F.col("home"), F.ceil(F.col("max_results") * _NEIGHBOURS_PER_RESULT / self.cell_rows)
         first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(self.cell_count))
-        forms = batch.forms.join(homes, "copy_key")
-        around_home = forms.withColumn("cell", F.explode(F.sequence(first, last)))
-        nearby = checkpoint(batch.rank(self._scored(around_home), order))
+        forms, form_bytes = checkpoint(batch.forms.join(homes, "copy_key")), 2 * batch.total_bytes
 
+        def cells_of_forms(cells: Column) -> DataFrame:
+            return forms.select("form_id", F.explode(cells).alias("cell"))
+
+        nearby = checkpoint(batch.rank(self._scored(cells_of_forms(F.sequence(first, last)), forms, form_bytes), order))
         bars = nearby.where("rank = max_results").select("form_id", at_nine_decimals("score").alias("bar"), "code")
-        forms = checkpoint(forms.join(bars, "form_id", "left").fillna({"bar": -(2**62), "code": ""}))
-        visits = forms.withColumn("cell", F.lit(0).cast("long"))
-        for level in reversed(range(self.levels)):
-            visits = join_sized(self._opened(visits, level), forms, ["form_id"], 2 * batch.total_bytes)
-        further = self._scored(visits.where(~F.col("cell").between(first, last)))
-        ranked = batch.rank(further.unionByName(nearby.drop("rank")), order)
+        with_bars = forms.join(bars, "form_id", "left").fillna({"bar": -(2**62), "code": ""})
+        asking = checkpoint(with_bars.select("form_id", "bar", "code", "outline", *VECTOR))
+        # A level is skipped while meeting all cells of the next one takes less time than planning a further step.
+        levels = self.levels
+        while levels > 1 and batch.form_count * self._cells_at(levels - 2) <= affordable_pairs(forms):
+            levels -= 1
+        visits = cells_of_forms(constant_array(range(self._cells_at(levels)), "long"))
+        for level in reversed(range(levels)):
+            cells = self.cells.where(F.col("level") == level)
+            below = cells.withColumns({"child": F.col("cell"), "cell": F.expr(f"cell div {_BRANCHES}")})
+            visits = self._cell_by_cell(visits, asking, form_bytes, below, _promising, "form_id long, cell long")
+
+        reaches = forms.select("form_id", "home", "max_results")
+        unread = join_sized(visits, reaches, ["form_id"], form_bytes).where(~F.col("cell").between(first, last))
+        ranked = batch.rank(self._scored(unread, forms, form_bytes).unionByName(nearby.drop("rank")), order)
         return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
 
-    def _opened(self, visits: DataFrame, level: int) -> DataFrame:
-        """For forms that visit cells of the level above, the cells below those that could improve their lists."""
-        cells = self.cells.where(F.col("level") == level)
-        below = cells.withColumns({"child": F.col("cell"), "cell": F.expr(f"cell div {_BRANCHES}")})
-        asking = visits.select("cell", "form_id", "bar", "code", "outline", *VECTOR)
-        return self._cell_by_cell(asking, below, _promising, "form_id long, cell long")
+    def _cells_at(self, level: int) -> int:
+        return -(-self.cell_count // _BRANCHES**level)
 
-    def _scored(self, visits: DataFrame) -> DataFrame:
+    def _scored(self, visits: DataFrame, forms: DataFrame, form_bytes: int) -> DataFrame:
         """For forms that visit cells of level 0, their best products in each, with the ``score``."""
         axes = constant_array(range(self.term_count, self.term_count + _AXES), "int")
         whole = F.concat("term_indices", axes).alias(VECTOR[0]), F.concat("term_weights", "z_scores").alias(VECTOR[1])
-        asking = visits.select("cell", "form_id", "max_results", *whole)
+        asking, offered = forms.select("form_id", "max_results", *whole), self.vectors.select("cell", "code", *whole)
         schema = "form_id long, max_results long, code string, score double"
-        return self._cell_by_cell(asking, self.vectors.select("cell", "code", *whole), nearest_for_each, schema)
+        return self._cell_by_cell(visits, asking, form_bytes, offered, nearest_for_each, schema)
 
     def _cell_by_cell(
-        self, visits: DataFrame, contents: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self,
+        visits: DataFrame,
+        forms: DataFrame,
+        form_bytes: int,
+        contents: DataFrame,
+        meet: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
     ) -> DataFrame:
-        """Let the visitors of each cell meet its contents. A popular cell is repeated for each shard of visitors."""
-        visits = checkpoint(visits)
+        """Let the forms that visit a cell meet its contents. A popular cell is repeated for each shard of them."""
+        visits = checkpoint(visits.select("form_id", "cell"))
         shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS.of(visits)).alias("shards"))
 
         def sharded(rows: DataFrame, shard: str) -> GroupedData:
@@ -138,7 +152,7 @@ class ContentIndex:
         def meet_in_shard(left: pa.Table, right: pa.Table) -> pa.Table:
             return meet(*(side.drop_columns(["cell", "shard"]) for side in (left, right)))
 
-        visitors = sharded(visits, "pmod(xxhash64(form_id), shards)")
+        visitors = sharded(join_sized(visits, forms, ["form_id"], form_bytes), "pmod(xxhash64(form_id), shards)")
         repeated = sharded(contents, "explode(sequence(0L, shards - 1))")
         return visitors.cogroup(repeated).applyInArrow(meet_in_shard, schema)
 
@@ -171,7 +185,7 @@ def _merged(parts: DataFrame) -> DataFrame:
         text = dict(zip(VECTOR, ([np.flatnonzero(greatest).astype(np.int32)], [greatest[greatest > 0]])))
         return pa.table({"cell": cell["cell"][:1], "code": [pc.min(cell["code"])], **box, **text})
 
-    return checkpoint(parts.select("cell", "code", "low", "high", *VECTOR).groupBy("cell").applyInArrow(merge, _CELL))
+    return parts.select("cell", "code", "low", "high", *VECTOR).groupBy("cell").applyInArrow(merge, _CELL)
 
 
 def _promising(forms: pa.Table, cells: pa.Table) -> pa.Table:

@@ -35,7 +35,7 @@ def take_in_files(spark: SparkSession, input_path: str, output_path: str) -> Dat
 
 
 def _require_every_line_once(lines: DataFrame, records: DataFrame) -> None:
-    """Records tile a file if each starts where one ends, with the file's own end leading round to line 1."""
+    """Records tile a file if each starts where one ends, with the file's own end leading back to line 1."""
     spans = records.select("file_name", F.array("first_line", F.col("first_line") + F.col("line_count")).alias("span"))
     back = lines.groupBy("file_name").agg(F.array(F.count("*") + 1, F.lit(1)).alias("span"))
     borders = spans.unionByName(back).select("file_name", F.posexplode("span").alias("is_end", "line"))

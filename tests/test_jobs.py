@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from larder.operators import fulltext, recipes, search
 from larder.operators.features import engineered_features, usable_products
 from larder.operators.tfidf import INGREDIENT_TERMS, TfidfModel
 from larder.operators.vectors import ContentModel, feature_rows
-from larder.plans import features, models
+from larder.plans import features, models, serving
 from larder.plans.answers import publish_recipe_answers
 from larder.plans.extract import extract_markets
 from larder.queries import tables
@@ -102,6 +103,17 @@ def test_the_serving_model_is_reused_unless_it_is_unreadable(products, stop_word
     assert rebuilt.text.document_count == products.where(is_kept).count()
 
 
+def test_saved_vectors_are_built_only_if_unreadable_and_answer_one_request(products, stop_words, odd_dir, tmp_path):
+    # A made-up truncated file, as a stopped write would leave it.
+    (tmp_path / "cells.json").write_text("{")
+    models.ensure_content_index(products, stop_words, str(tmp_path))
+    models.ensure_content_index(products.where("code > '3'"), stop_words, str(tmp_path))
+    lists = sql_result(plain_sql("content_similar"), odd_dir)
+    seed = lists["seed_code"][0]
+    found = serving.recommend_one(products, str(tmp_path), seed.as_py()).select("rank", "code", "similarity")
+    assert_same_rows(found, lists.filter(pc.equal(lists["seed_code"], seed)).drop_columns("seed_code"))
+
+
 def test_the_stored_index_is_replaced_and_serves_searches(spark, products, stop_words, odd_dir, tmp_path):
     models.build_text_index(products.where("code < '1'"), stop_words, str(tmp_path))
     models.build_text_index(products, stop_words, str(tmp_path))
@@ -110,6 +122,11 @@ def test_the_stored_index_is_replaced_and_serves_searches(spark, products, stop_
     found = fulltext.fulltext_search(tables.table(spark, odd_dir, "search_requests"), products, index)
     assert_same_rows(found, sql_result(plain_sql("fulltext_search"), odd_dir))
 
+    forms = [{"query_text": "tomato basil", "grade": "a"}, {"query_text": "sugar " * 900}]
+    both = serving.search(frame(spark, SEARCH_REQUEST_SCHEMA, numbered(forms)), products, str(tmp_path))
+    alone = tuples(serving.search_one(products, str(tmp_path), **forms[0]))
+    assert alone and alone == tuples(both.where("request_id = 1").drop("request_id"))
+
 
 def test_recipe_answers_are_published_and_equal_those_for_one_request(spark, products, tmp_path):
     request = {"country": "France", "ingredients": ["tomato", "sugar"], "diets": ["vegetarian"], "max_results": 4}

@@ -86,9 +86,12 @@ def test_one_long_category_list_does_not_lengthen_the_others(shelf, monkeypatch)
 @pytest.mark.usefixtures("compiled_code")
 def test_a_seed_reads_an_ever_smaller_share_of_a_growing_catalog(spark, data_root, stop_words, monkeypatch):
     visits, scored = [], ContentIndex._scored
-    monkeypatch.setattr(
-        ContentIndex, "_scored", lambda index, cells: visits.append(cells.count()) or scored(index, cells)
-    )
+
+    def counting(index, cells, *forms):
+        visits.append(cells.count())
+        return scored(index, cells, *forms)
+
+    monkeypatch.setattr(ContentIndex, "_scored", counting)
     cells_per_seed = []
     for name in ("sf0.01", "sf0.1"):
         products = tables.products(spark, str(data_root / name))
