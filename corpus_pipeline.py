@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before kept. Null and empty texts pass the filters and end as
-a lone end token, an empty table stays empty, and further columns travel along until the packing.
+Each stage takes the documents that the one before kept, and reads their whole texts, however long. Null
+and empty texts pass the filters and, if drawn, end as a lone end token. Of equal texts the smallest id stays,
+repeated rows stay or go together, and a row without an id is never taken for a copy. An empty table stays
+empty, and further columns, whatever their names, travel along until the packing.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import jaccard, packing, secret_scan
@@ -13,6 +17,7 @@ from larder.llm.queries import DOMAIN_WEIGHTS, domain_labels, training_labels
 from larder.llm.tokens import SharedTokenizer
 from larder.llm.toxicity import ToxicityModel
 from larder.queries.tables import table
+from larder.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.input)).write.parquet(arguments.output)
