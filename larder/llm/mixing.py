@@ -123,8 +123,9 @@ def _copies(rate: Column, seed: int) -> Column:
 
 def _memberships(documents: DataFrame, classifier: DomainClassifier, tokenizer: SharedTokenizer | None) -> DataFrame:
     def classify(batches: Batches) -> Batches:
+        encoder = tokenizer and tokenizer.encoder()
         for rows, texts in sliced_by_text(batches):
-            tokens = tokenizer.encode(texts)[1] if tokenizer else Words.of(texts).counts
+            tokens = encoder.encode(texts)[1] if encoder else Words.of(texts).counts
             posteriors = rows_of(classifier.posteriors(texts))
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": tokens, "posteriors": posteriors})
 

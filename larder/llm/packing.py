@@ -86,8 +86,9 @@ def cut_pieces(
     """
 
     def cut(batches: Batches) -> Batches:
+        encoder = tokenizer.encoder()
         for rows, texts in sliced_by_text(batches):
-            ids, sizes = tokenizer.encode(texts)
+            ids, sizes = encoder.encode(texts)
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
             piece_counts = -(-sizes // capacity)
             owners = np.repeat(np.arange(len(sizes)), piece_counts)

@@ -126,7 +126,10 @@ def _reply(batches: Batches) -> Batches:
     if not packed:
         return
     senders = np.repeat(np.arange(len(packed), dtype=np.int32), [len(part) // _POSTINGS.itemsize for part in packed])
-    postings = _shared_only(_unpack(packed, _POSTINGS).assign(sender=senders))
+    postings = _unpack(packed, _POSTINGS)
+    del packed
+    postings["sender"] = senders
+    postings = _shared_only(postings)
     starts = run_starts(postings["shingle"].to_numpy())
     lengths = np.diff(starts, append=len(postings))
     slice_keys = scrambled(np.array(slice_ids))[postings["sender"]]

@@ -1,11 +1,13 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded slice at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.scale.workspace import ship_package
@@ -16,18 +18,43 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 3 << 20
 # Short texts count as this long, which bounds the rows of a slice too.
 _LEAST_ROW_BYTES = 1 << 10
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses the library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def arrow_column(rows: DataFrame, function: Callable[[pa.Array], pa.Array], kind: str, value: Column | str) -> Column:
     """A column of type ``kind``, computed from batches of one column of ``rows``."""
-    ship_package(rows.sparkSession)
-    return F.arrow_udf(lambda values: function(values), kind)(value)
+
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return F.arrow_udf(task, kind)(value)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for batches of about a slice unless the session has chosen a size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def valid_text(name: str) -> Column:
@@ -48,7 +75,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``SLICE_BYTES``, each with its first row. Nulls are made empty."""
     texts = texts.cast(pa.string()).fill_null("")
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES)
-    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES).tolist()
+    bounds = bounds_of(sizes)
+    starts = run_starts(bounds[:-1] * max(round(bounds[-1] / SLICE_BYTES), 1) // bounds[-1]).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield start, texts[start:end]
 

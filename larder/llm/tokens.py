@@ -3,27 +3,45 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from larder.llm.tasks import as_lists, bounds_of
+from larder.llm.tasks import as_lists
 from larder.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space.
 _SPACING_PROBE = " It's  two\twords,\r\nof the 12 kinds . \u0301e\x0b\x0cEnd \n\n"
 
 
+class _Memory:
+    """Words and their ids, as two compact arrays."""
+
+    def __init__(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def add(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        # Frequent words turn up early, so the oldest entries are the ones to keep.
+        kept = len(self.words) if len(self.words) < _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
+        self.words, self.ids = pa.concat_arrays([self.words[:kept], words]), pa.concat_arrays([self.ids[:kept], ids])
+
+
+@lru_cache(maxsize=1)
+def _memory_for(definition: str) -> _Memory:
+    """What a worker process remembers from one task to the next."""
+    return _Memory()
+
+
 class Encoder:
     """Encodes slices of texts. If the tokenizer ignores white space, a word is encoded once and remembered."""
 
@@ -31,9 +49,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        word_by_word = b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._by_word = word_by_word == self._encode_text(_SPACING_PROBE).tobytes()
+        self._memory = _memory_for(definition)
+        word_by_word = self._encode_words(_SPACING_PROBE.split()).flatten()
+        self._by_word = np.array_equal(word_by_word, self._encode_text(_SPACING_PROBE))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many each text has."""
@@ -41,35 +59,26 @@ class Encoder:
             encoded = [self._encode_text(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words = Words.of(texts)
-        entries = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, entries), np.int64, len(entries)) // TOKEN_ID.itemsize
-        ids = as_lists(np.frombuffer(b"".join(entries), TOKEN_ID), lengths).take(words.codes).flatten()
-        return ids.to_numpy(), words.total(lengths)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        entries = list(map(self._known.get, words))
-        missing = [place for place, entry in enumerate(entries) if entry is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                entries[place] = self._known[words[place]] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the oldest entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        return entries
+        entries = self._look_up(words.vocabulary)
+        return entries.take(words.codes).flatten().to_numpy(), words.total(entries.value_lengths())
+
+    def _look_up(self, vocabulary: pa.StringArray) -> pa.ListArray:
+        places = pc.index_in(self._memory.words, vocabulary)
+        known, known_ids = places.drop_null().to_numpy(), self._memory.ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(new)
+        calls = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new) // _WORDS_PER_CALL + 1)
+        new_ids = pa.concat_arrays([self._encode_words(words.tolist()) for words in calls])
+        self._memory.add(new_words, new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
 
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, TOKEN_ID).tobytes()
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(lengths) * TOKEN_ID.itemsize).tolist()
-        return [content[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
-_encoder_of = lru_cache(maxsize=1)(Encoder)
+        return as_lists(np.array(encoding.ids, TOKEN_ID), lengths)
 
 
 @dataclass(frozen=True)
@@ -84,6 +93,6 @@ class SharedTokenizer:
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         return cls(spark.sparkContext.broadcast(path.read_text(encoding="utf-8")))
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`Encoder.encode`, by the one encoder of this worker process."""
-        return _encoder_of(self.definition.value).encode(texts)
+    def encoder(self) -> Encoder:
+        """An encoder for one task."""
+        return Encoder(self.definition.value)
