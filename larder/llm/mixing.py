@@ -36,6 +36,8 @@ _DAMPING = 0.02
 _LEAST_PROGRESS = 0.002
 # A domain with under this share of its target weight in the corpus does not shrink the budget.
 _SCARCE = 0.1
+# The last tokens of a domain lie thinly in the documents of others, and cannot be had without those.
+_USABLE = 0.97
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class Mixture:
         supply = gram.sum(0)
         if budget is None:
             ample = (shares > 0) & (supply >= _SCARCE * shares * supply.sum())
-            budget = np.min(max_rate * supply[ample] / shares[ample], initial=supply.sum())
+            budget = np.min(_USABLE * max_rate * supply[ample] / shares[ample], initial=supply.sum())
         rates, totals = _descend(memberships, gram, budget * shares, max_rate)
         by_domain = [dict(zip(weights, tokens.tolist())) for tokens in (budget * shares, totals)]
         return cls(classifier, memberships, rates, *by_domain)
