@@ -27,7 +27,7 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; those roots get no row of their own.
 
-    ``links`` has the columns ``node`` and ``root``, either way round. In each round, tasks of about
+    ``links`` has the columns ``node`` and ``root``, in either order. In each pass, tasks of about
     ``links_per_task`` links reduce theirs to stars, and every link then skips ahead to its root's own
     root, which halves long chains. Links are dealt by their larger end, so the many links to the root
     of a giant component stay spread over all tasks.

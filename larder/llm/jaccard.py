@@ -32,7 +32,7 @@ GROUP_TOKENS = 32_768
 
 # A member takes at least so many of its group's tokens, which bounds the members too.
 _TOKENS_PER_MEMBER = 128
-_ROUND_GROWTH = 128
+_PASS_GROWTH = 128
 _MEMBER = ("doc_id", "n_shingles", "copies", "tokens", "weights")
 _COPY_BYTES = 64
 # The smaller document of a pair is the one looked up, so it is filed only where it has room for its equal.
@@ -134,11 +134,11 @@ class TokenGroupMatrix:
         return cls(stored(groups, "token-groups"), threshold, members * LINK_BYTES, (indexed or 0) * _COPY_BYTES)
 
     def components(self) -> DataFrame:
-        """:func:`component_roots` of all links, found in rounds that skip what is connected already.
+        """:func:`component_roots` of all links, found in passes that skip what is connected already.
 
         First every query tries its own group and the fullest group under each of its rare tokens, which
         connects most of a family. Then it tries the groups of other components: some of them while a component
-        has very many under one token, and all of them in the last round.
+        has very many under one token, and all of them in the last pass.
         """
         probes = self._probes()
         fullest = F.max(F.struct("crowd", "home"))["home"].alias("group")
@@ -148,7 +148,7 @@ class TokenGroupMatrix:
         roots = component_roots(self._compare(at_home.unionByName(self._open(at_anchors))))
         reach, is_complete = 1, False
         while not is_complete:
-            reach *= _ROUND_GROWTH
+            reach *= _PASS_GROWTH
             links, is_complete = self._links_between(roots, reach)
             if not links.isEmpty():
                 roots = component_roots(roots.unionByName(links.drop("links")))

@@ -35,7 +35,7 @@ BLOCK_QUERIES = 4_096
 
 _ROWS_PER_CELL = 8
 _MOST_CENTROIDS = 1_024
-_KMEANS_ROUNDS = 12
+_KMEANS_STEPS = 12
 _LANE_BYTES = 32
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, cell int"
@@ -278,7 +278,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     centroids = points[np.sort(np.unique(points.sum(1), return_index=True)[1])[:count]]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))[:, None]
         np.add.at(sums, nearest, points)

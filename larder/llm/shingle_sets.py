@@ -4,14 +4,15 @@ A shingle of one document adds to no overlap, so only its count is kept. Shingle
 documents hold, such as those of a quoted passage, merge into one *token* whose weight is their number.
 The overlap of two documents is then the weight of their common tokens, and no text is read twice.
 
-Shingles travel in packed arrays, from slices of texts to buckets of hash values and back. A slice
+Shingles travel in arrays, from slices of texts to buckets of hash values and back. A slice
 sends each shingle once, for the *holder* that stands for all its documents with that shingle. A shingle
 found in a third of the corpus thus reaches its bucket once per slice, and not once per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sized
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from larder.scale.workspace import spread
 _MOST_BUCKET_BYTES = 16 << 20
 _LEAST_BUCKET_BYTES = 2 << 20
 _BUCKETS_PER_CORE = 4
+# Beyond so many buckets, a task takes several in turn.
+_MOST_TASKS = 100_000
 _SLICES_PER_TASK = 1 << 32
 
 _DOCUMENT = pa.struct(
@@ -43,12 +46,11 @@ _DOCUMENT = pa.struct(
         "holders": pa.list_(pa.int32()),
     }
 )
-# A parcel holds either packed arrays or, once for each slice, its documents.
-_PARCEL = pa.schema(
-    {"bucket": pa.int32(), "slice": pa.int64(), "arrays": pa.binary(), "documents": pa.list_(_DOCUMENT)}
-)
-_POSTINGS = np.dtype([("shingle", "u8"), ("holder", "i4"), ("documents", "i4")])
-_REPLIES = np.dtype([("token", "i8"), ("documents", "i8"), ("holder", "i4"), ("weight", "i4")])
+_LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
+# A shuffled row holds either arrays of postings or replies or, once for each slice, its members.
+_SLICE = {"slice": pa.int64(), "members": pa.list_(_DOCUMENT)}
+_POSTINGS = pa.schema({"bucket": pa.int32(), **_SLICE, "shingle": _LONGS, "holder": _INTS, "documents": _INTS})
+_REPLIES = pa.schema({**_SLICE, "holder": _INTS, "token": _LONGS, "documents": _LONGS, "weight": _INTS})
 _SETS = """doc_id long, n_shingles long, fingerprint binary, min_hash long,
     tokens array<long>, weights array<int>, rooms array<long>"""
 
@@ -66,12 +68,15 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     size = text_bytes(documents)
     for_all_cores = min(size // _LEAST_BUCKET_BYTES, _BUCKETS_PER_CORE * core_count(texts))
     buckets = max(size // _MOST_BUCKET_BYTES + 1, for_all_cores)
-    parcel = from_arrow_schema(_PARCEL).toDDL()
     # In a fixed order, a task that runs again cuts the same slices and numbers the same holders.
     ordered = spread(texts).sortWithinPartitions("doc_id", "text")
-    postings = map_batches(ordered, partial(_post, width=width, buckets=buckets), parcel)
-    replies = map_batches(postings.repartitionById(buckets, "bucket"), _reply, parcel)
-    sets = replies.groupBy("slice").applyInArrow(lambda parcels: _assemble(parcels, threshold), _SETS)
+    post = partial(_post, width=width, buckets=buckets)
+    postings = map_batches(ordered, post, from_arrow_schema(_POSTINGS).toDDL())
+    postings = postings.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    if buckets > _MOST_TASKS:
+        postings = postings.sortWithinPartitions("bucket")
+    replies = map_batches(postings, _answer, from_arrow_schema(_REPLIES).toDDL())
+    sets = replies.groupBy("slice").applyInArrow(lambda rows: _assemble(rows, threshold), _SETS)
     return stored(sets, "shingle-sets")
 
 
@@ -82,23 +87,22 @@ def _post(batches: Batches, width: int, buckets: int) -> Batches:
         sets = _sorted_sets(texts, width)
         sizes = np.array([len(shingles) for shingles in sets])
         postings, holders = _by_holder(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
-        targets = (postings["shingle"].to_numpy() % np.uint64(buckets)).astype(np.int64)
-        packed = _pack(postings, targets, _POSTINGS)
-        parcels = [{"bucket": bucket, "slice": slice_id, "arrays": arrays} for bucket, arrays in packed]
-        yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
+        postings["bucket"] = postings["shingle"] % buckets
+        by_bucket = _in_arrays(postings, "bucket")
+        yield _batch(_POSTINGS, slice=np.full(len(by_bucket["bucket"]), slice_id), **by_bucket)
 
         fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-        min_hashes = np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.uint64).view(np.int64)
+        min_hashes = np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.int64)
         fields = [rows["doc_id"], sizes, fingerprints, min_hashes, holders]
-        described = pa.StructArray.from_arrays(fields, fields=_DOCUMENT)
+        members = as_lists(pa.StructArray.from_arrays(fields, fields=_DOCUMENT), np.array([len(sets)]))
         any_bucket = xxhash.xxh3_64_intdigest(str(slice_id).encode()) % buckets
-        yield pa.record_batch([[any_bucket], [slice_id], [None], as_lists(described, np.array([len(sets)]))], _PARCEL)
+        yield _batch(_POSTINGS, bucket=[any_bucket], slice=[slice_id], members=members)
 
 
 def _sorted_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     hashes, starts = words.shingles(width)
-    by_text = np.split(hashes, np.searchsorted(starts, bounds_of(words.counts)[1:-1]))
+    by_text = np.split(hashes.view(np.int64), np.searchsorted(starts, bounds_of(words.counts)[1:-1]))
     return [ordered[run_starts(ordered)] for ordered in map(np.sort, by_text)]
 
 
@@ -115,32 +119,34 @@ def _by_holder(shingles: np.ndarray, owners: np.ndarray, count: int) -> tuple[pd
     return postings, as_lists(held.astype(np.int32), np.bincount(members, minlength=count))
 
 
-def _reply(batches: Batches) -> Batches:
-    """Tell each slice the tokens of this bucket's shared shingles. Documents only pass through."""
-    slice_ids, packed = [], []
+def _answer(batches: Batches) -> Batches:
+    """Reply for one bucket after another. Members only pass through."""
+    waiting = []
     for batch in batches:
-        yield batch.filter(batch["documents"].is_valid())
-        parcels = batch.filter(batch["arrays"].is_valid())
-        slice_ids += parcels["slice"].to_pylist()
-        packed += parcels["arrays"].to_pylist()
-    if not packed:
-        return
-    senders = np.repeat(np.arange(len(packed), dtype=np.int32), [len(part) // _POSTINGS.itemsize for part in packed])
-    postings = _unpack(packed, _POSTINGS)
-    del packed
-    postings["sender"] = senders
+        passing, postings = batch.filter(batch["members"].is_valid()), batch.filter(batch["members"].is_null())
+        yield _batch(_REPLIES, slice=passing["slice"], members=passing["members"])
+        for start, end in pairwise([*run_starts(postings["bucket"].to_numpy()), len(postings)]):
+            if waiting and waiting[0]["bucket"][0] != postings["bucket"][start]:
+                yield _reply(waiting)
+            waiting.append(postings[start:end])
+    if waiting:
+        yield _reply(waiting)
+
+
+def _reply(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Use up the postings that the slices sent to one bucket, and tell each slice the tokens of its shared ones."""
+    postings = _in_rows(pa.Table.from_batches(waiting), "shingle", "holder", "documents")
+    waiting.clear()
     postings = _shared_only(postings)
     starts = run_starts(postings["shingle"].to_numpy())
     lengths = np.diff(starts, append=len(postings))
-    slice_keys = scrambled(np.array(slice_ids))[postings["sender"]]
-    holder_keys = scrambled(slice_keys + postings["holder"].to_numpy(np.uint64))
+    holder_keys = scrambled(scrambled(postings["slice"].to_numpy()) + postings["holder"].to_numpy(np.uint64))
     postings = postings.assign(
         token=np.repeat(np.add.reduceat(holder_keys, starts), lengths).view(np.int64),
         documents=np.repeat(np.add.reduceat(postings["documents"].to_numpy(np.int64), starts), lengths),
     )
-    replies = postings.groupby(["sender", "holder", "token", "documents"], sort=False).size().reset_index(name="weight")
-    answers = _pack(replies, replies["sender"].to_numpy(np.int64), _REPLIES)
-    yield pa.RecordBatch.from_pylist([{"slice": slice_ids[to], "arrays": arrays} for to, arrays in answers], _PARCEL)
+    replies = postings.groupby(["slice", "holder", "token", "documents"], sort=False).size().reset_index(name="weight")
+    return _batch(_REPLIES, **_in_arrays(replies, "slice"))
 
 
 def _shared_only(postings: pd.DataFrame) -> pd.DataFrame:
@@ -153,11 +159,11 @@ def _shared_only(postings: pd.DataFrame) -> pd.DataFrame:
     return postings.take(order[shared])
 
 
-def _assemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
+def _assemble(received: pa.Table, threshold: Fraction) -> pa.Table:
     """The rows of one slice's documents, from the replies of all buckets."""
-    documents = pa.Table.from_struct_array(pc.list_flatten(parcels["documents"])).combine_chunks()
+    documents = pa.Table.from_struct_array(pc.list_flatten(received["members"])).combine_chunks()
     sizes = documents["n_shingles"].to_numpy()
-    replies = _unpack(parcels["arrays"].drop_null().to_pylist(), _REPLIES)
+    replies = _in_rows(received, "holder", "token", "documents", "weight")
     tokens = replies.groupby(["holder", "token", "documents"], sort=False, as_index=False)["weight"].sum()
     holders = documents["holders"]
     members = pd.DataFrame(
@@ -181,19 +187,21 @@ def _assemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
     )
 
 
-def _pack(rows: pd.DataFrame, targets: np.ndarray, fields: np.dtype) -> Iterator[tuple[int, bytes]]:
-    """Each target with its rows as bytes: field after field and by holder, which compresses well."""
-    order = np.argsort(targets << 32 | rows["holder"].to_numpy())
-    columns = [rows[name].to_numpy(fields[name])[order] for name in fields.names]
-    starts = run_starts(targets[order]).tolist()
-    for start, end in zip(starts, [*starts[1:], len(order)]):
-        yield int(targets[order[start]]), b"".join(column[start:end].tobytes() for column in columns)
+def _in_arrays(rows: pd.DataFrame, key: str) -> dict[str, np.ndarray | pa.Array]:
+    """Each value of the key, with arrays of the other columns. They go by holder, which compresses well."""
+    places, keys = pd.factorize(rows[key].to_numpy())
+    order, lengths = np.argsort(places << 32 | rows["holder"].to_numpy()), np.bincount(places)
+    return {key: keys, **{name: as_lists(rows[name].to_numpy()[order], lengths) for name in rows if name != key}}
+
+
+def _in_rows(table: pa.Table, *names: str) -> pd.DataFrame:
+    """The elements of some array columns, each beside its slice."""
+    slices = np.repeat(table["slice"].to_numpy(), pc.list_value_length(table[names[0]]).fill_null(0))
+    elements = {name: pc.list_flatten(table[name]).to_numpy() for name in names}
+    return pd.DataFrame({"slice": slices, **elements}, copy=False)
 
 
-def _unpack(packed: list[bytes], fields: np.dtype) -> pd.DataFrame:
-    counts = [len(part) // fields.itemsize for part in packed]
-    columns = {}
-    for name, (kind, offset) in fields.fields.items():
-        parts = [np.frombuffer(part, kind, count, offset * count) for part, count in zip(packed, counts)]
-        columns[name] = np.concatenate([np.empty(0, kind), *parts])
-    return pd.DataFrame(columns, copy=False)
+def _batch(schema: pa.Schema, **columns: Sized) -> pa.RecordBatch:
+    """A batch whose other columns are null."""
+    missing = {field.name: pa.nulls(len(columns["slice"]), field.type) for field in schema}
+    return pa.record_batch({**missing, **columns}).cast(schema)

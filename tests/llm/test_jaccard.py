@@ -48,7 +48,8 @@ def tangled(rng):
 def test_components_equal_those_of_all_pairs(spark, tangled, monkeypatch, group_tokens):
     if group_tokens < jaccard.GROUP_TOKENS:
         monkeypatch.setattr(shingle_sets, "_MOST_BUCKET_BYTES", 20_000)
-        monkeypatch.setattr(jaccard, "_ROUND_GROWTH", 4)
+        monkeypatch.setattr(jaccard, "_PASS_GROWTH", 4)
+        monkeypatch.setattr(shingle_sets, "_MOST_TASKS", 2)
     found = jaccard.near_duplicates(documents(spark, tangled).repartition(4), group_tokens=group_tokens)
     assert tuples(found) == [row[:3] for row in by_all_pairs(tangled)]
 
