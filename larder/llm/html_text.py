@@ -110,8 +110,9 @@ class Extractor:
 
         Blocks are trimmed, with single spaces inside and character references decoded, and joined by line
         breaks. Furniture inside the best stretch, such as an advert between paragraphs, is left out. A null
-        page or one without main text gives an empty text. Every row is read by itself. A column named
-        ``text`` is replaced, and others pass through.
+        page or one without main text gives an empty text. Of equally good stretches the first wins.
+        Every row is read by itself, so repeated rows agree and no rows give none. A column named ``text`` is
+        replaced, and others pass through.
         """
 
         def main_texts(pages: pa.StringArray) -> pa.Array:

@@ -54,7 +54,7 @@ def near_duplicates(
     one shingle. Documents link if their sets' Jaccard similarity is at least ``threshold``, ties included.
     Shingles are compared by 64-bit hashes. A null or wordless text links with nothing, and so does a row
     without an id, whose component is null. Rows with the same id are returned each and share a component.
-    No documents give no rows, and other columns are ignored.
+    Texts count whole, however long. No documents give no rows, and other columns are ignored.
 
     Documents that are already connected are not compared, so a family of near copies costs about its
     size. ``count_links`` adds ``n_links``, the number of other rows that a row links with; that takes

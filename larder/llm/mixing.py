@@ -83,6 +83,7 @@ class Mixture:
         words unless a tokenizer is given. The budget defaults to the corpus size, or less if a domain
         would run out at ``max_rate``. Targets that are out of reach are met as closely as rates allow.
         A null or empty text has no tokens and does not move the fit; a repeated row counts each time.
+        Texts are read whole, and other columns are ignored. Without any tokens, every rate is 1.
         """
         shares = np.array(list(weights.values()), float)
         if max_rate <= 0 or (shares < 0).any() or not shares.sum() > 0:
@@ -100,7 +101,10 @@ class Mixture:
         return cls(classifier, memberships, rates, *by_domain)
 
     def plan(self, seed: int = 0) -> DataFrame:
-        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``."""
+        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``.
+
+        Of equally likely domains the first listed is named. No documents give no rows.
+        """
         rows, rates, width = self.memberships, self.rates, len(self.classifier.domains)
         rate = arrow_column(rows, lambda lists: pa.array(rates.of(matrix_of(lists, width))), "double", "posteriors")
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")

@@ -64,7 +64,8 @@ def find_secrets(
     ``verdict`` is ``example`` once both counts reach their bounds, else ``placeholder`` if the value
     looks made up, else ``live`` with one owner and ``shared`` with more.
 
-    A null text has no spans. All null owners count as one, and so do an owner's null repositories. Rows that
+    Texts are scanned whole, and a null or empty one has no spans. Spans of different kinds may overlap.
+    All null owners count as one, and so do an owner's null repositories. Rows that
     repeat an id and a text give their spans once; ``text_key`` tells other texts under that id apart.
     No documents give no rows, and other columns are ignored.
     """

@@ -111,7 +111,8 @@ class ToxicityModel:
         """Add each row's ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on, else 0.
 
         The whole text counts, however long. A null text is empty, and a text without words scores 0. Every row
-        is scored by itself. Columns with the two names are replaced, and others pass through.
+        is scored by itself, so repeated rows score alike and no rows give none. Columns with the two names are
+        replaced, and others pass through.
         """
         score = self._score(documents)
         return spread(documents).withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

@@ -113,7 +113,8 @@ class UrlFilter:
         A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule
         wins, and of equally long ones that with the longer host. Without one, ``rule`` is null and the
         verdict is ``default``; so it is for a null URL or one without ``://``, whose host and path are empty.
-        Every row is judged by itself. Columns with the four names are replaced, and others pass through.
+        Every row is judged by itself and by its whole URL, so repeated rows agree and no rows give none. Columns
+        with the four names are replaced, and others pass through.
         """
         parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
         finding = arrow_column(pages, self._longest_rules, "rule string, verdict string", F.struct("host", "path"))
