@@ -13,7 +13,7 @@ from larder.functions.arrays import ColumnOrName, constant_array
 from larder.functions.grades import grade_value
 from larder.functions.ingredients import FLAGGED_ALLERGENS, broken_diets, keeps_diets, named_allergens, requested_diets
 from larder.functions.numbers import finite, parse_decimal
-from larder.functions.text import contains_none, is_allowed, letters_only, or_text, searchable, trim, wanted, wanted_set
+from larder.functions.text import contains_none, is_allowed, letters_only, searchable, wanted, wanted_set
 from larder.operators.filters import NUTRIENT_BOUNDS, allergen_text, within_bounds
 from larder.scale.substring import Search
 from larder.scale.term_search import Restriction

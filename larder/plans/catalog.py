@@ -17,7 +17,7 @@ from larder.operators.stats import dimension_table
 from larder.plans.extract import extract_markets, row_key
 from larder.scale.settings import task_count
 from larder.scale.workspace import checkpoint
-from larder.schema import CATALOG_SCHEMA, DUMP_SCHEMA, PRODUCT_FIELDS, PRODUCT_SCHEMA
+from larder.schema import CATALOG_SCHEMA, DUMP_SCHEMA, PRODUCT_SCHEMA
 from larder.sources import files, storage
 from larder.sources.keyed_table import KeyedTable
 
