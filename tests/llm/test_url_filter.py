@@ -6,7 +6,7 @@ import xxhash
 
 from larder.llm import queries
 from larder.llm.url_filter import DigestArray, UrlFilter
-from tests.support import assert_same_rows, frame, physical_plan, sql_result, tuples
+from tests.support import assert_same_rows, frame, physical_plan, sql_result
 
 RULE = "host string, path string, verdict string"
 # Each URL with its host, path, rule and verdict.
