@@ -11,6 +11,7 @@ from larder.scale.workspace import checkpoint
 
 LINKS_PER_TASK = 1_000_000
 LINK_BYTES = 32
+_LINKS = "node long, root long"
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,8 +28,8 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``; those roots get no row of their own.
 
-    ``links`` has the columns ``node`` and ``root``, in either order. In each pass, tasks of about
-    ``links_per_task`` links reduce theirs to stars, and every link then skips ahead to its root's own
+    ``links`` has the columns ``node`` and ``root``, in either order. In each pass, tasks of about ``links_per_task``
+    links reduce theirs to stars, both before and after a shuffle. Every link then skips ahead to its root's own
     root, which halves long chains. Links are dealt by their larger end, so the many links to the root
     of a giant component stay spread over all tasks.
     """
@@ -36,8 +37,9 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     links = checkpoint(ordered.where(F.col("node") != F.col("root")))
     count = links.count()
     while True:
-        dealt = links.repartition(count // links_per_task + 1, "node")
-        stars = checkpoint(map_batches(dealt, _as_stars, "node long, root long"))
+        tasks = count // links_per_task + 1
+        dealt = map_batches(links.coalesce(tasks), _as_stars, _LINKS).repartition(tasks, "node")
+        stars = checkpoint(map_batches(dealt, _as_stars, _LINKS))
         count, unsettled = _progress(stars)
         if not unsettled:
             return stars
