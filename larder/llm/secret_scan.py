@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.arrays import let
 from larder.llm.frames import beside_rows
 from larder.scale.joins import join_sized
 from larder.scale.workspace import checkpoint, spread
@@ -18,6 +19,8 @@ EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 5
 MASK = "[SECRET]"
 
+_BLOCK_LENGTH = 512
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -106,28 +109,37 @@ def redact(documents: DataFrame, secrets: DataFrame, mask: str = MASK, length_co
     """The documents with the values of the given spans masked; values that overlap share one mask.
 
     The ``length_column`` of a changed text gets its new length. Rows without spans, those with a null text
-    too, and all other columns stay as they are.
+    too, and all other columns stay as they are. The work grows with a text's length plus its number of spans.
     """
-    text = F.col("row.text")
-    starts, ends = F.col("spans.value_start").alias("start"), F.col("spans.end").alias("end")
-    values = F.sort_array(F.arrays_zip(starts, ends))
-
-    def masked_up_to(done: Column, value: Column) -> Column:
-        gap = F.concat(text.substr(done["end"] + 1, value["start"] - done["end"]), F.lit(mask))
-        so_far = F.when(value["start"] >= done["end"], F.concat(done["text"], gap)).otherwise(done["text"])
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], value["end"]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    masked = F.aggregate(
-        values, nothing, masked_up_to, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
-    changes = {"text": masked, length_column: F.length(masked)}
+    masked = F.when(F.size("spans") > 0, _masked(F.col("row.text"), F.col("spans"), mask))
+    changes = {"text": F.col("masked"), length_column: F.length("masked")}
 
     def field(name: str) -> Column:
         old = F.col("row")[name]
-        return (F.when(F.size("spans") > 0, changes[name]).otherwise(old) if name in changes else old).alias(name)
+        return (F.coalesce(changes[name], old) if name in changes else old).alias(name)
+
+    return with_spans(documents, secrets).withColumn("masked", masked).select(*map(field, documents.columns))
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """The stretches of the text that no value covers, joined by the mask.
+
+    With starts and ends sorted apart, such a stretch runs from an end to the next start, unless that lies before
+    it. Finding a code point takes a scan of its string, so stretches are cut from short blocks of the text.
+    """
+    after = F.array_prepend(F.sort_array(spans["end"]), 0).alias("start")
+    before = F.array_append(F.sort_array(spans["value_start"]), F.length(text)).alias("end")
+    stretches = F.filter(F.arrays_zip(after, before), lambda stretch: stretch["start"] <= stretch["end"])
+
+    def cut(blocks: Column, stretch: Column) -> Column:
+        first, last = (F.floor(stretch[side] / _BLOCK_LENGTH).cast("int") for side in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(blocks, number)), "")
+        return around.substr(stretch["start"] % _BLOCK_LENGTH + 1, stretch["end"] - stretch["start"])
+
+    def joined(blocks: Column) -> Column:
+        return F.array_join(F.transform(stretches, lambda stretch: cut(blocks, stretch)), mask)
 
-    return with_spans(documents, secrets).select(*map(field, documents.columns))
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0), joined)
 
 
 def _sightings(documents: DataFrame, owner: str, repository: str) -> DataFrame:
