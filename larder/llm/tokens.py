@@ -19,18 +19,22 @@ TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 1_000_000
+# Longer words, such as encoded files or whole sentences in a script without spaces, seldom come twice.
+_REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 512
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space.
 _SPACING_PROBE = " It's  two\twords,\r\nof the 12 kinds . \u0301e\x0b\x0cEnd \n\n"
 
 
 class _Memory:
-    """Words and their ids, as two compact arrays."""
+    """A bounded number of short words and their ids, as two compact arrays."""
 
     def __init__(self) -> None:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def add(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        is_short = pc.less_equal(pc.binary_length(words), _REMEMBERED_WORD_BYTES)
+        words, ids = words.filter(is_short), ids.filter(is_short)
         # Frequent words turn up early, so the oldest entries are the ones to keep.
         kept = len(self.words) if len(self.words) < _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
         self.words, self.ids = pa.concat_arrays([self.words[:kept], words]), pa.concat_arrays([self.ids[:kept], ids])

@@ -49,6 +49,14 @@ def test_remembering_words_changes_no_id(rng, monkeypatch, name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_text_without_spaces_does_not_pile_up_in_a_worker(rng, ids_of):
+    encoder, held = Encoder(vocabulary().read_text()), pa.total_allocated_bytes()
+    for _ in range(5):
+        texts = ["".join(rng.choices("山川日月水火木金", k=400)) for _ in range(40)]
+        assert encoder.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in ids_of(text)[:-1]]
+    assert pa.total_allocated_bytes() - held < 50_000
+
+
 @pytest.mark.parametrize("limit", [1, 3, 50])
 def test_bins_fill_as_by_a_scan_of_all_open_ones(rng, limit):
     bins, spaces = packing.OpenBins(100, limit), []
