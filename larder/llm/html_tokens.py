@@ -39,6 +39,10 @@ _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# No code point has eight digits, so further ones change nothing. Python refuses to read some thousands.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -57,8 +61,9 @@ def tokenize(html: str) -> list[Token]:
     """
     reader = _Reader()
     # The standard parser rejects unknown marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!"))
-    if not reader.rawdata.startswith("<"):
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!")))
+    # Closing would turn markup that is cut off at the end of the page into text.
+    if not _MARKUP_START.match(reader.rawdata):
         reader.close()
     if not _marks_its_article(reader.tokens):
         return reader.tokens
@@ -107,6 +112,11 @@ class _Reader(HTMLParser):
         if tag not in _UNSEEN:
             self.tokens.append(Token("link" if self._depths["a"] else "text", zone, self._block, data))
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """End a comment where browsers do. The standard parser misses some ends, and with them the text after."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
     def _reach_content(self) -> None:
         """What is still open where the content begins wraps the page, whatever it is called, and is no furniture."""
         if not self._has_reached_content:

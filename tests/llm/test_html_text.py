@@ -29,6 +29,8 @@ PAGES = {
     f"<div>{BODY}<aside>{MENU * 20}</aside><p>{STORY}</div>": f"{TEXT}\n{STORY}",
     f"<article><header>{BODY}</header><!-- <p>no --><![odd]><p hidden>no<p>a<br>b <i title='x": f"{TEXT}\na\nb",
     f"<article>{'<div>' * 20_000}{f'<p>{STORY}' * 5_000}": "\n".join([STORY] * 5_000),
+    "<article><p>a<!-- no --!><p>b<!--><p>c<!---><p>d<!-- -- > no --> <": "a\nb\nc\nd <",
+    f"<article title='&#{'7' * 5_000};'><p>&#{'0' * 5_000}65; &#{'1' * 5_000}; &#{'0' * 9};": "A \ufffd \ufffd",
     "Just text, 1 < 2 &amp": "Just text, 1 < 2 &",
     f"<nav>{MENU}</nav>": "",
     "": "",
