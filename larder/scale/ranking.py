@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName
-from larder.scale.settings import SHUFFLE_PARTITIONS, WINDOW_LIMIT
+from larder.scale.settings import LIST_ROWS, SHUFFLE_PARTITIONS, WINDOW_LIMIT
 from larder.scale.workspace import checkpoint
 
 _LARGEST_RANK = 2**31 - 1
@@ -43,17 +43,45 @@ def top_per_group(
     to the limit before a group comes together: Spark does so for small limits, and this function
     for all others.
     """
-    number = F.dense_rank() if dense else F.row_number()
     is_fixed = isinstance(limit, int)
     last = min(limit, _LARGEST_RANK) if is_fixed else limit
+    if not is_fixed or limit > WINDOW_LIMIT.of(rows):
+        rows = _top_per_task(rows, keys, order, last, dense)
+    return _ranked(rows, keys, order, dense).where(F.col("rank") <= last)
 
-    def cut(part: DataFrame, *groups: str) -> DataFrame:
-        rank = number.over(Window.partitionBy(*groups).orderBy(*order))
-        return part.withColumn("rank", rank).where(F.col("rank") <= last)
 
-    if not is_fixed or limit > WINDOW_LIMIT.of(rows):
-        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
-    return cut(rows, *keys)
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], dense: bool) -> DataFrame:
+    number = F.dense_rank() if dense else F.row_number()
+    return rows.withColumn("rank", number.over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def _top_per_task(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int | Column, dense: bool
+) -> DataFrame:
+    ranked = _ranked(rows.withColumn("_task", F.spark_partition_id()), [*keys, "_task"], order, dense)
+    return ranked.where(F.col("rank") <= limit).drop("_task")
+
+
+def _top_of_long_lists(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], length: Column, dense: bool
+) -> DataFrame:
+    """:func:`top_per_group` for lists that may be too long for one task.
+
+    Each is ranked chunk by chunk and moved up by the last ranks of its earlier chunks. Tied rows share a chunk.
+    """
+    rows = checkpoint(_top_per_task(rows, keys, order, length, dense))
+    if rows.count() <= LIST_ROWS.of(rows):
+        return _ranked(rows, keys, order, dense).where(F.col("rank") <= length)
+    chunks = in_ordered_chunks(rows, [*keys, *order])
+    ranked = _ranked(chunks, [*keys, "chunk"], order, dense).withColumn("_list", F.struct(*keys))
+    ends = ranked.groupBy("_list", "chunk").agg(F.max("rank").alias("last"))
+    offset = F.sum("last").over(Window.partitionBy("_list").orderBy("chunk")) - F.col("last")
+    return (
+        ranked.join(ends.select("_list", "chunk", offset.alias("_offset")), ["_list", "chunk"])
+        .withColumn("rank", (F.col("_offset") + F.col("rank")).try_cast("int"))
+        .where(F.col("rank") <= length)
+        .select(*rows.columns)
+    )
 
 
 def longest_by_class(length: Column) -> Column:
@@ -78,7 +106,10 @@ def top_by_length(
     limits, classes = [limit for limit in longest if limit] or [0], []
     for shorter, limit in pairwise([0, *limits]):
         own = rows.where(length.between(shorter + 1, limit))
-        classes.append(top_per_group(own, keys, order, limit if limit <= WINDOW_LIMIT.of(rows) else length, dense))
+        if limit > LIST_ROWS.of(rows):
+            classes.append(_top_of_long_lists(own, keys, order, length, dense))
+        else:
+            classes.append(top_per_group(own, keys, order, limit if limit <= WINDOW_LIMIT.of(rows) else length, dense))
     return reduce(DataFrame.unionByName, classes).where(F.col("rank") <= length)
 
 

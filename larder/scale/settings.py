@@ -27,6 +27,8 @@ BROADCAST_BYTES = Setting("spark.larder.broadcastBytes", 64 << 20)
 AUTOMATON_BYTES = Setting("spark.larder.automatonBytes", 4 << 20)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.larder.hotKeyRows", 50_000)
+# A ranked list with more rows than this is numbered by several tasks.
+LIST_ROWS = Setting("spark.larder.listRows", 1_000_000)
 # How many candidates a search reads for each request before it first checks what can be skipped.
 FIRST_PASS_DEPTH = Setting("spark.larder.firstPassDepth", 512)
 # With at most this many candidates left per core, a search scores them all and ends.

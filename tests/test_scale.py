@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import dot_product
-from larder.scale import joins, settings, workspace
+from larder.scale import joins, ranking, settings, workspace
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized, join_skewed
-from larder.scale.ranking import first_rows, middle_values, top_per_group, with_running_total
+from larder.scale.ranking import first_rows, middle_values, top_by_length, top_per_group, with_running_total
 from larder.scale.substring import Search, with_hits
 from larder.scale.term_search import Restriction, rank_by_terms
 from tests.support import frame, physical_plan, session_settings, tuples
@@ -76,6 +76,23 @@ def test_top_per_group(skewed, skewed_rows, limit):
     assert set(tuples(top_per_group(skewed, ["key"], [F.desc("value"), "id"], limit), "id", "rank")) == expected
 
 
+@pytest.mark.parametrize("dense", [False, True])
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_long_list_is_ranked_in_several_chunks(spark, skewed, skewed_rows, monkeypatch, dense):
+    chunked, in_chunks = [], ranking.in_ordered_chunks
+    monkeypatch.setattr(ranking, "in_ordered_chunks", lambda *given: chunked.append(in_chunks(*given)) or chunked[-1])
+    expected = set()
+    for key in {key for _, key, _ in skewed_rows}:
+        places = {number: (-value, 0 if dense else number) for number, own, value in skewed_rows if own == key}
+        wanted = sorted(set(places.values()))[: 280 if key == "hot" else 12]
+        expected |= {(number, wanted.index(place) + 1) for number, place in places.items() if place in wanted}
+    order, length = [F.desc("value"), *([] if dense else ["id"])], F.when(F.col("key") == "hot", 280).otherwise(12)
+    with session_settings(spark, {settings.LIST_ROWS.key: 100}):
+        found = top_by_length(skewed, ["key"], order, length, [280], dense)
+    assert tuples(found, "id", "rank") == sorted(expected) and found.dtypes == [*skewed.dtypes, ("rank", "int")]
+    assert len(set(tuples(chunked[0].where("key = 'hot'"), "chunk"))) > 1
+
+
 def test_first_rows_are_the_same_when_too_many_to_merge_in_one_place(spark):
     numbers = spark.range(30_000, numPartitions=4)
     with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: 500}):
