@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from larder.operators import baskets, fulltext, lookups, recommend, similarity
+from larder.operators import baskets, fulltext, lookups, recommend, related, similarity
 from larder.schema import LOOKUP_SCHEMA, PRODUCT_SCHEMA, SEARCH_REQUEST_SCHEMA
 from tests.support import frame, tuples
 
@@ -48,6 +48,37 @@ def test_a_hybrid_list_keeps_first_appearances_and_is_not_refilled(spark, monkey
     ]
 
 
+def test_a_category_must_match_exactly_and_not_be_empty(spark):
+    categories = {"1": "x", "10": "x", "2": "x", "3": "x", "4": "X", "5": "", "6": "", "7": None, "8": None}
+    products = frame(spark, PRODUCT_SCHEMA, [{"code": code, "main_category": own} for code, own in categories.items()])
+    seeds = frame(spark, SEED, [("10", 2), ("3", 0), ("4", 9), ("5", 9), ("7", 9), ("gone", 9)])
+    assert tuples(related.same_category(seeds, products)) == [("10", 1, "1"), ("10", 2, "2")]
+
+
+def test_swaps_go_by_grade_then_points_then_code_within_a_shared_market(spark):
+    fields = ("code", "nutriscore_grade", "nutriscore_score", "countries_tags", "sugars_100g", "main_category")
+    shelf = [
+        ("picked", "D", 0.0, ["FR", None], 4.0, "x"),
+        ("b-grade", "b", -9.0, ["fr"], math.inf, "x"),
+        ("a-no-points", "a", math.nan, ["fr"], 0.0, "x"),
+        ("tied-1", "A", 2.0, ["es", "fr"], 5.5, "x"),
+        ("tied-2", "a", 2.0, ["fr"], 0.0, "x"),
+        ("abroad", "a", -5.0, ["de", None], 0.0, "x"),
+        ("loose-1", "e", 0.0, ["fr"], 0.0, ""),
+        ("loose-2", "a", 0.0, ["fr"], 0.0, ""),
+        ("ungraded", "unknown", 0.0, ["fr"], 0.0, "x"),
+    ]
+    products = frame(spark, PRODUCT_SCHEMA, [dict(zip(fields, row)) for row in shelf])
+    codes = ["picked", "picked", "b-grade", "tied-2", "loose-1", "ungraded", "gone", None]
+    picked = frame(spark, "basket_id long, product_codes array<string>", [(1, codes)])
+    assert tuples(baskets.healthier_swaps(picked, products)) == [
+        (1, "b-grade", "b", "tied-1", "a", None),
+        (1, "loose-1", "e", None, None, None),
+        (1, "picked", "d", "tied-1", "a", -1.5),
+        (1, "tied-2", "a", None, None, None),
+    ]
+
+
 def test_identifiers(spark):
     rows = [
         {"code": "007", "object_id": "o1", "barcode": "o2"},
