@@ -36,8 +36,8 @@ _DAMPING = 0.02
 _LEAST_PROGRESS = 0.002
 # A domain with under this share of its target weight in the corpus does not shrink the budget.
 _SCARCE = 0.1
-# The last tokens of a domain lie thinly in the documents of others, and cannot be had without those.
-_USABLE = 0.97
+# A smaller budget that removes less than this share of the miss shows that the budget is not what causes it.
+_LEAST_GAIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class Mixture:
 
         ``labels`` (``doc_id``, ``domain``) trains the classifier on at most ``training_rows`` documents. Tokens are
         words unless a tokenizer is given. The budget defaults to the corpus size, or less if a domain
-        would run out at ``max_rate``. Targets that are out of reach are met as closely as rates allow.
+        would run out at ``max_rate``. If the fit then misses ``TOLERANCE``, that budget shrinks by the measured
+        shortfall, provided this meets the weights. Targets that are out of reach are met as closely as rates allow.
         A null or empty text has no tokens and does not move the fit; a repeated row counts each time.
         Texts are read whole, and other columns are ignored. Without any tokens, every rate is 1.
         """
@@ -92,11 +93,10 @@ class Mixture:
         classifier = DomainClassifier.fit(documents, labels, list(weights), training_rows)
         memberships = stored(_memberships(documents, classifier, tokenizer), "memberships")
         gram = _token_sums(memberships, len(shares), lambda posteriors: posteriors, len(shares))
-        supply = gram.sum(0)
         if budget is None:
-            ample = (shares > 0) & (supply >= _SCARCE * shares * supply.sum())
-            budget = np.min(_USABLE * max_rate * supply[ample] / shares[ample], initial=supply.sum())
-        rates, totals = _descend(memberships, gram, budget * shares, max_rate)
+            budget, rates, totals = _largest_fit(memberships, gram, shares, max_rate)
+        else:
+            rates, totals = _descend(memberships, gram, budget * shares, max_rate)
         by_domain = [dict(zip(weights, tokens.tolist())) for tokens in (budget * shares, totals)]
         return cls(classifier, memberships, rates, *by_domain)
 
@@ -139,6 +139,36 @@ def _memberships(documents: DataFrame, classifier: DomainClassifier, tokenizer:
     return map_batches(spread(ids_and_texts(documents)), classify, schema)
 
 
+def _largest_fit(
+    memberships: DataFrame, gram: np.ndarray, shares: np.ndarray, limit: float
+) -> tuple[float, Rates, np.ndarray]:
+    """The largest budget found to meet the shares, with its rates and totals; the full budget if none does.
+
+    The last tokens of a domain lie thinly in the documents of others and cannot be had without those,
+    so a fit may fall short although the supply suffices. No documents are given up for the target of a
+    scarce or unwanted domain.
+    """
+    supply = gram.sum(0)
+    ample = (shares > 0) & (supply >= _SCARCE * shares * supply.sum())
+    budget = np.min(limit * supply[ample] / shares[ample], initial=supply.sum())
+    rates, totals = _descend(memberships, gram, budget * shares, limit)
+    full, last_miss = (budget, rates, totals), np.inf
+    if (np.abs(budget * shares - totals)[~ample] > TOLERANCE * budget).any():
+        return full
+    while (miss := _miss(budget * shares, totals)) > TOLERANCE:
+        reached = np.min(totals[ample] / shares[ample], initial=budget)
+        if not 0 < reached < budget or miss > (1 - _LEAST_GAIN) * last_miss:
+            return full
+        budget, last_miss = reached, miss
+        rates, totals = _descend(memberships, gram, budget * shares, limit)
+    return budget, rates, totals
+
+
+def _miss(wanted: np.ndarray, totals: np.ndarray) -> float:
+    """The widest gap between a domain's total and its target, as a share of the budget."""
+    return np.abs(wanted - totals).max() / (wanted.sum() or 1)
+
+
 def _descend(memberships: DataFrame, gram: np.ndarray, wanted: np.ndarray, limit: float) -> tuple[Rates, np.ndarray]:
     """The fitted rates and their expected totals.
 
@@ -156,7 +186,7 @@ def _descend(memberships: DataFrame, gram: np.ndarray, wanted: np.ndarray, limit
         return (wanted - reached) @ metric @ (wanted - reached)
 
     for _ in range(MOST_STEPS):
-        if np.abs(wanted - totals).max() <= TOLERANCE * wanted.sum():
+        if _miss(wanted, totals) <= TOLERANCE:
             break
         steps = np.outer(_STEP_LENGTHS, metric @ (wanted - totals))
         outcomes = _totals_after(memberships, rates, steps)

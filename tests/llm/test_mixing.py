@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from larder.llm import queries
-from larder.llm.mixing import Mixture
+from larder.llm.mixing import TOLERANCE, Mixture
 from larder.llm.tokens import SharedTokenizer
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -54,6 +54,27 @@ def test_without_repeats_the_scarcest_domain_sets_the_budget(corpus):
     assert big == pytest.approx(small, rel=0.06) and middle < 0.04 * small
 
 
+def test_a_corpus_that_has_the_weights_is_kept_whole(spark):
+    # Without labels, every document belongs to both domains in equal parts.
+    rows = documents(spark, ["a b"] * 300)
+    mixture = Mixture.fit(rows, frame(spark, DOMAIN_LABEL, []), {"x": 1, "y": 1}, max_rate=1)
+    assert tuples(mixture.sample(rows), "doc_id") == tuples(rows, "doc_id")
+
+
+def test_the_budget_shrinks_only_as_far_as_the_weights_need(spark, rng):
+    big, small = (" ".join(prose(rng, 100, LETTERS[domain])) for domain in ("big", "small"))
+    rows = documents(spark, [big, small] + [small] * 8 + [f"{big} {big} {big} {small}"] * 25)
+    labels = frame(spark, DOMAIN_LABEL, [(0, "big"), (1, "small")])
+    plan = Mixture.fit(rows, labels, {"big": 1, "small": 1}, max_rate=1).plan().toPandas()
+    totals = domain_tokens(plan, "rate")
+    assert totals / totals.sum() == pytest.approx([0.5, 0.5], abs=2 * TOLERANCE)
+
+    # The largest even sample has all small documents, and as much of the blends as offsets their surplus.
+    pure, blends = (domain_tokens(plan.query(ids).assign(once=1), "once") for ids in ("0 < doc_id < 10", "doc_id > 9"))
+    largest = pure.sum() + blends.sum() * (pure[1] - pure[0]) / (blends[0] - blends[1])
+    assert totals.sum() == pytest.approx(largest, rel=0.01)
+
+
 def test_targets_out_of_reach_are_approached(corpus):
     mixture = Mixture.fit(*corpus[:2], {"small": 1, "absent": 1, "big": 0, "middle": 0}, budget=10**7, max_rate=2)
     rates = mixture.plan().toPandas().groupby("domain")["rate"].median()
