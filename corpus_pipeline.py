@@ -36,8 +36,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The largest sample that has the target weights. No document is repeated, so no copies come back."""
-    return Mixture.fit(docs, domain_labels(spark, sf_dir), DOMAIN_WEIGHTS, max_rate=1).sample(docs)
+    """The largest sample whose tokens have the target weights. No document is repeated, so no copies come back."""
+    labels, tokenizer = domain_labels(spark, sf_dir), SharedTokenizer.load(spark)
+    return Mixture.fit(docs, labels, DOMAIN_WEIGHTS, max_rate=1, tokenizer=tokenizer).sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

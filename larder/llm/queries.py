@@ -74,7 +74,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posteriors, and the rate and copies that bring the corpus to ``DOMAIN_WEIGHTS``."""
-    return Mixture.fit(table(spark, data_dir, "documents"), domain_labels(spark, data_dir), DOMAIN_WEIGHTS).plan()
+    documents, labels = table(spark, data_dir, "documents"), domain_labels(spark, data_dir)
+    return Mixture.fit(documents, labels, DOMAIN_WEIGHTS, tokenizer=SharedTokenizer.load(spark)).plan()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from larder.llm import queries
 from larder.llm.mixing import TOLERANCE, Mixture
 from larder.llm.tokens import SharedTokenizer
+from larder.queries.tables import table
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -97,3 +100,15 @@ def test_the_query_meets_its_weights(spark, data_dir):
     plan = queries.domain_mixture(spark, data_dir).toPandas()
     totals = domain_tokens(plan, "rate")
     assert totals / totals.sum() == pytest.approx(list(queries.DOMAIN_WEIGHTS.values()), abs=0.002)
+
+
+@pytest.mark.parametrize("job", ["query", "stage"])
+def test_the_weights_hold_in_the_tokens_that_are_packed(spark, data_dir, monkeypatch, job):
+    rows = table(spark, data_dir, "documents")
+    monkeypatch.setattr(Mixture, "sample", lambda mixture, _: mixture.plan())
+    is_stage = job == "stage"
+    plan = corpus_pipeline.mix_domains(spark, rows, data_dir) if is_stage else queries.domain_mixture(spark, data_dir)
+    plan = plan.join(rows.select("doc_id", "text"), "doc_id").toPandas()
+    _, lengths = SharedTokenizer.load(spark).encoder().encode(pa.array(plan["text"].fillna("").tolist(), pa.string()))
+    totals = domain_tokens(plan.assign(n_tokens=lengths), "rate")
+    assert totals / totals.sum() == pytest.approx(list(queries.DOMAIN_WEIGHTS.values()), abs=0.002)
