@@ -9,6 +9,7 @@ step is one aggregate over the corpus, only those vectors are kept, and a docume
 replaying them. Nothing is grouped by source or domain, so a dominant one makes no hot key.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,8 @@ from larder.llm.tokens import SharedTokenizer
 from larder.llm.words import Words
 from larder.scale.workspace import spread
 
+logger = logging.getLogger(__name__)
+
 MAX_RATE = 4.0
 TOLERANCE = 0.001
 MOST_STEPS = 40
@@ -32,7 +35,7 @@ MOST_STEPS = 40
 _STEP_LENGTHS = 2.0 ** np.arange(8)
 # Damps steps in directions in which the posteriors hardly differ.
 _DAMPING = 0.02
-# A step that removes less than this share of the error ends the descent: the targets are out of reach.
+# A step that hardly moves the totals and removes less than this share of the error shows the targets out of reach.
 _LEAST_PROGRESS = 0.002
 # A domain with under this share of its target weight in the corpus does not shrink the budget.
 _SCARCE = 0.1
@@ -82,7 +85,9 @@ class Mixture:
         ``labels`` (``doc_id``, ``domain``) trains the classifier on at most ``training_rows`` documents. Tokens are
         words unless a tokenizer is given. The budget defaults to the corpus size, or less if a domain
         would run out at ``max_rate``. If the fit then misses ``TOLERANCE``, that budget shrinks by the measured
-        shortfall, provided this meets the weights. Targets that are out of reach are met as closely as rates allow.
+        shortfall, provided this meets the weights. A domain with under a tenth of its target share in the corpus
+        does not shrink the budget, as meeting its weight could cost nearly all documents. Targets that are out of
+        reach are met as closely as rates allow, and a warning names those missed by over ``TOLERANCE`` of the budget.
         A null or empty text has no tokens and does not move the fit; a repeated row counts each time.
         Texts are read whole, and other columns are ignored. Without any tokens, every rate is 1.
         """
@@ -97,8 +102,11 @@ class Mixture:
             budget, rates, totals = _largest_fit(memberships, gram, shares, max_rate)
         else:
             rates, totals = _descend(memberships, gram, budget * shares, max_rate)
-        by_domain = [dict(zip(weights, tokens.tolist())) for tokens in (budget * shares, totals)]
-        return cls(classifier, memberships, rates, *by_domain)
+        wanted, expected = (dict(zip(weights, tokens.tolist())) for tokens in (budget * shares, totals))
+        for name in weights:
+            if abs(wanted[name] - expected[name]) > TOLERANCE * budget:
+                logger.warning("%s misses its weight: %.0f tokens for %.0f wanted", name, expected[name], wanted[name])
+        return cls(classifier, memberships, rates, wanted, expected)
 
     def plan(self, seed: int = 0) -> DataFrame:
         """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``.
@@ -191,7 +199,8 @@ def _descend(memberships: DataFrame, gram: np.ndarray, wanted: np.ndarray, limit
         steps = np.outer(_STEP_LENGTHS, metric @ (wanted - totals))
         outcomes = _totals_after(memberships, rates, steps)
         best = np.argmin([error(outcome) for outcome in outcomes])
-        stalled = error(outcomes[best]) > (1 - _LEAST_PROGRESS) * error(totals)
+        settled = np.abs(outcomes[best] - totals).max() <= TOLERANCE * wanted.sum()
+        stalled = settled and error(outcomes[best]) > (1 - _LEAST_PROGRESS) * error(totals)
         rates, totals = replace(rates, steps=(*rates.steps, steps[best])), outcomes[best]
         if stalled:
             break

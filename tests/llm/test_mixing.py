@@ -84,6 +84,14 @@ def test_targets_out_of_reach_are_approached(corpus):
     assert rates["small"] == 2 and mixture.expected["absent"] == 0 and np.isfinite(rates).all()
 
 
+@pytest.mark.parametrize(("weight", "warnings"), [(0, []), (1, ["absent misses its weight: 0 tokens for 10 wanted"])])
+def test_a_scarce_domain_leaves_the_budget_and_is_reported(spark, caplog, weight, warnings):
+    labels = frame(spark, DOMAIN_LABEL, [(0, "big")])
+    mixture = Mixture.fit(documents(spark, ["a b"] * 50), labels, {"big": 9, "absent": weight}, max_rate=1)
+    assert sum(mixture.wanted.values()) == pytest.approx(100)
+    assert [message for name, _, message in caplog.record_tuples if name == "larder.llm.mixing"] == warnings
+
+
 def test_repeated_and_long_rows_without_labels_keep_their_shares(spark):
     rows = frame(spark, DOCUMENT, [{"doc_id": 1, "text": "a.b"}] * 2 + [{"text": "a " * 10**6}, {}])
     mixture = Mixture.fit(rows, frame(spark, DOMAIN_LABEL, []), {"x": 1, "y": 1}, tokenizer=SharedTokenizer.load(spark))
