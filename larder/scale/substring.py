@@ -5,7 +5,6 @@ This turns ``text contains term`` from a condition that needs a nested loop into
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -15,12 +14,14 @@ from pyspark.sql import functions as F
 from larder.functions.arrays import ColumnOrName, as_column, or_empty
 from larder.functions.text import contained
 from larder.scale.joins import join_skewed
-from larder.scale.settings import AUTOMATON_BYTES
+from larder.scale.settings import AUTOMATON_BYTES, core_count
 from larder.scale.workspace import checkpoint
 
 # Up to this many terms, testing each in turn is cheaper than handing the texts to an automaton.
 _FEW_TERMS = 32
 _LEAST_SHARD_BYTES = 512
+_BLOCK_BYTES = 16 << 20
+_TEXTS_PER_BATCH = 1_000
 
 
 @dataclass(frozen=True)
@@ -87,15 +88,42 @@ def _match_by_automaton(text: Column, terms: Sequence[str]) -> Column:
 
 
 def _match_by_shards(rows: DataFrame, text: Column, terms: DataFrame, shards: int, output: str) -> DataFrame:
-    """Scan the distinct texts once for each shard of the terms. No task holds more than one shard."""
+    """Scan the distinct texts once for each shard of the terms. A task loads one shard and one block of texts."""
     rows = checkpoint(rows.withColumn("_text", text).withColumn("_text_id", F.unhex(F.sha2("_text", 256))))
     texts = checkpoint(rows.select("_text_id", "_text").distinct())
-
-    def hits_in(shard: int) -> DataFrame:
-        own = terms.where(F.pmod(F.xxhash64("term"), F.lit(shards)) == shard).toArrow()["term"].to_pylist()
-        return texts.select("_text_id", F.explode(_match(F.col("_text"), own)).alias("term"))
-
-    hits = reduce(DataFrame.union, map(hits_in, range(shards)))
+    text_bytes = texts.agg(F.sum(F.octet_length("_text") + F.octet_length("_text_id"))).first()[0] or 0
+    blocks = max(text_bytes // _BLOCK_BYTES + 1, core_count(rows) // shards)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, block in (pair for batch in batches for pair in zip(batch["shard"], batch["block"])):
+            own = shard.values.field("term").to_pylist()
+            automaton = ahocorasick.Automaton()
+            for term in filter(None, own):
+                automaton.add_word(term, term)
+            automaton.make_automaton()
+            in_every_text = {""}.intersection(own)
+            matches = automaton.iter if len(automaton) else lambda _: ()
+            for start in range(0, len(block), _TEXTS_PER_BATCH):
+                part = block.values.slice(start, _TEXTS_PER_BATCH)
+                contained_terms = [
+                    list(in_every_text.union(term for _, term in matches(distinct_text)))
+                    for distinct_text in part.field("_text").to_pylist()
+                ]
+                lists = pa.array(contained_terms, pa.list_(pa.string()))
+                yield pa.record_batch({"_text_id": part.field("_text_id"), "terms": lists})
+
+    # With this hint a task reads one stored partition of each side, so neither is broadcast or copied.
+    term_shards = _bundled(terms.select("term"), "term", shards, "shard").hint("shuffle_replicate_nl")
+    pairs = term_shards.crossJoin(_bundled(texts, "_text_id", blocks, "block"))
+    listed = pairs.mapInArrow(find, "_text_id binary, terms array<string>")
+    hits = listed.select("_text_id", F.explode("terms").alias("term"))
     by_text = hits.groupBy("_text_id").agg(F.sort_array(F.collect_list("term")).alias(output))
     found = join_skewed(rows.drop("_text"), by_text, ["_text_id"], "left")
     return found.withColumn(output, or_empty(output)).drop("_text_id")
+
+
+def _bundled(rows: DataFrame, key: str, count: int, name: str) -> DataFrame:
+    """The rows, dealt by their key into at most ``count`` arrays, each stored as a partition of its own."""
+    numbered = rows.withColumn("_bundle", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+    dealt = numbered.repartitionById(count, "_bundle").groupBy("_bundle")
+    return checkpoint(dealt.agg(F.collect_list(F.struct(*rows.columns)).alias(name)).select(name))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +46,25 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_results(monkeypatch: pytest.MonkeyPatch, rows: DataFrame) -> Iterator[list]:
+    """Meanwhile, list the rows that any DataFrame of the same class hands to the calling program."""
+    results, kind = [], type(rows)
+    collect = kind.collect
+
+    def recording(action):
+        def record(self, *args, **options):
+            results.extend(collect(self))
+            return action(self, *args, **options)
+
+        return record
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield results
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from mappings whose absent fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,7 +16,7 @@ from larder.scale.joins import join_sized, join_skewed
 from larder.scale.ranking import first_rows, middle_values, top_by_length, top_per_group, with_running_total
 from larder.scale.substring import Search, with_hits
 from larder.scale.term_search import Restriction, rank_by_terms
-from tests.support import frame, physical_plan, session_settings, tuples
+from tests.support import frame, physical_plan, recorded_results, session_settings, tuples
 
 
 @pytest.fixture
@@ -139,6 +139,18 @@ def test_every_way_of_matching_finds_the_same_substrings(spark, rng, term_count,
     assert found == [(number, sorted({term for term in terms if term in own})) for number, own in enumerate(texts)]
 
 
+@pytest.mark.parametrize("texts", [[], ["", "a <7> and <599>", "<7>", "x" * 3_001]])
+def test_sharded_terms_are_never_collected(spark, monkeypatch, texts):
+    terms = ["", "x" * 3_000, *(f"<{number}>" for number in range(600))]
+    rows = frame(spark, "id long, text string", enumerate(texts))
+    forms = frame(spark, "terms array<string>", [(terms,)])
+    with recorded_results(monkeypatch, rows) as results, session_settings(spark, {settings.AUTOMATON_BYTES.key: 2_000}):
+        matched = with_hits(rows, forms, 10**4, hits=Search("text", "terms"))
+    assert not re.search(r"<\d+>", repr(results))
+    expected = [(number, sorted(term for term in terms if term in own)) for number, own in enumerate(texts)]
+    assert tuples(matched, "id", "hits") == expected
+
+
 def search(spark, forms, products, judge):
     requests = frame(spark, "request_id long, max_results int, terms array<string>, scope string", forms)
     weights = F.expr("map_from_arrays(terms, transform(terms, (term, at) -> 1D + at % 2))")
