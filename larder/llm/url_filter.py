@@ -6,7 +6,6 @@ than a worker's memory, and the URLs are never shuffled.
 """
 
 import string
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.tasks import Batches, arrow_column, map_batches
 from larder.scale.workspace import checkpoint, new_folder
-from larder.sources.storage import write_bytes
+from larder.sources.storage import child_names
 
 ALLOW, BLOCK = "allow", "block"
 FILE_BYTES = 32 << 20
@@ -28,6 +27,7 @@ FILE_BYTES = 32 << 20
 # The seed of Spark's xxhash64.
 _SEED = 42
 _ENTRY_BYTES = 24
+_ARROW_FILE_END = "ARROW1"
 # No host or path holds this character. A host followed by it is the entry that says "this host has rules".
 _HAS_RULES = "#"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -96,15 +96,18 @@ class UrlFilter:
             )
         )
         size, lengths = entries.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.collect_set("path_length")).first()
-        count = (size or 0) // file_bytes + 1
+        if not size:
+            return cls((), ())
+        count = size // file_bytes + 1
         digested = entries.select(F.xxhash64("key").alias("digest"), "key", "verdict")
         file_number = F.pmod("digest", F.lit(count)).cast("int")
         dealt = digested.repartitionById(count, file_number).sortWithinPartitions("digest")
-        folder, names = new_folder(spark, "url-rules"), []
-        for (content,) in map_batches(dealt, _as_file, "content binary").toLocalIterator():
-            names.append(f"{uuid.uuid4().hex}.arrow")
-            write_bytes(spark, f"{folder}/{names[-1]}", content)
-            spark.sparkContext.addFile(f"{folder}/{names[-1]}")
+        folder = new_folder(spark, "url-rules")
+        names = _write_files(dealt, folder)
+        if len(names) != count:
+            raise RuntimeError(f"expected {count} rule files in {folder}, found {len(names)}")
+        for name in names:
+            spark.sparkContext.addFile(f"{folder}/{name}")
         return cls(tuple(names), tuple(sorted(lengths)))
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -145,13 +148,25 @@ def _domains(host: str) -> list[str]:
     return [".".join(labels[first:]) for first in range(len(labels))]
 
 
+def _write_files(entries: DataFrame, folder: str) -> list[str]:
+    """Let each task write its partition as one Arrow file, and list the files' names in the partitions' order.
+
+    Spark's text writer reaches any file system, is safe under retries and leaves bytes as they are. It ends a row
+    with a separator, so the mark that ends an Arrow file serves as that.
+    """
+    contents = map_batches(entries, _as_file, "content binary").select(F.col("content").cast("string"))
+    contents.write.text(folder, compression="none", lineSep=_ARROW_FILE_END)
+    names = [name for name in child_names(entries.sparkSession, folder) if name.startswith("part-")]
+    return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+
 def _as_file(batches: Batches) -> Batches:
     schema = pa.schema({"digest": pa.int64(), "key": pa.string(), "verdict": pa.string()})
     entries = pa.concat_batches([pa.RecordBatch.from_pylist([], schema), *(batch.cast(schema) for batch in batches)])
     content = pa.BufferOutputStream()
     with pa.ipc.new_file(content, schema) as file:
         file.write_batch(entries)
-    yield pa.record_batch({"content": [content.getvalue().to_pybytes()]})
+    yield pa.record_batch({"content": [content.getvalue().to_pybytes().removesuffix(_ARROW_FILE_END.encode())]})
 
 
 def _ascii_lower(text: Column) -> Column:

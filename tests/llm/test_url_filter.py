@@ -6,7 +6,7 @@ import xxhash
 
 from larder.llm import queries
 from larder.llm.url_filter import DigestArray, UrlFilter
-from tests.support import assert_same_rows, frame, physical_plan, sql_result
+from tests.support import assert_same_rows, frame, physical_plan, recorded_results, sql_result
 
 RULE = "host string, path string, verdict string"
 # Each URL with its host, path, rule and verdict.
@@ -52,6 +52,15 @@ def test_rules_in_many_files_judge_like_a_scan(spark, rng, rule_count):
     assert len(compiled.file_names) > 1 or not rules
 
 
+def test_rules_are_never_collected_and_files_may_be_empty(spark, monkeypatch):
+    rules = frame(spark, RULE, [("listed.example", "/a", "block")])
+    with recorded_results(monkeypatch, rules) as results:
+        compiled = UrlFilter.compile(rules, file_bytes=15)
+    assert "listed.example" not in repr(results) and len(compiled.file_names) == 6
+    pages = frame(spark, "url string", [("http://listed.example/a",), ("http://listed.example/b",)])
+    assert [row.verdict for row in compiled.judge(pages).collect()] == ["block", "allow"]
+
+
 def test_an_equal_digest_is_not_enough(tmp_path):
     # A made-up collision: three keys are filed under the digest of one.
     digests = {key: int.from_bytes(xxhash.xxh64_digest(key.encode(), 42), signed=True) for key in ("a/", "b/")}
