@@ -12,15 +12,15 @@ only those that could improve that list.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.arrays import constant_array, unit_length
@@ -29,8 +29,9 @@ from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
 from larder.scale.joins import join_sized
-from larder.scale.settings import CELL_ROWS, TILE_ROWS, affordable_pairs, task_count
-from larder.scale.tiles import VECTOR, nearest_for_each, text_ceilings
+from larder.scale.meetings import Tiles, meet_in_tasks
+from larder.scale.settings import CELL_ROWS, TASK_ROWS, affordable_pairs, tasks_for
+from larder.scale.tiles import VECTOR, nearest_over_tiles, text_ceilings
 from larder.scale.workspace import checkpoint, ship_package
 
 # The cells directly below a coarser one.
@@ -39,7 +40,9 @@ _BRANCHES = 32
 _NEIGHBOURS_PER_RESULT = 20
 _AXES = len(ServingModel.NUMBERS)
 _CURVE_BITS = 8
-_SHARD_COUNT_BYTES = 32
+_CELL_NUMBER_BYTES = 32
+# A visit is only a cell's number, so a task takes this many times more visits than vectors.
+_VISITS_PER_VECTOR = 8
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
 _PARTS = (*VECTOR, "z_scores")
@@ -76,12 +79,14 @@ class ContentIndex:
         outline = unit_length(F.array_append("z_scores", (F.size("term_indices") > 0).cast("double")))
         described = model.transform(products).withColumn("outline", outline)
         described = checkpoint(described.withColumns({"curve": _curve(), "copy_key": F.xxhash64(*_PARTS)}))
-        vectors, count = _numbered(described.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
+        tasks = tasks_for(products, products.count())
+        vectors, count = _numbered(described.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER))
         rows = CELL_ROWS.of(products)
         vectors = vectors.select("code", *_PARTS, "outline", "copy_key", F.expr(f"number div {rows}").alias("cell"))
 
         cell_count = max(-(-count // rows), 1)
-        levels = [checkpoint(_merged(vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")})))]
+        points = vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")})
+        levels = [checkpoint(_merged(points.repartition(tasks, "cell")))]
         while cell_count > _BRANCHES ** len(levels):
             levels.append(_merged(levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))))
         cells = reduce(DataFrame.union, (cells.withColumn("level", F.lit(at)) for at, cells in enumerate(levels)))
@@ -112,7 +117,9 @@ class ContentIndex:
         for level in reversed(range(levels)):
             cells = self.cells.where(F.col("level") == level)
             below = cells.withColumns({"child": F.col("cell"), "cell": F.expr(f"cell div {_BRANCHES}")})
-            visits = self._cell_by_cell(visits, asking, form_bytes, below, _promising, "form_id long, cell long")
+            visits = self._cell_by_cell(
+                visits, asking, form_bytes, below, level + 1, partial(starmap, _promising), "form_id long, cell long"
+            )
 
         reaches = forms.select("form_id", "home", "max_results")
         unread = join_sized(visits, reaches, ["form_id"], form_bytes).where(~F.col("cell").between(first, last))
@@ -128,7 +135,7 @@ class ContentIndex:
         whole = F.concat("term_indices", axes).alias(VECTOR[0]), F.concat("term_weights", "z_scores").alias(VECTOR[1])
         asking, offered = forms.select("form_id", "max_results", *whole), self.vectors.select("cell", "code", *whole)
         schema = "form_id long, max_results long, code string, score double"
-        return self._cell_by_cell(visits, asking, form_bytes, offered, nearest_for_each, schema)
+        return self._cell_by_cell(visits, asking, form_bytes, offered, 0, nearest_over_tiles, schema)
 
     def _cell_by_cell(
         self,
@@ -136,25 +143,33 @@ class ContentIndex:
         forms: DataFrame,
         form_bytes: int,
         contents: DataFrame,
-        meet: Callable[[pa.Table, pa.Table], pa.Table],
+        level: int,
+        meet: Callable[[Tiles], Iterable[pa.Table]],
         schema: str,
     ) -> DataFrame:
-        """Let the forms that visit a cell meet its contents. A popular cell is repeated for each shard of them."""
-        visits = checkpoint(visits.select("form_id", "cell"))
-        shards = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS.of(visits)).alias("shards"))
-
-        def sharded(rows: DataFrame, shard: str) -> GroupedData:
-            rows = join_sized(rows, shards, ["cell"], self.cell_count * _SHARD_COUNT_BYTES)
-            rows = rows.withColumn("shard", F.expr(shard)).drop("shards")
-            # Fresh aliases keep the two sides apart, as both derive from the visits.
-            return rows.toDF(*rows.columns).repartition(task_count(rows), "cell", "shard").groupBy("cell", "shard")
-
-        def meet_in_shard(left: pa.Table, right: pa.Table) -> pa.Table:
-            return meet(*(side.drop_columns(["cell", "shard"]) for side in (left, right)))
-
-        visitors = sharded(join_sized(visits, forms, ["form_id"], form_bytes), "pmod(xxhash64(form_id), shards)")
-        repeated = sharded(contents, "explode(sequence(0L, shards - 1))")
-        return visitors.cogroup(repeated).applyInArrow(meet_in_shard, schema)
+        """Let the forms that visit a cell of this level meet its contents.
+
+        A task takes one region of adjacent cells, and a form travels there once, however many of them it visits.
+        A popular region is repeated for each shard of its forms.
+        """
+        regions = tasks_for(visits, self.cell_count * self.cell_rows)
+        region = F.expr(f"int(cell * {regions} div {self._cells_at(level)})").alias("region")
+        trips = checkpoint(visits.groupBy("form_id", region).agg(F.collect_list("cell").alias("blocks")))
+        load = F.greatest(F.count("*"), F.sum(F.size("blocks")) / _VISITS_PER_VECTOR)
+        shards = dict(trips.groupBy("region").agg(F.ceil(load / TASK_ROWS.of(trips))).collect())
+        starts = [0, *accumulate(shards.get(at, 0) for at in range(max(shards, default=0) + 1))]
+        first, end = (F.get(constant_array(starts, "int"), F.col("region") + step) for step in (0, 1))
+
+        visitors = join_sized(trips, forms, ["form_id"], form_bytes)
+        visitors = visitors.withColumn("task", first + F.pmod(F.xxhash64("form_id"), end - first)).drop("region")
+        visited = trips.select(F.explode("blocks").alias("cell")).distinct()
+        repeated = (
+            join_sized(contents, visited, ["cell"], self.cell_count * _CELL_NUMBER_BYTES)
+            .select("*", region, F.array("cell").alias("blocks"))
+            .withColumn("task", F.explode(F.sequence(first, end - 1)))
+            .drop("region", "cell")
+        )
+        return meet_in_tasks(visitors, repeated, starts[-1], meet, schema)
 
 
 def _curve() -> Column:

@@ -35,6 +35,8 @@ FIRST_PASS_DEPTH = Setting("spark.larder.firstPassDepth", 512)
 LAST_PASS_PAIRS = Setting("spark.larder.lastPassPairs", 100_000)
 # The vectors on each side of one matrix product.
 TILE_ROWS = Setting("spark.larder.tileRows", 2_000)
+# The products, vectors or forms that one task of a search is given. More of them make more tasks.
+TASK_ROWS = Setting("spark.larder.taskRows", 100_000)
 # The products in one cell of the content index.
 CELL_ROWS = Setting("spark.larder.cellRows", 64)
 # A table that a stream writes is compacted once it is read from more folders than this.
@@ -54,6 +56,11 @@ def task_count(rows: DataFrame) -> int:
     return max(core_count(rows), Setting(SHUFFLE_PARTITIONS.key, default=1).of(rows))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """:func:`task_count`, or as many more as it takes to give each a bounded share of ``count`` rows."""
+    return max(task_count(rows), -(-count // TASK_ROWS.of(rows)))
+
+
 def affordable_pairs(rows: DataFrame) -> int:
     """How many candidates the cluster scores in less time than it takes to plan a further pass."""
     return LAST_PASS_PAIRS.of(rows) * core_count(rows)

@@ -5,7 +5,7 @@ sparse and lie in the ``VECTOR`` columns.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.scale.best_first import FORM_COLUMNS
+from larder.scale.meetings import Tiles
 from larder.scale.settings import TILE_ROWS
 
 VECTOR = ("term_indices", "term_weights")
 _TILE = ("shards", "shard", "tile")
 _SHORT_LIST = 16
+# A task gathers so many winners of its tiles before it cuts them to the lengths of the lists.
+_HELD_WINNERS = 500_000
 
 # Tasks call the functions below, so they travel with the job and executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,6 +101,34 @@ def nearest_for_each(seeds: pa.Table, products: pa.Table) -> pa.Table:
     return pa.concat_tables(nearest_pairs(seeds.filter(own), products, lengths[own].max(initial=0)) for own in chosen)
 
 
+def nearest_over_tiles(tiles: Tiles) -> Iterator[pa.Table]:
+    """:func:`nearest_for_each` in every tile, less the winners that those of other tiles push out of a form's list."""
+    held, count = [], 0
+    for seeds, products in tiles:
+        held.append(nearest_for_each(seeds, products))
+        count += len(held[-1])
+        if count > _HELD_WINNERS:
+            held = [_heads_of_lists(pa.concat_tables(held))]
+            count = len(held[0])
+            if count > _HELD_WINNERS // 2:
+                yield held.pop()
+                count = 0
+    if count:
+        yield _heads_of_lists(pa.concat_tables(held))
+
+
+def _heads_of_lists(pairs: pa.Table) -> pa.Table:
+    """Each form's first ``max_results`` distinct products, by ``score`` at nine decimals and then by ``code``."""
+    billionths = np.floor(pairs["score"].to_numpy() * 1e9 + 0.5)
+    keys = pa.table({"form_id": pairs["form_id"], "shortfall": -billionths, "code": pairs["code"]}).combine_chunks()
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    forms, codes = keys["form_id"].to_numpy()[order], keys["code"].take(order)
+    is_new = np.append(True, (forms[1:] != forms[:-1]) | np.asarray(pc.not_equal(codes[1:], codes[:-1]), bool))
+    order, forms = order[is_new], forms[is_new]
+    places = np.arange(len(forms)) - forms.searchsorted(forms)
+    return pairs.take(order[places < pairs["max_results"].to_numpy()[order]])
+
+
 def text_ceilings(seeds: pa.Table, maxima: pa.Table) -> np.ndarray:
     """For each seed and row of ``maxima``, a bound on its cosine with any unit vector that is nowhere above that row.
 
