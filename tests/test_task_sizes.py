@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.operators import content
 from larder.operators.seeds import as_seeds
 from larder.operators.vectors import ServingModel
+from larder.plans import models, serving
 from larder.scale import settings, tiles
 from larder.schema import PRODUCT_SCHEMA
 from tests.support import frame, session_settings, tuples
@@ -95,3 +96,10 @@ def test_a_task_keeps_the_head_of_each_list_however_few_winners_it_may_hold(monk
     offers = [vectors(near, far, code=list(codes)) for codes in ("xa", "xb", "zc", "yd")]
     codes = pa.concat_tables(tiles.nearest_over_tiles((form, offer) for offer in offers))["code"].to_pylist()
     assert codes == list("xaxbzcyd" if held == 1 else "xy")
+
+
+def test_a_saved_model_is_built_and_served_in_bounded_tasks(catalog, model, seeds, shares, tmp_path):
+    models.ensure_content_index(catalog, [], str(tmp_path))
+    found = serving.recommend(seeds, catalog, str(tmp_path))
+    assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 4)
+    assert max(map(max, shares)) <= MOST_ROWS
