@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import content
+from larder.operators import content, recommend
 from larder.operators.seeds import as_seeds
 from larder.operators.vectors import ServingModel
 from larder.plans import models, serving
@@ -103,3 +103,12 @@ def test_a_saved_model_is_built_and_served_in_bounded_tasks(catalog, model, seed
     found = serving.recommend(seeds, catalog, str(tmp_path))
     assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 4)
     assert max(map(max, shares)) <= MOST_ROWS
+
+
+def test_requests_of_any_length_are_answered_in_bounded_tasks(spark, catalog, model, shares):
+    rows = [(at, f"{at:03d}", "similarity", at + 1) for at in range(40)]
+    requests = frame(spark, "request_id long, product_code string, strategy string, max_results int", rows)
+    found = recommend.recommend_by_strategy(requests, catalog, model)
+    lists = [(int(seed), rank, code) for seed, rank, code in exact_lists(model.features(catalog), 40, 40)]
+    assert tuples(found, "request_id", "rank", "code") == [entry for entry in lists if entry[1] <= entry[0] + 1]
+    assert max(map(max, shares)) <= MOST_ROWS
