@@ -19,7 +19,7 @@ from larder.functions.numbers import at_nine_decimals, hash_fraction
 from larder.operators.seeds import as_seeds
 from larder.operators.similarity import nearest_products
 from larder.scale.ranking import top_per_group
-from larder.scale.settings import TILE_ROWS, task_count
+from larder.scale.settings import TILE_ROWS, tasks_for
 from larder.scale.tiles import VECTOR, nearest_pairs, sparse_entries
 from larder.scale.workspace import checkpoint
 
@@ -44,10 +44,14 @@ def approximate_neighbors(vectors: DataFrame, count: int = 5, quality: float = 0
     as far as a sample can tell with a margin of three standard errors.
     """
     vectors = vectors.where(F.array_max("term_weights") > 0).select("code", *VECTOR)
-    exact, best = _exact_totals(vectors, count), None
+    vector_count = vectors.count()
+    exact, best = _exact_totals(vectors, vector_count, count), None
     for orders in _ATTEMPTS:
-        found = _nearby(vectors, orders, count)
-        best = checkpoint(_best_others(found if best is None else found.unionByName(best.drop("rank")), count))
+        tasks = tasks_for(vectors, vector_count * len(orders))
+        found = _nearby(vectors, orders, count, tasks)
+        pairs = found if best is None else found.unionByName(best.drop("rank"))
+        # A task finds about one list for each of its seeds, so ranking ahead of the shuffle would cut nothing.
+        best = checkpoint(_best_others(pairs.repartition(tasks, "seed_code"), count))
         if _is_good_enough(best, exact, quality):
             return best.withColumnRenamed("score", "similarity")
         logger.info("%d orders are too few for a quality of %s", orders.stop, quality)
@@ -93,7 +97,7 @@ def _signed(vectors: DataFrame, orders: range) -> DataFrame:
     return vectors.mapInArrow(sign, vectors.schema.toNullable().add("signature", "long"))
 
 
-def _nearby(vectors: DataFrame, orders: range, count: int) -> DataFrame:
+def _nearby(vectors: DataFrame, orders: range, count: int, tasks: int) -> DataFrame:
     """Each product's best matches within its stretch of each order."""
     stretch = min(_STRETCH, TILE_ROWS.of(vectors))
 
@@ -105,7 +109,7 @@ def _nearby(vectors: DataFrame, orders: range, count: int) -> DataFrame:
             )
             yield from pairs.filter(pc.not_equal(pairs["seed_code"], pairs["code"])).combine_chunks().to_batches()
 
-    ranges = _signed(vectors, orders).repartitionByRange(task_count(vectors), "signature", "code")
+    ranges = _signed(vectors, orders).repartitionByRange(tasks, "signature", "code")
     return ranges.sortWithinPartitions("signature").drop("signature").mapInArrow(compare, _PAIRS)
 
 
@@ -115,9 +119,9 @@ def _best_others(pairs: DataFrame, count: int) -> DataFrame:
     return ranked.groupBy("seed_code", "rank", "code").agg(F.max("score").alias("score"))
 
 
-def _exact_totals(vectors: DataFrame, count: int) -> DataFrame:
+def _exact_totals(vectors: DataFrame, vector_count: int, count: int) -> DataFrame:
     """For a sample of fixed size, the summed similarity of each seed's ``exact`` neighbours."""
-    drawn = vectors.where(hash_fraction("code") * vectors.count() < 2 * _AUDITED_SEEDS).orderBy(hash_fraction("code"))
+    drawn = vectors.where(hash_fraction("code") * vector_count < 2 * _AUDITED_SEEDS).orderBy(hash_fraction("code"))
     sample = drawn.limit(_AUDITED_SEEDS).withColumnRenamed("code", "seed_code").toArrow()
     size = TILE_ROWS.of(vectors)
 

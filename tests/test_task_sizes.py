@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import content, recommend
+from larder.operators import content, neighbors, recommend, similarity
 from larder.operators.seeds import as_seeds
 from larder.operators.vectors import ServingModel
 from larder.plans import models, serving
@@ -112,3 +112,9 @@ def test_requests_of_any_length_are_answered_in_bounded_tasks(spark, catalog, mo
     lists = [(int(seed), rank, code) for seed, rank, code in exact_lists(model.features(catalog), 40, 40)]
     assert tuples(found, "request_id", "rank", "code") == [entry for entry in lists if entry[1] <= entry[0] + 1]
     assert max(map(max, shares)) <= MOST_ROWS
+
+
+def test_neighbors_of_the_whole_catalog_are_found_in_bounded_tasks(spark, catalog, shares):
+    with session_settings(spark, {settings.TASK_ROWS.key: 300}):
+        found = neighbors.approximate_neighbors(similarity.ingredient_vectors(catalog, []))
+    assert found.count() == 5 * PRODUCTS and max(map(max, shares)) <= 2 * 300
