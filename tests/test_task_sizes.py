@@ -118,3 +118,9 @@ def test_neighbors_of_the_whole_catalog_are_found_in_bounded_tasks(spark, catalo
     with session_settings(spark, {settings.TASK_ROWS.key: 300}):
         found = neighbors.approximate_neighbors(similarity.ingredient_vectors(catalog, []))
     assert found.count() == 5 * PRODUCTS and max(map(max, shares)) <= 2 * 300
+
+
+def test_hybrid_lists_are_made_in_bounded_tasks(catalog, model, seeds, shares):
+    found = recommend.hybrid_recommend(seeds, catalog, model).where("strategy = 'similarity'")
+    assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 2)
+    assert max(map(max, shares)) <= MOST_ROWS
