@@ -124,3 +124,9 @@ def test_hybrid_lists_are_made_in_bounded_tasks(catalog, model, seeds, shares):
     found = recommend.hybrid_recommend(seeds, catalog, model).where("strategy = 'similarity'")
     assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 2)
     assert max(map(max, shares)) <= MOST_ROWS
+
+
+def test_page_lists_are_made_in_bounded_tasks(catalog, model, seeds, shares):
+    found = recommend.product_page_lists(seeds, catalog, model).where("strategy = 'similarity'")
+    assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 4)
+    assert max(map(max, shares)) <= MOST_ROWS
