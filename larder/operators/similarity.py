@@ -46,6 +46,12 @@ def _tier(position: str) -> Column:
     return F.floor((F.length(F.bin(position)) - 1) / _TIER_BITS)
 
 
+def _block(entry: Column) -> Column:
+    """One number for an entry's term, the row's ``tier`` and the level of the entry's reach, rising in that order."""
+    level = F.ceil(entry["reach"] * _REACH_LEVELS)
+    return F.shiftleft(entry["term"].cast("long"), 32) + F.shiftleft("tier", 24) + level
+
+
 def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each seed's most similar other products, with their ``similarity`` and the ``keep`` columns.
 
@@ -66,15 +72,15 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
         first = first_rows(candidates, ["code"], min(batch.longest_list, 1 << _TIER_BITS * (tier + 1)))
         return first.withColumns({"reaches": F.array(padding), "tier": F.lit(tier)})
 
-    reached = min(batch.longest_list, candidates.count()) if batch.longest_list >> _TIER_BITS else batch.longest_list
-    postings = (
-        reduce(DataFrame.unionByName, map(fillers, range(-(-reached.bit_length() // _TIER_BITS))), candidates)
-        .select("*", F.inline("reaches"))
-        .withColumn("level", F.ceil(F.col("reach") * _REACH_LEVELS))
-    )
+    count = candidates.count()
+    tiers = -(-min(batch.longest_list, count).bit_length() // _TIER_BITS)
+    offered = reduce(DataFrame.unionByName, map(fillers, range(tiers)), candidates)
     # At most one block for each vocabulary term, level and tier, however large the catalog.
-    block_keys = ["term", "level", "tier"]
-    sizes = postings.groupBy(*block_keys).agg(F.count("*").alias("rows"), F.max("reach").alias("top_reach"))
+    sizes = (
+        offered.select("tier", F.explode("reaches").alias("entry"))
+        .groupBy(F.col("entry.term").alias("term"), "tier", _block(F.col("entry")).alias("block"))
+        .agg(F.count("*").alias("rows"), F.max("entry.reach").alias("top_reach"))
+    )
     blocks = (
         batch.forms.select("form_id", "max_results", F.inline(F.array_append(_reaches(), padding)))
         .join(F.broadcast(sizes), "term")
@@ -83,9 +89,8 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
         .withColumns({"ceiling": F.col("reach") * F.col("top_reach"), "place": F.lit(0)})
         .drop("max_results", "reach", "top_reach")
     )
-    ranked = search_best_first(
-        batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, postings, block_keys, keep)
-    )
+    products = offered.withColumn("blocks", F.transform("reaches", _block))
+    ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, products, count, keep))
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))
 
 

@@ -12,15 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.scale.best_first import FORM_COLUMNS
-from larder.scale.meetings import Tiles
-from larder.scale.settings import TILE_ROWS
+from larder.scale.meetings import Tiles, meet_in_tasks
+from larder.scale.settings import TASK_ROWS, core_count
 
 VECTOR = ("term_indices", "term_weights")
-_TILE = ("shards", "shard", "tile")
 _SHORT_LIST = 16
 # A task gathers so many winners of its tiles before it cuts them to the lengths of the lists.
 _HELD_WINNERS = 500_000
@@ -140,44 +139,38 @@ def text_ceilings(seeds: pa.Table, maxima: pa.Table) -> np.ndarray:
 
 
 def nearest_in_blocks(
-    due: DataFrame, forms: DataFrame, products: DataFrame, block_keys: Sequence[str], keep: Sequence[str] = ()
+    due: DataFrame, forms: DataFrame, products: DataFrame, product_count: int, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Score one pass of a best-first search: each form's vector against the products of its ``due`` blocks.
 
-    ``due`` also gives each block's number of ``rows``, and there must be a fixed bound on the number
-    of blocks. They are laid end to end and cut into tiles, so small blocks share a tile and large
-    ones span many. A block that many forms ask for is repeated, once for each shard of those forms.
+    ``due`` gives the number of each ``block`` and its ``rows``, and each product lists its ``blocks``. There must
+    be a fixed bound on the number of blocks. Products are dealt into slices and forms into shards, both of bounded
+    size, and a task takes one of each. So a shard costs at most one shuffle of the catalog, however many of a
+    product's blocks are due.
     """
-    keys, size = list(block_keys), TILE_ROWS.of(due)
-    length = F.greatest("rows", F.ceil(F.col("count") / F.col("shards")))
-    layout = F.broadcast(
-        due.groupBy(*keys, "rows")
-        .count()
-        .withColumn("shards", F.ceil(F.col("count") / size))
-        .withColumn("start", F.sum(length).over(Window.partitionBy("shards").orderBy(*keys)) - length)
-    )
+    asked = due.select("block", "rows").distinct()
+    totals = asked.select(F.sum("rows")).scalar(), F.count_distinct("form_id")
+    postings, form_count = (total or 0 for total in due.select(*totals).first())
+    if postings < product_count:
+        listed = products.withColumn("block", F.explode("blocks")).join(F.broadcast(asked), "block", "left_semi")
+        products, product_count = listed.withColumn("blocks", F.array("block")), postings
+    size = TASK_ROWS.of(due)
+    shards = max(-(-form_count // size), 1)
+    slices = max(-(-product_count // size), -(-core_count(due) // shards))
+
     seed_columns, product_columns = [*FORM_COLUMNS, "place"], ["code", *keep]
+    first_of_form = F.pmod(F.xxhash64("form_id"), F.lit(shards)) * slices
+    first_of_product = F.pmod(F.xxhash64("code"), F.lit(slices))
     seeds = (
-        due.drop("rows")
-        .join(layout, keys)
-        .withColumn("shard", F.pmod(F.xxhash64("form_id"), "shards"))
-        .withColumn("tile", F.expr(f"explode(sequence(start div {size}, (start + rows - 1) div {size}))"))
-        .repartition("form_id")
-        .dropDuplicates(["form_id", *_TILE])
-        .join(forms, "form_id")
-        .select(*_TILE, *seed_columns, *VECTOR)
+        due.groupBy(*(name for name in seed_columns if name in due.columns))
+        .agg(F.collect_list("block").alias("blocks"))
+        .join(forms.select("form_id", "max_results", *VECTOR), "form_id")
+        .select(*seed_columns, *VECTOR, "blocks")
+        .withColumn("task", F.explode(F.sequence(first_of_form, first_of_form + slices - 1)))
     )
-    # Fresh aliases keep the two sides apart, as both derive from the layout.
-    products = (
-        products.join(layout, keys)
-        .withColumn("tile", F.expr(f"(start + pmod(xxhash64(code), rows)) div {size}"))
-        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        .select(*(F.col(name).alias(name) for name in (*_TILE, *product_columns, *VECTOR)))
+    products = products.select(*product_columns, *VECTOR, "blocks").withColumn(
+        "task", F.explode(F.sequence(first_of_product, F.lit(shards * slices - 1), F.lit(slices)))
     )
-
-    def nearest(seed_tile: pa.Table, product_tile: pa.Table) -> pa.Table:
-        return nearest_for_each(seed_tile.drop_columns(_TILE), product_tile.drop_columns(_TILE))
-
     columns = [*seeds.select(*seed_columns).dtypes, *products.select(*product_columns).dtypes, ("score", "double")]
-    tiles = seeds.groupBy(*_TILE).cogroup(products.groupBy(*_TILE))
-    return tiles.applyInArrow(nearest, ", ".join(map(" ".join, columns)))
+    schema = ", ".join(map(" ".join, columns))
+    return meet_in_tasks(seeds, products, shards * slices, nearest_over_tiles, schema, share_tiles=True)

@@ -130,3 +130,40 @@ def test_page_lists_are_made_in_bounded_tasks(catalog, model, seeds, shares):
     found = recommend.product_page_lists(seeds, catalog, model).where("strategy = 'similarity'")
     assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 4)
     assert max(map(max, shares)) <= MOST_ROWS
+
+
+@pytest.fixture
+def shuffled_products(spark, monkeypatch):
+    """The number of products in every table of vectors that is grouped or dealt to tasks."""
+    counts, kind = [], type(spark.range(0))
+
+    def counting(shuffle):
+        def count(rows, *arguments):
+            if {"code", "term_weights"} <= set(rows.columns):
+                counts.append(rows.where("code IS NOT NULL").count())
+            return shuffle(rows, *arguments)
+
+        return count
+
+    for name in ("groupBy", "repartitionById"):
+        monkeypatch.setattr(kind, name, counting(getattr(kind, name)))
+    return counts
+
+
+def exact_ingredient_lists(vectors, seed_count, length):
+    return exact_lists(vectors.select("code", F.map_from_arrays(*tiles.VECTOR)), seed_count, length)
+
+
+def test_a_pass_shuffles_a_product_once_however_many_of_its_terms_are_asked_for(catalog, seeds, shuffled_products):
+    vectors = similarity.ingredient_vectors(catalog, [])
+    found = similarity.nearest_products(seeds, vectors)
+    assert tuples(found, "seed_code", "rank", "code") == exact_ingredient_lists(vectors, 40, 4)
+    assert max(shuffled_products) < 1.1 * PRODUCTS
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_more_seeds_than_one_task_takes_get_their_exact_lists(catalog, shares):
+    vectors = similarity.ingredient_vectors(catalog.where("code < '200'"), [])
+    found = similarity.nearest_products(as_seeds(vectors.where("code < '150'"), 4), vectors)
+    assert tuples(found, "seed_code", "rank", "code") == exact_ingredient_lists(vectors, 150, 4)
+    assert max(map(max, shares)) <= MOST_ROWS
