@@ -12,10 +12,11 @@ from larder.functions.text import searchable, searchable_tags, wanted, wanted_li
 from larder.operators import restrictions
 from larder.operators.features import numbered_elements
 from larder.scale.batch import RequestBatch
-from larder.scale.joins import join_skewed, row_bytes
+from larder.scale.joins import join_sized, join_skewed, row_bytes
+from larder.scale.settings import tasks_for
 from larder.scale.substring import Search, with_hits
 from larder.scale.term_search import Restriction, catch_all, rank_by_terms
-from larder.scale.workspace import checkpoint_and_measure, spread
+from larder.scale.workspace import checkpoint, checkpoint_and_measure, spread
 from larder.schema import RECIPE_REQUEST_SCHEMA
 from larder.sources.files import one_request
 
@@ -225,29 +226,39 @@ def shopping_list(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
     wishes = lines.select(*wish).distinct()
     wishes, size = checkpoint_and_measure(wishes, bytes=F.sum(row_bytes(wishes)))
+    # Spark sorts all of a task's rows to find a least text, but keeps a least number in a hash table.
+    # So the products are numbered from the best offer down, and the checkpoint fixes those numbers.
+    order = [grade_rank(), "code", "nutriscore_grade"]
+    numbered = (
+        products.select("code", "nutriscore_grade", "ingredients_text", "countries_tags", "allergens")
+        .repartitionByRange(tasks_for(products, products.count()), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("offer", F.monotonically_increasing_id())
+    )
+    matched = with_hits(
+        numbered,
+        wishes,
+        size["bytes"],
+        ingredient=Search(searchable("ingredients_text"), F.array("ingredient")),
+        country=_sold_in(),
+        declared=Search(searchable("allergens"), "excluded"),
+    )
+    matched = checkpoint(matched.select("offer", "code", "nutriscore_grade", *shelf, "declared"))
     tallies = (
-        with_hits(
-            spread(products),
-            wishes,
-            size["bytes"],
-            ingredient=Search(searchable("ingredients_text"), F.array("ingredient")),
-            country=_sold_in(),
-            declared=Search(searchable("allergens"), "excluded"),
-        )
-        .withColumn("offer", F.struct(grade_rank(), "code", "nutriscore_grade"))
-        .withColumn("ingredient", F.explode_outer("ingredient"))
-        .withColumn("country", F.explode_outer("country"))
+        matched.withColumn("ingredient", F.explode("ingredient"))
+        .withColumn("country", F.explode("country"))
         .groupBy(*shelf, "declared")
         .agg(F.count("*").alias("candidates"), F.min("offer").alias("offer"))
     )
-    offers = (
+    best = (
         join_skewed(wishes, tallies, shelf)
         .where(~F.arrays_overlap("excluded", "declared"))
         .groupBy(*wish)
         .agg(F.sum("candidates").alias("candidates"), F.min("offer").alias("offer"))
     )
+    offers = join_sized(matched.select("offer", "code", "nutriscore_grade"), best, ["offer"])
     return (
         join_skewed(lines, offers, wish, "left")
         .fillna({"candidates": 0})
-        .select("request_id", "ingredient", "candidates", "offer.code", "offer.nutriscore_grade")
+        .select("request_id", "ingredient", "candidates", "code", "nutriscore_grade")
     )

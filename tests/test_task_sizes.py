@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import content, neighbors, recommend, similarity
+from larder.operators import content, neighbors, recipes, recommend, similarity
 from larder.operators.seeds import as_seeds
 from larder.operators.vectors import ServingModel
 from larder.plans import models, serving
 from larder.scale import settings, tiles
-from larder.schema import PRODUCT_SCHEMA
-from tests.support import frame, session_settings, tuples
+from larder.schema import PRODUCT_SCHEMA, RECIPE_REQUEST_SCHEMA
+from tests.support import frame, physical_plan, session_settings, tuples
 
 PRODUCTS, TASK_ROWS = 600, 60
 # Rows are dealt by hashes and sampled ranges, so shares are not quite even.
@@ -167,3 +167,13 @@ def test_more_seeds_than_one_task_takes_get_their_exact_lists(catalog, shares):
     found = similarity.nearest_products(as_seeds(vectors.where("code < '150'"), 4), vectors)
     assert tuples(found, "seed_code", "rank", "code") == exact_ingredient_lists(vectors, 150, 4)
     assert max(map(max, shares)) <= MOST_ROWS
+
+
+def test_a_shopping_list_tallies_its_offers_without_sorting_them(spark, catalog):
+    requests = frame(spark, RECIPE_REQUEST_SCHEMA, [{"request_id": 1, "ingredients": ["item07", "saffron"]}])
+    with session_settings(spark, {settings.TASK_ROWS.key: TASK_ROWS}):
+        found = recipes.shopping_list(requests, catalog)
+    offers = tuples(catalog.where("ingredients_text LIKE '%item07%'"), "code", "nutriscore_grade")
+    best = min(offer for offer in offers if offer[1] == "a")
+    assert tuples(found) == [(1, "item07", len(offers), *best), (1, "saffron", 0, None, None)]
+    assert "SortAggregate" not in physical_plan(found)
