@@ -177,3 +177,10 @@ def test_a_shopping_list_tallies_its_offers_without_sorting_them(spark, catalog)
     best = min(offer for offer in offers if offer[1] == "a")
     assert tuples(found) == [(1, "item07", len(offers), *best), (1, "saffron", 0, None, None)]
     assert "SortAggregate" not in physical_plan(found)
+
+
+def test_healthier_alternatives_shuffle_a_product_once_in_a_pass(catalog, seeds, shuffled_products):
+    vectors = similarity.ingredient_vectors(catalog, [])
+    found = set(tuples(similarity.healthier_alternatives(seeds, vectors), "seed_code", "code"))
+    assert found and found <= {(seed, code) for seed, _, code in exact_ingredient_lists(vectors, 40, 12)}
+    assert max(shuffled_products) < 1.1 * PRODUCTS
