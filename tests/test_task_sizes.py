@@ -184,3 +184,10 @@ def test_healthier_alternatives_shuffle_a_product_once_in_a_pass(catalog, seeds,
     found = set(tuples(similarity.healthier_alternatives(seeds, vectors), "seed_code", "code"))
     assert found and found <= {(seed, code) for seed, _, code in exact_ingredient_lists(vectors, 40, 12)}
     assert max(shuffled_products) < 1.1 * PRODUCTS
+
+
+def test_lists_of_another_grade_shuffle_a_product_once_in_a_pass(catalog, seeds, shuffled_products):
+    vectors = similarity.ingredient_vectors(catalog, [])
+    found = set(tuples(similarity.similar_other_grade(seeds, vectors), "seed_code", "code"))
+    assert found and found <= {(seed, code) for seed, _, code in exact_ingredient_lists(vectors, 40, 8)}
+    assert max(shuffled_products) < 1.1 * PRODUCTS
