@@ -112,9 +112,19 @@ def _match_by_shards(rows: DataFrame, text: Column, terms: DataFrame, shards: in
                 lists = pa.array(contained_terms, pa.list_(pa.string()))
                 yield pa.record_batch({"_text_id": part.field("_text_id"), "terms": lists})
 
-    # With this hint a task reads one stored partition of each side, so neither is broadcast or copied.
-    term_shards = _bundled(terms.select("term"), "term", shards, "shard").hint("shuffle_replicate_nl")
-    pairs = term_shards.crossJoin(_bundled(texts, "_text_id", blocks, "block"))
+    def dealt(bundles: DataFrame, tasks: str) -> DataFrame:
+        repeated = bundles.withColumn("_task", F.explode(F.expr(tasks))).drop("_bundle")
+        return repeated.repartitionById(shards * blocks, "_task")
+
+    term_shards = dealt(
+        _bundled(terms.select("term"), "term", shards, "shard"),
+        f"sequence(_bundle * {blocks}, (_bundle + 1) * {blocks} - 1)",
+    )
+    text_blocks = dealt(
+        _bundled(texts, "_text_id", blocks, "block"), f"sequence(_bundle, {shards * blocks - 1}, {blocks})"
+    )
+    # The hint keeps Spark from broadcasting either side.
+    pairs = term_shards.hint("merge").join(text_blocks, "_task")
     listed = pairs.mapInArrow(find, "_text_id binary, terms array<string>")
     hits = listed.select("_text_id", F.explode("terms").alias("term"))
     by_text = hits.groupBy("_text_id").agg(F.sort_array(F.collect_list("term")).alias(output))
@@ -123,7 +133,7 @@ def _match_by_shards(rows: DataFrame, text: Column, terms: DataFrame, shards: in
 
 
 def _bundled(rows: DataFrame, key: str, count: int, name: str) -> DataFrame:
-    """The rows, dealt by their key into at most ``count`` arrays, each stored as a partition of its own."""
+    """The rows, dealt by their key into at most ``count`` arrays, each with its number ``_bundle``."""
     numbered = rows.withColumn("_bundle", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
     dealt = numbered.repartitionById(count, "_bundle").groupBy("_bundle")
-    return checkpoint(dealt.agg(F.collect_list(F.struct(*rows.columns)).alias(name)).select(name))
+    return checkpoint(dealt.agg(F.collect_list(F.struct(*rows.columns)).alias(name)))
