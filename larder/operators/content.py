@@ -12,7 +12,7 @@ only those that could improve that list.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate, starmap
@@ -43,10 +43,13 @@ _CURVE_BITS = 8
 _CELL_NUMBER_BYTES = 32
 # A visit is only a cell's number, so a task takes this many times more visits than vectors.
 _VISITS_PER_VECTOR = 8
+# A task gathers so many onward visits before it hands them on as lists.
+_HELD_VISITS = 2_000_000
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
 _PARTS = (*VECTOR, "z_scores")
 _ORDER = ("curve", "copy_key", "code")
+_TRIP = "form_id long, region int, blocks array<long>"
 _CELL = """cell long, code string, low array<double>, high array<double>,
     term_indices array<int>, term_weights array<double>"""
 
@@ -100,46 +103,61 @@ class ContentIndex:
         homes = self.vectors.groupBy("copy_key").agg(F.min("cell").alias("home"))
         home, reach = F.col("home"), F.ceil(F.col("max_results") * _NEIGHBOURS_PER_RESULT / self.cell_rows)
         first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(self.cell_count))
-        forms, form_bytes = checkpoint(batch.forms.join(homes, "copy_key")), 2 * batch.total_bytes
+        forms = checkpoint(batch.forms.join(homes, "copy_key").withColumns({"first": first, "last": last}))
+        form_bytes = 2 * batch.total_bytes
 
-        def cells_of_forms(cells: Column) -> DataFrame:
-            return forms.select("form_id", F.explode(cells).alias("cell"))
+        def trips_to(cells: Column, level: int) -> DataFrame:
+            visits = forms.select("form_id", F.explode(cells).alias("cell"))
+            return visits.groupBy("form_id", self._region(level)).agg(F.collect_list("cell").alias("blocks"))
 
-        nearby = checkpoint(batch.rank(self._scored(cells_of_forms(F.sequence(first, last)), forms, form_bytes), order))
+        around_home = trips_to(F.sequence("first", "last"), 0)
+        nearby = checkpoint(batch.rank(self._scored(around_home, forms, form_bytes), order))
         bars = nearby.where("rank = max_results").select("form_id", at_nine_decimals("score").alias("bar"), "code")
         with_bars = forms.join(bars, "form_id", "left").fillna({"bar": -(2**62), "code": ""})
-        asking = checkpoint(with_bars.select("form_id", "bar", "code", "outline", *VECTOR))
+        asking = checkpoint(with_bars.select("form_id", "bar", "code", "first", "last", "outline", *VECTOR))
         # A level is skipped while meeting all cells of the next one takes less time than planning a further step.
         levels = self.levels
         while levels > 1 and batch.form_count * self._cells_at(levels - 2) <= affordable_pairs(forms):
             levels -= 1
-        visits = cells_of_forms(constant_array(range(self._cells_at(levels)), "long"))
+        trips = trips_to(constant_array(range(self._cells_at(levels)), "long"), levels)
         for level in reversed(range(levels)):
-            cells = self.cells.where(F.col("level") == level)
-            below = cells.withColumns({"child": F.col("cell"), "cell": F.expr(f"cell div {_BRANCHES}")})
-            visits = self._cell_by_cell(
-                visits, asking, form_bytes, below, level + 1, partial(starmap, _promising), "form_id long, cell long"
-            )
-
-        reaches = forms.select("form_id", "home", "max_results")
-        unread = join_sized(visits, reaches, ["form_id"], form_bytes).where(~F.col("cell").between(first, last))
-        ranked = batch.rank(self._scored(unread, forms, form_bytes).unionByName(nearby.drop("rank")), order)
+            trips = self._descend(trips, asking, form_bytes, level)
+
+        ranked = batch.rank(self._scored(trips, forms, form_bytes).unionByName(nearby.drop("rank")), order)
         return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
 
     def _cells_at(self, level: int) -> int:
         return -(-self.cell_count // _BRANCHES**level)
 
-    def _scored(self, visits: DataFrame, forms: DataFrame, form_bytes: int) -> DataFrame:
+    @property
+    def _regions(self) -> int:
+        return tasks_for(self.vectors, self.cell_count * self.cell_rows)
+
+    def _region(self, level: int) -> Column:
+        return F.expr(f"int(cell * {self._regions} div {self._cells_at(level)})").alias("region")
+
+    def _descend(self, trips: DataFrame, forms: DataFrame, form_bytes: int, level: int) -> DataFrame:
+        """From trips to the level above, those to the promising cells of this level."""
+        cell, span = F.col("cell"), _BRANCHES**level
+        below = (
+            self.cells.where(F.col("level") == level)
+            .withColumns({"child": cell, "first": cell * span, "last": (cell + 1) * span - 1})
+            .withColumn("cell", F.expr(f"cell div {_BRANCHES}"))
+        )
+        meet = partial(_onward_trips, regions=self._regions, cell_count=self._cells_at(level))
+        return self._cell_by_cell(trips, forms, form_bytes, below, level + 1, meet, _TRIP)
+
+    def _scored(self, trips: DataFrame, forms: DataFrame, form_bytes: int) -> DataFrame:
         """For forms that visit cells of level 0, their best products in each, with the ``score``."""
         axes = constant_array(range(self.term_count, self.term_count + _AXES), "int")
         whole = F.concat("term_indices", axes).alias(VECTOR[0]), F.concat("term_weights", "z_scores").alias(VECTOR[1])
         asking, offered = forms.select("form_id", "max_results", *whole), self.vectors.select("cell", "code", *whole)
         schema = "form_id long, max_results long, code string, score double"
-        return self._cell_by_cell(visits, asking, form_bytes, offered, 0, nearest_over_tiles, schema)
+        return self._cell_by_cell(trips, asking, form_bytes, offered, 0, nearest_over_tiles, schema)
 
     def _cell_by_cell(
         self,
-        visits: DataFrame,
+        trips: DataFrame,
         forms: DataFrame,
         form_bytes: int,
         contents: DataFrame,
@@ -149,12 +167,10 @@ class ContentIndex:
     ) -> DataFrame:
         """Let the forms that visit a cell of this level meet its contents.
 
-        A task takes one region of adjacent cells, and a form travels there once, however many of them it visits.
+        A task takes one region of adjacent cells. A trip takes a form there, and lists its visits as ``blocks``.
         A popular region is repeated for each shard of its forms.
         """
-        regions = tasks_for(visits, self.cell_count * self.cell_rows)
-        region = F.expr(f"int(cell * {regions} div {self._cells_at(level)})").alias("region")
-        trips = checkpoint(visits.groupBy("form_id", region).agg(F.collect_list("cell").alias("blocks")))
+        trips, region = checkpoint(trips), self._region(level)
         load = F.greatest(F.count("*"), F.sum(F.size("blocks")) / _VISITS_PER_VECTOR)
         shards = dict(trips.groupBy("region").agg(F.ceil(load / TASK_ROWS.of(trips))).collect())
         starts = [0, *accumulate(shards.get(at, 0) for at in range(max(shards, default=0) + 1))]
@@ -203,8 +219,30 @@ def _merged(parts: DataFrame) -> DataFrame:
     return parts.select("cell", "code", "low", "high", *VECTOR).groupBy("cell").applyInArrow(merge, _CELL)
 
 
+def _onward_trips(tiles: Tiles, regions: int, cell_count: int) -> Iterator[pa.Table]:
+    """Each form's promising cells, as one list for each region.
+
+    Single visits grow with forms times cells, so they never become rows that Spark would have to sort.
+    """
+
+    def listed(visits: pa.Table) -> pa.Table:
+        region = pa.array(visits["cell"].to_numpy() * regions // cell_count, pa.int32())
+        trips = visits.append_column("region", region).group_by(["form_id", "region"], use_threads=False)
+        return trips.aggregate([("cell", "list")]).rename_columns(["form_id", "region", "blocks"])
+
+    held, count = [], 0
+    for visits in starmap(_promising, tiles):
+        held.append(visits)
+        count += len(visits)
+        if count > _HELD_VISITS:
+            yield listed(pa.concat_tables(held))
+            held, count = [], 0
+    if count:
+        yield listed(pa.concat_tables(held))
+
+
 def _promising(forms: pa.Table, cells: pa.Table) -> pa.Table:
-    """The pairs of form and cell whose ceiling beats the form's bar, or equals it with an earlier code.
+    """The pairs of form and unread cell whose ceiling beats the form's bar, or equals it with an earlier code.
 
     A form's outline, with its text part shortened to the best text match in the cell, has a dot product with
     a product's outline of at least their cosine. The box's best corner bounds that, and so does its distance.
@@ -216,7 +254,9 @@ def _promising(forms: pa.Table, cells: pa.Table) -> pa.Table:
     by_distance = (1 + (outlines**2).sum(2) - ((outlines - outlines.clip(low, high)) ** 2).sum(2)) / 2
     ceilings = np.floor((np.minimum(by_corner, by_distance) + _ROUNDING_SLACK) * 1e9 + 0.5)
     is_later = cells["code"].to_numpy() > forms["code"].to_numpy()[:, None]
-    form, cell = np.nonzero(ceilings >= forms["bar"].to_numpy()[:, None] + is_later)
+    first, last, bar = (forms[name].to_numpy()[:, None] for name in ("first", "last", "bar"))
+    is_unread = (cells["first"].to_numpy() < first) | (cells["last"].to_numpy() > last)
+    form, cell = np.nonzero(is_unread & (ceilings >= bar + is_later))
     return pa.table({"form_id": forms["form_id"].take(form), "cell": cells["child"].take(cell)})
 
 

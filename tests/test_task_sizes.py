@@ -191,3 +191,28 @@ def test_lists_of_another_grade_shuffle_a_product_once_in_a_pass(catalog, seeds,
     found = set(tuples(similarity.similar_other_grade(seeds, vectors), "seed_code", "code"))
     assert found and found <= {(seed, code) for seed, _, code in exact_ingredient_lists(vectors, 40, 8)}
     assert max(shuffled_products) < 1.1 * PRODUCTS
+
+
+def test_a_saved_model_hands_on_the_cells_to_visit_as_lists(spark, catalog, model, seeds, monkeypatch, tmp_path):
+    handed_on, meet_in_tasks = [], content.meet_in_tasks
+
+    def counting(*arguments):
+        met = meet_in_tasks(*arguments)
+        if "score" not in met.columns:
+            handed_on.extend(size for _, size in met.groupBy("form_id").count().collect())
+        return met
+
+    monkeypatch.setattr(content, "meet_in_tasks", counting)
+    with session_settings(spark, {settings.CELL_ROWS.key: 4}):
+        models.ensure_content_index(catalog, [], str(tmp_path))
+    found = serving.recommend(seeds, catalog, str(tmp_path))
+    assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 4)
+    assert max(handed_on) <= settings.task_count(catalog)
+
+
+@pytest.mark.parametrize(("held", "lists"), [(0, [[0], [1], [2], [3]]), (2, [[0, 1], [2], [3]]), (9, [[0, 1], [2, 3]])])
+def test_no_visit_is_lost_however_few_a_task_may_hold(monkeypatch, held, lists):
+    monkeypatch.setattr(content, "_HELD_VISITS", held)
+    monkeypatch.setattr(content, "_promising", lambda form, cell: pa.table({"form_id": [form], "cell": [cell]}))
+    trips = pa.concat_tables(content._onward_trips([(7, cell) for cell in range(4)], regions=2, cell_count=4))
+    assert trips.to_pylist() == [{"form_id": 7, "region": cells[0] // 2, "blocks": cells} for cells in lists]

@@ -88,7 +88,7 @@ def test_a_seed_reads_an_ever_smaller_share_of_a_growing_catalog(spark, data_roo
     visits, scored = [], ContentIndex._scored
 
     def counting(index, cells, *forms):
-        visits.append(cells.count())
+        visits.append(cells.select(F.explode("blocks")).count())
         return scored(index, cells, *forms)
 
     monkeypatch.setattr(ContentIndex, "_scored", counting)
