@@ -47,6 +47,7 @@ _VISITS_PER_VECTOR = 8
 _HELD_VISITS = 2_000_000
 # A ceiling and a score add the same terms in different orders.
 _ROUNDING_SLACK = 1e-12
+_NO_BAR = -(2**62)
 _PARTS = (*VECTOR, "z_scores")
 _ORDER = ("curve", "copy_key", "code")
 _TRIP = "form_id long, region int, blocks array<long>"
@@ -110,11 +111,11 @@ class ContentIndex:
             visits = forms.select("form_id", F.explode(cells).alias("cell"))
             return visits.groupBy("form_id", self._region(level)).agg(F.collect_list("cell").alias("blocks"))
 
-        around_home = trips_to(F.sequence("first", "last"), 0)
-        nearby = checkpoint(batch.rank(self._scored(around_home, forms, form_bytes), order))
+        around_home, without_bars = trips_to(F.sequence("first", "last"), 0), forms.withColumn("bar", F.lit(_NO_BAR))
+        nearby = checkpoint(batch.rank(self._scored(around_home, without_bars, form_bytes), order))
         bars = nearby.where("rank = max_results").select("form_id", at_nine_decimals("score").alias("bar"), "code")
-        with_bars = forms.join(bars, "form_id", "left").fillna({"bar": -(2**62), "code": ""})
-        asking = checkpoint(with_bars.select("form_id", "bar", "code", "first", "last", "outline", *VECTOR))
+        with_bars = checkpoint(forms.join(bars, "form_id", "left").fillna({"bar": _NO_BAR, "code": ""}))
+        asking = with_bars.select("form_id", "bar", "code", "first", "last", "outline", *VECTOR)
         # A level is skipped while meeting all cells of the next one takes less time than planning a further step.
         levels = self.levels
         while levels > 1 and batch.form_count * self._cells_at(levels - 2) <= affordable_pairs(forms):
@@ -123,7 +124,7 @@ class ContentIndex:
         for level in reversed(range(levels)):
             trips = self._descend(trips, asking, form_bytes, level)
 
-        ranked = batch.rank(self._scored(trips, forms, form_bytes).unionByName(nearby.drop("rank")), order)
+        ranked = batch.rank(self._scored(trips, with_bars, form_bytes).unionByName(nearby.drop("rank")), order)
         return lists_of_others(batch, ranked, F.col("score").alias("similarity"))
 
     def _cells_at(self, level: int) -> int:
@@ -148,12 +149,14 @@ class ContentIndex:
         return self._cell_by_cell(trips, forms, form_bytes, below, level + 1, meet, _TRIP)
 
     def _scored(self, trips: DataFrame, forms: DataFrame, form_bytes: int) -> DataFrame:
-        """For forms that visit cells of level 0, their best products in each, with the ``score``."""
+        """For forms that visit cells of level 0, their best products there whose ``score`` reaches their ``bar``."""
         axes = constant_array(range(self.term_count, self.term_count + _AXES), "int")
         whole = F.concat("term_indices", axes).alias(VECTOR[0]), F.concat("term_weights", "z_scores").alias(VECTOR[1])
-        asking, offered = forms.select("form_id", "max_results", *whole), self.vectors.select("cell", "code", *whole)
-        schema = "form_id long, max_results long, code string, score double"
-        return self._cell_by_cell(trips, asking, form_bytes, offered, 0, nearest_over_tiles, schema)
+        asking = forms.select("form_id", "max_results", "bar", *whole)
+        offered = self.vectors.select("cell", "code", *whole)
+        schema = "form_id long, max_results long, bar long, code string, score double"
+        winners = self._cell_by_cell(trips, asking, form_bytes, offered, 0, nearest_over_tiles, schema)
+        return winners.where(at_nine_decimals("score") >= F.col("bar")).drop("bar")
 
     def _cell_by_cell(
         self,

@@ -12,6 +12,7 @@ from larder.operators.seeds import as_seeds
 from larder.operators.vectors import ServingModel
 from larder.plans import models, serving
 from larder.scale import settings, tiles
+from larder.scale.batch import RequestBatch
 from larder.schema import PRODUCT_SCHEMA, RECIPE_REQUEST_SCHEMA
 from tests.support import frame, physical_plan, session_settings, tuples
 
@@ -216,3 +217,22 @@ def test_no_visit_is_lost_however_few_a_task_may_hold(monkeypatch, held, lists):
     monkeypatch.setattr(content, "_promising", lambda form, cell: pa.table({"form_id": [form], "cell": [cell]}))
     trips = pa.concat_tables(content._onward_trips([(7, cell) for cell in range(4)], regions=2, cell_count=4))
     assert trips.to_pylist() == [{"form_id": 7, "region": cells[0] // 2, "blocks": cells} for cells in lists]
+
+
+def test_only_products_that_can_enter_a_list_are_sorted(spark, catalog, model, monkeypatch):
+    lowest, rank = [], RequestBatch.rank
+
+    def recording(batch, pairs, *arguments, **options):
+        ranked = rank(batch, pairs, *arguments, **options)
+        if "z_scores" in batch.fields:
+            lowest.append([dict(rows.groupBy("form_id").min("score").collect()) for rows in (pairs, ranked)])
+        return ranked
+
+    monkeypatch.setattr(RequestBatch, "rank", recording)
+    rows = [(at, f"{at:03d}", "similarity", 4) for at in range(40)]
+    requests = frame(spark, "request_id long, product_code string, strategy string, max_results int", rows)
+    found = recommend.recommend_by_strategy(requests, catalog, model)
+    lists = [(int(seed), place, code) for seed, place, code in exact_lists(model.features(catalog), 40, 4)]
+    assert tuples(found, "request_id", "rank", "code") == lists
+    (_, bars), (sorted_last, _) = lowest
+    assert len(bars) == 40 and all(sorted_last[form] >= bar - 1e-9 for form, bar in bars.items())
