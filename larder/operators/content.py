@@ -101,7 +101,9 @@ class ContentIndex:
         ship_package(seeds.sparkSession)
         batch = seed_batch(seeds, self.vectors, {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")})
         order = [at_nine_decimals("score").desc(), "code"]
-        homes = self.vectors.groupBy("copy_key").agg(F.min("cell").alias("home"))
+        asked, places = batch.forms.select("copy_key"), self.vectors.select("copy_key", "cell")
+        copies = join_sized(places, asked, ["copy_key"], batch.form_count * _CELL_NUMBER_BYTES)
+        homes = copies.groupBy("copy_key").agg(F.min("cell").alias("home"))
         home, reach = F.col("home"), F.ceil(F.col("max_results") * _NEIGHBOURS_PER_RESULT / self.cell_rows)
         first, last = F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit(self.cell_count))
         forms = checkpoint(batch.forms.join(homes, "copy_key").withColumns({"first": first, "last": last}))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.arrays import ColumnOrName
 from larder.scale.batch import RequestBatch
+from larder.scale.joins import join_sized
 
 
 def as_seeds(products: DataFrame, max_results: int) -> DataFrame:
@@ -29,9 +30,11 @@ def seed_batch(
 ) -> RequestBatch:
     """Group seeds that are equal in the ``fields`` of their products, so that copies share one search.
 
-    A shared list has a spare entry, because each seed will take itself out.
+    A shared list has a spare entry, because each seed will take itself out. While the seeds' measured size
+    allows a broadcast, the products are scanned but not shuffled.
     """
-    described = with_seed_fields(seeds, products, *(field.alias(name) for name, field in fields.items()))
+    offered = products.select(F.col("code").alias("seed_code"), *(field.alias(name) for name, field in fields.items()))
+    described = join_sized(offered, seeds, ["seed_code"])
     columns = {name: F.col(name) for name in fields}
     return RequestBatch.of(described, columns, derived=derived, id_column="seed_code", spare_results=1)
 

@@ -236,3 +236,18 @@ def test_only_products_that_can_enter_a_list_are_sorted(spark, catalog, model, m
     assert tuples(found, "request_id", "rank", "code") == lists
     (_, bars), (sorted_last, _) = lowest
     assert len(bars) == 40 and all(sorted_last[form] >= bar - 1e-9 for form, bar in bars.items())
+
+
+def test_hybrid_lists_find_their_seeds_without_shuffling_the_catalog(spark, catalog, model, seeds, monkeypatch):
+    plans, seed_batch = [], content.seed_batch
+
+    def recording(*arguments):
+        batch = seed_batch(*arguments)
+        plans.append(physical_plan(batch.requests))
+        return batch
+
+    monkeypatch.setattr(content, "seed_batch", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = recommend.hybrid_recommend(seeds, catalog, model).where("strategy = 'similarity'")
+    assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 2)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and "Exchange hashpartitioning" not in plans[0]
