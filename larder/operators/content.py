@@ -92,7 +92,10 @@ class ContentIndex:
         points = vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")})
         levels = [checkpoint(_merged(points.repartition(tasks, "cell")))]
         while cell_count > _BRANCHES ** len(levels):
-            levels.append(_merged(levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))))
+            parts = levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))
+            # A cell lists the terms of all its products, so the coarser levels need their share of tasks too.
+            tasks = min(tasks, -(-cell_count // _BRANCHES ** len(levels)))
+            levels.append(checkpoint(_merged(parts.repartition(tasks, "cell"))))
         cells = reduce(DataFrame.union, (cells.withColumn("level", F.lit(at)) for at, cells in enumerate(levels)))
         return cls(vectors, cells, len(levels), cell_count, rows, len(model.text.terms))
 

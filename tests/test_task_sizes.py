@@ -251,3 +251,11 @@ def test_hybrid_lists_find_their_seeds_without_shuffling_the_catalog(spark, cata
         found = recommend.hybrid_recommend(seeds, catalog, model).where("strategy = 'similarity'")
     assert tuples(found, "seed_code", "rank", "code") == exact_lists(model.features(catalog), 40, 2)
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
+@pytest.mark.usefixtures("shares")
+def test_the_coarse_cells_of_an_index_are_merged_in_more_tasks_as_the_catalog_grows(spark, catalog, model):
+    with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: 1, settings.CELL_ROWS.key: 1}):
+        coarse = content.ContentIndex.build(catalog, model).cells.where("level = 1")
+        sizes = [size for _, size in coarse.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == -(-PRODUCTS // content._BRANCHES) and max(sizes) * content._BRANCHES <= MOST_ROWS
