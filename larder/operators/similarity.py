@@ -13,7 +13,7 @@ from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.operators.tfidf import INGREDIENT_TERMS
 from larder.scale.best_first import search_best_first
 from larder.scale.ranking import first_rows, top_per_group
-from larder.scale.tiles import VECTOR, nearest_in_blocks
+from larder.scale.tiles import VECTOR, in_slices, nearest_in_blocks
 from larder.scale.workspace import checkpoint, spread
 
 MIN_ALTERNATIVE_SIMILARITY = 0.2
@@ -64,8 +64,8 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     # The hash only spares the sort from comparing arrays.
     hashed = vectors.withColumn("hash", F.xxhash64("term_indices"))
     first_copies = top_per_group(hashed, ["hash", *VECTOR], ["code"], batch.longest_list)
-    described = first_copies.select("code", *keep, *VECTOR, _reaches().alias("reaches"), _tier("rank").alias("tier"))
-    candidates = checkpoint(described)
+    sliced = in_slices(first_copies.select("code", *keep, *VECTOR, _tier("rank").alias("tier")), vectors.count())
+    candidates = checkpoint(sliced.withColumn("reaches", _reaches()))
     padding = F.struct(F.lit(_PADDING_TERM).alias("term"), F.lit(0.0).alias("reach"))
 
     def fillers(tier: int) -> DataFrame:
@@ -90,7 +90,7 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
         .drop("max_results", "reach", "top_reach")
     )
     products = offered.withColumn("blocks", F.transform("reaches", _block))
-    ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch.forms, products, count, keep))
+    ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch, products, count, keep))
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))
 
 

@@ -53,6 +53,23 @@ def meet_in_tasks(
     return both.repartitionById(max(tasks, 1), F.col("task").cast("int")).mapInArrow(run, schema)
 
 
+def meet_in_place(
+    forms: DataFrame, contents: DataFrame, meet: Callable[[Tiles], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """:func:`meet_in_tasks` with shared tiles and no shuffle: each partition of the contents meets all forms.
+
+    The partitions must be of bounded size, and the forms' measured size must allow a broadcast.
+    """
+    size, asking = TILE_ROWS.of(forms), forms.sparkSession.sparkContext.broadcast(forms.toArrow())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (held := list(batches)) and len(asking.value):
+            for found in meet(_tiles(asking.value, pa.Table.from_batches(held), size, share_tiles=True)):
+                yield from found.combine_chunks().to_batches()
+
+    return contents.mapInArrow(run, schema)
+
+
 def _by_block(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The rows without their ``blocks``, and every pair of row number and block, in order of block."""
     numbers = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["blocks"]))

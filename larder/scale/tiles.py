@@ -15,12 +15,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.scale.batch import RequestBatch
 from larder.scale.best_first import FORM_COLUMNS
-from larder.scale.meetings import Tiles, meet_in_tasks
-from larder.scale.settings import TASK_ROWS, core_count
+from larder.scale.meetings import Tiles, meet_in_place, meet_in_tasks
+from larder.scale.settings import BROADCAST_BYTES, TASK_ROWS, core_count
 
 VECTOR = ("term_indices", "term_weights")
 _SHORT_LIST = 16
+_BLOCK_NUMBER_BYTES = 8
 # A task gathers so many winners of its tiles before it cuts them to the lengths of the lists.
 _HELD_WINNERS = 500_000
 
@@ -138,39 +140,49 @@ def text_ceilings(seeds: pa.Table, maxima: pa.Table) -> np.ndarray:
     return np.minimum(weights @ limits, np.sqrt(weights**2 @ np.sign(limits)))
 
 
+def in_slices(products: DataFrame, product_count: int) -> DataFrame:
+    """At most ``product_count`` products, dealt evenly into partitions of bounded size, at least one for each core."""
+    slices = max(-(-product_count // TASK_ROWS.of(products)), core_count(products))
+    return products.repartitionById(slices, F.pmod(F.xxhash64("code"), F.lit(slices)).cast("int"))
+
+
 def nearest_in_blocks(
-    due: DataFrame, forms: DataFrame, products: DataFrame, product_count: int, keep: Sequence[str] = ()
+    due: DataFrame, batch: RequestBatch, products: DataFrame, product_count: int, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Score one pass of a best-first search: each form's vector against the products of its ``due`` blocks.
 
     ``due`` gives the number of each ``block`` and its ``rows``, and each product lists its ``blocks``. There must
-    be a fixed bound on the number of blocks. Products are dealt into slices and forms into shards, both of bounded
-    size, and a task takes one of each. So a shard costs at most one shuffle of the catalog, however many of a
-    product's blocks are due.
+    be a fixed bound on the number of blocks. The products must be stored :func:`in_slices`, and stay there while
+    the forms' measured size allows a broadcast. Beyond that the forms are dealt into shards of bounded size, and
+    a task takes one shard and one slice, so a shard costs at most one shuffle of the catalog.
     """
     asked = due.select("block", "rows").distinct()
-    totals = asked.select(F.sum("rows")).scalar(), F.count_distinct("form_id")
-    postings, form_count = (total or 0 for total in due.select(*totals).first())
+    totals = asked.select(F.sum("rows")).scalar(), F.count_distinct("form_id"), F.count("*")
+    postings, form_count, visits = (total or 0 for total in due.select(*totals).first())
     if postings < product_count:
         listed = products.withColumn("block", F.explode("blocks")).join(F.broadcast(asked), "block", "left_semi")
         products, product_count = listed.withColumn("blocks", F.array("block")), postings
-    size = TASK_ROWS.of(due)
-    shards = max(-(-form_count // size), 1)
-    slices = max(-(-product_count // size), -(-core_count(due) // shards))
 
     seed_columns, product_columns = [*FORM_COLUMNS, "place"], ["code", *keep]
-    first_of_form = F.pmod(F.xxhash64("form_id"), F.lit(shards)) * slices
-    first_of_product = F.pmod(F.xxhash64("code"), F.lit(slices))
     seeds = (
         due.groupBy(*(name for name in seed_columns if name in due.columns))
         .agg(F.collect_list("block").alias("blocks"))
-        .join(forms.select("form_id", "max_results", *VECTOR), "form_id")
+        .join(batch.forms.select("form_id", "max_results", *VECTOR), "form_id")
         .select(*seed_columns, *VECTOR, "blocks")
-        .withColumn("task", F.explode(F.sequence(first_of_form, first_of_form + slices - 1)))
-    )
-    products = products.select(*product_columns, *VECTOR, "blocks").withColumn(
-        "task", F.explode(F.sequence(first_of_product, F.lit(shards * slices - 1), F.lit(slices)))
     )
+    products = products.select(*product_columns, *VECTOR, "blocks")
     columns = [*seeds.select(*seed_columns).dtypes, *products.select(*product_columns).dtypes, ("score", "double")]
     schema = ", ".join(map(" ".join, columns))
+    if batch.total_bytes + visits * _BLOCK_NUMBER_BYTES <= BROADCAST_BYTES.of(due):
+        return meet_in_place(seeds, products, nearest_over_tiles, schema)
+
+    size = TASK_ROWS.of(due)
+    shards = max(-(-form_count // size), 1)
+    slices = max(-(-product_count // size), -(-core_count(due) // shards))
+    first_of_form = F.pmod(F.xxhash64("form_id"), F.lit(shards)) * slices
+    first_of_product = F.pmod(F.xxhash64("code"), F.lit(slices))
+    seeds = seeds.withColumn("task", F.explode(F.sequence(first_of_form, first_of_form + slices - 1)))
+    products = products.withColumn(
+        "task", F.explode(F.sequence(first_of_product, F.lit(shards * slices - 1), F.lit(slices)))
+    )
     return meet_in_tasks(seeds, products, shards * slices, nearest_over_tiles, schema, share_tiles=True)

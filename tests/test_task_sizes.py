@@ -259,3 +259,12 @@ def test_the_coarse_cells_of_an_index_are_merged_in_more_tasks_as_the_catalog_gr
         coarse = content.ContentIndex.build(catalog, model).cells.where("level = 1")
         sizes = [size for _, size in coarse.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == -(-PRODUCTS // content._BRANCHES) and max(sizes) * content._BRANCHES <= MOST_ROWS
+
+
+def test_healthier_alternatives_deal_the_catalog_once_for_all_passes(spark, catalog, seeds, shuffled_products):
+    vectors = similarity.ingredient_vectors(catalog, [])
+    in_one_pass = tuples(similarity.healthier_alternatives(seeds, vectors))
+    shuffled_products.clear()
+    with session_settings(spark, {settings.FIRST_PASS_DEPTH.key: 32, settings.LAST_PASS_PAIRS.key: 0}):
+        assert in_one_pass and tuples(similarity.healthier_alternatives(seeds, vectors)) == in_one_pass
+    assert shuffled_products == [PRODUCTS]
