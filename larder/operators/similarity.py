@@ -46,10 +46,14 @@ def _tier(position: str) -> Column:
     return F.floor((F.length(F.bin(position)) - 1) / _TIER_BITS)
 
 
-def _block(entry: Column) -> Column:
-    """One number for an entry's term, the row's ``tier`` and the level of the entry's reach, rising in that order."""
-    level = F.ceil(entry["reach"] * _REACH_LEVELS)
-    return F.shiftleft(entry["term"].cast("long"), 32) + F.shiftleft("tier", 24) + level
+def _levels() -> Column:
+    """Each term's reach, rounded up to one of a few levels, which take a byte to store."""
+    return F.transform(_reaches(), lambda entry: F.ceil(entry["reach"] * _REACH_LEVELS).cast("byte"))
+
+
+def _block(term: Column, level: Column) -> Column:
+    """One number for a term, the row's ``tier`` and the level of the term's reach, rising in that order."""
+    return F.shiftleft(term.cast("long"), 32) + F.shiftleft("tier", 24) + level
 
 
 def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,21 +69,24 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
     hashed = vectors.withColumn("hash", F.xxhash64("term_indices"))
     first_copies = top_per_group(hashed, ["hash", *VECTOR], ["code"], batch.longest_list)
     sliced = in_slices(first_copies.select("code", *keep, *VECTOR, _tier("rank").alias("tier")), vectors.count())
-    candidates = checkpoint(sliced.withColumn("reaches", _reaches()))
+    candidates = checkpoint(sliced.withColumn("levels", _levels())).withColumn("terms", F.col("term_indices"))
     padding = F.struct(F.lit(_PADDING_TERM).alias("term"), F.lit(0.0).alias("reach"))
 
     def fillers(tier: int) -> DataFrame:
         first = first_rows(candidates, ["code"], min(batch.longest_list, 1 << _TIER_BITS * (tier + 1)))
-        return first.withColumns({"reaches": F.array(padding), "tier": F.lit(tier)})
+        return first.withColumns({"terms": F.array(padding["term"]), "levels": F.array(F.lit(0)), "tier": F.lit(tier)})
 
     count = candidates.count()
     tiers = -(-min(batch.longest_list, count).bit_length() // _TIER_BITS)
     offered = reduce(DataFrame.unionByName, map(fillers, range(tiers)), candidates)
+    term, level = F.col("term"), F.col("level")
+    top_reach = F.least(level / _REACH_LEVELS, F.lit(1.0))
     # At most one block for each vocabulary term, level and tier, however large the catalog.
     sizes = (
-        offered.select("tier", F.explode("reaches").alias("entry"))
-        .groupBy(F.col("entry.term").alias("term"), "tier", _block(F.col("entry")).alias("block"))
-        .agg(F.count("*").alias("rows"), F.max("entry.reach").alias("top_reach"))
+        offered.select("tier", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
+        .groupBy("term", "tier", "level")
+        .agg(F.count("*").alias("rows"))
+        .select("term", "tier", _block(term, level).alias("block"), "rows", top_reach.alias("top_reach"))
     )
     blocks = (
         batch.forms.select("form_id", "max_results", F.inline(F.array_append(_reaches(), padding)))
@@ -89,7 +96,7 @@ def nearest_products(seeds: DataFrame, vectors: DataFrame, keep: Sequence[str] =
         .withColumns({"ceiling": F.col("reach") * F.col("top_reach"), "place": F.lit(0)})
         .drop("max_results", "reach", "top_reach")
     )
-    products = offered.withColumn("blocks", F.transform("reaches", _block))
+    products = offered.withColumn("blocks", F.zip_with("terms", "levels", _block))
     ranked = search_best_first(batch, blocks, lambda due, _: nearest_in_blocks(due, batch, products, count, keep))
     return lists_of_others(batch, ranked, *keep, F.col("score").alias("similarity"))
 

@@ -13,6 +13,7 @@ from larder.operators.vectors import ServingModel
 from larder.plans import models, serving
 from larder.scale import settings, tiles
 from larder.scale.batch import RequestBatch
+from larder.scale.joins import row_bytes
 from larder.schema import PRODUCT_SCHEMA, RECIPE_REQUEST_SCHEMA
 from tests.support import frame, physical_plan, session_settings, tuples
 
@@ -268,3 +269,19 @@ def test_healthier_alternatives_deal_the_catalog_once_for_all_passes(spark, cata
     with session_settings(spark, {settings.FIRST_PASS_DEPTH.key: 32, settings.LAST_PASS_PAIRS.key: 0}):
         assert in_one_pass and tuples(similarity.healthier_alternatives(seeds, vectors)) == in_one_pass
     assert shuffled_products == [PRODUCTS]
+
+
+def test_lists_of_another_grade_store_little_more_than_the_vectors(catalog, seeds, monkeypatch):
+    vectors, stored, checkpoint = similarity.ingredient_vectors(catalog, []), [], similarity.checkpoint
+
+    def size(rows):
+        return rows.select(F.sum(row_bytes(rows))).first()[0]
+
+    def measuring(rows):
+        stored.append(size(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(similarity, "checkpoint", measuring)
+    found = set(tuples(similarity.similar_other_grade(seeds, vectors), "seed_code", "code"))
+    assert found and found <= {(seed, code) for seed, _, code in exact_ingredient_lists(vectors, 40, 8)}
+    assert 0 < sum(stored) < 1.25 * size(vectors)
