recommend_by_strategy: build the content index without shuffling vectors

Symptom: Answering 10,000 requests over 300,000 products (0.03 GB) wrote and read 559 MB of shuffle.
Evidence: The index build shuffled every vector twice, 144 MB to sort them and 121 MB to group them into cells, and then 32 MB of cells.
Fix: Sort the products' much smaller source fields, make the vectors after that shuffle, and merge cells in the partitions where they lie. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2039 -> 2144 s, shuffle 5.40 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.87 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 135 -> 105 MB; at 6 GB of input CPU 16561 -> 16839 s, shuffle 41.35 -> 26.82 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 5.20 GB, longest task 74 -> 81 s, peak JVM execution memory of a task 366 -> 366 MB; with hot keys, at 1 GB of input CPU 1766 -> 2037 s, shuffle 5.40 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.86 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 135 -> 105 MB.

@@ -1,7 +1,7 @@
 """Exact nearest products by text and nutrition together.
 
 All products share the nutrition features, so an inverted index would pair every seed with every
-product. Instead the catalog is sorted by nutrition and cut into cells of equal population,
+product. Instead the catalog is sorted by nutrition and cut into cells of about equal population,
 with ever coarser cells above them. A cell bounds both parts of its vectors: the text by the greatest
 weight of each term, and the rest by a box around their outlines. An outline is a unit vector's nutrition
 values and the length of its text part.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, starmap
+from itertools import accumulate, groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -80,22 +80,21 @@ class ContentIndex:
     def build(cls, products: DataFrame, model: ServingModel) -> ContentIndex:
         """Index the products' serving vectors."""
         ship_package(products.sparkSession)
-        outline = unit_length(F.array_append("z_scores", (F.size("term_indices") > 0).cast("double")))
-        described = model.transform(products).withColumn("outline", outline)
-        described = checkpoint(described.withColumns({"curve": _curve(), "copy_key": F.xxhash64(*_PARTS)}))
-        tasks = tasks_for(products, products.count())
-        vectors, count = _numbered(described.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER))
-        rows = CELL_ROWS.of(products)
+        tasks, rows = tasks_for(products, products.count()), CELL_ROWS.of(products)
+        described = _with_curve(model.transform(_by_nutrition(products, model, tasks)), F.size("term_indices") > 0)
+        described = described.withColumn("copy_key", F.xxhash64(*_PARTS))
+        # No cell spans two partitions, so the finest cells are merged where their vectors lie.
+        vectors, count = _numbered(described.sortWithinPartitions(*_ORDER), rows)
         vectors = vectors.select("code", *_PARTS, "outline", "copy_key", F.expr(f"number div {rows}").alias("cell"))
 
         cell_count = max(-(-count // rows), 1)
         points = vectors.withColumns({"low": F.col("outline"), "high": F.col("outline")})
-        levels = [checkpoint(_merged(points.repartition(tasks, "cell")))]
+        levels = [checkpoint(_merged(points))]
         while cell_count > _BRANCHES ** len(levels):
-            parts = levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}"))
+            parts = _merged(levels[-1].withColumn("cell", F.expr(f"cell div {_BRANCHES}")))
             # A cell lists the terms of all its products, so the coarser levels need their share of tasks too.
             tasks = min(tasks, -(-cell_count // _BRANCHES ** len(levels)))
-            levels.append(checkpoint(_merged(parts.repartition(tasks, "cell"))))
+            levels.append(checkpoint(_merged(parts.repartition(tasks, "cell").sortWithinPartitions("cell"))))
         cells = reduce(DataFrame.union, (cells.withColumn("level", F.lit(at)) for at, cells in enumerate(levels)))
         return cls(vectors, cells, len(levels), cell_count, rows, len(model.text.terms))
 
@@ -196,6 +195,23 @@ class ContentIndex:
         return meet_in_tasks(visitors, repeated, starts[-1], meet, schema)
 
 
+def _by_nutrition(products: DataFrame, model: ServingModel, tasks: int) -> DataFrame:
+    """The fields that the model reads, dealt into ranges of the curve. They are smaller than the vectors made of them.
+
+    Until its vector is known, a product is taken to have a text part. Its place never changes a search's result.
+    """
+    texts = model.text.settings.fields
+    placed = _with_curve(products.withColumn("z_scores", model.z_scores()), F.lit(True))
+    fields = placed.select("code", *texts, *model.NUMBERS, "curve")
+    return fields.repartitionByRange(tasks, "curve", F.xxhash64(*texts), "code")
+
+
+def _with_curve(rows: DataFrame, has_text: Column) -> DataFrame:
+    """Add the ``outline`` and the ``curve`` of rows with ``z_scores``."""
+    outline = unit_length(F.array_append("z_scores", has_text.cast("double")))
+    return rows.withColumn("outline", outline).withColumn("curve", _curve())
+
+
 def _curve() -> Column:
     """An outline's place on a Z-order curve, along which near places have similar nutrition."""
     steps = [f"bigint(least((outline[{axis}] + 1) / 2, 0.999999D) * {2**_CURVE_BITS})" for axis in range(_AXES)]
@@ -203,18 +219,21 @@ def _curve() -> Column:
     return F.expr(" + ".join(f"shiftleft(bigint(getbit({step}, {bit})), {place})" for step, bit, place in places))
 
 
-def _numbered(ordered: DataFrame) -> tuple[DataFrame, int]:
-    """Sorted rows with their ``number`` from 0, and their count. Only the sizes of the partitions are collected."""
+def _numbered(ordered: DataFrame, step: int) -> tuple[DataFrame, int]:
+    """Sorted rows with a rising ``number``, and a bound on it. Each partition starts at a multiple of ``step``.
+
+    Only the sizes of the partitions are collected.
+    """
     rows = checkpoint(ordered.withColumns({"chunk": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
     chunks = sorted(rows.groupBy("chunk").agg(F.min("id"), F.count("*")).collect())
-    starts = [0, *accumulate(size for _, _, size in chunks)]
+    starts = [0, *accumulate(-(-size // step) * step for _, _, size in chunks)]
     shifts = {chunk: start - first_id for (chunk, first_id, _), start in zip(chunks, starts)}
     shift = constant_array((shifts.get(chunk) for chunk in range(max(shifts, default=0) + 1)), "long")
     return rows.withColumn("number", F.col("id") + F.get(shift, "chunk")), starts[-1]
 
 
 def _merged(parts: DataFrame) -> DataFrame:
-    """For each ``cell``: the first code, the box and the greatest term weights of its parts."""
+    """For adjacent parts with the same ``cell``: the first code, the box and the greatest term weights. No shuffle."""
 
     def merge(cell: pa.Table) -> pa.Table:
         terms, weights = (np.asarray(pc.list_flatten(cell[name])) for name in VECTOR)
@@ -224,7 +243,16 @@ def _merged(parts: DataFrame) -> DataFrame:
         text = dict(zip(VECTOR, ([np.flatnonzero(greatest).astype(np.int32)], [greatest[greatest > 0]])))
         return pa.table({"cell": cell["cell"][:1], "code": [pc.min(cell["code"])], **box, **text})
 
-    return parts.select("cell", "code", "low", "high", *VECTOR).groupBy("cell").applyInArrow(merge, _CELL)
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["cell"].to_numpy(), prepend=-1))
+        return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in cut(batch))
+        for _, cell in groupby(pieces, lambda piece: piece["cell"][0].as_py()):
+            yield from merge(pa.Table.from_batches(cell)).to_batches()
+
+    return parts.select("cell", "code", "low", "high", *VECTOR).mapInArrow(merge_all, _CELL)
 
 
 def _onward_trips(tiles: Tiles, regions: int, cell_count: int) -> Iterator[pa.Table]:

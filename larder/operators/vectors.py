@@ -97,15 +97,18 @@ class ServingModel:
     def _numbers(cls) -> dict[str, Column]:
         return {name: finite_or(name) for name in cls.NUMBERS}
 
+    def z_scores(self) -> Column:
+        """The array of a product's standardised nutrition values."""
+        return F.array(*self.scaler.z_scores(self._numbers()).values())
+
     def transform(self, products: DataFrame) -> DataFrame:
-        """Each product's ``code``, its sparse text vector and the array of its ``z_scores``."""
-        z_scores = F.array(*self.scaler.z_scores(self._numbers()).values())
-        return self.text.transform(spread(products)).select(
-            "code", "term_indices", "term_weights", z_scores.alias("z_scores")
+        """Each product's ``code``, its sparse text vector and the array of its ``z_scores``. No shuffle."""
+        return self.text.transform(products).select(
+            "code", "term_indices", "term_weights", self.z_scores().alias("z_scores")
         )
 
     def features(self, products: DataFrame) -> DataFrame:
         """Each product's ``code`` and ``features``, a map from name to weight."""
         names = F.concat(self.text.term_names("term:"), constant_array(f"z:{name}" for name in self.NUMBERS))
         features = F.map_from_arrays(names, F.concat("term_weights", "z_scores"))
-        return self.transform(products).select("code", features.alias("features"))
+        return self.transform(spread(products)).select("code", features.alias("features"))

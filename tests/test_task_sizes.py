@@ -262,6 +262,37 @@ def test_the_coarse_cells_of_an_index_are_merged_in_more_tasks_as_the_catalog_gr
     assert sum(sizes) == -(-PRODUCTS // content._BRANCHES) and max(sizes) * content._BRANCHES <= MOST_ROWS
 
 
+def test_an_index_is_built_without_shuffling_its_vectors_or_finest_cells(catalog, model, shares):
+    index = content.ContentIndex.build(catalog, model)
+    assert sum(map(sum, shares)) < index.cell_count / 4
+
+
+@pytest.mark.usefixtures("shares")
+def test_a_catalog_of_copies_is_indexed_in_bounded_tasks(catalog, model):
+    copies = catalog.withColumns({"ingredients_text": F.lit("item01"), "fat_100g": F.lit(2.0), "salt_100g": F.lit(1.0)})
+    vectors = content.ContentIndex.build(copies, model).vectors
+    sizes = [size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == PRODUCTS and max(sizes) <= MOST_ROWS
+
+
+def test_each_cell_is_whole_and_bounds_its_products_however_odd_they_are(spark, catalog, model):
+    # The products are made up: without text or nutrients, with unknown words, with a repeated code and without one.
+    odd = [{"code": "a"}, {"code": "b", "brands": "unheard", "fat_100g": float("nan")}, {"code": "007"}, *[{}] * 9]
+    with session_settings(spark, {settings.CELL_ROWS.key: 4, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        index = content.ContentIndex.build(catalog.union(frame(spark, PRODUCT_SCHEMA.toNullable(), odd)), model)
+    vectors, cells = index.vectors.collect(), index.cells.collect()
+    spans = [content._BRANCHES**level for level in range(index.levels)]
+    places = {(level, row.cell // span) for row in vectors for level, span in enumerate(spans)}
+    assert len(vectors) == PRODUCTS + len(odd) and sorted((cell.level, cell.cell) for cell in cells) == sorted(places)
+    for cell in cells:
+        own = [row for row in vectors if row.cell // spans[cell.level] == cell.cell]
+        outlines = np.array([row.outline for row in own])
+        greatest = dict(sorted(entry for row in own for entry in zip(row.term_indices, row.term_weights)))
+        assert (cell.low, cell.high) == (list(outlines.min(0)), list(outlines.max(0)))
+        assert dict(zip(cell.term_indices, cell.term_weights)) == greatest
+        assert cell.code == min((row.code for row in own if row.code), default=None)
+
+
 def test_healthier_alternatives_deal_the_catalog_once_for_all_passes(spark, catalog, seeds, shuffled_products):
     vectors = similarity.ingredient_vectors(catalog, [])
     in_one_pass = tuples(similarity.healthier_alternatives(seeds, vectors))
