@@ -28,6 +28,7 @@ from larder.functions.numbers import at_nine_decimals
 from larder.operators.related import same_category
 from larder.operators.seeds import lists_of_others, seed_batch
 from larder.operators.vectors import ServingModel
+from larder.scale.batch import RequestBatch
 from larder.scale.joins import join_sized
 from larder.scale.meetings import Tiles, meet_in_tasks
 from larder.scale.settings import CELL_ROWS, TASK_ROWS, affordable_pairs, tasks_for
@@ -77,10 +78,10 @@ class ContentIndex:
     term_count: int
 
     @classmethod
-    def build(cls, products: DataFrame, model: ServingModel) -> ContentIndex:
-        """Index the products' serving vectors."""
+    def build(cls, products: DataFrame, model: ServingModel, product_count: int | None = None) -> ContentIndex:
+        """Index the products' serving vectors. They are counted here unless their number is given."""
         ship_package(products.sparkSession)
-        tasks, rows = tasks_for(products, products.count()), CELL_ROWS.of(products)
+        tasks, rows = tasks_for(products, product_count or products.count()), CELL_ROWS.of(products)
         described = _with_curve(model.transform(_by_nutrition(products, model, tasks)), F.size("term_indices") > 0)
         described = described.withColumn("copy_key", F.xxhash64(*_PARTS))
         # No cell spans two partitions, so the finest cells are merged where their vectors lie.
@@ -100,8 +101,16 @@ class ContentIndex:
 
     def nearest(self, seeds: DataFrame) -> DataFrame:
         """Each indexed seed's nearest other indexed products, with their ``similarity``."""
-        ship_package(seeds.sparkSession)
-        batch = seed_batch(seeds, self.vectors, {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")})
+        return self.search(self.look_up(seeds))
+
+    def look_up(self, seeds: DataFrame) -> RequestBatch:
+        """The indexed seeds with their vectors, from one scan of the index."""
+        fields = {name: F.col(name) for name in (*_PARTS, "outline", "copy_key")}
+        return seed_batch(seeds, self.vectors, fields, {}, checkpoint)
+
+    def search(self, batch: RequestBatch) -> DataFrame:
+        """:meth:`nearest` for the seeds that :meth:`look_up` has found."""
+        ship_package(self.vectors.sparkSession)
         order = [at_nine_decimals("score").desc(), "code"]
         asked, places = batch.forms.select("copy_key"), self.vectors.select("copy_key", "cell")
         copies = join_sized(places, asked, ["copy_key"], batch.form_count * _CELL_NUMBER_BYTES)

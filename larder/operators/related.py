@@ -13,7 +13,7 @@ from larder.operators.seeds import lists_of_others, seed_batch, with_seed_fields
 from larder.scale.joins import join_sized, row_bytes
 from larder.scale.ranking import longest_by_class, top_by_length, top_per_group
 from larder.scale.term_search import Restriction, rank_by_terms
-from larder.scale.workspace import checkpoint_and_measure, spread
+from larder.scale.workspace import checkpoint, checkpoint_and_measure, spread
 
 SHARED_FIELDS = {"shares_category": "main_category", "shares_grade": "nutriscore_grade", "shares_brand": "brands"}
 BANDED_NUTRIENTS = ("energy_100g", "fat_100g", "carbohydrates_100g", "proteins_100g")
@@ -36,7 +36,7 @@ def same_category(seeds: DataFrame, products: DataFrame) -> DataFrame:
         return F.length(F.bin(rank))
 
     categorised = products.where(F.col("main_category") != "").select("main_category", "code")
-    asking = with_seed_fields(seeds.where("max_results > 0"), categorised, "main_category")
+    asking = checkpoint(with_seed_fields(seeds.where("max_results > 0"), categorised, "main_category"))
     needed, depth = F.col("max_results").cast("long") + 1, F.col("depth")
     depths = asking.groupBy("main_category").agg(F.max(needed).alias("depth"))
     depths, size = checkpoint_and_measure(depths, bytes=F.sum(row_bytes(depths)), longest=longest_by_class(depth))

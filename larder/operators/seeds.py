@@ -1,6 +1,6 @@
 """Seeds are the products for which others are recommended: one ``seed_code`` and ``max_results`` each."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,22 @@ def with_seed_fields(seeds: DataFrame, products: DataFrame, *fields: ColumnOrNam
 
 
 def seed_batch(
-    seeds: DataFrame, products: DataFrame, fields: Mapping[str, Column], derived: Mapping[str, Column] | None = None
+    seeds: DataFrame,
+    products: DataFrame,
+    fields: Mapping[str, Column],
+    derived: Mapping[str, Column] | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> RequestBatch:
     """Group seeds that are equal in the ``fields`` of their products, so that copies share one search.
 
     A shared list has a spare entry, because each seed will take itself out. While the seeds' measured size
-    allows a broadcast, the products are scanned but not shuffled.
+    allows a broadcast, the products are scanned but not shuffled. Each use of the batch's requests scans them
+    again, unless a function is given to ``store`` what the first scan found.
     """
     offered = products.select(F.col("code").alias("seed_code"), *(field.alias(name) for name, field in fields.items()))
     described = join_sized(offered, seeds, ["seed_code"])
+    if store:
+        described = store(described)
     columns = {name: F.col(name) for name in fields}
     return RequestBatch.of(described, columns, derived=derived, id_column="seed_code", spare_results=1)
 

@@ -96,8 +96,11 @@ def load_content_index(spark: SparkSession, model_path: str) -> ContentIndex | N
 
 def build_content_index(products: DataFrame, stop_words: Sequence[str], model_path: str) -> None:
     """Replace the saved vectors by those of these products; nothing is saved if they are too few for a model."""
+    is_new = not storage.exists(products.sparkSession, f"{model_path}/model.json")
     if model := load_or_build_serving_model(products, stop_words, model_path):
-        parts, description = vars(ContentIndex.build(products, model)).copy(), f"{model_path}/cells.json"
+        # A new model has just counted these products; a saved one may have been fitted on others.
+        count = model.text.document_count if is_new else None
+        parts, description = vars(ContentIndex.build(products, model, count)).copy(), f"{model_path}/cells.json"
         # The description is unreadable while the tables change, so a stopped build is never served.
         storage.write_document(products.sparkSession, description, {})
         for name in ("vectors", "cells"):

@@ -28,8 +28,10 @@ def recommend(seeds: DataFrame, products: DataFrame, model_path: str) -> DataFra
     if index is None:
         lists = by_category(seeds)
     else:
-        unknown = seeds.join(index.vectors.select(F.col("code").alias("seed_code")), "seed_code", "left_anti")
-        lists = index.nearest(seeds).withColumn("source", F.lit("model")).unionByName(by_category(unknown))
+        known = index.look_up(seeds)
+        # Left lazy, these seeds look so many to Spark that it scans the catalog for a Bloom filter on them.
+        unknown = checkpoint(seeds.join(known.requests, "seed_code", "left_anti"))
+        lists = index.search(known).withColumn("source", F.lit("model")).unionByName(by_category(unknown))
     named = with_view(checkpoint(lists), products, shown("product_name"))
     return named.select("seed_code", "rank", "code", "product_name", "source", "similarity")
 

@@ -2,6 +2,8 @@
 
 import io
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -65,6 +67,25 @@ def recorded_results(monkeypatch: pytest.MonkeyPatch, rows: DataFrame) -> Iterat
         yield results
 
 
+@contextmanager
+def recorded_scans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> Iterator[Counter]:
+    """Meanwhile, count by folder name the file scans of all that is checkpointed, counted, collected or written."""
+    scans, kind = Counter(), type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *args, **options):
+            scans.update(re.findall(r"Location: [^\]]*/([^/\]]+)\]", physical_plan(rows)))
+            return action(rows, *args, **options)
+
+        return record
+
+    with monkeypatch.context() as patch, session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        for name in ("checkpoint", "count", "collect"):
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+        patch.setattr(kind, "write", property(recording(kind.write.fget)))
+        yield scans
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from mappings whose absent fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

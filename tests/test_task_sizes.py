@@ -15,7 +15,8 @@ from larder.scale import settings, tiles
 from larder.scale.batch import RequestBatch
 from larder.scale.joins import row_bytes
 from larder.schema import PRODUCT_SCHEMA, RECIPE_REQUEST_SCHEMA
-from tests.support import frame, physical_plan, session_settings, tuples
+from larder.sources.files import write_parquet
+from tests.support import frame, physical_plan, recorded_scans, session_settings, tuples
 
 PRODUCTS, TASK_ROWS = 600, 60
 # Rows are dealt by hashes and sampled ranges, so shares are not quite even.
@@ -107,6 +108,38 @@ def test_a_saved_model_is_built_and_served_in_bounded_tasks(catalog, model, seed
     assert max(map(max, shares)) <= MOST_ROWS
 
 
+def test_a_saved_model_looks_up_each_seed_once(spark, catalog, seeds, monkeypatch, tmp_path):
+    stored = write_parquet(catalog, str(tmp_path / "products"))
+    with recorded_scans(monkeypatch, spark) as building:
+        models.ensure_content_index(stored.where("code >= '020'"), [], str(tmp_path))
+    with recorded_scans(monkeypatch, spark) as answering:
+        found = serving.recommend(seeds, stored, str(tmp_path))
+        assert tuples(found.groupBy("source").count()) == [("category", 80), ("model", 80)]
+    assert (building["products"], answering["products"], answering["vectors.parquet"]) == (4, 3, 4)
+
+
+def test_vectors_for_an_older_model_are_built_in_tasks_for_the_grown_catalog(catalog, monkeypatch, tmp_path):
+    counts, tasks_for = [], content.tasks_for
+    monkeypatch.setattr(content, "tasks_for", lambda rows, count: counts.append(count) or tasks_for(rows, count))
+    models.load_or_build_serving_model(catalog.where("code < '100'"), [], str(tmp_path))
+    models.build_content_index(catalog, [], str(tmp_path))
+    assert counts == [PRODUCTS]
+
+
+def test_a_saved_model_takes_null_repeated_and_unknown_seeds(spark, catalog, tmp_path):
+    models.ensure_content_index(catalog, [], str(tmp_path))
+    # The products loaded after training are made up.
+    late = [("n1", "z", "One"), ("n2", "z", None), ("n3", "", "Three"), ("n4", None, "Four")]
+    late = frame(spark, "code string, main_category string, product_name string", late)
+    wishes = [("n1", 5), ("n1", 5), ("n2", 5), ("n3", 5), ("n4", 5), ("gone", 5), (None, 5)]
+    wishes += [("001", 0), ("002", None), ("003", 2), ("003", 0)]
+    asking = frame(spark, "seed_code string, max_results int", wishes)
+    found = serving.recommend(asking, catalog.unionByName(late, allowMissingColumns=True), str(tmp_path))
+    assert tuples(found.where("source = 'model'"), "seed_code", "rank") == [("003", 1), ("003", 2)]
+    by_category = tuples(found.where("source = 'category'"), "seed_code", "rank", "code", "product_name")
+    assert by_category == [("n1", 1, "n2", "N/A"), ("n1", 1, "n2", "N/A"), ("n2", 1, "n1", "One")]
+
+
 def test_requests_of_any_length_are_answered_in_bounded_tasks(spark, catalog, model, shares):
     rows = [(at, f"{at:03d}", "similarity", at + 1) for at in range(40)]
     requests = frame(spark, "request_id long, product_code string, strategy string, max_results int", rows)
@@ -243,9 +276,8 @@ def test_hybrid_lists_find_their_seeds_without_shuffling_the_catalog(spark, cata
     plans, seed_batch = [], content.seed_batch
 
     def recording(*arguments):
-        batch = seed_batch(*arguments)
-        plans.append(physical_plan(batch.requests))
-        return batch
+        *others, store = arguments
+        return seed_batch(*others, lambda found: plans.append(physical_plan(found)) or store(found))
 
     monkeypatch.setattr(content, "seed_batch", recording)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
