@@ -15,11 +15,11 @@ from larder.operators import restrictions
 from larder.operators.filters import NUTRIENT_BOUNDS
 from larder.operators.tfidf import SEARCH_FIELDS, term_counts
 from larder.scale.batch import RequestBatch
-from larder.scale.joins import join_sized, join_skewed, key_filter, row_bytes
+from larder.scale.joins import join_sized, join_skewed, row_bytes
 from larder.scale.settings import task_count
 from larder.scale.substring import Search
 from larder.scale.term_search import Restriction, catch_all, rank_by_terms
-from larder.scale.workspace import checkpoint, spread
+from larder.scale.workspace import checkpoint, checkpoint_and_measure, spread
 
 # How soon repeats of a term stop counting, and how much a long text is held against a product.
 BM25_K1, BM25_B = 1.2, 0.75
@@ -68,25 +68,21 @@ class TextIndex:
         return cls(postings, lengths, product_count, token_count or 0, stop_words, stemmed)
 
     def changes_for(self, products: DataFrame) -> DataFrame:
-        """The ``tokens`` of new or replaced products, and the ``indexed_length`` of those that the index has."""
-        known = key_filter(products.select("code"))(self.lengths).withColumnRenamed("product_length", "indexed_length")
-        return indexed_tokens(products, self.stop_words, self.stemmed).join(known, "code", "left")
+        """The ``tokens`` of new or replaced products. None of the index's tables is read for them."""
+        return indexed_tokens(products, self.stop_words, self.stemmed)
 
     def with_changes(self, changes: DataFrame) -> TextIndex:
         """The index as it would be if built anew, after :meth:`changes_for` some products."""
-        growth = F.size("tokens") - F.coalesce("indexed_length", F.lit(0))
-        products, tokens, code_bytes = changes.select(
-            F.count_if(F.col("indexed_length").isNull()), F.sum(growth), F.sum(row_bytes(changes.select("code")))
-        ).first()
+        changes, size = checkpoint_and_measure(changes, bytes=F.sum(row_bytes(changes.select("code"))))
         replaced = changes.select("code", F.lit(True).alias("is_replaced"))
 
         def updated(old: DataFrame, new: DataFrame) -> DataFrame:
-            kept = join_sized(old, replaced, ["code"], code_bytes or 0, "left").where(F.col("is_replaced").isNull())
+            kept = join_sized(old, replaced, ["code"], size["bytes"], "left").where(F.col("is_replaced").isNull())
             return kept.select(*new.columns).union(new)
 
         postings, lengths = map(updated, (self.postings, self.lengths), _postings_and_lengths(changes))
-        totals = self.product_count + products, self.token_count + (tokens or 0)
-        return TextIndex(postings, lengths, *totals, self.stop_words, self.stemmed)
+        product_count, token_count = lengths.select(F.count("*"), F.sum("product_length")).first()
+        return TextIndex(postings, lengths, product_count, token_count or 0, self.stop_words, self.stemmed)
 
     def terms_of(self, query: ColumnOrName) -> Column:
         """The distinct terms of a query, cut as the indexed texts were."""

@@ -31,6 +31,11 @@ logger = logging.getLogger(__name__)
 
 Model = TypeVar("Model", TfidfModel, ContentModel, ServingModel)
 _UNREADABLE = (OSError, ValueError, KeyError, TypeError, AnalysisException, Py4JJavaError)
+# With their schemas given, opening the search index's tables starts no Spark job.
+_INDEX_TABLES = {
+    "postings": "term string, code string, term_count int, product_length int, df long",
+    "lengths": "code string, product_length int",
+}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
@@ -171,9 +176,12 @@ def load_text_index(spark: SparkSession, index_path: str) -> TextIndex:
 
 
 def _index_as_built(spark: SparkSession, index_path: str) -> TextIndex:
-    postings, lengths = (files.read_parquet(spark, f"{index_path}/{name}.parquet") for name in ("postings", "lengths"))
+    postings, lengths = (
+        spark.read.schema(schema).parquet(storage.first_existing(spark, f"{index_path}/{name}.parquet"))
+        for name, schema in _INDEX_TABLES.items()
+    )
     return TextIndex(postings, lengths, **storage.read_document(spark, f"{index_path}/index.json"))
 
 
 def _index_changes(spark: SparkSession, index_path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{index_path}/changes", ["code"], "code string, tokens array<string>, indexed_length int")
+    return KeyedTable(spark, f"{index_path}/changes", ["code"], "code string, tokens array<string>")

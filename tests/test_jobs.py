@@ -17,9 +17,9 @@ from larder.plans.answers import publish_recipe_answers
 from larder.plans.extract import extract_markets
 from larder.queries import tables
 from larder.queries.registry import plain_sql
-from larder.schema import LABEL_NUTRIENTS, RECIPE_REQUEST_SCHEMA, SEARCH_REQUEST_SCHEMA
+from larder.schema import LABEL_NUTRIENTS, PRODUCT_SCHEMA, RECIPE_REQUEST_SCHEMA, SEARCH_REQUEST_SCHEMA
 from larder.sources import files
-from tests.support import assert_same_rows, frame, physical_plan, sql_result, tuples
+from tests.support import assert_same_rows, frame, physical_plan, recorded_scans, sql_result, tuples
 
 
 def manifest(folder):
@@ -114,6 +114,27 @@ def test_saved_vectors_are_built_only_if_unreadable_and_answer_one_request(produ
     assert_same_rows(found, lists.filter(pc.equal(lists["seed_code"], seed)).drop_columns("seed_code"))
 
 
+def test_updates_do_not_read_the_index_and_leave_it_as_if_built_anew(spark, monkeypatch, tmp_path):
+    def named(names):
+        return frame(spark, PRODUCT_SCHEMA, [{"code": code, "product_name": name} for code, name in names.items()])
+
+    # The products are made up. They gain, lose and change their text; one batch is empty and one comes twice.
+    names = {"1": "rye bread", "2": None, "3": "oat milk", "4": "milk"}
+    last = {"1": "the spelt", "5": "rye rye flour", "6": ""}
+    batches = [{"1": "white bread roll", "5": "flour"}, {}, {"2": "goat milk", "3": None}, last, last]
+    models.build_text_index(named(names), ["the"], str(tmp_path))
+    with recorded_scans(monkeypatch, spark) as updating:
+        for batch in batches:
+            models.update_text_index(named(batch), str(tmp_path))
+            names |= batch
+    anew = fulltext.TextIndex.build(named(names), ["the"])
+    with recorded_scans(monkeypatch, spark) as reading:
+        index = models.load_text_index(spark, str(tmp_path))
+        assert tuples(index.postings) == tuples(anew.postings)
+    assert tuples(index.lengths) == tuples(anew.lengths) and (index.product_count, index.token_count) == (6, 7)
+    assert not updating and reading["lengths.parquet"] == reading["000000001-snapshot"] == 1
+
+
 def test_the_stored_index_is_replaced_and_serves_searches(spark, products, stop_words, odd_dir, tmp_path):
     models.build_text_index(products.where("code < '1'"), stop_words, str(tmp_path))
     models.build_text_index(products, stop_words, str(tmp_path))
